@@ -12,6 +12,7 @@ class Rules:
         run_date: The day that jobs treat as today. No measure reads the clock, so any run can be
             repeated.
         history_start: The first month that the mart reports.
+        billing_start: Payments dated before this day are taken for errors in cohort reports.
         settlement_days: How long after its last day a month is old enough to be loaded.
         grace_months: A sale renews an agreement if it is made by the end of this many months
             after the month in which that agreement expires.
@@ -22,6 +23,7 @@ class Rules:
 
     run_date: date = date(2024, 2, 15)
     history_start: date = date(2019, 1, 1)
+    billing_start: date = date(2018, 1, 1)
     settlement_days: int = 10
     grace_months: int = 2
     conversion_days: int = 30
