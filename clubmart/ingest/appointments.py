@@ -11,7 +11,7 @@ from clubmart.operators.joins import lookup
 from clubmart.rules import DEFAULT_RULES, Rules
 from clubmart.session import work_folder
 from clubmart.sources.tables import KeyedTable, PublishedTable
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 
 _VERSION_SCHEMA = """
     event_id bigint, event_key bigint, event_type_key int, start_time_key bigint,
@@ -63,7 +63,7 @@ class Appointments:
 
 def event_version_upsert(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Dirs,
     rules: Rules = DEFAULT_RULES,
     work_dir: str | None = None,
     batch_cuts: Sequence[date] = (date(2023, 7, 1),),

@@ -10,7 +10,7 @@ from clubmart.measures.periods import on_calendar
 from clubmart.rules import DEFAULT_RULES, Rules
 from clubmart.session import work_folder
 from clubmart.sources.schemas import SCHEMAS
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 
 ROW_KEYS = {"club_events": "event_key", "agreements": "agreement_key"}
 DATE_KEYS = {
@@ -45,7 +45,7 @@ def screen_date_keys(warehouse: Warehouse, table: str, path: str) -> Landing:
 
 
 def date_key_quarantine(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
     """Quarantine events and agreements with faulty date keys, and list every fault."""
     warehouse = Warehouse(spark, data_dir, rules)

@@ -7,7 +7,7 @@ from clubmart.functions.dates import text_to_moment
 from clubmart.ingest.landing import Landing
 from clubmart.rules import DEFAULT_RULES, Rules
 from clubmart.session import work_folder
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 
 TYPED_INVOICE_SCHEMA = """
     agreement_id bigint, invoice_type string, invoice_status int, response_time string,
@@ -32,7 +32,7 @@ def land_invoices(raw: DataFrame, path: str) -> Landing:
 
 
 def invoice_ingest(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
     """Land invoices as a typed table without redeliveries; ``outcome`` says where each went."""
     raw = Warehouse(spark, data_dir, rules).table("invoice_details")

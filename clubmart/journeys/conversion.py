@@ -11,7 +11,7 @@ from clubmart.measures.consultations import MEASURE_GRAIN, dated_consultations,
 from clubmart.measures.sales import sales
 from clubmart.operators.joins import lookup, nearest_within
 from clubmart.rules import DEFAULT_RULES, Rules
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 
 
 def held_visits(warehouse: Warehouse) -> DataFrame:
@@ -29,7 +29,7 @@ def with_next_sale(rows: DataFrame, sale_rows: DataFrame, rules: Rules) -> DataF
 
 
 def consultation_funnel(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Members booked, attending and then buying training, per segment, club and month."""
     warehouse = Warehouse(spark, data_dir, rules)
@@ -54,7 +54,7 @@ def consultation_funnel(
 
 
 def last_touch_attribution(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Credit each sale to the member's latest attended consultation within the conversion days."""
     warehouse = Warehouse(spark, data_dir, rules)
@@ -77,7 +77,9 @@ def last_touch_attribution(
     )
 
 
-def cross_club_sales(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def cross_club_sales(
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Sales booked at another club record than the consultation attended on the same day.
 
     The mart credits them only where ``same_number`` is true. Agreements are counted before they
@@ -112,7 +114,7 @@ def cross_club_sales(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
 
 
 def unconverted_consultations(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, recent_days: int = 90
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, recent_days: int = 90
 ) -> DataFrame:
     """Follow-up list: members who recently attended a consultation and bought nothing since."""
     warehouse = Warehouse(spark, data_dir, rules)

@@ -7,11 +7,11 @@ from clubmart.operators.components import connected_components
 from clubmart.operators.joins import lookup
 from clubmart.rules import DEFAULT_RULES, Rules
 from clubmart.session import checkpointed
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 
 
 def member_households(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Each member's household, named after its smallest member key, with its size.
 

@@ -7,7 +7,7 @@ from clubmart.functions.text import literal
 from clubmart.measures.consultations import bookings, dated_consultations
 from clubmart.operators.sequences import BLOCK, Sequences
 from clubmart.rules import DEFAULT_RULES, Rules
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 
 # Walks through a member's blocks in order, joining the misses that end one block to those that
 # open the next.
@@ -22,7 +22,7 @@ _JOIN_BLOCKS = """
             block.closing + if(block.all_missed, so_far.current_streak, 0)))"""
 
 
-def no_show_streaks(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def no_show_streaks(spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each member who has missed a consultation, with their longest and current run of misses.
 
     Runs are measured inside evenly sized blocks of bookings, and only block summaries are joined.

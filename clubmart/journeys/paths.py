@@ -11,7 +11,7 @@ from clubmart.operators.joins import lookup
 from clubmart.operators.markov import absorption_probabilities
 from clubmart.operators.sequences import Sequences
 from clubmart.rules import DEFAULT_RULES, Rules
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 
 
 def journey_steps(warehouse: Warehouse) -> DataFrame:
@@ -36,7 +36,7 @@ def journey_steps(warehouse: Warehouse) -> DataFrame:
 
 
 def journey_purchase_probability(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Per event type, the chance that a member's path from such an event ends in a training sale.
 

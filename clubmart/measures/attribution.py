@@ -16,7 +16,7 @@ from clubmart.measures.renewals import count_renewals, flag_renewals
 from clubmart.measures.sales import distinct_sales, sales
 from clubmart.rules import DEFAULT_RULES, Rules
 from clubmart.session import checkpointed
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 
 # How the days of a visit profile relate to an array of sale_days.
 VISIT_ON_SALE_DAY = "arrays_overlap(visit_days, sale_days)"
@@ -81,7 +81,7 @@ def count_new_agreements(visit_rows: DataFrame, sale_rows: DataFrame) -> DataFra
 
 
 def agreements_from_consultation(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Agreements sold, and members won, on the day and at the club of an attended consultation."""
     warehouse = Warehouse(spark, data_dir, rules)
@@ -90,7 +90,7 @@ def agreements_from_consultation(
 
 
 def agreements_not_from_consultation(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Agreements sold to members who have a consultation at that club on some other day."""
     warehouse = Warehouse(spark, data_dir, rules)
@@ -99,7 +99,7 @@ def agreements_not_from_consultation(
 
 
 def total_training_agreements(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The three agreement measures and their total, for every club, reported or not."""
     warehouse = Warehouse(spark, data_dir, rules)

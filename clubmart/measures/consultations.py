@@ -7,7 +7,7 @@ from clubmart.functions.text import literal
 from clubmart.measures.members import counted_members
 from clubmart.measures.periods import on_calendar
 from clubmart.rules import DEFAULT_RULES, Rules
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 
 # The grain at which every measure is counted.
 MEASURE_GRAIN = ("segment", "location_key", "first_day")
@@ -78,7 +78,7 @@ def count_consultations(visit_rows: DataFrame) -> DataFrame:
 
 
 def consultation_attendance(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Who was booked on which consultation, at which club and with what status."""
     warehouse = Warehouse(spark, data_dir, rules)
@@ -99,7 +99,7 @@ def consultation_attendance(
 
 
 def consultations_scheduled_showed(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Consultations scheduled and attended, per member segment, club and month."""
     warehouse = Warehouse(spark, data_dir, rules)

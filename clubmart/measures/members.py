@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clubmart.rules import DEFAULT_RULES, Rules
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 
 
 def counted_members(warehouse: Warehouse) -> DataFrame:
@@ -22,6 +22,6 @@ def counted_members(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def member_segments(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def member_segments(spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The members that the mart counts, each with the segment that they are counted in."""
     return counted_members(Warehouse(spark, data_dir, rules))

@@ -7,7 +7,7 @@ from clubmart.functions.dates import key_to_date, plus_days, text_to_moment
 from clubmart.functions.text import is_named
 from clubmart.operators.joins import lookup
 from clubmart.rules import DEFAULT_RULES, Rules
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 
 
 def invoices(warehouse: Warehouse) -> DataFrame:
@@ -83,14 +83,14 @@ def with_terms(warehouse: Warehouse, agreements: DataFrame) -> DataFrame:
 
 
 def agreement_payment_dates(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """First cancellation and last successful payment of each agreement that has either."""
     return payment_dates(Warehouse(spark, data_dir, rules))
 
 
 def agreement_expiration(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """When each version of an agreement runs out, and which rule decides it."""
     warehouse = Warehouse(spark, data_dir, rules)

@@ -8,7 +8,7 @@ from pyspark.sql.functions import expr
 from clubmart.functions.dates import month_of
 from clubmart.functions.text import is_named, literal
 from clubmart.rules import DEFAULT_RULES, Rules
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 
 
 def on_calendar(
@@ -76,7 +76,7 @@ def spine(
     )
 
 
-def settled_month(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def settled_month(spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For every calendar day, the latest month that a load on that day would insert."""
     warehouse = Warehouse(spark, data_dir, rules)
     months = _reported_months(warehouse).agg(expr("collect_set(first_day)")).scalar()
@@ -89,6 +89,8 @@ def settled_month(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RUL
     )
 
 
-def club_month_spine(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def club_month_spine(
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The mart's grid: every reported club with every settled month up to its closing."""
     return spine(Warehouse(spark, data_dir, rules))

@@ -8,7 +8,7 @@ from clubmart.measures.consultations import MEASURE_GRAIN
 from clubmart.measures.sales import distinct_sales
 from clubmart.operators.sequences import Sequences, running_sum
 from clubmart.rules import DEFAULT_RULES, Rules
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 
 # A member's sales follow each other by start date. The other columns break ties, and leave none
 # among distinct sales, so that every run finds the same predecessors.
@@ -53,7 +53,7 @@ def count_renewals(flagged: DataFrame) -> DataFrame:
 
 
 def sale_renewal_flags(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Each training sale, numbered per member and marked as a renewal or not."""
     histories = sale_histories(distinct_sales(Warehouse(spark, data_dir, rules)))
@@ -73,7 +73,7 @@ def sale_renewal_flags(
 
 
 def renewed_agreements(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Training agreements that renew an earlier sale, per segment, club and month."""
     return count_renewals(flag_renewals(distinct_sales(Warehouse(spark, data_dir, rules)), rules))

@@ -7,7 +7,7 @@ from clubmart.measures.members import counted_members
 from clubmart.measures.payments import with_terms
 from clubmart.measures.periods import on_calendar
 from clubmart.rules import DEFAULT_RULES, Rules
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 
 # Sales that agree in all of these columns are one sale.
 SALE_COLUMNS = (
@@ -91,6 +91,6 @@ def distinct_sales(warehouse: Warehouse) -> DataFrame:
     return sales_with_terms(warehouse).selectExpr(*SALE_COLUMNS).distinct()
 
 
-def training_sales(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def training_sales(spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Paid personal-training sales by member and club, with their dates and expiration."""
     return distinct_sales(Warehouse(spark, data_dir, rules))

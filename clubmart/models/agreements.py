@@ -13,7 +13,7 @@ from clubmart.models.scoring import PropensityModel
 from clubmart.retention.renewals import holdings
 from clubmart.rules import DEFAULT_RULES, Rules
 from clubmart.session import work_folder
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 
 EARLY_CANCELLATION_DAYS = 90
 
@@ -77,7 +77,7 @@ def renewal_cases(warehouse: Warehouse) -> DataFrame:
 
 
 def early_cancellation_model(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
     """Learn, save and score the risk that a training agreement is cancelled within 90 days."""
     cases = cancellation_cases(Warehouse(spark, data_dir, rules))
@@ -86,7 +86,7 @@ def early_cancellation_model(
 
 
 def renewal_model(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
     """Learn, save and score how likely a member is to buy again before the grace period ends."""
     cases = renewal_cases(Warehouse(spark, data_dir, rules))

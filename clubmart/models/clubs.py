@@ -13,7 +13,7 @@ from clubmart.functions.text import literal
 from clubmart.reports.history import both_segments, club_months
 from clubmart.rules import DEFAULT_RULES, Rules
 from clubmart.session import checkpointed
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 
 # The weight of a month in a club's level, relative to the month after it.
 LEVEL_DECAY = 0.85
@@ -32,7 +32,7 @@ def _with_season(rows: DataFrame, seasons: DataFrame) -> DataFrame:
 
 def consultation_demand_forecast(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Dirs,
     rules: Rules = DEFAULT_RULES,
     first_month: date = date(2023, 11, 1),
     months: int = 3,
@@ -87,7 +87,7 @@ def consultation_demand_forecast(
 
 
 def club_peer_groups(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, groups: int = 5
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, groups: int = 5
 ) -> DataFrame:
     """Clubs clustered by volume, show rate, close rate and pay-per-visit share, on equal scales."""
     profiles = checkpointed(

@@ -12,7 +12,7 @@ from clubmart.measures.sales import sales, selling_clubs
 from clubmart.models.scoring import PropensityModel, with_track_record
 from clubmart.rules import DEFAULT_RULES, Rules
 from clubmart.session import checkpointed, work_folder
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 
 _BOOKING = ("event_key", "customer_key", "location_key", "day", "current_type_key")
 
@@ -73,7 +73,7 @@ def conversion_cases(warehouse: Warehouse) -> DataFrame:
 
 
 def consultation_show_model(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
     """Learn, save and score how likely a booked member is to attend a consultation."""
     cases = show_cases(Warehouse(spark, data_dir, rules))
@@ -81,7 +81,7 @@ def consultation_show_model(
 
 
 def consultation_conversion_model(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
     """Learn, save and score how likely an attended consultation is to lead to a training sale."""
     cases = conversion_cases(Warehouse(spark, data_dir, rules))

@@ -10,7 +10,7 @@ from clubmart.measures.members import counted_members
 from clubmart.measures.periods import on_calendar
 from clubmart.measures.sales import sales, selling_clubs
 from clubmart.rules import DEFAULT_RULES, Rules
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 
 # Half the width of a 95% confidence interval, in standard errors.
 _INTERVAL_WIDTH = 1.96
@@ -52,7 +52,7 @@ def comparison_cases(warehouse: Warehouse) -> DataFrame:
 
 
 def consultation_uplift(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Per segment, how much a first consultation raises the chance of a first training purchase.
 

@@ -11,7 +11,7 @@ from clubmart.plans.store import MartStore, continued_store, open_run_key
 from clubmart.rules import DEFAULT_RULES, Rules
 from clubmart.session import work_folder
 from clubmart.sources.tables import Version
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 
 # The created_by of rows that were inserted outside the scheduled runs.
 MANUAL_RUN_KEY = 0
@@ -60,7 +60,7 @@ def _publish_with(
 
 
 def mart_backfill(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
     """Build the mart from nothing for every settled month: a first load, or a full rebuild."""
     warehouse = Warehouse(spark, data_dir, rules)
@@ -70,7 +70,7 @@ def mart_backfill(
 
 
 def mart_gap_fill(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
     """Complete the stored mart with the club-months that missed loads left out."""
     warehouse = Warehouse(spark, data_dir, rules)

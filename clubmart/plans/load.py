@@ -15,7 +15,7 @@ from clubmart.plans.store import MartStore, continued_store, open_run_key
 from clubmart.rules import DEFAULT_RULES, Rules
 from clubmart.session import work_folder
 from clubmart.sources.tables import Version
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -94,14 +94,14 @@ def _loaded_store(warehouse: Warehouse, work_dir: str | None) -> MartStore:
 
 
 def monthly_mart_load(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
     """Run today's load on the stored mart, and return the mart that is published afterwards."""
     return _loaded_store(Warehouse(spark, data_dir, rules), work_dir).mart.read()
 
 
 def load_run_audit(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
     """Run today's load, and return the run log with that run's outcome in it."""
     return _loaded_store(Warehouse(spark, data_dir, rules), work_dir).log.runs.read()
@@ -109,7 +109,7 @@ def load_run_audit(
 
 def mart_catch_up_loads(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Dirs,
     rules: Rules = DEFAULT_RULES,
     work_dir: str | None = None,
     runs: Mapping[int, date] = MISSED_RUNS,
@@ -122,7 +122,7 @@ def mart_catch_up_loads(
 
 
 def mart_load_restart(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
     """Recovery drill: monthly control totals after a stopped, a restarted and a repeated load.
 

@@ -19,7 +19,7 @@ from clubmart.plans.store import MartStore, continued_store, open_run_key
 from clubmart.rules import DEFAULT_RULES, Rules
 from clubmart.session import cached, checkpointed
 from clubmart.sources.schemas import MEASURE_COLUMNS
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 
 CONSULTATION_COLUMNS = ("scheduled", "showed", "scheduled_ppv", "showed_ppv")
 
@@ -83,7 +83,7 @@ def _latest_arrival(warehouse: Warehouse, since: str) -> str:
 
 
 def mart_period_replace(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
     """Replace the stored mart's latest settled month with zero rows; other months stay."""
     warehouse = Warehouse(spark, data_dir, rules)
@@ -93,7 +93,7 @@ def mart_period_replace(
 
 
 def mart_measure_refresh(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
     """Merge fresh measures into the stored mart; uncounted ones keep their values."""
     warehouse = Warehouse(spark, data_dir, rules)
@@ -103,7 +103,7 @@ def mart_measure_refresh(
 
 
 def mart_incremental_refresh(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
     """Recount consultations in the club-months touched by rows that arrived this month."""
     warehouse = Warehouse(spark, data_dir, rules)

@@ -19,7 +19,7 @@ from clubmart.plans.store import MartStore, continued_store
 from clubmart.rules import DEFAULT_RULES, Rules
 from clubmart.session import cached
 from clubmart.sources.tables import PublishedTable
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 
 CHANGE_SCHEMA = """
     mart_key bigint, segment string, measure_name string, location_key bigint, first_day date,
@@ -59,7 +59,7 @@ def _differences(compared: DataFrame) -> DataFrame:
 
 
 def mart_restatement(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
     """Restate the stored mart and list each changed measure; ``unmatched`` marks stale ones."""
     warehouse = Warehouse(spark, data_dir, rules)

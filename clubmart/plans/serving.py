@@ -8,7 +8,7 @@ from clubmart.rules import DEFAULT_RULES, Rules
 from clubmart.session import work_folder
 from clubmart.sources.schemas import MEASURE_COLUMNS
 from clubmart.sources.tables import PublishedTable
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 
 EXPORT_SCHEMA = """
     mart_key bigint, segment string, measure_name string, club_number string, first_day date,
@@ -51,7 +51,7 @@ def _describe(spark: SparkSession, kind: str, name: str) -> DataFrame:
 
 def mart_deploy(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Dirs,
     rules: Rules = DEFAULT_RULES,
     work_dir: str | None = None,
     table_name: str | None = None,
@@ -65,7 +65,7 @@ def mart_deploy(
 
 def mart_report_view(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Dirs,
     rules: Rules = DEFAULT_RULES,
     work_dir: str | None = None,
     table_name: str | None = None,
@@ -76,7 +76,7 @@ def mart_report_view(
 
 
 def mart_long_export(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
     """Export the stored mart for dashboards: one row per club-month, segment and measure."""
     mart = Warehouse(spark, data_dir, rules).table("stored_mart")

@@ -27,7 +27,7 @@ class MartStore:
         self.root = root
         self.table_name = table_name
         self.view_name = table_name and f"{table_name}_report"
-        self.mart = PublishedTable(spark, f"{root}/mart", mart_schema())
+        self.mart = PublishedTable(spark, f"{root}/stored_mart", mart_schema())
         self.log = RunLog(spark, root)
 
     def stage(
@@ -83,8 +83,8 @@ class MartStore:
 def continued_store(warehouse: Warehouse, work_dir: str | None) -> MartStore:
     """The store in ``work_dir``; a new one starts from the warehouse's mart and run log."""
     store = MartStore(warehouse.spark, work_folder(warehouse.spark, work_dir))
-    store.mart.start_from(warehouse.location("stored_mart"))
-    store.log.runs.start_from(warehouse.location("load_runs"))
+    store.mart.start_from(warehouse.locations("stored_mart"))
+    store.log.runs.start_from(warehouse.locations("load_runs"))
     return store
 
 

@@ -13,11 +13,11 @@ from clubmart.measures.sales import distinct_sales, sales
 from clubmart.operators.joins import lookup
 from clubmart.operators.sequences import latest_filled
 from clubmart.rules import DEFAULT_RULES, Rules
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 
 
 def attribution_overlap(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """For each member's agreement, which of the three measures in the total count it."""
     warehouse = Warehouse(spark, data_dir, rules)
@@ -37,7 +37,7 @@ def attribution_overlap(
 
 
 def self_renewal_audit(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Renewals as the mart counts them, beside a count in which no agreement renews itself.
 
@@ -67,7 +67,9 @@ def self_renewal_audit(
     )
 
 
-def collation_impact(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def collation_impact(
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each club's sold and cancelled agreements under exact and under case-blind text matching.
 
     Whatever matches exactly also matches loosely, so one loose pass with a flag gives both.

@@ -9,11 +9,11 @@ from clubmart.measures.members import counted_members
 from clubmart.measures.periods import on_calendar
 from clubmart.measures.sales import selling_clubs, training_statuses, training_types
 from clubmart.rules import DEFAULT_RULES, Rules
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 
 
 def sale_exclusion_reasons(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Per club, how many relationships and how much value each rule keeps out of the sales."""
     warehouse = Warehouse(spark, data_dir, rules)
@@ -53,7 +53,7 @@ def sale_exclusion_reasons(
 
 
 def consultation_exclusion_reasons(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Per club, why consultations in its booking system are missing from the scheduled count."""
     warehouse = Warehouse(spark, data_dir, rules)

@@ -7,7 +7,7 @@ from pyspark.sql.functions import expr
 
 from clubmart.measures.periods import arrives_late, on_calendar
 from clubmart.rules import DEFAULT_RULES, Rules
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 
 # Each referring column with the column that it points at.
 LINKS = {
@@ -40,7 +40,7 @@ def _link_ends(warehouse: Warehouse) -> DataFrame:
 
 
 def source_orphan_keys(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Per link between tables, the rows that a join would lose to a null or unknown key.
 
@@ -69,7 +69,7 @@ def source_orphan_keys(
 
 
 def late_arrival_profile(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """How late each feed's rows arrive, and how many miss the first load of their month.
 

@@ -11,7 +11,7 @@ from clubmart.rules import DEFAULT_RULES, Rules
 from clubmart.session import work_folder
 from clubmart.sources.schemas import MAX_CLUB_NUMBER_LENGTH, mart_schema
 from clubmart.sources.tables import PublishedTable
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 
 # Each rule with the condition that breaks it. A condition that is null breaks nothing.
 INTEGRITY_RULES = {
@@ -45,7 +45,7 @@ def integrity_violations(mart: DataFrame, clubs: DataFrame) -> DataFrame:
 
 
 def mart_integrity_check(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
     """Write out the stored mart's rows that break a key or arithmetic rule; count them per rule."""
     warehouse = Warehouse(spark, data_dir, rules)
@@ -63,7 +63,7 @@ def mart_integrity_check(
 
 
 def mart_missing_months(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Runs of months that a club lacks between two that it has; the load never fills them."""
     return (

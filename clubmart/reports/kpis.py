@@ -6,7 +6,7 @@ from pyspark.sql.functions import expr
 from clubmart.functions.dates import month_index
 from clubmart.reports.history import both_segments, club_months
 from clubmart.rules import DEFAULT_RULES, Rules
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 
 _SUMMED = ("scheduled", "showed", "new_from_fc", "total_agreements")
 
@@ -20,7 +20,7 @@ def _club_years(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def kpi_rollup(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def kpi_rollup(spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Yearly totals and rates per club, with subtotals per country, per year and overall."""
     level = """CASE WHEN grouping(location_key) = 0 THEN 'club'
                     WHEN grouping(country) = 0 THEN 'country'
@@ -41,7 +41,7 @@ def kpi_rollup(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES)
     )
 
 
-def club_kpi_trends(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def club_kpi_trends(spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each club's monthly agreements against the month and year before, with running sums."""
 
     def months_back(most: int, least: int) -> str:
@@ -71,7 +71,7 @@ def club_kpi_trends(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_R
 
 def club_leaderboard(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Dirs,
     rules: Rules = DEFAULT_RULES,
     places: int = 10,
     min_showed: int = 10,
@@ -101,7 +101,7 @@ def club_leaderboard(
 
 def club_month_anomalies(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Dirs,
     rules: Rules = DEFAULT_RULES,
     min_months: int = 12,
     max_score: float = 4,

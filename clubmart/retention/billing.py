@@ -9,11 +9,11 @@ from clubmart.measures.payments import cancellations, invoices
 from clubmart.measures.periods import on_calendar
 from clubmart.measures.sales import training_types
 from clubmart.rules import DEFAULT_RULES, Rules
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 
 
 def payment_cohort_retention(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """For agreements grouped by first paid month, the share that pays in each later full month."""
     open_month = month_of(literal(rules.run_date))
@@ -42,7 +42,7 @@ def payment_cohort_retention(
 
 
 def payment_recovery(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, recovery_days: int = 30
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, recovery_days: int = 30
 ) -> DataFrame:
     """What became of each declined payment within the recovery days: paid, cancelled or open.
 
@@ -80,7 +80,7 @@ def payment_recovery(
 
 
 def cancellation_survival(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Kaplan-Meier curves: the share of training agreements not yet cancelled, by age in days.
 

@@ -11,7 +11,7 @@ from clubmart.measures.sales import sales_with_terms
 from clubmart.operators.joins import lookup
 from clubmart.rules import DEFAULT_RULES, Rules
 from clubmart.session import checkpointed
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -23,7 +23,7 @@ def _covered_periods(warehouse: Warehouse) -> DataFrame:
 
 
 def active_training_members(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Members and agreements in training at each settled month's end, per segment and club.
 
@@ -54,7 +54,7 @@ def active_training_members(
     )
 
 
-def coverage_spells(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def coverage_spells(spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each member's unbroken spells of training, with the lapse before each.
 
     Spells are found on one row per member and start date, so the number of dates bounds the

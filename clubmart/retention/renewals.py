@@ -13,7 +13,7 @@ from clubmart.operators.joins import lookup
 from clubmart.operators.sequences import running_sum
 from clubmart.rules import DEFAULT_RULES, Rules
 from clubmart.session import checkpointed
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 
 
 def holdings(warehouse: Warehouse) -> DataFrame:
@@ -51,7 +51,7 @@ def holdings(warehouse: Warehouse) -> DataFrame:
 
 
 def expiring_agreements(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, notice_days: int = 30
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, notice_days: int = 30
 ) -> DataFrame:
     """Call list: members whose last agreement ends soon, or has ended but can still be renewed."""
     today = literal(rules.run_date)
@@ -76,7 +76,7 @@ def expiring_agreements(
 
 
 def renewal_rate_by_expiry(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The share of each month's expired agreements that another purchase followed in time.
 
@@ -94,7 +94,7 @@ def renewal_rate_by_expiry(
     )
 
 
-def renewal_chains(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def renewal_chains(spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each purchase that renews nothing, together with the unbroken run of renewals after it."""
     opens_chain = f"NOT {renews(rules)}"
     return (

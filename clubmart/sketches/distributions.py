@@ -8,7 +8,7 @@ from pyspark.sql.functions import expr
 
 from clubmart.measures.sales import sales
 from clubmart.rules import DEFAULT_RULES, Rules
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
@@ -22,7 +22,7 @@ WATCHED_KEYS = (
 
 
 def approx_sale_value_quantiles(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The median and upper quantiles of training sale values per country, segment and year."""
     group = ("country", "segment", "year_number")
@@ -57,7 +57,7 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
 
 
 def approx_dominant_accounts(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, share: float = 0.01
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, share: float = 0.01
 ) -> DataFrame:
     """Catch-all members, clubs and agreements that hold an outsized share of a source's rows."""
     warehouse = Warehouse(spark, data_dir, rules)

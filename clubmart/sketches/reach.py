@@ -11,7 +11,7 @@ from clubmart.functions.dates import month_index
 from clubmart.measures.consultations import dated_consultations
 from clubmart.measures.periods import on_calendar
 from clubmart.rules import DEFAULT_RULES, Rules
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 
 # 2**14 buckets: a standard error of about 0.8%, in at most 16 KB per sketch.
 SKETCH_PRECISION = 14
@@ -29,7 +29,7 @@ def _member_sketches(warehouse: Warehouse, events: DataFrame, *grain: str) -> Da
 
 
 def approx_consulted_members(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Estimated members who attended a consultation, by country and month, with subtotals."""
     warehouse = Warehouse(spark, data_dir, rules)
@@ -48,7 +48,7 @@ def approx_consulted_members(
 
 
 def approx_rolling_reach(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Per club and month, the estimated members who attended anything in the last twelve months."""
     warehouse = Warehouse(spark, data_dir, rules)

@@ -25,9 +25,9 @@ class Folder:
         """Whether there is a file or folder of that name."""
         return self._system.exists(self._path(name))
 
-    def size(self, name: str = ".") -> int:
-        """Bytes stored under ``name``."""
-        return self._system.getContentSummary(self._path(name)).getLength()
+    def size(self) -> int:
+        """Bytes stored here."""
+        return self._system.getContentSummary(self._root).getLength()
 
     def make(self, name: str) -> None:
         """Make a subfolder, unless it is there."""

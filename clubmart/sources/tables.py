@@ -95,10 +95,10 @@ class PublishedTable:
         folders = [*kept, self._write(rows)]
         self.publish(Version(base.number + 1, folders, base.bookmarks | bookmarks))
 
-    def start_from(self, location: str) -> None:
+    def start_from(self, locations: list[str]) -> None:
         """Let a new table begin as existing Parquet files, which are not copied or changed."""
         if self.version().number == 0:
-            self.publish(Version(1, [location]))
+            self.publish(Version(1, locations))
 
     def superseded(self, keep_versions: int = 2) -> list[str]:
         """Folders of this table that only older versions use, for a retention policy to remove."""
@@ -170,5 +170,10 @@ class KeyedTable(PublishedTable):
         )
 
 
+def is_published(folder: Folder, name: str) -> bool:
+    """Whether ``name`` in ``folder`` is a table with at least one published version."""
+    return folder.exists(f"{name}/{_version_file(1)}")
+
+
 def _version_file(number: int) -> str:
     return f"_versions/{number}.json"

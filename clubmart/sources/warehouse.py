@@ -12,6 +12,10 @@ from clubmart.rules import DEFAULT_RULES, Rules
 from clubmart.session import configure
 from clubmart.sources.files import Folder
 from clubmart.sources.schemas import SCHEMAS
+from clubmart.sources.tables import PublishedTable, is_published
+
+# A folder of tables, or several to be searched in order.
+Dirs = str | list[str]
 
 # Tables whose rows carry their arrival time in loaded_at.
 FEED_TABLES = ("club_events", "activities", "agreements", "relationships", "invoice_details")
@@ -23,33 +27,43 @@ MAX_LOOKUP_BYTES = 8 << 20
 
 
 class Warehouse:
-    """Reads ``<data_dir>/<table>.parquet``, a file or a folder, with its declared schema.
+    """Reads tables with their declared schemas from one folder, or from the first of several.
+
+    A table is ``<name>.parquet``, a file or a folder, or the published table ``<name>``. Naming a
+    mart's folder ahead of the sources thus points every report at the mart that was last loaded.
 
     Each table's files are listed once, so all steps of a job see the same input. Opening a
     warehouse applies ``session.JOB_SETTINGS`` to the session.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES):
+    def __init__(self, spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES):
         self.spark = configure(spark)
         self.rules = rules
-        self._folder = Folder(spark, str(data_dir))
+        paths = data_dir if isinstance(data_dir, list | tuple) else [data_dir]
+        self._folders = [Folder(spark, str(path)) for path in paths]
         self._opened: dict[str, DataFrame] = {}
         self._replaced: dict[str, DataFrame] = {}
 
-    def location(self, name: str) -> str:
+    def locations(self, name: str) -> list[str]:
         """Where a table's files lie."""
-        return self._folder.locate(f"{name}.parquet")
+        for folder in self._folders:
+            if is_published(folder, name):
+                return PublishedTable(self.spark, folder.locate(name), SCHEMAS[name]).locations()
+            if folder.exists(f"{name}.parquet"):
+                return [folder.locate(f"{name}.parquet")]
+        searched = ", ".join(folder.locate() for folder in self._folders)
+        raise FileNotFoundError(f"No table {name} in {searched}")
 
     def size(self, name: str) -> int:
         """Bytes in a table's files."""
-        return self._folder.size(f"{name}.parquet")
+        return sum(Folder(self.spark, location).size() for location in self.locations(name))
 
     def table(self, name: str) -> DataFrame:
         """All rows of a table."""
         if name in self._replaced:
             return self._replaced[name]
         if name not in self._opened:
-            rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(*self.locations(name))
             is_small = name in LOOKUP_TABLES and self.size(name) <= MAX_LOOKUP_BYTES
             self._opened[name] = broadcast(rows) if is_small else rows
         return self._opened[name]

@@ -8,7 +8,7 @@ from pyspark.sql.functions import expr
 from clubmart.rules import DEFAULT_RULES, Rules
 from clubmart.sources.schemas import SCHEMAS
 from clubmart.sources.tables import PublishedTable
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 from clubmart.streaming.feeds import drain, replay
 
 FACT_SCHEMA = """
@@ -51,7 +51,7 @@ def land_activities(warehouse: Warehouse, path: str) -> LandedActivities:
 
 
 def stream_activity_landing(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
     """Stream the activities into a table without redeliveries; rows without keys go aside."""
     warehouse = Warehouse(spark, data_dir, rules)

@@ -7,7 +7,7 @@ from clubmart.measures.consultations import MEASURE_GRAIN, dated_consultations,
 from clubmart.measures.sales import sales
 from clubmart.rules import DEFAULT_RULES, Rules
 from clubmart.sources.tables import KeyedTable, PublishedTable
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 from clubmart.streaming.feeds import drain, replay, staged
 
 COUNT_SCHEMA = """
@@ -70,7 +70,7 @@ def announce_conversions(warehouse: Warehouse, path: str) -> PublishedTable:
 
 
 def stream_scheduled_showed(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
     """Stream the activities into a table of consultation counts per segment, club and month."""
     warehouse = Warehouse(spark, data_dir, rules)
@@ -78,7 +78,7 @@ def stream_scheduled_showed(
 
 
 def stream_same_day_conversions(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
     """Stream attendance and sales into a table of sales made on the day of a consultation."""
     warehouse = Warehouse(spark, data_dir, rules)

@@ -16,7 +16,7 @@ from clubmart.rules import DEFAULT_RULES, Rules
 from clubmart.session import cached
 from clubmart.sources.schemas import SCHEMAS
 from clubmart.sources.tables import PublishedTable
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 from clubmart.streaming.feeds import drain, replay
 
 _CLUB_MONTH = "location_key bigint, first_day date"
@@ -91,7 +91,7 @@ def close_months(warehouse: Warehouse, path: str) -> MonthClose:
 
 
 def stream_month_close(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
     """Stream the activities, freeze each month as it settles, and count what arrives afterwards."""
     return replay(Warehouse(spark, data_dir, rules), close_months, ["activities"], work_dir).report()

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clubmart.measures.payments import payment_dates
 from clubmart.rules import DEFAULT_RULES, Rules
 from clubmart.sources.tables import KeyedTable
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 from clubmart.streaming.feeds import drain, replay
 
 PAYMENT_DATE_SCHEMA = "agreement_id bigint, cancelled_at timestamp, last_paid_at timestamp"
@@ -21,7 +21,7 @@ def update_payment_dates(warehouse: Warehouse, path: str) -> KeyedTable:
 
 
 def stream_payment_dates(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
     """Stream the invoices into a table of each agreement's first cancellation and last payment."""
     warehouse = Warehouse(spark, data_dir, rules)

@@ -12,7 +12,7 @@ from clubmart.measures.sales import SALE_COLUMNS, distinct_sales
 from clubmart.rules import DEFAULT_RULES, Rules
 from clubmart.session import cached
 from clubmart.sources.tables import KeyedTable
-from clubmart.sources.warehouse import Warehouse
+from clubmart.sources.warehouse import Dirs, Warehouse
 from clubmart.streaming.feeds import drain, replay
 
 _VERDICT_SCHEMA = """
@@ -74,7 +74,7 @@ def update_renewals(warehouse: Warehouse, path: str) -> KeyedTable:
 
 
 def stream_renewed_agreements(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
     """Stream the sales into a table of renewal counts per segment, club and month."""
     warehouse = Warehouse(spark, data_dir, rules)
