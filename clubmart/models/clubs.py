@@ -109,7 +109,7 @@ def club_peer_groups(
             "booked_ppv / booked AS ppv_share",
         )
     )
-    if profiles.isEmpty():
+    if len(profiles.select(*PEER_TRAITS).distinct().take(2)) < 2:
         return profiles.selectExpr("*", "0 AS peer_group")
     stages = [
         VectorAssembler(inputCols=list(PEER_TRAITS), outputCol="traits"),

@@ -64,7 +64,7 @@ class PublishedTable:
         reader = self._spark.read.schema(self.schema)
         if not self._partition_by:
             return reader.parquet(*locations)
-        return reader.parquet(*locations, basePath=self._root.locate()).to(self.schema)
+        return reader.option("basePath", self._root.locate()).parquet(*locations).to(self.schema)
 
     def stage(self, rows: DataFrame, base: Version | None = None, **bookmarks: object) -> Version:
         """Write ``rows`` as the successor of ``base``, without showing them to readers yet."""
@@ -87,6 +87,8 @@ class PublishedTable:
         base = self.version()
         if batch is not None:
             if batch <= base.bookmarks.get("batch", -1):
+                # A stream commits its state only if the batch is computed.
+                rows.write.format("noop").mode("append").save()
                 return
             bookmarks["batch"] = batch
         kept = base.folders
@@ -142,8 +144,8 @@ class KeyedTable(PublishedTable):
     ) -> None:
         """Insert or update ``rows``, one per key, and delete those that meet ``delete_where``."""
         revision = self.version().number + 1
-        changes = rows.selectExpr("*", f"{revision}L AS revision", f"{delete_where} AS is_deleted")
-        self.append(changes, batch)
+        marks = (f"{revision}L AS revision", f"({delete_where}) IS TRUE AS is_deleted")
+        self.append(rows.selectExpr("*", *marks), batch)
 
     def current(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, optionally only those whose key columns occur in ``matching``."""
