@@ -11,10 +11,9 @@ SECONDS_PER_DAY = 86_400
 
 def key_to_date(key: str) -> str:
     """The day that a yyyymmdd number names; null unless it has eight digits and the day exists."""
-    return (
-        f"if({key} BETWEEN 10000101 AND 99991231,"
-        f" try_to_date(CAST({key} AS STRING), 'yyyyMMdd'), NULL)"
-    )
+    # A cast is much cheaper than parsing with a pattern.
+    text = f"concat_ws('-', {key} DIV 10000, {key} DIV 100 % 100, {key} % 100)"
+    return f"if({key} BETWEEN 10000101 AND 99991231, try_cast({text} AS DATE), NULL)"
 
 
 def text_to_moment(text: str) -> str:

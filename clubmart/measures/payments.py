@@ -58,7 +58,8 @@ def with_terms(warehouse: Warehouse, agreements: DataFrame) -> DataFrame:
     that renews once (1) a renewal cycle longer, and one that runs while paid (2) a billing cycle
     past its last payment, or past its end if it was never paid.
     """
-    end = "timestamp(end_date)"
+    anchor = "coalesce(if(renew_type = 2, last_paid_at, NULL), timestamp(end_date))"
+    cycle = "CASE renew_type WHEN 0 THEN 0 WHEN 1 THEN renewal_cycle WHEN 2 THEN billing_cycle END"
     return (
         lookup(agreements, payment_dates(warehouse), ["agreement_id"])
         .selectExpr(
@@ -71,14 +72,7 @@ def with_terms(warehouse: Warehouse, agreements: DataFrame) -> DataFrame:
                     WHEN renew_type = 2 THEN 'billed'
                     ELSE 'unknown' END AS basis""",
         )
-        .selectExpr(
-            "*",
-            f"""coalesce(cancelled_at, CASE renew_type
-                    WHEN 0 THEN {end}
-                    WHEN 1 THEN {plus_days(end, "renewal_cycle")}
-                    WHEN 2 THEN {plus_days(f"coalesce(last_paid_at, {end})", "billing_cycle")}
-                END) AS expires_at""",
-        )
+        .selectExpr("*", f"coalesce(cancelled_at, {plus_days(anchor, cycle)}) AS expires_at")
     )
 
 

@@ -28,6 +28,7 @@ def comparison_cases(warehouse: Warehouse) -> DataFrame:
     first_sales = sales(warehouse).groupBy("customer_key").agg(expr("min(sale_date) AS first_sale"))
     occasion = "struct(day, location_key)"
     is_consultation = f"event_type_key = {rules.consultation_type}"
+    buys_in_time = f"(datediff(first_sale, day) <= {rules.conversion_days})"
     last_day = rules.run_date - timedelta(days=rules.conversion_days)
     return (
         warehouse.table("activities")
@@ -47,7 +48,7 @@ def comparison_cases(warehouse: Warehouse) -> DataFrame:
         .join(first_sales, "customer_key", "left")
         .where(f"day <= least(first_sale, {literal(last_day)})")
         .join(selling_clubs(warehouse), "location_key", "left_semi")
-        .selectExpr("*", f"(datediff(first_sale, day) <= {rules.conversion_days}) IS TRUE AS bought")
+        .withColumn("bought", expr(f"{buys_in_time} IS TRUE"))
     )
 
 

@@ -3,9 +3,10 @@
 import traceback
 from datetime import datetime
 
-from pyspark.sql import SparkSession
-from pyspark.sql.functions import lit
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import expr, lit
 
+from clubmart.functions.text import literal
 from clubmart.plans.errors import MartError
 from clubmart.sources.schemas import SCHEMAS
 from clubmart.sources.tables import PublishedTable
@@ -38,8 +39,6 @@ class RunLog:
 
     def is_completed(self, run_key: int) -> bool:
         """Whether that run has published its mart."""
-        if self.runs.version().number == 0:
-            return False
         done = self.runs.read().where(f"log_key = {run_key:d} AND load_status = '{COMPLETED}'")
         return not done.isEmpty()
 
@@ -50,23 +49,22 @@ class RunLog:
 
         ``rows_inserted`` holds the size of the whole mart, and messages pile up behind a ``|``.
         """
-        outcome = self._one_row(
-            log_key=run_key, started=started, message=describe(error) if error else ""
-        )
-        values = {
-            "start_time": "if(is_open, start_time, started)",
+        base = self.runs.version()
+        runs, is_this_run = self.runs.read(base), f"log_key = {run_key:d}"
+        if runs.where(is_this_run).isEmpty():
+            opened = self._one_row(log_key=run_key, start_time=started)
+            runs = runs.unionByName(opened, allowMissingColumns=True)
+        message = literal(describe(error) if error else "")
+        outcome = {
             "end_time": "current_timestamp()",
-            "rows_from_source": "0",
-            "rows_inserted": f"{mart_rows}",
-            "rows_failed": "0",
-            "load_status": f"'{FAILED if error else COMPLETED}'",
-            "error_message": "concat(coalesce(error_message, ''), '|', message)",
+            "rows_from_source": 0,
+            "rows_inserted": mart_rows,
+            "rows_failed": 0,
+            "load_status": literal(FAILED if error else COMPLETED),
+            "error_message": f"concat(coalesce(error_message, ''), '|', {message})",
         }
-        updated = (f"if(message IS NULL, {name}, {new}) AS {name}" for name, new in values.items())
-        base = self.runs.version()
-        runs = self.runs.read(base).selectExpr("*", "true AS is_open")
-        closed = runs.join(outcome, "log_key", "full").selectExpr("log_key", *updated)
-        self.runs.publish(self.runs.stage(closed, base))
+        changes = {name: expr(f"if({is_this_run}, {new}, {name})") for name, new in outcome.items()}
+        self.runs.publish(self.runs.stage(runs.withColumns(changes), base))
 
     def add_error(self, run_key: int, job: str, error: Exception) -> None:
         """Append one row to the error log."""
@@ -82,6 +80,6 @@ class RunLog:
         )
         self.errors.append(row.selectExpr("*", "current_timestamp() AS logged_at"))
 
-    def _one_row(self, **values: object):
+    def _one_row(self, **values: object) -> DataFrame:
         columns = {name: lit(value) for name, value in values.items()}
         return self._spark.range(0, 1, numPartitions=1).withColumns(columns).drop("id")

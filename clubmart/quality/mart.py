@@ -52,7 +52,8 @@ def mart_integrity_check(
     offenders = PublishedTable(
         spark, f"{work_folder(spark, work_dir)}/violations", f"{mart_schema()}, rule_name string"
     )
-    offenders.replace(integrity_violations(warehouse.table("stored_mart"), warehouse.table("clubs")))
+    mart, clubs = warehouse.table("stored_mart"), warehouse.table("clubs")
+    offenders.replace(integrity_violations(mart, clubs))
     names = ", ".join(f"'{name}'" for name in INTEGRITY_RULES)
     return (
         spark.sql(f"SELECT explode(array({names})) AS rule_name, bigint(NULL) AS mart_key")

@@ -11,8 +11,8 @@ WITH tested AS (
          last_day <> last_day(first_day) AS wrong_last_day,
          showed > scheduled OR showed_ppv > scheduled_ppv AS showed_above_scheduled,
          total_agreements::BIGINT - new_from_fc - new_not_from_fc - renewed <> 0
-           OR total_agreements_ppv::BIGINT - new_from_fc_ppv - new_not_from_fc_ppv - renewed_ppv <> 0
-           AS wrong_total
+           OR total_agreements_ppv::BIGINT - new_from_fc_ppv - new_not_from_fc_ppv
+              - renewed_ppv <> 0 AS wrong_total
   FROM stored_mart
   UNION ALL BY NAME SELECT NULL AS mart_key
 )

@@ -81,7 +81,7 @@ def club_leaderboard(
     The filter on ``place`` makes Spark keep only each task's best clubs ahead of the shuffle, so
     the clubs of a large country never meet in one task.
     """
-    ranking = "PARTITION BY year_number, country ORDER BY close_rate DESC, showed DESC, location_key"
+    ranking = "ORDER BY close_rate DESC, showed DESC, location_key"
     return (
         _club_years(Warehouse(spark, data_dir, rules))
         .where(f"showed >= {min_showed:d}")
@@ -89,7 +89,7 @@ def club_leaderboard(
         .selectExpr(
             "year_number",
             "country",
-            f"row_number() OVER ({ranking}) AS place",
+            f"row_number() OVER (PARTITION BY year_number, country {ranking}) AS place",
             "location_key",
             "showed",
             "new_from_fc",

@@ -16,6 +16,16 @@ JOB_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Used only where the session names no value of its own. Shuffled rows here are a few keys wide,
+# so Spark's default of 256 MB would leave some twenty million rows of a hot key to one task.
+TUNING_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    # Hash instead of sort where every partition of a join's smaller side was measured as small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
+}
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -36,9 +46,11 @@ def build_session(
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply ``JOB_SETTINGS`` to a running session."""
+    """Apply ``JOB_SETTINGS`` and ``TUNING_SETTINGS`` to a running session."""
     for name, value in JOB_SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in TUNING_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 

@@ -33,7 +33,7 @@ class Warehouse:
     mart's folder ahead of the sources thus points every report at the mart that was last loaded.
 
     Each table's files are listed once, so all steps of a job see the same input. Opening a
-    warehouse applies ``session.JOB_SETTINGS`` to the session.
+    warehouse applies the settings of ``session.configure``.
     """
 
     def __init__(self, spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES):

@@ -33,11 +33,14 @@ MIN_BYTES_PER_PARTITION = 1 << 20
 
 DEFAULT_DELIVERIES = 3
 
+# Left to itself, a file stream skips files that are a week older than the newest one.
+_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def read_feed(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Stream the Parquet files that appear under ``path``, however old, as rows of ``table``."""
     reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(path)
+    return reader.options(recursiveFileLookup=True, **_ANY_AGE).parquet(path)
 
 
 def drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
@@ -56,7 +59,7 @@ def staged(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     writer = rows.writeStream.format("parquet").option("path", f"{path}/rows")
     drain(spark, writer, f"{path}/checkpoint")
-    return spark.readStream.schema(rows.schema).option("maxFileAge", "36500d").parquet(f"{path}/rows")
+    return spark.readStream.schema(rows.schema).options(**_ANY_AGE).parquet(f"{path}/rows")
 
 
 def replay(

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
+from clubmart.functions.dates import month_of
 from clubmart.functions.text import literal
 from clubmart.measures.consultations import bookings, dated_consultations
 from clubmart.measures.periods import arrives_late
@@ -20,6 +21,7 @@ from clubmart.sources.warehouse import Dirs, Warehouse
 from clubmart.streaming.feeds import drain, replay
 
 _CLUB_MONTH = "location_key bigint, first_day date"
+_APPOINTMENT = ("location_key", "first_day", "event_id")
 
 
 class MonthClose:
@@ -44,7 +46,7 @@ class MonthClose:
         is_late = arrives_late(warehouse.rules)
         with cached(placed.selectExpr(*columns)) as rows:
             self.late.append(rows.where(is_late), batch)
-            appointments = rows.where(f"NOT {is_late}").groupBy("location_key", "first_day", "event_id")
+            appointments = rows.where(f"NOT {is_late}").groupBy(*_APPOINTMENT)
             self.on_time.append(appointments.agg(expr("bool_or(showed) AS showed")), batch)
         self._close_months(activities, batch)
 
@@ -52,13 +54,13 @@ class MonthClose:
         lag = self._warehouse.rules.settlement_days
         saved = self.closed.version().bookmarks.get("first_open_month")
         was_open = date.fromisoformat(saved) if saved else date.min
-        (is_open,) = activities.selectExpr(f"trunc(date_sub(max(loaded_at), {lag}), 'MONTH')").first()
-        if is_open is None or is_open <= was_open:
+        (now_open,) = activities.selectExpr(month_of(f"date_sub(max(loaded_at), {lag})")).first()
+        if now_open is None or now_open <= was_open:
             return
         counts = (
             self.on_time.read()
-            .where(f"first_day >= {literal(was_open)} AND first_day < {literal(is_open)}")
-            .groupBy("location_key", "first_day", "event_id")
+            .where(f"first_day >= {literal(was_open)} AND first_day < {literal(now_open)}")
+            .groupBy(*_APPOINTMENT)
             .agg(expr("bool_or(showed) AS showed"))
             .groupBy("location_key", "first_day")
             .agg(
@@ -66,7 +68,7 @@ class MonthClose:
                 expr("count(if(showed, event_id, NULL)) AS attended"),
             )
         )
-        self.closed.append(counts, batch, first_open_month=is_open.isoformat())
+        self.closed.append(counts, batch, first_open_month=now_open.isoformat())
 
     def report(self) -> DataFrame:
         """The frozen counts of each closed club-month, with the number of rows that came later."""
@@ -94,4 +96,5 @@ def stream_month_close(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
     """Stream the activities, freeze each month as it settles, and count what arrives afterwards."""
-    return replay(Warehouse(spark, data_dir, rules), close_months, ["activities"], work_dir).report()
+    warehouse = Warehouse(spark, data_dir, rules)
+    return replay(warehouse, close_months, ["activities"], work_dir).report()

@@ -23,7 +23,8 @@ def test_deploy_load_and_report_under_own_rules(spark, tables, tmp_path):
     target = ["--mart", mart, "--table", "commanded"]
     assert main(["deploy", *target]) == 0
     assert main(["load", "--data", data, *target, "--run-key", "1", "--rules", rules]) == 0
-    assert rows_of(spark.table("commanded_report"), "first_day", "showed") == [(date(2024, 1, 1), 1)]
+    report = spark.table("commanded_report")
+    assert rows_of(report, "first_day", "showed") == [(date(2024, 1, 1), 1)]
     assert main(["query", "kpi_rollup", "--data", mart, "--data", data, "--out", out]) == 0
     assert rows_of(spark.read.parquet(out), "showed") == [(1,)] * 4
 

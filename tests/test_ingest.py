@@ -42,7 +42,10 @@ def test_events_land_once_and_unplaceable_ones_go_aside(spark, tables, tmp_path)
     for delivery in (events.where("event_key < 3"), events.union(events), events):
         landing = land_events(warehouse, delivery, str(tmp_path))
     assert rows_of(landing.landed(), "event_key", "outcome") == [(1, "landed")]
-    assert rows_of(landing.quarantine(), "event_key", "outcome") == [(2, "bad_date"), (3, "bad_club")]
+    assert rows_of(landing.quarantine(), "event_key", "outcome") == [
+        (2, "bad_date"),
+        (3, "bad_club"),
+    ]
 
 
 def test_an_extract_with_other_columns_is_refused(spark, tmp_path):

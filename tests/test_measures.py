@@ -62,7 +62,11 @@ def test_expiration_follows_the_first_rule_that_applies(spark, tables):
         invoice_details=[
             {"agreement_id": 0, "invoice_type": "Cancellation", "response_time": "pending"},
             {"agreement_id": 4, "response_time": "2024-01-20 08:30:00"},
-            {"agreement_id": 6, "invoice_type": "Cancellation", "response_time": "2024-02-01 09:00:00"},
+            {
+                "agreement_id": 6,
+                "invoice_type": "Cancellation",
+                "response_time": "2024-02-01 09:00:00",
+            },
         ],
     )
     expirations = measures.agreement_expiration(spark, data)
@@ -88,7 +92,10 @@ def test_a_first_sale_without_a_consultation_counts_nowhere(spark, tables):
 
 def test_a_missed_consultation_on_the_day_of_sale_gives_a_zero(spark, tables):
     data = tables(
-        club_events=[{}], activities=[{"current_status_key": 3}], agreements=[{}], relationships=[{}]
+        club_events=[{}],
+        activities=[{"current_status_key": 3}],
+        agreements=[{}],
+        relationships=[{}],
     )
     assert totals(spark, data) == [(1, 0, 0, 0)]
 
@@ -118,7 +125,9 @@ def test_a_shared_club_number_credits_the_consulting_club(spark, tables, number,
 
 def test_an_agreement_sold_at_two_clubs_renews_itself(spark, tables):
     data = tables(
-        clubs=[{}, {"location_key": 2}], agreements=[{}], relationships=[{}, {}, {"location_key": 2}]
+        clubs=[{}, {"location_key": 2}],
+        agreements=[{}],
+        relationships=[{}, {}, {"location_key": 2}],
     )
     assert totals(spark, data) == [(2, 0, 0, 1)]
 

@@ -86,7 +86,8 @@ def test_the_forecast_beats_repeating_the_last_month(spark, medium_dir):
     result = models.consultation_demand_forecast(spark, medium_dir).toArrow().to_pandas()
     assert np.isfinite(result.forecast).all()
     assert (result.forecast >= 0).all()
-    assert (result.forecast - result.actual).abs().mean() < (result.naive - result.actual).abs().mean()
+    errors = result[["forecast", "naive"]].sub(result.actual, axis=0).abs().mean()
+    assert errors.forecast < errors.naive
 
 
 def test_the_forecast_skips_missing_months_and_never_sees_later_ones(spark, tables):

@@ -39,10 +39,11 @@ def skewed(spark):
 
 
 def test_sequences_equal_plain_windows(skewed):
+    rises = running_sum("if(id > before, 1, 0)")
     scanned = (
         Sequences.of(skewed, "key", ["place"])
         .scan({"before": "id", "rare_before": "rare"}, running={"number": running_sum("1")})
-        .scan(running={"rises": running_sum("if(id > before, 1, 0)"), "seen": latest_filled("rare")})
+        .scan(running={"rises": rises, "seen": latest_filled("rare")})
         .rows
     )
     over = "OVER (PARTITION BY key ORDER BY place)"
@@ -91,9 +92,10 @@ def test_nearest_within_equals_a_search_of_all_marks(spark, days):
         near = [day + timedelta(step) for step in steps] if key and day else []
         found = next((other for other in near if (key, other) in marks), None)
         expected.append((key, day, found, marks.get((key, found))))
+    tagged = [(*mark, tag) for mark, tag in marks.items()]
     result = nearest_within(
         frame(spark, rows, "key bigint, day date"),
-        frame(spark, [(*mark, tag) for mark, tag in marks.items()], "key bigint, at date, tag bigint"),
+        frame(spark, tagged, "key bigint, at date, tag bigint"),
         "key",
         "day",
         "at",

@@ -48,7 +48,8 @@ def test_quantiles_are_sale_values_of_nearly_the_right_rank(spark, data_dir):
 def test_dominant_accounts_are_all_found_and_minor_ones_are_not(spark, data_dir):
     found = rows_of(sketches.approx_dominant_accounts(spark, data_dir))
     for table, column in WATCHED_KEYS:
-        counts = dict(duck(data_dir, f"SELECT {column}, count({column}) FROM {table} GROUP BY 1")[1])
+        _, counted = duck(data_dir, f"SELECT {column}, count({column}) FROM {table} GROUP BY 1")
+        counts = dict(counted)
         total = sum(counts.values())
         listed = {row[1]: row[2:] for row in found if row[0] == f"{table}.{column}"}
         assert {key for key in counts if counts[key] >= total * 0.01} <= set(listed)

@@ -97,7 +97,8 @@ def test_a_late_sale_withdraws_a_renewal(deliver, tables):
     def sold(key, day, **terms):
         return {"agreement_key": key, "sale_date_key": day, "start_date_key": day} | terms
 
-    data = tables(agreements=[sold(1, 20230101), sold(2, 20230601, renew_type=3), sold(3, 20240110)])
+    never_expires = sold(2, 20230601, renew_type=3)
+    data = tables(agreements=[sold(1, 20230101), never_expires, sold(3, 20240110)])
     counts = deliver(update_renewals, data, relationships=[{}, {"agreement_key": 3}])
     assert rows_of(counts.current()) == [("std", 1, JANUARY, 1)]
     counts = deliver(update_renewals, data, relationships=[{"agreement_key": 2}])
