@@ -9,7 +9,7 @@ from clubmart.functions.text import literal
 from clubmart.measures.attribution import sale_patterns
 from clubmart.measures.consultations import MEASURE_GRAIN, dated_consultations, visits
 from clubmart.measures.sales import sales
-from clubmart.operators.joins import lookup, nearest_within
+from clubmart.operators.joins import followed_within, latest_within, lookup
 from clubmart.rules import DEFAULT_RULES, Rules
 from clubmart.sources.warehouse import Dirs, Warehouse
 
@@ -20,11 +20,11 @@ def held_visits(warehouse: Warehouse) -> DataFrame:
     return visits(warehouse, dated_consultations(warehouse).where(held))
 
 
-def with_next_sale(rows: DataFrame, sale_rows: DataFrame, rules: Rules) -> DataFrame:
-    """Add the member's first ``sale_date`` within the conversion days from ``day`` on, if any."""
-    sale_days = sale_rows.select("customer_key", "sale_date").distinct()
-    return nearest_within(
-        rows, sale_days, "customer_key", "day", "sale_date", rules.conversion_days
+def with_purchase(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """Add ``bought``: whether the member has a sale within the conversion days from ``day`` on."""
+    days = warehouse.rules.conversion_days
+    return followed_within(
+        rows, sales(warehouse), "customer_key", "day", "sale_date", days, flag="bought"
     )
 
 
@@ -35,11 +35,11 @@ def consultation_funnel(
     warehouse = Warehouse(spark, data_dir, rules)
     booked = held_visits(warehouse).select(*MEASURE_GRAIN, "customer_key", "day", "showed")
     return (
-        with_next_sale(booked, sales(warehouse), rules)
+        with_purchase(warehouse, booked)
         .groupBy(*MEASURE_GRAIN, "customer_key")
         .agg(
             expr("bool_or(showed) AS came"),
-            expr("bool_or(showed AND sale_date IS NOT NULL) AS converted"),
+            expr("bool_or(showed AND bought) AS converted"),
         )
         .groupBy(*MEASURE_GRAIN)
         .agg(
@@ -69,8 +69,8 @@ def last_touch_attribution(
             expr("max(event_key) AS event_key"),
         )
     )
-    credited = nearest_within(
-        sold, touches, "customer_key", "sale_date", "day", -rules.conversion_days
+    credited = latest_within(
+        sold, touches, "customer_key", "sale_date", "day", rules.conversion_days
     )
     return credited.selectExpr(
         *sale_key, "event_key", "location_key", "datediff(sale_date, day) AS days_to_sale"

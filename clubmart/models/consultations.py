@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
-from clubmart.journeys.conversion import with_next_sale
+from clubmart.journeys.conversion import with_purchase
 from clubmart.measures.consultations import bookings, dated_consultations
 from clubmart.measures.members import counted_members
-from clubmart.measures.sales import sales, selling_clubs
+from clubmart.measures.sales import selling_clubs
 from clubmart.models.scoring import PropensityModel, with_track_record
 from clubmart.rules import DEFAULT_RULES, Rules
 from clubmart.session import checkpointed, work_folder
@@ -66,9 +66,7 @@ def conversion_cases(warehouse: Warehouse) -> DataFrame:
         .selectExpr(*_BOOKING, "country IS NOT NULL AS club_sells")
         .distinct()
     )
-    cases = with_next_sale(attended, sales(warehouse), rules).selectExpr(
-        "* EXCEPT (sale_date)", "sale_date IS NOT NULL AS bought"
-    )
+    cases = with_purchase(warehouse, attended)
     return _with_records(cases, "bought", known_after_days=rules.conversion_days + 1)
 
 

@@ -21,28 +21,48 @@ def lookup(
     return joined.drop(*renamed.values())
 
 
-def nearest_within(
+def latest_within(
     rows: DataFrame, marks: DataFrame, key: str, day: str, mark_day: str, days: int
 ) -> DataFrame:
-    """Left as-of join: give each row the columns of its key's nearest mark within ``days``.
+    """Left as-of join: add the columns of the key's latest mark 0 to ``days`` before ``day``.
 
-    Positive ``days`` look ahead from ``day`` and negative ones back; the day itself counts.
     ``marks`` must have one row per ``key`` and ``mark_day``. They are packed into bands as wide
     as the search, so a row meets one short array, however many marks its key has.
     """
-    band = f"floor(unix_date({{}}) / {abs(days) + 1})"
-    neighbour, nearest = (-1, "array_min") if days > 0 else (1, "array_max")
     columns = [mark_day, *(name for name in marks.columns if name not in (key, mark_day))]
-    home = band.format(mark_day)
+    row_band, mark_band = (f"floor(unix_date({name}) / {days + 1})" for name in (day, mark_day))
     bands = (
         marks.where(f"{key} IS NOT NULL")
-        .selectExpr("*", f"explode(array({home}, {home} + {neighbour})) AS _band")
+        .selectExpr("*", f"explode(array({mark_band}, {mark_band} + 1)) AS _band")
         .groupBy(key, "_band")
         .agg(expr(f"collect_list(struct({', '.join(columns)})) AS _marks"))
     )
-    in_reach = f"datediff(mark.{mark_day}, {day}) BETWEEN {min(days, 0)} AND {max(days, 0)}"
+    in_reach = f"datediff({day}, mark.{mark_day}) BETWEEN 0 AND {days}"
     return (
-        lookup(rows.selectExpr("*", f"{band.format(day)} AS _band"), bands, [key, "_band"])
-        .selectExpr(*rows.columns, f"{nearest}(filter(_marks, mark -> {in_reach})) AS _mark")
+        lookup(rows.selectExpr("*", f"{row_band} AS _band"), bands, [key, "_band"])
+        .selectExpr(*rows.columns, f"array_max(filter(_marks, mark -> {in_reach})) AS _mark")
         .selectExpr(*rows.columns, "_mark.*")
     )
+
+
+def followed_within(
+    rows: DataFrame, marks: DataFrame, key: str, day: str, mark_day: str, days: int, flag: str
+) -> DataFrame:
+    """Add a never-null ``flag``: whether the key has a mark 0 to ``days`` after ``day``.
+
+    Each mark sets one bit for every day that it follows, in words of 64 days. The words merge
+    ahead of the shuffle, and a row only has to test the bit of its own day.
+    """
+    lowest_bit = f"greatest(_day - {days} - _word * 64, 0)"
+    highest_bit = "least(_day - _word * 64, 63)"
+    words = (
+        marks.where(f"{key} IS NOT NULL")
+        .selectExpr(key, f"unix_date({mark_day}) AS _day")
+        .selectExpr("*", f"explode(sequence((_day - {days}) >> 6, _day >> 6)) AS _word")
+        .groupBy(key, "_word")
+        .agg(expr(f"bit_or((-1L << {lowest_bit}) & (-1L >>> (63 - {highest_bit}))) AS _bits"))
+    )
+    placed = rows.selectExpr("*", f"unix_date({day}) >> 6 AS _word")
+    return lookup(placed, words, [key, "_word"]).selectExpr(
+        *rows.columns, f"getbit(_bits, unix_date({day}) & 63) <=> 1 AS {flag}"
+    )

@@ -13,6 +13,8 @@ from clubmart.sources.warehouse import Dirs, Warehouse
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
 
+MERGE_GROUPS = 1_000
+
 WATCHED_KEYS = (
     ("activities", "customer_key"),
     ("relationships", "customer_key"),
@@ -43,15 +45,27 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """Every non-null value with at least ``share`` of a column, and none with under half of that.
 
     Each task fills one frequent-items sketch, sized so that counts are off by less than a tenth
-    of ``share``. No rows are shuffled.
+    of ``share``. Only sketches are shuffled, and they merge in two steps so that no task gets all.
     """
     most_listed, tracked = math.ceil(2 / share), math.ceil(40 / share)
     return (
         rows.where(f"{column} IS NOT NULL")
+        .selectExpr(column, f"spark_partition_id() % {MERGE_GROUPS} AS merge_group")
+        .groupBy("merge_group")
+        .agg(
+            expr("count(*) AS seen"),
+            expr(f"approx_top_k_accumulate({column}, {tracked}) AS sketch"),
+        )
+        # A constant group keeps tasks without input from emitting a sketch that cannot be merged.
+        .groupBy(expr("true"))
+        .agg(
+            expr("sum(seen) AS total_rows"),
+            expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+        )
         .selectExpr(
-            "count(*) AS total_rows", f"approx_top_k({column}, {most_listed}, {tracked}) AS top"
+            "total_rows",
+            f"inline(approx_top_k_estimate(sketch, {most_listed})) AS (key_value, estimated_rows)",
         )
-        .selectExpr("total_rows", "inline(top) AS (key_value, estimated_rows)")
         .where(f"estimated_rows >= total_rows * {0.75 * share}D")
     )
 

@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 from pyspark.sql.types import StructType
 
+from clubmart.operators.joins import lookup
 from clubmart.sources.files import Folder
 
-# Appended folders are merged into one when there are this many.
-MAX_FOLDERS = 100
+# Appended folders are merged into one whenever this many have gathered.
+MAX_APPENDS = 100
+
+# Folders are named like partitions, so that Spark reads several of them as one table.
+_WRITTEN, _MERGED = "folder=written-", "folder=merged-"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -91,9 +95,8 @@ class PublishedTable:
                 rows.write.format("noop").mode("append").save()
                 return
             bookmarks["batch"] = batch
-        kept = base.folders
-        if len(kept) >= MAX_FOLDERS:
-            kept = [self._write(self._merged(base))]
+        appended = [name for name in base.folders if name.startswith(_WRITTEN)]
+        kept = base.folders if len(appended) < MAX_APPENDS else self._merge(base, appended)
         folders = [*kept, self._write(rows)]
         self.publish(Version(base.number + 1, folders, base.bookmarks | bookmarks))
 
@@ -109,11 +112,13 @@ class PublishedTable:
         written = {name for version in history for name in version.folders if "/" not in name}
         return [self._root.locate(name) for name in sorted(written - in_use)]
 
-    def _merged(self, version: Version) -> DataFrame:
-        return self.read(version)
+    def _merge(self, version: Version, appended: list[str]) -> list[str]:
+        """Rewrite only the ``appended`` folders, so that no row is copied more than once."""
+        merged = self._write(self.read(Version(folders=appended)), _MERGED)
+        return [*(name for name in version.folders if name not in appended), merged]
 
-    def _write(self, rows: DataFrame) -> str:
-        name = f"write=w{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, prefix: str = _WRITTEN) -> str:
+        name = prefix + uuid.uuid4().hex
         rows.to(self.schema).write.parquet(self._root.locate(name), partitionBy=self._partition_by)
         return name
 
@@ -151,16 +156,16 @@ class KeyedTable(PublishedTable):
         """The current rows, optionally only those whose key columns occur in ``matching``."""
         changes = self.read()
         if matching is not None:
-            changes = changes.join(matching, matching.columns, "left_semi")
+            changes = lookup(changes, matching, matching.columns, "left_semi")
         return self._latest(changes).drop("revision", "is_deleted")
 
     def last_changes(self) -> DataFrame:
         """The rows written by the latest upsert."""
-        version = self.version()
-        return self.read(Version(version.number, version.folders[-1:]))
+        return self.read(Version(folders=self.version().folders[-1:]))
 
-    def _merged(self, version: Version) -> DataFrame:
-        return self._latest(self.read(version))
+    def _merge(self, version: Version, appended: list[str]) -> list[str]:
+        """Rewrite the whole log as its current rows, which sheds outdated and deleted ones."""
+        return [self._write(self._latest(self.read(version)), _MERGED)]
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in self._key]

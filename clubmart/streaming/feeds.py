@@ -26,6 +26,15 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# On a mounted disk, the default way of writing checkpoints starts several processes per file.
+MOUNTED_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 # A replay gives each state store at least this much history to look after.
@@ -45,7 +54,8 @@ def read_feed(spark: SparkSession, table: str, path: str) -> DataFrame:
 
 def drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     """Run a streaming query until it has processed all that is there."""
-    with overridden(spark, STATE_SETTINGS):
+    is_mounted = Folder(spark, checkpoint).locate().startswith("file:")
+    with overridden(spark, STATE_SETTINGS | (MOUNTED_DISK_SETTINGS if is_mounted else {})):
         query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
     query.awaitTermination()
 

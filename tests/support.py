@@ -144,11 +144,17 @@ def write_warehouse(folder, **rows):
     return str(folder)
 
 
+def duck_copy(data_dir):
+    """An in-memory DuckDB connection with a copy of a warehouse's tables."""
+    connection = duckdb.connect()
+    for name in SCHEMAS:
+        connection.execute(f"CREATE TABLE {name} AS FROM '{data_dir}/{name}.parquet'")
+    return connection
+
+
 def duck(data_dir, sql):
     """Run SQL on a warehouse with DuckDB; returns the column names and the rows."""
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    with duck_copy(data_dir) as connection:
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 

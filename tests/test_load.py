@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from clubmart import Warehouse, plans, reports
+from clubmart.expected import expected_sql
 from clubmart.plans import load
 from clubmart.plans.backfill import backfill
 from clubmart.plans.errors import BadDateKeyError, KeyViolationError, LoadFailedError
@@ -13,7 +14,8 @@ from clubmart.plans.load import catch_up, run_load
 from clubmart.plans.refresh import refresh_new_arrivals
 from clubmart.plans.store import MartStore, continued_store, copied_store
 from clubmart.sources.schemas import MEASURE_COLUMNS
-from tests.support import rows_of
+from clubmart.sources.warehouse import FEED_TABLES
+from tests.support import assert_same_rows, duck_copy, rows_of
 
 TODAY = date(2024, 2, 15)
 NOVEMBER, DECEMBER, JANUARY = date(2023, 11, 1), date(2023, 12, 1), date(2024, 1, 1)
@@ -126,6 +128,24 @@ def test_a_catch_up_revises_months_and_resumes_after_a_stop(spark, tables, tmp_p
     assert rows_of(store.log.runs.read(), "log_key", "rows_inserted") == [(1, 1), (2, 2), (3, 3)]
 
 
+@pytest.mark.parametrize("folder", ["messy_dir", "medium_dir"])
+def test_a_catch_up_equals_plain_loads_one_after_another(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    mart = None
+    months = (NOVEMBER, DECEMBER, JANUARY)
+    for (run_key, run_date), month in zip(load.MISSED_RUNS.items(), months, strict=True):
+        statement = expected_sql("monthly_mart_load").replace(f"{JANUARY}", f"{month}")
+        statement = statement.replace(f"{TODAY}", f"{run_date}")
+        with duck_copy(data_dir) as known:
+            for name in FEED_TABLES:
+                known.execute(f"DELETE FROM {name} WHERE loaded_at::DATE > '{run_date}'")
+            known.execute(f"DELETE FROM stored_mart; UPDATE load_runs SET log_key = {run_key}")
+            if mart:
+                known.executemany(f"INSERT INTO stored_mart VALUES (1{', ?' * 19})", mart)
+            mart = known.sql(statement).fetchall()
+    assert_same_rows(rows_of(plans.mart_catch_up_loads(spark, data_dir)), mart)
+
+
 def test_a_catch_up_skips_runs_whose_data_is_rejected(spark, tables, tmp_path):
     bad = {"end_date_key": 0, "loaded_at": datetime(2024, 2, 10)}
     warehouse = Warehouse(spark, tables(agreements=[bad], relationships=[{}]))

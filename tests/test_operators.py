@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql.functions import expr
 
 from clubmart.operators.components import connected_components
-from clubmart.operators.joins import lookup, nearest_within
+from clubmart.operators.joins import followed_within, latest_within, lookup
 from clubmart.operators.keys import with_new_keys
 from clubmart.operators.markov import absorption_probabilities
 from clubmart.operators.sequences import BLOCK, Sequences, latest_filled, running_sum
@@ -77,31 +77,38 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
     assert max(sizes) < 200_000 / 4
 
 
-@pytest.mark.parametrize("days", [30, -30, 1, 0])
-def test_nearest_within_equals_a_search_of_all_marks(spark, days):
-    draw = random.Random(days)
+def occasions(seed, count):
+    draw = random.Random(seed)
+    days = (date(1969, 6, 1) + timedelta(draw.randrange(600)) for _ in range(count))
+    return [(draw.choice([1, 1, 2, 3, None]), day) for day in days]
 
-    def occasion():
-        return draw.choice([1, 1, 2, 3, None]), date(1969, 6, 1) + timedelta(draw.randrange(400))
 
-    rows = [occasion() for _ in range(600)] + [(1, None), (9, date(1970, 1, 1))]
-    marks = {occasion(): tag for tag in range(60)}
+@pytest.mark.parametrize("days", [0, 1, 30])
+def test_latest_within_equals_a_search_of_all_marks(spark, days):
+    rows = [*occasions(1, 600), (1, None), (9, date(1970, 1, 1))]
+    marks = {mark: tag for tag, mark in enumerate(occasions(2, 60))}
     expected = []
     for key, day in rows:
-        steps = range(0, days + 1) if days > 0 else range(0, days - 1, -1)
-        near = [day + timedelta(step) for step in steps] if key and day else []
+        near = [day - timedelta(step) for step in range(days + 1)] if key and day else []
         found = next((other for other in near if (key, other) in marks), None)
         expected.append((key, day, found, marks.get((key, found))))
     tagged = [(*mark, tag) for mark, tag in marks.items()]
-    result = nearest_within(
-        frame(spark, rows, "key bigint, day date"),
-        frame(spark, tagged, "key bigint, at date, tag bigint"),
-        "key",
-        "day",
-        "at",
-        days,
-    )
-    assert_same_rows(rows_of(result), expected)
+    left = frame(spark, rows, "key bigint, day date")
+    right = frame(spark, tagged, "key bigint, at date, tag bigint")
+    assert_same_rows(rows_of(latest_within(left, right, "key", "day", "at", days)), expected)
+
+
+@pytest.mark.parametrize("days", [0, 30, 63, 150])
+def test_followed_within_equals_a_search_of_all_marks(spark, days):
+    rows, marks = occasions(1, 2000), occasions(2, 20) * 2
+    expected = [
+        (key, day, any(key and key == who and 0 <= (at - day).days <= days for who, at in marks))
+        for key, day in rows
+    ]
+    left = frame(spark, [*rows, (1, None)], "key bigint, day date")
+    right = frame(spark, [*marks, (1, None)], "key bigint, at date")
+    result = followed_within(left, right, "key", "day", "at", days, "flag")
+    assert_same_rows(rows_of(result), [*expected, (1, None, False)])
 
 
 def test_new_keys_are_distinct_and_do_not_depend_on_partitioning(spark):

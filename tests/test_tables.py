@@ -54,6 +54,15 @@ def test_a_repeated_batch_is_appended_once(table, values):
     assert rows_of(table.read()) == [(0, "a"), (1, "a")]
 
 
+def test_merging_appends_keeps_all_rows_and_leaves_merged_folders_alone(table, values, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_APPENDS", 2)
+    for key in range(5):
+        table.append(values(f"({key}, 'a')"))
+    assert rows_of(table.read(), "key") == [(key,) for key in range(5)]
+    assert len(table.locations()) == 3
+    assert table.locations()[0] == table.locations(table.version(3))[0]
+
+
 def test_only_own_unused_folders_are_listed_as_superseded(table, values, tmp_path):
     values("(0, 'given')").write.parquet(str(tmp_path / "given"))
     table.start_from([str(tmp_path / "given")])
@@ -63,16 +72,16 @@ def test_only_own_unused_folders_are_listed_as_superseded(table, values, tmp_pat
     assert rows_of(table.read(table.version(1))) == [(0, "given")]
 
 
-@pytest.mark.parametrize("max_folders", [2, 100])
-def test_upserts_insert_update_and_delete(spark, tmp_path, values, monkeypatch, max_folders):
-    monkeypatch.setattr(table_module, "MAX_FOLDERS", max_folders)
+@pytest.mark.parametrize("max_appends", [2, 100])
+def test_upserts_insert_update_and_delete(spark, tmp_path, values, monkeypatch, max_appends):
+    monkeypatch.setattr(table_module, "MAX_APPENDS", max_appends)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert(values("(1, 'a'), (2, 'b'), (3, 'c'), (NULL, 'd')"))
     table.upsert(values("(1, NULL), (2, 'gone'), (3, 'gone')"), delete_where="value = 'gone'")
     table.upsert(values("(3, 'back'), (NULL, 'e')"))
     assert rows_of(table.current()) == [(None, "e"), (1, None), (3, "back")]
     assert rows_of(table.last_changes(), "key") == [(None,), (3,)]
-    assert len(table.locations()) <= max_folders
+    assert len(table.locations()) <= max_appends
 
 
 def test_work_folders_lie_in_the_shared_folder(spark):
