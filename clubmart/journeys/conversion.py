@@ -1,7 +1,5 @@
 """From consultation to sale, beyond the mart's same-day rule."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
@@ -121,7 +119,7 @@ def unconverted_consultations(
     last_sales = sales(warehouse).groupBy("customer_key").agg(expr("max(sale_date) AS last_sale"))
     return (
         held_visits(warehouse)
-        .where(f"showed AND day >= {literal(rules.run_date - timedelta(days=recent_days))}")
+        .where(f"showed AND day >= {literal(rules.days_ago(recent_days))}")
         .groupBy("customer_key", "segment")
         .agg(expr("max(struct(day, event_key, location_key)) AS visit"))
         .join(last_sales, "customer_key", "left")

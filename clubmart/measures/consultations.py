@@ -1,5 +1,7 @@
 """Fitness consultations: who was booked, who came, and the monthly counts of both."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
@@ -61,18 +63,21 @@ def in_history(rules: Rules) -> str:
     return f"first_day >= {literal(rules.history_start)}"
 
 
-def count_consultations(visit_rows: DataFrame) -> DataFrame:
+def count_consultations(visit_rows: DataFrame, flags: Sequence[str] = ()) -> DataFrame:
     """Live appointments ``scheduled`` and ``showed`` up to, per segment, club and month.
 
     Reducing to one row per appointment first gives both distinct counts from the same shuffle.
+    Each of the boolean columns in ``flags`` comes along, true if it is so for any visit.
     """
+    carried = [expr(f"bool_or({name}) AS {name}") for name in flags]
     return (
         visit_rows.groupBy(*MEASURE_GRAIN, "event_id")
-        .agg(expr("bool_or(live) AS stands"), expr("bool_or(live AND showed) AS attended"))
+        .agg(expr("bool_or(live) AS stands"), expr("bool_or(live AND showed) AS held"), *carried)
         .groupBy(*MEASURE_GRAIN)
         .agg(
             expr("count_if(stands AND event_id IS NOT NULL) AS scheduled"),
-            expr("count_if(attended AND event_id IS NOT NULL) AS showed"),
+            expr("count_if(held AND event_id IS NOT NULL) AS showed"),
+            *carried,
         )
     )
 

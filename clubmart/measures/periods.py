@@ -1,6 +1,6 @@
 """The calendar, settled months, and the mart's grid of clubs by months."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
@@ -40,9 +40,8 @@ def _reported_months(warehouse: Warehouse) -> DataFrame:
 
 def settled_months(warehouse: Warehouse) -> DataFrame:
     """The months that are old enough to be loaded on the run date."""
-    rules = warehouse.rules
-    cutoff = rules.run_date - timedelta(days=rules.settlement_days)
-    return _reported_months(warehouse).where(f"last_day <= {literal(cutoff)}")
+    cutoff = literal(warehouse.rules.settled_through)
+    return _reported_months(warehouse).where(f"last_day <= {cutoff}")
 
 
 def latest_settled_month(warehouse: Warehouse) -> date | None:

@@ -6,7 +6,7 @@ from pyspark.sql.functions import expr
 from clubmart.functions.dates import month_end_after, month_of
 from clubmart.measures.consultations import MEASURE_GRAIN
 from clubmart.measures.sales import distinct_sales
-from clubmart.operators.sequences import Sequences, running_sum
+from clubmart.operators.sequences import Sequences, latest_filled, running_sum
 from clubmart.rules import DEFAULT_RULES, Rules
 from clubmart.sources.warehouse import Dirs, Warehouse
 
@@ -22,12 +22,24 @@ SALE_ORDER = (
     "renew_type",
 )
 
-PREVIOUS_EXPIRATION = {"previous_expires_at": "expires_at"}
 
+def sale_histories(sale_rows: DataFrame, strict: bool, numbered: bool = False) -> Sequences:
+    """Each member's distinct sales in order, across clubs, with ``previous_expires_at``.
 
-def sale_histories(sale_rows: DataFrame) -> Sequences:
-    """Each member's distinct sales in order, across clubs."""
-    return Sequences.of(sale_rows, "customer_key", SALE_ORDER)
+    That is the expiration of the sale just before, which is also kept as ``adjacent_expires_at``,
+    or if ``strict``, that of the last earlier sale of another agreement. ``numbered`` adds a
+    ``sale_number`` from 1. Each option costs further shuffles.
+    """
+    histories = Sequences.of(sale_rows, "customer_key", SALE_ORDER).scan(
+        {"adjacent_expires_at": "expires_at", "adjacent_id": "agreement_id"},
+        running={"sale_number": running_sum("1")} if numbered else None,
+    )
+    if not strict:
+        return histories.with_column("previous_expires_at", "adjacent_expires_at")
+    # The struct keeps a null expiration from being skipped in favour of an older one.
+    other = latest_filled("if(agreement_id <=> adjacent_id, NULL, struct(adjacent_expires_at))")
+    histories = histories.scan(running={"other": other})
+    return histories.with_column("previous_expires_at", "other.adjacent_expires_at")
 
 
 def renews(rules: Rules, expiration: str = "previous_expires_at", sold: str = "sale_date") -> str:
@@ -37,8 +49,7 @@ def renews(rules: Rules, expiration: str = "previous_expires_at", sold: str = "s
 
 def flag_renewals(sale_rows: DataFrame, rules: Rules) -> DataFrame:
     """Add ``previous_expires_at``, ``is_renewal`` and the month of sale to distinct sales."""
-    rows = sale_histories(sale_rows).scan(PREVIOUS_EXPIRATION).rows
-    return rows.selectExpr(
+    return sale_histories(sale_rows, rules.strict_renewals).rows.selectExpr(
         "*", f"{renews(rules)} AS is_renewal", f"{month_of('sale_date')} AS first_day"
     )
 
@@ -56,9 +67,8 @@ def sale_renewal_flags(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Each training sale, numbered per member and marked as a renewal or not."""
-    histories = sale_histories(distinct_sales(Warehouse(spark, data_dir, rules)))
-    numbered = histories.scan(PREVIOUS_EXPIRATION, running={"sale_number": running_sum("1")})
-    return numbered.rows.selectExpr(
+    sale_rows = distinct_sales(Warehouse(spark, data_dir, rules))
+    return sale_histories(sale_rows, rules.strict_renewals, numbered=True).rows.selectExpr(
         "customer_key",
         "sale_number",
         "segment",

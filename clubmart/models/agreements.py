@@ -1,7 +1,5 @@
 """Which training agreements will be cancelled early, and which will be renewed."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
@@ -12,27 +10,30 @@ from clubmart.measures.sales import training_types
 from clubmart.models.scoring import PropensityModel
 from clubmart.retention.renewals import holdings
 from clubmart.rules import DEFAULT_RULES, Rules
-from clubmart.session import work_folder
 from clubmart.sources.warehouse import Dirs, Warehouse
 
 EARLY_CANCELLATION_DAYS = 90
 
 CANCELLATION_MODEL = PropensityModel(
+    name="cancellation_model",
     key=("agreement_id",),
     label="cancelled",
     categories=("renew_type", "bills_often", "is_long_term"),
     numbers=(),
-    learn_before=date(2023, 1, 1),
-    score_between=(date(2023, 4, 1), date(2023, 10, 31)),
+    holdout_months=10,
+    pending_months=3,
+    gap_months=3,
 )
 
 RENEWAL_MODEL = PropensityModel(
+    name="renewal_model",
     key=("customer_key", "agreement_id"),
     label="followed",
     categories=("was_cancelled", "renew_type", "current_type_key"),
     numbers=("loyalty",),
-    learn_before=date(2023, 1, 1),
-    score_between=(date(2023, 4, 1), date(2023, 11, 30)),
+    holdout_months=10,
+    pending_months=2,
+    gap_months=3,
 )
 
 
@@ -81,8 +82,7 @@ def early_cancellation_model(
 ) -> DataFrame:
     """Learn, save and score the risk that a training agreement is cancelled within 90 days."""
     cases = cancellation_cases(Warehouse(spark, data_dir, rules))
-    path = f"{work_folder(spark, work_dir)}/cancellation_model"
-    return CANCELLATION_MODEL.fit_and_score(cases, path)
+    return CANCELLATION_MODEL.fit_and_score(cases, rules, work_dir)
 
 
 def renewal_model(
@@ -90,4 +90,4 @@ def renewal_model(
 ) -> DataFrame:
     """Learn, save and score how likely a member is to buy again before the grace period ends."""
     cases = renewal_cases(Warehouse(spark, data_dir, rules))
-    return RENEWAL_MODEL.fit_and_score(cases, f"{work_folder(spark, work_dir)}/renewal_model")
+    return RENEWAL_MODEL.fit_and_score(cases, rules, work_dir)

@@ -34,7 +34,7 @@ def consultation_demand_forecast(
     spark: SparkSession,
     data_dir: Dirs,
     rules: Rules = DEFAULT_RULES,
-    first_month: date = date(2023, 11, 1),
+    first_month: date | None = None,
     months: int = 3,
     min_history: int = 6,
 ) -> DataFrame:
@@ -42,8 +42,10 @@ def consultation_demand_forecast(
 
     A forecast is the club's level times the chain's seasonal factor, both from months before
     ``first_month``. The level is a decaying average of the months that the club has, with spikes
-    cut off three Poisson deviations above its median.
+    cut off three Poisson deviations above its median. Unless ``first_month`` is given, the months
+    forecast are those just before the run date's, so that they can be checked.
     """
+    first_month = first_month or rules.months_ago(months)
     observed = (
         club_months(Warehouse(spark, data_dir, rules))
         .select("location_key", "first_day", "scheduled")

@@ -1,7 +1,5 @@
 """Who will attend a consultation, and who will buy after one."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
@@ -11,27 +9,29 @@ from clubmart.measures.members import counted_members
 from clubmart.measures.sales import selling_clubs
 from clubmart.models.scoring import PropensityModel, with_track_record
 from clubmart.rules import DEFAULT_RULES, Rules
-from clubmart.session import checkpointed, work_folder
+from clubmart.session import checkpointed
 from clubmart.sources.warehouse import Dirs, Warehouse
 
 _BOOKING = ("event_key", "customer_key", "location_key", "day", "current_type_key")
 
 SHOW_MODEL = PropensityModel(
+    name="show_model",
     key=("event_key", "customer_key"),
     label="showed",
     categories=("current_type_key", "is_weekend"),
     numbers=("customer_key_record", "location_key_record"),
-    learn_before=date(2023, 7, 1),
-    score_between=(date(2023, 7, 1), date(2024, 1, 31)),
+    holdout_months=7,
 )
 
 CONVERSION_MODEL = PropensityModel(
+    name="conversion_model",
     key=("event_key", "customer_key"),
     label="bought",
     categories=("current_type_key", "club_sells"),
     numbers=("customer_key_record", "location_key_record"),
-    learn_before=date(2023, 6, 1),
-    score_between=(date(2023, 7, 1), date(2023, 12, 31)),
+    holdout_months=7,
+    pending_months=1,
+    gap_months=1,
 )
 
 
@@ -75,7 +75,7 @@ def consultation_show_model(
 ) -> DataFrame:
     """Learn, save and score how likely a booked member is to attend a consultation."""
     cases = show_cases(Warehouse(spark, data_dir, rules))
-    return SHOW_MODEL.fit_and_score(cases, f"{work_folder(spark, work_dir)}/show_model")
+    return SHOW_MODEL.fit_and_score(cases, rules, work_dir)
 
 
 def consultation_conversion_model(
@@ -83,4 +83,4 @@ def consultation_conversion_model(
 ) -> DataFrame:
     """Learn, save and score how likely an attended consultation is to lead to a training sale."""
     cases = conversion_cases(Warehouse(spark, data_dir, rules))
-    return CONVERSION_MODEL.fit_and_score(cases, f"{work_folder(spark, work_dir)}/conversion_model")
+    return CONVERSION_MODEL.fit_and_score(cases, rules, work_dir)

@@ -1,19 +1,21 @@
 """What the propensity models share: track records, fitting, saving and scoring."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
 from clubmart.functions.text import literal
 from clubmart.operators.joins import lookup
-from clubmart.session import checkpointed
+from clubmart.rules import Rules
+from clubmart.session import checkpointed, work_folder
+from clubmart.sources.files import Folder
 
 
 def with_track_record(
@@ -48,23 +50,28 @@ class PropensityModel:
     """A logistic regression on cases that have a ``day``, learned on early ones.
 
     Attributes:
+        name: The folder that fitted models are saved in.
         key: The columns that identify a case.
         label: The boolean column to be estimated.
         categories: Features whose values are codes; null is a code too.
         numbers: Numeric features on a logarithmic scale.
-        learn_before: Only cases before this day are learned from.
-        score_between: The first and last day of the cases that are scored.
+        holdout_months: Scoring begins this many months before the month of the run date.
+        pending_months: It ends this many months before, since later labels are not yet certain.
+        gap_months: Learning ends this many months before scoring begins, so that no learned label
+            depends on the scored period.
     """
 
+    name: str
     key: Sequence[str]
     label: str
     categories: Sequence[str]
     numbers: Sequence[str]
-    learn_before: date
-    score_between: tuple[date, date]
+    holdout_months: int
+    pending_months: int = 0
+    gap_months: int = 0
 
     def fit(self, cases: DataFrame) -> PipelineModel:
-        """Learn from all early cases.
+        """Learn from all ``cases``.
 
         Cases that look alike are merged into one weighted row first, so the optimiser's passes
         cost the same for any amount of history. One featureless case of each outcome keeps the
@@ -72,7 +79,7 @@ class PropensityModel:
         """
         prior = cases.sparkSession.sql("SELECT explode(array(0D, 1D)) AS outcome, 1L AS weight")
         patterns = (
-            self._encoded(cases.where(f"day < {literal(self.learn_before)}"))
+            self._encoded(cases)
             .groupBy(*self._inputs, expr(f"double({self.label}) AS outcome"))
             .agg(expr("count(*) AS weight"))
             .unionByName(prior, allowMissingColumns=True)
@@ -88,15 +95,33 @@ class PropensityModel:
         probability = vector_to_array("probability")[1].alias("probability")
         return fitted.transform(self._encoded(cases)).select(*self.key, self.label, probability)
 
-    def fit_and_score(self, cases: DataFrame, model_path: str) -> DataFrame:
-        """Fit, save to a new folder for ``PipelineModel.load``, and score the later cases."""
-        first, last = map(literal, self.score_between)
-        cases = checkpointed(
-            cases.select(*self.key, self.label, "day", *self.categories, *self.numbers)
+    def save(self, spark: SparkSession, fitted: PipelineModel, work_dir: str) -> None:
+        """Keep ``fitted`` as ``<work_dir>/<name>/<number>``, beside all earlier fits."""
+        folder, draft = Folder(spark, f"{work_dir}/{self.name}"), f"draft-{uuid.uuid4().hex}"
+        fitted.save(folder.locate(draft))
+        folder.move(draft, str(folder.last_number("{}") + 1))
+
+    def load(self, spark: SparkSession, work_dir: str) -> PipelineModel:
+        """The fit that was saved last."""
+        folder = Folder(spark, f"{work_dir}/{self.name}")
+        return PipelineModel.load(folder.locate(str(folder.last_number("{}"))))
+
+    def fit_and_score(self, cases: DataFrame, rules: Rules, work_dir: str | None) -> DataFrame:
+        """Learn from the early cases, save the fit, and score the held-out months."""
+        spark = cases.sparkSession
+        learn_before, score_from, score_before = (
+            literal(rules.months_ago(months))
+            for months in (
+                self.holdout_months + self.gap_months,
+                self.holdout_months,
+                self.pending_months,
+            )
         )
-        fitted = self.fit(cases)
-        fitted.save(model_path)
-        return self.score(fitted, cases.where(f"day BETWEEN {first} AND {last}"))
+        columns = (*self.key, self.label, "day", *self.categories, *self.numbers)
+        cases = checkpointed(cases.select(*columns).where(f"day < {score_before}"))
+        fitted = self.fit(cases.where(f"day < {learn_before}"))
+        self.save(spark, fitted, work_folder(spark, work_dir))
+        return self.score(fitted, cases.where(f"day >= {score_from}"))
 
     @property
     def _inputs(self) -> list[str]:

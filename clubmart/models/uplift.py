@@ -1,7 +1,5 @@
 """How many training sales consultations add, by exact matching on observed traits."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
@@ -29,7 +27,7 @@ def comparison_cases(warehouse: Warehouse) -> DataFrame:
     occasion = "struct(day, location_key)"
     is_consultation = f"event_type_key = {rules.consultation_type}"
     buys_in_time = f"(datediff(first_sale, day) <= {rules.conversion_days})"
-    last_day = rules.run_date - timedelta(days=rules.conversion_days)
+    last_day = rules.days_ago(rules.conversion_days)
     return (
         warehouse.table("activities")
         .where(f"current_status_key = {rules.showed_status}")

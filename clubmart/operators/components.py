@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from clubmart.operators.joins import lookup
-from clubmart.session import checkpointed
+from clubmart.session import checkpointed, written
 
 # Contraction goes on until at most this many edges (16 bytes each) are left for one task.
 MAX_TASK_EDGES = 500_000
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     while True:
         merge = checkpointed(_lowest_neighbours(edges, seed=len(merges)))
         merges.append(merge)
-        edges = checkpointed(_simplified(_relabelled(_relabelled(edges, "a", merge), "b", merge)))
+        edges = written(_simplified(_relabelled(_relabelled(edges, "a", merge), "b", merge)))
         if edges.count() <= max_task_edges:
             break
     labels = _label_remainder(edges)

@@ -7,7 +7,7 @@ across the cuts.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
@@ -62,6 +62,10 @@ class Sequences:
         """The rows with all columns added so far."""
         return self.blocks.drop(BLOCK, "_position")
 
+    def with_column(self, name: str, value: str) -> "Sequences":
+        """Add a column that depends on each row alone."""
+        return replace(self, blocks=_with(self.blocks, {name: value}))
+
     def scan(
         self,
         previous: Mapping[str, str] | None = None,

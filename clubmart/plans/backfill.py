@@ -27,12 +27,13 @@ def backfill(
 ) -> None:
     """Build the settled months of a range from the sources alone, and publish them together.
 
-    Stored months outside the range stay. Without a range, the whole mart is built anew.
+    Stored rows outside the range stay. Without a range, the whole mart is built anew.
     """
     warehouse = warehouse.with_rules(run_date=run_date)
     base = store.mart.version()
     start, end = (first_month or date.min).replace(day=1), last_month or date.max
-    kept = store.mart.read(base).where(f"first_day NOT BETWEEN {literal(start)} AND {literal(end)}")
+    is_outside = f"(first_day BETWEEN {literal(start)} AND {literal(end)}) IS NOT TRUE"
+    kept = store.mart.read(base).where(is_outside if first_month or last_month else "false")
     _publish_with(warehouse, store, base, kept, spine(warehouse, first_month, last_month), run_key)
 
 

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import expr
 
 from clubmart.functions.text import literal
 from clubmart.measures.consultations import count_consultations, dated_consultations, visits
@@ -17,7 +18,7 @@ from clubmart.plans.rows import (
 )
 from clubmart.plans.store import MartStore, continued_store, open_run_key
 from clubmart.rules import DEFAULT_RULES, Rules
-from clubmart.session import cached, checkpointed
+from clubmart.session import checkpointed
 from clubmart.sources.schemas import MEASURE_COLUMNS
 from clubmart.sources.warehouse import Dirs, Warehouse
 
@@ -47,7 +48,7 @@ def refresh_new_arrivals(warehouse: Warehouse, store: MartStore, first_since: da
     """
     base = store.mart.version()
     since = base.bookmarks.get("loaded_through") or first_since.isoformat()
-    recounted = _recount(warehouse, f"timestamp({literal(since)})")
+    recounted = checkpointed(_recount(warehouse, f"timestamp({literal(since)})"))
     mart = store.mart.read(base)
     values = {
         name: f"if(touched, coalesce(fresh_{name}, 0), {name})" for name in CONSULTATION_COLUMNS
@@ -68,12 +69,11 @@ def _recount(warehouse: Warehouse, since: str) -> DataFrame:
     rebooked = events.join(new_activities.select("event_key").distinct(), "event_key", "left_semi")
     candidates = events.where(f"event_loaded_at >= {since}").unionByName(rebooked)
     nearby = lookup(events, candidates.select(*CLUB_MONTH).distinct(), CLUB_MONTH, "left_semi")
-    is_new = f"greatest(loaded_at, event_loaded_at) >= {since} AS touched"
-    columns = ("segment", *CLUB_MONTH, "event_id", "live", "showed", is_new)
-    with cached(visits(warehouse, nearby).selectExpr(*columns)) as visit_rows:
-        touched = visit_rows.where("touched").select(*CLUB_MONTH, "touched").distinct()
-        counts = by_club_month(count_consultations(visit_rows), CONSULTATION_COLUMNS)
-        return checkpointed(counts.join(touched, list(CLUB_MONTH)))
+    is_new = expr(f"greatest(loaded_at, event_loaded_at) >= {since}")
+    counts = count_consultations(visits(warehouse, nearby).withColumn("is_new", is_new), ["is_new"])
+    is_touched = expr("bool_or(is_new) OVER (PARTITION BY location_key, first_day)")
+    touched = counts.withColumn("touched", is_touched).where("touched")
+    return by_club_month(touched, CONSULTATION_COLUMNS).selectExpr("*", "true AS touched")
 
 
 def _latest_arrival(warehouse: Warehouse, since: str) -> str:

@@ -27,7 +27,9 @@ class MartStore:
         self.root = root
         self.table_name = table_name
         self.view_name = table_name and f"{table_name}_report"
-        self.mart = PublishedTable(spark, f"{root}/stored_mart", mart_schema())
+        self.mart = PublishedTable(
+            spark, f"{root}/stored_mart", mart_schema(), sort_by=["first_day", "location_key"]
+        )
         self.log = RunLog(spark, root)
 
     def stage(

@@ -6,12 +6,11 @@ from pyspark.sql.functions import expr
 from clubmart.functions.dates import month_of
 from clubmart.functions.text import is_named
 from clubmart.measures.attribution import ATTENDED_ON_SALE_DAY, VISIT_ON_OTHER_DAY, visit_profiles
-from clubmart.measures.consultations import MEASURE_GRAIN, all_visits
+from clubmart.measures.consultations import MEASURE_GRAIN, all_visits, in_history
 from clubmart.measures.payments import invoices
-from clubmart.measures.renewals import PREVIOUS_EXPIRATION, flag_renewals, renews, sale_histories
+from clubmart.measures.renewals import flag_renewals, renews, sale_histories
 from clubmart.measures.sales import distinct_sales, sales
 from clubmart.operators.joins import lookup
-from clubmart.operators.sequences import latest_filled
 from clubmart.rules import DEFAULT_RULES, Rules
 from clubmart.sources.warehouse import Dirs, Warehouse
 
@@ -36,6 +35,31 @@ def attribution_overlap(
     )
 
 
+def consultation_double_counts(
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Appointments that are scheduled more than once when the mart's rows are added up.
+
+    That happens when one is moved to another month or club while its old version stays live, or
+    is booked by members of both segments. ``times_counted`` less one is the excess.
+    """
+    return (
+        all_visits(Warehouse(spark, data_dir, rules))
+        .where(f"live AND event_id IS NOT NULL AND {in_history(rules)}")
+        .select("event_id", *MEASURE_GRAIN)
+        .distinct()
+        .groupBy("event_id")
+        .agg(
+            expr("count(*) AS times_counted"),
+            expr("min(first_day) AS first_month"),
+            expr("max(first_day) AS last_month"),
+            expr("min(location_key) != max(location_key) AS several_clubs"),
+            expr("bool_or(segment = 'std') AND bool_or(segment = 'ppv') AS both_segments"),
+        )
+        .where("times_counted > 1")
+    )
+
+
 def self_renewal_audit(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -44,19 +68,13 @@ def self_renewal_audit(
     An agreement that is amended or sold at two clubs has several rows in a member's history. The
     strict count judges each of them by the last row before them that has another agreement.
     """
-    # The struct keeps a null expiration from being skipped in favour of an older one.
-    other_agreement = latest_filled(
-        "if(agreement_id <=> previous_agreement_id, NULL, struct(previous_expires_at))"
-    )
     return (
-        sale_histories(distinct_sales(Warehouse(spark, data_dir, rules)))
-        .scan(PREVIOUS_EXPIRATION | {"previous_agreement_id": "agreement_id"})
-        .scan(running={"other": other_agreement})
+        sale_histories(distinct_sales(Warehouse(spark, data_dir, rules)), strict=True)
         .rows.withColumn("first_day", expr(month_of("sale_date")))
         .groupBy(*MEASURE_GRAIN, "agreement_id")
         .agg(
-            expr(f"bool_or({renews(rules)}) AS is_renewal"),
-            expr(f"bool_or({renews(rules, 'other.previous_expires_at')}) AS is_strict"),
+            expr(f"bool_or({renews(rules, 'adjacent_expires_at')}) AS is_renewal"),
+            expr(f"bool_or({renews(rules)}) AS is_strict"),
         )
         .groupBy(*MEASURE_GRAIN)
         .agg(

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
-from clubmart.functions.dates import month_index
+from clubmart.functions.dates import last_full_month, month_index
 from clubmart.operators.joins import lookup
+from clubmart.plans.runlog import COMPLETED
 from clubmart.rules import DEFAULT_RULES, Rules
 from clubmart.session import work_folder
 from clubmart.sources.schemas import MAX_CLUB_NUMBER_LENGTH, mart_schema
@@ -84,3 +85,33 @@ def mart_missing_months(
         )
         .where("missing_months > 0")
     )
+
+
+def mart_provenance_audit(
+    spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Per month, the mart's rows by whether a completed load inserted them when it should have.
+
+    A ``finding`` is the first that fits of: the inserting run is not in the log, it did not
+    complete, the row lacks a date, or it was made before or after its month's turn to be loaded.
+    """
+    warehouse = Warehouse(spark, data_dir, rules)
+    runs = warehouse.table("load_runs").selectExpr(
+        "log_key AS created_by", f"load_status <=> '{COMPLETED}' AS completed"
+    )
+    due_month = last_full_month(f"date_sub(created_on, {rules.settlement_days})")
+    finding = f"""
+        CASE WHEN completed IS NULL THEN 'unknown_run'
+             WHEN NOT completed THEN 'unfinished_run'
+             WHEN first_day IS NULL OR created_on IS NULL THEN 'undated'
+             WHEN first_day > {due_month} THEN 'too_early'
+             WHEN first_day < {due_month} THEN 'backfilled'
+             ELSE 'on_time' END AS finding"""
+    return (
+        warehouse.table("stored_mart")
+        .groupBy("first_day", "created_by", expr("to_date(created_date) AS created_on"))
+        .agg(expr("count(*) AS inserted"), expr("min(mart_key) AS mart_key"))
+        .join(runs, "created_by", "left")
+        .groupBy("first_day", expr(finding))
+        .agg(expr("sum(inserted) AS mart_rows"), expr("min(mart_key) AS first_mart_key"))
+    )

@@ -1,7 +1,5 @@
 """When members are under a running training agreement."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
@@ -30,7 +28,7 @@ def active_training_members(
     The periods of each member and agreement are first trimmed so that they do not overlap. They
     can then be added up, and only the sums are spread over the months.
     """
-    cutoff = literal(rules.run_date - timedelta(days=rules.settlement_days))
+    cutoff = literal(rules.settled_through)
     start = f"greatest(start_date, {literal(rules.history_start)})"
     end = last_full_month(f"least(expires_on, {cutoff})")
     holder = ("segment", "location_key", "is_member", "holder")

@@ -1,13 +1,11 @@
 """Renewals seen from the agreement that expires."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
 from clubmart.functions.dates import month_end_after, month_of
 from clubmart.functions.text import literal
-from clubmart.measures.renewals import PREVIOUS_EXPIRATION, renews, sale_histories
+from clubmart.measures.renewals import renews, sale_histories
 from clubmart.measures.sales import distinct_sales, sales_with_terms
 from clubmart.operators.joins import lookup
 from clubmart.operators.sequences import running_sum
@@ -82,7 +80,7 @@ def renewal_rate_by_expiry(
 
     Only months whose grace period has ended and settled are reported, so every rate is final.
     """
-    cutoff = literal(rules.run_date - timedelta(days=rules.settlement_days))
+    cutoff = literal(rules.settled_through)
     return (
         holdings(Warehouse(spark, data_dir, rules))
         .withColumn("expiry_month", expr(month_of("expires_at")))
@@ -98,8 +96,7 @@ def renewal_chains(spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_R
     """Each purchase that renews nothing, together with the unbroken run of renewals after it."""
     opens_chain = f"NOT {renews(rules)}"
     return (
-        sale_histories(distinct_sales(Warehouse(spark, data_dir, rules)))
-        .scan(PREVIOUS_EXPIRATION)
+        sale_histories(distinct_sales(Warehouse(spark, data_dir, rules)), rules.strict_renewals)
         .scan(running={"chain_number": running_sum(f"int({opens_chain})")})
         .rows.groupBy("customer_key", "chain_number")
         .agg(

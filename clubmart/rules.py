@@ -1,7 +1,7 @@
 """The business rules that decide what the mart counts."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 
 @dataclass(frozen=True)
@@ -16,6 +16,8 @@ class Rules:
         settlement_days: How long after its last day a month is old enough to be loaded.
         grace_months: A sale renews an agreement if it is made by the end of this many months
             after the month in which that agreement expires.
+        strict_renewals: Never let an agreement renew itself, as one that is amended or sold at two
+            clubs otherwise does.
         conversion_days: How long after a consultation a sale may still be credited to it.
         loose_text: Compare names regardless of ASCII case and trailing spaces, as a database with
             a case-blind collation would.
@@ -26,6 +28,7 @@ class Rules:
     billing_start: date = date(2018, 1, 1)
     settlement_days: int = 10
     grace_months: int = 2
+    strict_renewals: bool = False
     conversion_days: int = 30
     loose_text: bool = False
 
@@ -41,5 +44,19 @@ class Rules:
     reported_foreign_countries: tuple[str, ...] = ("CYM",)
     sales_countries: tuple[str, ...] = ("USA", "CAN")
 
+    def months_ago(self, months: int) -> date:
+        """The first day of the month that lies ``months`` before that of the run date."""
+        year, month = divmod(self.run_date.year * 12 + self.run_date.month - 1 - months, 12)
+        return date(year, month + 1, 1)
+
+    def days_ago(self, days: int) -> date:
+        """The day that lies ``days`` before the run date."""
+        return self.run_date - timedelta(days=days)
+
+    @property
+    def settled_through(self) -> date:
+        """Months that end on or before this day are settled."""
+        return self.days_ago(self.settlement_days)
+
 
 DEFAULT_RULES = Rules()

@@ -97,6 +97,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet, so that Spark plans on with the true size.
+
+    A checkpoint keeps the size estimate of its joins, which grows without limit in a loop.
+    """
+    spark = rows.sparkSession
+    path = work_folder(spark, work_dir=None)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during a ``with`` block; lost parts are recomputed."""

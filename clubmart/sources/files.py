@@ -25,6 +25,19 @@ class Folder:
         """Whether there is a file or folder of that name."""
         return self._system.exists(self._path(name))
 
+    def last_number(self, pattern: str) -> int:
+        """How many of the names ``pattern.format(1)``, ``pattern.format(2)`` and so on exist.
+
+        The numbers must have no gaps; a galloping search then finds the last without a listing.
+        """
+        number, step = 0, 1
+        while step:
+            if self.exists(pattern.format(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        return number
+
     def size(self) -> int:
         """Bytes stored here."""
         return self._system.getContentSummary(self._root).getLength()

@@ -23,6 +23,8 @@ MAX_APPENDS = 100
 # Folders are named like partitions, so that Spark reads several of them as one table.
 _WRITTEN, _MERGED = "folder=written-", "folder=merged-"
 
+_VERSION_FILE = "_versions/{}.json"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the table after this one had read it."""
@@ -38,23 +40,32 @@ class Version:
 
 
 class PublishedTable:
-    """A table with a declared schema, written by replacing it or appending to it."""
+    """A table with a declared schema, written by replacing it or appending to it.
+
+    Filters skip whole folders by the ``partition_by`` column, and parts of files by ``sort_by``.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: str | None = None,
+        sort_by: Sequence[str] = (),
     ):
         self._spark = spark
         self._root = Folder(spark, path)
         self._partition_by = partition_by
+        self._sort_by = sort_by
         self.schema = StructType.fromDDL(schema)
 
     def version(self, number: int | None = None) -> Version:
         """The latest version, or the one with that number. Version 0 is the empty table."""
         if number is None:
-            number = self._latest_number()
+            number = self._root.last_number(_VERSION_FILE)
         if number == 0:
             return Version()
-        return Version(**json.loads(self._root.read_text(_version_file(number))))
+        return Version(**json.loads(self._root.read_text(_VERSION_FILE.format(number))))
 
     def locations(self, version: Version | None = None) -> list[str]:
         """The addresses of a version's folders."""
@@ -77,8 +88,9 @@ class PublishedTable:
 
     def publish(self, version: Version) -> None:
         """Switch readers to a staged version."""
+        text = json.dumps(asdict(version))
         try:
-            self._root.create_text(_version_file(version.number), json.dumps(asdict(version)))
+            self._root.create_text(_VERSION_FILE.format(version.number), text)
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self._root.locate()} was changed meanwhile") from error
 
@@ -107,7 +119,7 @@ class PublishedTable:
 
     def superseded(self, keep_versions: int = 2) -> list[str]:
         """Folders of this table that only older versions use, for a retention policy to remove."""
-        history = [self.version(number) for number in range(self._latest_number(), 0, -1)]
+        history = [self.version(number) for number in range(self.version().number, 0, -1)]
         in_use = {name for version in history[: max(keep_versions, 1)] for name in version.folders}
         written = {name for version in history for name in version.folders if "/" not in name}
         return [self._root.locate(name) for name in sorted(written - in_use)]
@@ -119,19 +131,11 @@ class PublishedTable:
 
     def _write(self, rows: DataFrame, prefix: str = _WRITTEN) -> str:
         name = prefix + uuid.uuid4().hex
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self._sort_by)
         rows.to(self.schema).write.parquet(self._root.locate(name), partitionBy=self._partition_by)
         return name
 
-    def _latest_number(self) -> int:
-        """Version numbers have no gaps, so a galloping search finds the last without a listing."""
-        number, step = 0, 1
-        while step:
-            if self._root.exists(_version_file(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        return number
-
 
 class KeyedTable(PublishedTable):
     """A table with one current row per key.
@@ -179,8 +183,4 @@ class KeyedTable(PublishedTable):
 
 def is_published(folder: Folder, name: str) -> bool:
     """Whether ``name`` in ``folder`` is a table with at least one published version."""
-    return folder.exists(f"{name}/{_version_file(1)}")
-
-
-def _version_file(number: int) -> str:
-    return f"_versions/{number}.json"
+    return folder.exists(f"{name}/{_VERSION_FILE.format(1)}")

@@ -162,6 +162,8 @@ def _mart_row(draw, key):
         "first_day": draw.mostly(month, None),
         "last_day": draw.mostly(month_end(month), month, None),
         **{name: draw.mostly(draw.randint(0, 4), None, 60) for name in MEASURE_COLUMNS},
+        "created_date": draw.mostly(draw.moment(month_end(month)), draw.moment(), None),
+        "created_by": draw.mostly(6, 7, 99, None, share=0.2),
     }
 
 

@@ -154,11 +154,14 @@ def test_a_catch_up_skips_runs_whose_data_is_rejected(spark, tables, tmp_path):
     assert rows_of(store.mart.read(), "first_day") == [(DECEMBER,)]
 
 
-def test_a_backfill_of_a_range_leaves_the_other_months(opened):
-    warehouse, store = opened()
+def test_a_backfill_keeps_the_rows_outside_its_range_and_none_without_one(opened):
+    stored = [*ONE_CONVERSION["stored_mart"], {"mart_key": 3, "first_day": None}]
+    warehouse, store = opened(stored_mart=stored)
     backfill(warehouse, store, TODAY, NOVEMBER, DECEMBER)
     months = rows_of(store.mart.read(), "first_day", "scheduled")
-    assert months == [(NOVEMBER, 0), (DECEMBER, 0), (JANUARY, 5)]
+    assert months == [(None, 5), (NOVEMBER, 0), (DECEMBER, 0), (JANUARY, 5)]
+    backfill(warehouse, store, TODAY)
+    assert rows_of(store.mart.read(), "scheduled") == [(0,)] * 60 + [(1,)]
 
 
 def test_replacing_the_month_removes_old_rows_even_if_no_club_qualifies(spark, tables):

@@ -123,13 +123,14 @@ def test_a_shared_club_number_credits_the_consulting_club(spark, tables, number,
     assert totals(spark, data) == expected
 
 
-def test_an_agreement_sold_at_two_clubs_renews_itself(spark, tables):
+def test_an_agreement_sold_at_two_clubs_renews_itself_unless_rules_are_strict(spark, tables):
     data = tables(
         clubs=[{}, {"location_key": 2}],
         agreements=[{}],
         relationships=[{}, {}, {"location_key": 2}],
     )
     assert totals(spark, data) == [(2, 0, 0, 1)]
+    assert measures.renewed_agreements(spark, data, Rules(strict_renewals=True)).isEmpty()
 
 
 @pytest.mark.parametrize(("sold", "is_renewal"), [(20240229, True), (20240301, False)])

@@ -5,7 +5,6 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 
 from clubmart import Warehouse, journeys, models
 from clubmart.expected import expected_sql
@@ -46,9 +45,10 @@ def test_held_out_ranking_keeps_up_with_plain_rates(spark, medium_dir, query, st
     assert roc_auc(scored[label], scored.probability) >= roc_auc(scored[label], rates) - 0.02
 
 
-def test_a_saved_model_scores_as_the_fitted_one_did(spark, messy_dir, tmp_path):
-    scored = models.early_cancellation_model(spark, messy_dir, work_dir=str(tmp_path))
-    saved = PipelineModel.load(str(tmp_path / "cancellation_model"))
+def test_the_model_saved_last_scores_as_the_fitted_one_did(spark, empty_dir, messy_dir, tmp_path):
+    for data_dir in (empty_dir, messy_dir):
+        scored = models.early_cancellation_model(spark, data_dir, work_dir=str(tmp_path))
+    saved = CANCELLATION_MODEL.load(spark, str(tmp_path))
     again = CANCELLATION_MODEL.score(saved, cancellation_cases(Warehouse(spark, messy_dir)))
     assert set(rows_of(scored)) <= set(rows_of(again))
 

@@ -121,7 +121,7 @@ def test_new_keys_are_distinct_and_do_not_depend_on_partitioning(spark):
 
 @pytest.mark.parametrize("max_task_edges", [0, 1000])
 def test_components_of_a_chain_a_star_and_a_ring(spark, max_task_edges):
-    chain = random.Random(1).sample(range(-100, 100), 120)
+    chain = random.Random(1).sample(range(-20_000, 100), 20_000)
     star, ring = list(range(1000, 1100)), [2000, 2001, 2002, 2**63 - 1]
     edges = [
         *zip(chain, chain[1:], strict=False),
