@@ -7,7 +7,7 @@ from clubmart.functions.text import literal
 from clubmart.measures.attribution import sale_patterns
 from clubmart.measures.consultations import MEASURE_GRAIN, dated_consultations, visits
 from clubmart.measures.sales import sales
-from clubmart.operators.joins import followed_within, latest_within, lookup
+from clubmart.operators.joins import followed_within, latest_within, tiled_join
 from clubmart.rules import DEFAULT_RULES, Rules
 from clubmart.sources.warehouse import Dirs, Warehouse
 
@@ -96,7 +96,7 @@ def cross_club_sales(
     # Agreements with one sale day meet a club once and can be added up at once. Those with
     # several may meet it on each, so they keep their identity and are counted a single time.
     return (
-        lookup(attended, sold, ["customer_key", "day"], "inner")
+        tiled_join(attended, sold, ["customer_key", "day"])
         .where("consulting_club != selling_club")
         .selectExpr(
             "*",

@@ -5,7 +5,7 @@ No pairs are formed here. Each side is reduced to sets of days, whose size the c
 and the sets are compared.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
@@ -18,28 +18,36 @@ from clubmart.rules import DEFAULT_RULES, Rules
 from clubmart.session import checkpointed
 from clubmart.sources.warehouse import Dirs, Warehouse
 
-# How the days of a visit profile relate to an array of sale_days.
-VISIT_ON_SALE_DAY = "arrays_overlap(visit_days, sale_days)"
-ATTENDED_ON_SALE_DAY = "arrays_overlap(attended_days, sale_days)"
-VISIT_ON_OTHER_DAY = "(off_calendar OR size(visit_days) > 1 OR visit_days != sale_days)"
-
 # The measures that add up to total_agreements. One agreement can count in several.
 AGREEMENT_MEASURES = ("new_from_fc", "new_not_from_fc", "renewed")
 
 
 def visit_profiles(visit_rows: DataFrame, grain: Sequence[str]) -> DataFrame:
-    """Per group of visits: the days booked, the days attended, and any booking off the calendar."""
+    """Per group of visits, the days booked and the days attended.
+
+    With two days booked, or a booking off the calendar, one is ``always_apart`` from a sale.
+    """
     return (
         visit_rows.where("location_id IS NOT NULL AND start_time_key IS NOT NULL")
         .groupBy(*grain)
         .agg(
             expr("collect_set(day) AS visit_days"),
             expr("collect_set(if(showed AND live, day, NULL)) AS attended_days"),
-            expr("bool_or(day IS NULL) AS off_calendar"),
+            expr("bool_or(day IS NULL) OR min(day) < max(day) AS always_apart"),
         )
     )
 
 
+def attended_on(sale_days: str) -> str:
+    """Whether a visit profile has a live, attended consultation on one of an array of days."""
+    return f"arrays_overlap(attended_days, {sale_days})"
+
+
+def booked_apart_from(sale_days: str) -> str:
+    """Whether some booking of a visit profile differs from some day of an array of days."""
+    return f"(always_apart OR visit_days != {sale_days})"
+
+
 def sale_patterns(sale_rows: DataFrame, grain: Sequence[str]) -> DataFrame:
     """Per group of sales: how many distinct ``agreements`` were sold on each set of ``sale_days``.
 
@@ -61,15 +69,27 @@ def count_new_agreements(visit_rows: DataFrame, sale_rows: DataFrame) -> DataFra
     """
     member_at_club = ["customer_key", "location_id"]
     profiles = visit_profiles(visit_rows, [*member_at_club, "location_key"])
-    monthly = sale_rows.withColumn("first_day", expr(month_of("sale_date")))
-    return (
-        sale_patterns(monthly, [*member_at_club, "segment", "first_day"])
-        .join(profiles, member_at_club)
-        .groupBy(*member_at_club, *MEASURE_GRAIN)
+    member_month = [*member_at_club, "segment", "first_day"]
+    monthly_sales = (
+        sale_patterns(sale_rows.withColumn("first_day", expr(month_of("sale_date"))), member_month)
+        .groupBy(*member_month)
         .agg(
-            expr(f"""sum(CASE WHEN {ATTENDED_ON_SALE_DAY} THEN agreements
-                              WHEN {VISIT_ON_SALE_DAY} THEN 0 END) AS same_day"""),
-            expr(f"sum(if({VISIT_ON_OTHER_DAY}, agreements, NULL)) AS other_day"),
+            expr("collect_list(struct(sale_days, agreements)) AS patterns"),
+            expr("sum(agreements) AS all_sold"),
+        )
+    )
+
+    def sold_where(condition: Callable[[str], str]) -> str:
+        counted = f"if({condition('sold.sale_days')}, sold.agreements, 0)"
+        return f"aggregate(patterns, 0L, (total, sold) -> total + {counted})"
+
+    meet_on_a_day = "arrays_overlap(visit_days, flatten(patterns.sale_days))"
+    return (
+        monthly_sales.join(profiles, member_at_club)
+        .selectExpr(
+            *MEASURE_GRAIN,
+            f"if({meet_on_a_day}, {sold_where(attended_on)}, NULL) AS same_day",
+            f"if(always_apart, all_sold, nullif({sold_where(booked_apart_from)}, 0)) AS other_day",
         )
         .groupBy(*MEASURE_GRAIN)
         .agg(

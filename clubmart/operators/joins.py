@@ -1,10 +1,12 @@
-"""Joins that neither pile a hot key onto one task nor multiply its rows."""
+"""Joins that do not pile a hot key onto one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
+from clubmart.session import checkpointed, shuffle_partitions, written
+
 
 def lookup(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
@@ -21,6 +23,40 @@ def lookup(
     return joined.drop(*renamed.values())
 
 
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 500
+) -> DataFrame:
+    """Inner join for keys that have many rows on both sides, when each match is wanted.
+
+    Such a key is a small input with a large output, which adaptive execution cannot see. Its
+    matches are therefore cut into tiles of about ``tile_rows`` rows a side, joined one by one.
+    """
+    left, right = checkpointed(left), checkpointed(right)
+    tiles = written(
+        left.selectExpr(*keys, "true AS is_left")
+        .union(right.selectExpr(*keys, "false"))
+        .groupBy(*keys)
+        .agg(
+            expr(f"ceil(count_if(is_left) / {tile_rows}) AS _rows"),
+            expr(f"ceil(count_if(NOT is_left) / {tile_rows}) AS _columns"),
+        )
+        .where("_rows * _columns > 1")
+    )
+    tile = [*keys, "_row", "_column"]
+
+    def spread(side: DataFrame, own: str, other: str) -> DataFrame:
+        """Hash each row to one place along its ``own`` axis, and copy it along the ``other``."""
+        placed = lookup(side, tiles, keys).selectExpr(
+            *side.columns,
+            f"pmod(xxhash64({', '.join(side.columns)}), coalesce({own}s, 1)) AS {own}",
+            f"explode(sequence(0, coalesce({other}s, 1) - 1)) AS {other}",
+        )
+        return placed.repartition(shuffle_partitions(side.sparkSession), *tile)
+
+    joined = spread(left, "_row", "_column").join(spread(right, "_column", "_row"), tile)
+    return joined.drop("_row", "_column")
+
+
 def latest_within(
     rows: DataFrame, marks: DataFrame, key: str, day: str, mark_day: str, days: int
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clubmart.plans.rows import segment_and_measure
 from clubmart.plans.store import copied_store
 from clubmart.rules import DEFAULT_RULES, Rules
-from clubmart.session import work_folder
+from clubmart.session import shuffle_partitions, work_folder
 from clubmart.sources.schemas import MEASURE_COLUMNS
 from clubmart.sources.tables import PublishedTable
 from clubmart.sources.warehouse import Dirs, Warehouse
@@ -23,8 +23,7 @@ def export_long(mart: DataFrame, path: str) -> PublishedTable:
     )
     # Ranges keep the files of a month few, yet let several tasks share a large month. The rows
     # are shuffled while they are still wide.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = mart.repartitionByRange(tasks, "first_day", "mart_key").selectExpr(
+    rows = mart.repartitionByRange(shuffle_partitions(spark), "first_day", "mart_key").selectExpr(
         "*", f"stack({len(MEASURE_COLUMNS)}, {cells}) AS (segment, measure_name, measure_value)"
     )
     export = PublishedTable(spark, path, EXPORT_SCHEMA, partition_by="first_day")

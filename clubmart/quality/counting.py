@@ -5,7 +5,7 @@ from pyspark.sql.functions import expr
 
 from clubmart.functions.dates import month_of
 from clubmart.functions.text import is_named
-from clubmart.measures.attribution import ATTENDED_ON_SALE_DAY, VISIT_ON_OTHER_DAY, visit_profiles
+from clubmart.measures.attribution import attended_on, booked_apart_from, visit_profiles
 from clubmart.measures.consultations import MEASURE_GRAIN, all_visits, in_history
 from clubmart.measures.payments import invoices
 from clubmart.measures.renewals import flag_renewals, renews, sale_histories
@@ -24,11 +24,10 @@ def attribution_overlap(
     sale_rows = flag_renewals(distinct_sales(warehouse), rules).where("agreement_id IS NOT NULL")
     return (
         lookup(sale_rows, visit_profiles(all_visits(warehouse), member_at_club), member_at_club)
-        .withColumn("sale_days", expr("array(sale_date)"))
         .groupBy("customer_key", "agreement_id")
         .agg(
-            expr(f"count_if({ATTENDED_ON_SALE_DAY}) > 0 AS from_fc"),
-            expr(f"count_if({VISIT_ON_OTHER_DAY}) > 0 AS not_from_fc"),
+            expr(f"count_if({attended_on('array(sale_date)')}) > 0 AS from_fc"),
+            expr(f"count_if({booked_apart_from('array(sale_date)')}) > 0 AS not_from_fc"),
             expr("bool_or(is_renewal) AS is_renewal"),
         )
         .selectExpr("*", "int(from_fc) + int(not_from_fc) + int(is_renewal) AS times_counted")

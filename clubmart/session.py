@@ -16,16 +16,25 @@ JOB_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# Used only where the session names no value of its own. Shuffled rows here are a few keys wide,
-# so Spark's default of 256 MB would leave some twenty million rows of a hot key to one task.
+# Used only where the session names no value of its own.
 TUNING_SETTINGS = {
+    # Shuffled rows here are a few keys wide, so a megabyte is much work: Spark's defaults would
+    # leave some twenty million rows of a hot key to one task.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     # Hash instead of sort where every partition of a join's smaller side was measured as small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
 }
 
+# Ten megabytes of Parquet hold millions of keys, so file sizes are trusted less than measured
+# ones. Used only if the session names neither value.
+BROADCAST_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+}
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -46,11 +55,14 @@ def build_session(
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply ``JOB_SETTINGS`` and ``TUNING_SETTINGS`` to a running session."""
+    """Apply the job, tuning and broadcast settings to a running session."""
     for name, value in JOB_SETTINGS.items():
         spark.conf.set(name, value)
     for name, value in TUNING_SETTINGS.items():
         spark.conf.set(name, spark.conf.get(name, value))
+    if not any(spark.conf.get(name, None) for name in BROADCAST_SETTINGS):
+        for name, value in BROADCAST_SETTINGS.items():
+            spark.conf.set(name, value)
     return spark
 
 
@@ -70,6 +82,11 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session wants after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -13,7 +13,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from clubmart.session import overridden, work_folder
+from clubmart.session import overridden, shuffle_partitions, work_folder
 from clubmart.sources.files import Folder
 from clubmart.sources.schemas import SCHEMAS
 from clubmart.sources.warehouse import Warehouse
@@ -92,7 +92,7 @@ def replay(
             _cut_history(warehouse.table(table), root, f"history/{table}", deliveries)
     streams = {table: read_feed(spark, table, root.locate(f"feeds/{table}")) for table in tables}
     useful = math.ceil(sum(map(warehouse.size, tables)) / MIN_BYTES_PER_PARTITION)
-    partitions = min(max(useful, 2), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partitions = min(max(useful, 2), shuffle_partitions(spark))
 
     with overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         for number in range(deliveries):

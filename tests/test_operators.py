@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql.functions import expr
 
 from clubmart.operators.components import connected_components
-from clubmart.operators.joins import followed_within, latest_within, lookup
+from clubmart.operators.joins import followed_within, latest_within, lookup, tiled_join
 from clubmart.operators.keys import with_new_keys
 from clubmart.operators.markov import absorption_probabilities
 from clubmart.operators.sequences import BLOCK, Sequences, latest_filled, running_sum
@@ -77,6 +77,15 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
     assert max(sizes) < 200_000 / 4
 
 
+def test_a_tiled_join_equals_a_plain_one_and_spreads_its_matches(spark):
+    left = spark.range(600).selectExpr("if(id < 300, 1, nullif(id % 50, 0)) AS key", "id % 99 AS a")
+    right = spark.range(400).selectExpr("if(id < 200, 1, nullif(id % 70, 0)) AS key", "id AS b")
+    joined = tiled_join(left, right, ["key"], tile_rows=25)
+    assert rows_of(joined) == rows_of(left.join(right, "key"))
+    sizes = [size for _, size in rows_of(joined.groupBy(expr("spark_partition_id()")).count())]
+    assert max(sizes) < sum(sizes) / 4
+
+
 def occasions(seed, count):
     draw = random.Random(seed)
     days = (date(1969, 6, 1) + timedelta(draw.randrange(600)) for _ in range(count))
