@@ -20,7 +20,7 @@ from clubmart.plans.load import catch_up, run_load
 from clubmart.plans.refresh import refresh_measures, refresh_new_arrivals
 from clubmart.plans.restatement import restate
 from clubmart.plans.store import MartStore, continued_store
-from clubmart.rules import DEFAULT_RULES, Rules
+from clubmart.rules import Rules
 from clubmart.session import build_session
 from clubmart.sources.warehouse import Warehouse
 from clubmart.streaming.activities import land_activities
@@ -41,13 +41,20 @@ STREAMS = {
 }
 
 
+def _rule_changes(path: str) -> dict[str, object]:
+    try:
+        changes = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+    except (OSError, tomllib.TOMLDecodeError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+    unknown = set(changes) - {field.name for field in dataclasses.fields(Rules)}
+    if unknown:
+        raise argparse.ArgumentTypeError(f"unknown rules: {', '.join(sorted(unknown))}")
+    return changes
+
+
 def _rules(args: argparse.Namespace) -> Rules:
-    changes = {"run_date": datetime.now(UTC).date()}
-    if args.rules:
-        changes |= tomllib.loads(args.rules.read_text(encoding="utf-8"))
-    if args.run_date:
-        changes["run_date"] = args.run_date
-    return dataclasses.replace(DEFAULT_RULES, **changes)
+    run_date = args.run_date or args.rules.get("run_date") or datetime.now(UTC).date()
+    return Rules(**args.rules | {"run_date": run_date})
 
 
 def _open(spark: SparkSession, args: argparse.Namespace) -> tuple[Warehouse, MartStore]:
@@ -122,7 +129,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.out:
         rows.write.parquet(args.out)
     else:
-        rows.show()
+        rows.show(truncate=40)
 
 
 def _dated_run(text: str) -> tuple[int, date]:
@@ -138,7 +145,9 @@ def build_parser() -> argparse.ArgumentParser:
         "--data", required=True, action="append", help="folder of tables; the first match wins"
     )
     sources.add_argument("--run-date", **day, help="the day to treat as today")
-    sources.add_argument("--rules", type=Path, help="TOML file that overrides business rules")
+    sources.add_argument(
+        "--rules", type=_rule_changes, default={}, help="TOML file that overrides business rules"
+    )
     mart = argparse.ArgumentParser(add_help=False)
     mart.add_argument("--mart", required=True, help="folder of the mart and its logs")
     mart.add_argument("--table", help="the mart's name in the catalog")

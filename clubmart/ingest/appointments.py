@@ -68,7 +68,11 @@ def event_version_upsert(
     work_dir: str | None = None,
     batch_cuts: Sequence[date] = (date(2023, 7, 1),),
 ) -> DataFrame:
-    """Merge event versions batch by batch, so that a rescheduled appointment appears once."""
+    """Merge event versions batch by batch, so that a rescheduled appointment appears once.
+
+    The version that arrived last wins, and on a tie the larger key. ``batch_cuts`` are the days of
+    arrival on which new batches begin.
+    """
     waiting = Warehouse(spark, data_dir, rules).table("club_events")
     appointments = Appointments(spark, f"{work_folder(spark, work_dir)}/appointments")
     for cut in sorted(batch_cuts):

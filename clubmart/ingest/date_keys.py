@@ -47,7 +47,11 @@ def screen_date_keys(warehouse: Warehouse, table: str, path: str) -> Landing:
 def date_key_quarantine(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine events and agreements with faulty date keys, and list every fault."""
+    """Quarantine events and agreements with faulty date keys, and list every fault.
+
+    One row per source row and faulty column. A key is 'missing', 'impossible' as a date, or
+    'off_calendar' where the load would join it to the calendar.
+    """
     warehouse = Warehouse(spark, data_dir, rules)
     root = work_folder(spark, work_dir)
     faults = [

@@ -34,6 +34,10 @@ def land_invoices(raw: DataFrame, path: str) -> Landing:
 def invoice_ingest(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
-    """Land invoices as a typed table without redeliveries; ``outcome`` says where each went."""
+    """Land invoices as a typed table without redeliveries; ``outcome`` says where each went.
+
+    Rows equal in all but their arrival are ``deliveries`` of one invoice row. The outcomes
+    'no_agreement' and 'bad_time' mean the quarantine; a missing time alone is no fault.
+    """
     raw = Warehouse(spark, data_dir, rules).table("invoice_details")
     return land_invoices(raw, f"{work_folder(spark, work_dir)}/invoices").all_rows()

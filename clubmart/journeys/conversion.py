@@ -29,7 +29,11 @@ def with_purchase(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
 def consultation_funnel(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Members booked, attending and then buying training, per segment, club and month."""
+    """Members booked, attending and then buying training, per segment, club and month.
+
+    All three count distinct members. A purchase counts at any club, within the conversion days
+    after an attended consultation.
+    """
     warehouse = Warehouse(spark, data_dir, rules)
     booked = held_visits(warehouse).select(*MEASURE_GRAIN, "customer_key", "day", "showed")
     return (
@@ -54,7 +58,11 @@ def consultation_funnel(
 def last_touch_attribution(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Credit each sale to the member's latest attended consultation within the conversion days."""
+    """Credit each sale to the member's latest attended consultation within the conversion days.
+
+    One row per member, agreement and day of sale, with nulls where no consultation qualifies. Of
+    several on one day, the one with the largest event key wins.
+    """
     warehouse = Warehouse(spark, data_dir, rules)
     sale_key = ("customer_key", "agreement_id", "sale_date")
     sold = sales(warehouse).where("agreement_id IS NOT NULL").select(*sale_key).distinct()
@@ -114,7 +122,11 @@ def cross_club_sales(
 def unconverted_consultations(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, recent_days: int = 90
 ) -> DataFrame:
-    """Follow-up list: members who recently attended a consultation and bought nothing since."""
+    """Follow-up list: members who recently attended a consultation and bought nothing since.
+
+    One row per member, with their latest such consultation. ``bought_before`` marks former training
+    members.
+    """
     warehouse = Warehouse(spark, data_dir, rules)
     last_sales = sales(warehouse).groupBy("customer_key").agg(expr("max(sale_date) AS last_sale"))
     return (

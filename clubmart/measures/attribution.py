@@ -25,7 +25,8 @@ AGREEMENT_MEASURES = ("new_from_fc", "new_not_from_fc", "renewed")
 def visit_profiles(visit_rows: DataFrame, grain: Sequence[str]) -> DataFrame:
     """Per group of visits, the days booked and the days attended.
 
-    With two days booked, or a booking off the calendar, one is ``always_apart`` from a sale.
+    ``always_apart`` says that whatever the day of a sale, some booking is on another day. That is
+    so with two days booked, or with a booking off the calendar.
     """
     return (
         visit_rows.where("location_id IS NOT NULL AND start_time_key IS NOT NULL")
@@ -103,7 +104,11 @@ def count_new_agreements(visit_rows: DataFrame, sale_rows: DataFrame) -> DataFra
 def agreements_from_consultation(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Agreements sold, and members won, on the day and at the club of an attended consultation."""
+    """Agreements sold, and members won, on the day and at the club of an attended consultation.
+
+    One row per segment, consulting club and month. Clubs match by their public number, which
+    several club records can share. Missed or deleted consultations give zeros.
+    """
     warehouse = Warehouse(spark, data_dir, rules)
     counts = count_new_agreements(all_visits(warehouse), sales(warehouse))
     return counts.where("new_from_fc IS NOT NULL").drop("new_not_from_fc")
@@ -112,7 +117,11 @@ def agreements_from_consultation(
 def agreements_not_from_consultation(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Agreements sold to members who have a consultation at that club on some other day."""
+    """Agreements sold to members who have a consultation at that club on some other day.
+
+    One row per segment, consulting club and month of sale. The consultation may be earlier or
+    later, missed or deleted; a member without any is not counted.
+    """
     warehouse = Warehouse(spark, data_dir, rules)
     counts = count_new_agreements(all_visits(warehouse), sales(warehouse))
     return counts.where("new_not_from_fc IS NOT NULL").drop("new_from_fc", "members_from_fc")
@@ -121,7 +130,10 @@ def agreements_not_from_consultation(
 def total_training_agreements(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The three agreement measures and their total, for every club, reported or not."""
+    """The three agreement measures and their total, for every club, reported or not.
+
+    One row per segment, club and month. An agreement counts once in each measure that it meets.
+    """
     warehouse = Warehouse(spark, data_dir, rules)
     sale_rows = checkpointed(distinct_sales(warehouse))
     return (

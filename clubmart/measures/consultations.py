@@ -85,7 +85,11 @@ def count_consultations(visit_rows: DataFrame, flags: Sequence[str] = ()) -> Dat
 def consultation_attendance(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Who was booked on which consultation, at which club and with what status."""
+    """Who was booked on which consultation, at which club and with what status.
+
+    One row per event, counted member and status. Deleted events and impossible date keys stay, so
+    that the measures can be traced back to these rows.
+    """
     warehouse = Warehouse(spark, data_dir, rules)
     return (
         visits(warehouse, consultations(warehouse))
@@ -106,6 +110,10 @@ def consultation_attendance(
 def consultations_scheduled_showed(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Consultations scheduled and attended, per member segment, club and month."""
+    """Consultations scheduled and attended, per member segment, club and month.
+
+    Both count distinct appointments, not their versions or members. Every known club counts,
+    reported or not, and so do bookings in future months.
+    """
     warehouse = Warehouse(spark, data_dir, rules)
     return count_consultations(all_visits(warehouse).where(in_history(rules)))

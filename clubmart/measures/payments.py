@@ -79,14 +79,20 @@ def with_terms(warehouse: Warehouse, agreements: DataFrame) -> DataFrame:
 def agreement_payment_dates(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """First cancellation and last successful payment of each agreement that has either."""
+    """First cancellation and last successful payment of each agreement that has either.
+
+    Unreadable times are skipped, so a date is null if the agreement has no readable one.
+    """
     return payment_dates(Warehouse(spark, data_dir, rules))
 
 
 def agreement_expiration(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """When each version of an agreement runs out, and which rule decides it."""
+    """When each version of an agreement runs out, and which rule decides it.
+
+    ``basis`` is 'cancelled', 'fixed', 'renewing', 'billed' or 'unknown'; see ``with_terms``.
+    """
     warehouse = Warehouse(spark, data_dir, rules)
     agreements = with_terms(warehouse, warehouse.table("agreements"))
     return agreements.select("agreement_key", "agreement_id", "basis", "expires_at")

@@ -76,7 +76,10 @@ def spine(
 
 
 def settled_month(spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """For every calendar day, the latest month that a load on that day would insert."""
+    """For every calendar day, the latest month that a load on that day would insert.
+
+    The month's bounds are null on days before the first month of the history has settled.
+    """
     warehouse = Warehouse(spark, data_dir, rules)
     months = _reported_months(warehouse).agg(expr("collect_set(first_day)")).scalar()
     is_settled = f"datediff(run_date, last_day(month)) >= {rules.settlement_days}"
@@ -91,5 +94,9 @@ def settled_month(spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RU
 def club_month_spine(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The mart's grid: every reported club with every settled month up to its closing."""
+    """The mart's grid: every reported club with every settled month up to its closing.
+
+    A club is reported if it is domestic or in a reported foreign country, has the reported brand
+    and is no test club. Clubs have no opening date, so all start with the history.
+    """
     return spine(Warehouse(spark, data_dir, rules))

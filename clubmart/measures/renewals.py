@@ -66,7 +66,11 @@ def count_renewals(flagged: DataFrame) -> DataFrame:
 def sale_renewal_flags(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Each training sale, numbered per member and marked as a renewal or not."""
+    """Each training sale, numbered per member and marked as a renewal or not.
+
+    Sales are numbered by start date, across clubs. A sale is a renewal if it was made by the end of
+    the grace period of the sale before it, however early.
+    """
     sale_rows = distinct_sales(Warehouse(spark, data_dir, rules))
     return sale_histories(sale_rows, rules.strict_renewals, numbered=True).rows.selectExpr(
         "customer_key",
@@ -85,5 +89,8 @@ def sale_renewal_flags(
 def renewed_agreements(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Training agreements that renew an earlier sale, per segment, club and month."""
+    """Training agreements that renew an earlier sale, per segment, club and month.
+
+    Counts distinct agreement ids in the month and at the club of the renewing sale.
+    """
     return count_renewals(flag_renewals(distinct_sales(Warehouse(spark, data_dir, rules)), rules))

@@ -92,5 +92,9 @@ def distinct_sales(warehouse: Warehouse) -> DataFrame:
 
 
 def training_sales(spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Paid personal-training sales by member and club, with their dates and expiration."""
+    """Paid personal-training sales by member and club, with their dates and expiration.
+
+    Redelivered rows and amendments that change nothing collapse. An agreement with several members
+    or clubs, or with amended dates, has a row for each.
+    """
     return distinct_sales(Warehouse(spark, data_dir, rules))

@@ -80,7 +80,11 @@ def renewal_cases(warehouse: Warehouse) -> DataFrame:
 def early_cancellation_model(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
-    """Learn, save and score the risk that a training agreement is cancelled within 90 days."""
+    """Learn, save and score the risk that a training agreement is cancelled within 90 days.
+
+    One row per agreement sold in the held-out months, with its outcome. The estimate rests on the
+    terms known at the time of sale.
+    """
     cases = cancellation_cases(Warehouse(spark, data_dir, rules))
     return CANCELLATION_MODEL.fit_and_score(cases, rules, work_dir)
 
@@ -88,6 +92,10 @@ def early_cancellation_model(
 def renewal_model(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
-    """Learn, save and score how likely a member is to buy again before the grace period ends."""
+    """Learn, save and score how likely a member is to buy again before the grace period ends.
+
+    One row per member and agreement expiring in the held-out months, with its outcome. The estimate
+    rests on how the agreement ended, its kind, and the member's type and earlier purchases.
+    """
     cases = renewal_cases(Warehouse(spark, data_dir, rules))
     return RENEWAL_MODEL.fit_and_score(cases, rules, work_dir)

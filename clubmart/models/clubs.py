@@ -91,7 +91,11 @@ def consultation_demand_forecast(
 def club_peer_groups(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, groups: int = 5
 ) -> DataFrame:
-    """Clubs clustered by volume, show rate, close rate and pay-per-visit share, on equal scales."""
+    """Clubs clustered by volume, show rate, close rate and pay-per-visit share, on equal scales.
+
+    Uses k-means, so that a club can be compared with others like it; the group numbers mean nothing
+    in themselves. Clubs where nobody ever showed up are left out.
+    """
     profiles = checkpointed(
         club_months(Warehouse(spark, data_dir, rules))
         .groupBy("location_key")

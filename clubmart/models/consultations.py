@@ -73,7 +73,11 @@ def conversion_cases(warehouse: Warehouse) -> DataFrame:
 def consultation_show_model(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
-    """Learn, save and score how likely a booked member is to attend a consultation."""
+    """Learn, save and score how likely a booked member is to attend a consultation.
+
+    One row per booking in the held-out months, with its outcome. The estimate rests on the member's
+    type, the weekday, and how earlier bookings of the member and the club went.
+    """
     cases = show_cases(Warehouse(spark, data_dir, rules))
     return SHOW_MODEL.fit_and_score(cases, rules, work_dir)
 
@@ -81,6 +85,10 @@ def consultation_show_model(
 def consultation_conversion_model(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
-    """Learn, save and score how likely an attended consultation is to lead to a training sale."""
+    """Learn, save and score how likely an attended consultation is to lead to a training sale.
+
+    One row per attendance in the held-out months, with its outcome. The estimate rests on the
+    member's type, whether the club's sales count, and earlier conversions of member and club.
+    """
     cases = conversion_cases(Warehouse(spark, data_dir, rules))
     return CONVERSION_MODEL.fit_and_score(cases, rules, work_dir)

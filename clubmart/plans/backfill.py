@@ -63,7 +63,11 @@ def _publish_with(
 def mart_backfill(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
-    """Build the mart from nothing for every settled month: a first load, or a full rebuild."""
+    """Build the mart from nothing for every settled month: a first load, or a full rebuild.
+
+    Measures without source rows are 0. Unlike the load, it treats impossible start and end keys as
+    null and goes on.
+    """
     warehouse = Warehouse(spark, data_dir, rules)
     store = MartStore(spark, work_folder(spark, work_dir))
     backfill(warehouse, store, rules.run_date)
@@ -73,7 +77,10 @@ def mart_backfill(
 def mart_gap_fill(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
-    """Complete the stored mart with the club-months that missed loads left out."""
+    """Complete the stored mart with the club-months that missed loads left out.
+
+    Returns the whole mart: stored rows untouched, and new ones counted from the sources.
+    """
     warehouse = Warehouse(spark, data_dir, rules)
     store = continued_store(warehouse, work_dir)
     fill_gaps(warehouse, store, open_run_key(warehouse))

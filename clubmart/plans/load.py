@@ -96,7 +96,11 @@ def _loaded_store(warehouse: Warehouse, work_dir: str | None) -> MartStore:
 def monthly_mart_load(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
-    """Run today's load on the stored mart, and return the mart that is published afterwards."""
+    """Run today's load on the stored mart, and return the mart that is published afterwards.
+
+    The run is the latest one in the warehouse's log. If the load rejects the data, that is logged
+    and warned about, and the result is the stored mart unchanged; ``run_load`` raises instead.
+    """
     return _loaded_store(Warehouse(spark, data_dir, rules), work_dir).mart.read()
 
 
@@ -114,7 +118,11 @@ def mart_catch_up_loads(
     work_dir: str | None = None,
     runs: Mapping[int, date] = MISSED_RUNS,
 ) -> DataFrame:
-    """Replay missed loads in order, so that late rows revise months already published."""
+    """Replay missed loads in order, so that late rows revise months already published.
+
+    Starts from an empty mart unless ``work_dir`` holds one. ``created_by`` and ``created_date``
+    tell which run inserted a row.
+    """
     warehouse = Warehouse(spark, data_dir, rules)
     store = MartStore(spark, work_folder(spark, work_dir))
     catch_up(warehouse, store, runs)

@@ -85,7 +85,10 @@ def _latest_arrival(warehouse: Warehouse, since: str) -> str:
 def mart_period_replace(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
-    """Replace the stored mart's latest settled month with zero rows; other months stay."""
+    """Replace the stored mart's latest settled month with zero rows; other months stay.
+
+    This is the first half of a load. Returns the whole mart; running it again adds no rows.
+    """
     warehouse = Warehouse(spark, data_dir, rules)
     store = continued_store(warehouse, work_dir)
     replace_settled_month(warehouse, store, open_run_key(warehouse))
@@ -95,7 +98,10 @@ def mart_period_replace(
 def mart_measure_refresh(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
-    """Merge fresh measures into the stored mart; uncounted ones keep their values."""
+    """Merge fresh measures into the stored mart; uncounted ones keep their values.
+
+    This is the second half of a load. No row is added or removed, and all totals are redone.
+    """
     warehouse = Warehouse(spark, data_dir, rules)
     store = continued_store(warehouse, work_dir)
     refresh_measures(warehouse, store)
@@ -105,7 +111,11 @@ def mart_measure_refresh(
 def mart_incremental_refresh(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
-    """Recount consultations in the club-months touched by rows that arrived this month."""
+    """Recount consultations in the club-months touched by rows that arrived this month.
+
+    One row per stored row; those not ``touched`` keep their values. In a ``work_dir`` that was used
+    before, only rows since the previous refresh count as new.
+    """
     warehouse = Warehouse(spark, data_dir, rules)
     store = continued_store(warehouse, work_dir)
     touched = refresh_new_arrivals(warehouse, store, rules.run_date.replace(day=1))

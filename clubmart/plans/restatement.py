@@ -61,6 +61,10 @@ def _differences(compared: DataFrame) -> DataFrame:
 def mart_restatement(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
-    """Restate the stored mart and list each changed measure; ``unmatched`` marks stale ones."""
+    """Restate the stored mart and list each changed measure; ``unmatched`` marks stale ones.
+
+    One row per mart row, segment and measure whose stored value was null or wrong. A measure is
+    unmatched if no source row stands behind it any more, so that a load would never correct it.
+    """
     warehouse = Warehouse(spark, data_dir, rules)
     return restate(warehouse, continued_store(warehouse, work_dir))

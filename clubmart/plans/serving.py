@@ -55,7 +55,11 @@ def mart_deploy(
     work_dir: str | None = None,
     table_name: str | None = None,
 ) -> DataFrame:
-    """Deploy the mart table and its view over a filled mart, and describe what then exists."""
+    """Deploy the mart table and its view over a filled mart, and describe what then exists.
+
+    One row per column of each object, with its type and default and the object's number of rows.
+    Without ``table_name`` a new name is used, so that no mart in use is dropped.
+    """
     store = copied_store(Warehouse(spark, data_dir, rules), work_dir, table_name)
     store.deploy()
     table = _describe(spark, "table", store.table_name)
@@ -77,6 +81,10 @@ def mart_report_view(
 def mart_long_export(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
-    """Export the stored mart for dashboards: one row per club-month, segment and measure."""
+    """Export the stored mart for dashboards: one row per club-month, segment and measure.
+
+    Nulls and zeros keep their rows, so the wide mart can be restored. A later export to the same
+    ``work_dir`` replaces the earlier one.
+    """
     mart = Warehouse(spark, data_dir, rules).table("stored_mart")
     return export_long(mart, f"{work_folder(spark, work_dir)}/long_export").read()

@@ -18,7 +18,10 @@ from clubmart.sources.warehouse import Dirs, Warehouse
 def attribution_overlap(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """For each member's agreement, which of the three measures in the total count it."""
+    """For each member's agreement, which of the three measures in the total count it.
+
+    ``times_counted`` is 2 or 3 where the total overstates sales, and 0 where it misses one.
+    """
     warehouse = Warehouse(spark, data_dir, rules)
     member_at_club = ["customer_key", "location_id"]
     sale_rows = flag_renewals(distinct_sales(warehouse), rules).where("agreement_id IS NOT NULL")
@@ -65,7 +68,7 @@ def self_renewal_audit(
     """Renewals as the mart counts them, beside a count in which no agreement renews itself.
 
     An agreement that is amended or sold at two clubs has several rows in a member's history. The
-    strict count judges each of them by the last row before them that has another agreement.
+    strict count compares each of them with the last row before them that has another agreement.
     """
     return (
         sale_histories(distinct_sales(Warehouse(spark, data_dir, rules)), strict=True)

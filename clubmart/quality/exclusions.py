@@ -15,7 +15,10 @@ from clubmart.sources.warehouse import Dirs, Warehouse
 def sale_exclusion_reasons(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Per club, how many relationships and how much value each rule keeps out of the sales."""
+    """Per club, how many relationships and how much value each rule keeps out of the sales.
+
+    One row per club and reason, 'counted' among them, so the rows add up to all relationships.
+    """
     warehouse = Warehouse(spark, data_dir, rules)
     agreements = (
         on_calendar(warehouse, warehouse.table("agreements"), "sale_date_key", "sale_date", "left")
@@ -55,7 +58,10 @@ def sale_exclusion_reasons(
 def consultation_exclusion_reasons(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Per club, why consultations in its booking system are missing from the scheduled count."""
+    """Per club, why consultations in its booking system are missing from the scheduled count.
+
+    One row per club and reason, 'counted' among them, so the rows add up to all consultations.
+    """
     warehouse = Warehouse(spark, data_dir, rules)
     booked = (
         warehouse.table("activities")

@@ -48,7 +48,11 @@ def integrity_violations(mart: DataFrame, clubs: DataFrame) -> DataFrame:
 def mart_integrity_check(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
-    """Write out the stored mart's rows that break a key or arithmetic rule; count them per rule."""
+    """Write out the stored mart's rows that break a key or arithmetic rule; count them per rule.
+
+    Parquet enforces no keys, so this stands in for a database's constraints. Every rule in
+    ``INTEGRITY_RULES`` has a row, with the smallest offending key as an example.
+    """
     warehouse = Warehouse(spark, data_dir, rules)
     offenders = PublishedTable(
         spark, f"{work_folder(spark, work_dir)}/violations", f"{mart_schema()}, rule_name string"

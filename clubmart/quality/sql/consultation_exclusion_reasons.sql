@@ -1,6 +1,6 @@
 -- Consultations by the first rule that excludes them.
 -- uses: member_segments
-WITH judged AS (
+WITH marked AS (
   SELECT e.location_key, e.event_id,
          CASE WHEN c.location_key IS NULL THEN 'no_club'
               WHEN d.date_id IS NULL THEN 'bad_date'
@@ -18,5 +18,5 @@ WITH judged AS (
   WHERE e.event_type_key = 8
 )
 SELECT location_key, reason, count(*) AS event_rows, count(DISTINCT event_id) AS event_ids
-FROM judged
+FROM marked
 GROUP BY ALL

@@ -21,7 +21,11 @@ def _club_years(warehouse: Warehouse) -> DataFrame:
 
 
 def kpi_rollup(spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Yearly totals and rates per club, with subtotals per country, per year and overall."""
+    """Yearly totals and rates per club, with subtotals per country, per year and overall.
+
+    Measures cover both segments. ``show_rate`` is showed over scheduled and ``close_rate`` same-day
+    agreements over showed. ``rollup_level`` tells a subtotal from a null country.
+    """
     level = """CASE WHEN grouping(location_key) = 0 THEN 'club'
                     WHEN grouping(country) = 0 THEN 'country'
                     WHEN grouping(year_number) = 0 THEN 'year'
@@ -42,7 +46,11 @@ def kpi_rollup(spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 
 
 def club_kpi_trends(spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each club's monthly agreements against the month and year before, with running sums."""
+    """Each club's monthly agreements against the month and year before, with running sums.
+
+    Comparisons go by calendar month: where that month is missing they are null, and no older row
+    stands in.
+    """
 
     def months_back(most: int, least: int) -> str:
         return f"""sum(agreements) OVER (PARTITION BY location_key ORDER BY month_number

@@ -15,7 +15,10 @@ from clubmart.sources.warehouse import Dirs, Warehouse
 def payment_cohort_retention(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """For agreements grouped by first paid month, the share that pays in each later full month."""
+    """For agreements grouped by first paid month, the share that pays in each later full month.
+
+    One row per cohort and month since, including months in which nobody paid.
+    """
     open_month = month_of(literal(rules.run_date))
     return (
         invoices(Warehouse(spark, data_dir, rules))

@@ -51,7 +51,11 @@ def holdings(warehouse: Warehouse) -> DataFrame:
 def expiring_agreements(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, notice_days: int = 30
 ) -> DataFrame:
-    """Call list: members whose last agreement ends soon, or has ended but can still be renewed."""
+    """Call list: members whose last agreement ends soon, or has ended but can still be renewed.
+
+    One row per member. ``days_left`` is negative once the agreement has ended, and ``renew_by`` is
+    the last day on which a sale would still count as a renewal.
+    """
     today = literal(rules.run_date)
     return (
         sales_with_terms(Warehouse(spark, data_dir, rules))
@@ -93,7 +97,10 @@ def renewal_rate_by_expiry(
 
 
 def renewal_chains(spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each purchase that renews nothing, together with the unbroken run of renewals after it."""
+    """Each purchase that renews nothing, together with the unbroken run of renewals after it.
+
+    One row per chain, numbered per member; every sale lies in exactly one.
+    """
     opens_chain = f"NOT {renews(rules)}"
     return (
         sale_histories(distinct_sales(Warehouse(spark, data_dir, rules)), rules.strict_renewals)

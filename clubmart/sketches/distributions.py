@@ -26,7 +26,10 @@ WATCHED_KEYS = (
 def approx_sale_value_quantiles(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The median and upper quantiles of training sale values per country, segment and year."""
+    """The median and upper quantiles of training sale values per country, segment and year.
+
+    Redelivered rows count once. ``sale_count`` is exact, and each quantile is a real sale value.
+    """
     group = ("country", "segment", "year_number")
     stake = ("agreement_key", "customer_key", "location_key", "relationship_value")
     quantiles = f"percentile_approx(relationship_value, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
@@ -73,7 +76,11 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
 def approx_dominant_accounts(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, share: float = 0.01
 ) -> DataFrame:
-    """Catch-all members, clubs and agreements that hold an outsized share of a source's rows."""
+    """Catch-all members, clubs and agreements that hold an outsized share of a source's rows.
+
+    Every key with at least ``share`` of a watched column is listed. Such keys inflate the measures,
+    and are the ones that joins have to split.
+    """
     warehouse = Warehouse(spark, data_dir, rules)
     findings = (
         frequent_values(warehouse.table(table), column, share).selectExpr(

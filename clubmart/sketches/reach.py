@@ -31,7 +31,10 @@ def _member_sketches(warehouse: Warehouse, events: DataFrame, *grain: str) -> Da
 def approx_consulted_members(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Estimated members who attended a consultation, by country and month, with subtotals."""
+    """Estimated members who attended a consultation, by country and month, with subtotals.
+
+    ``rollup_level`` is 'country_month', 'country', 'month' or 'all'.
+    """
     warehouse = Warehouse(spark, data_dir, rules)
     held = (
         dated_consultations(warehouse)

@@ -53,6 +53,9 @@ def land_activities(warehouse: Warehouse, path: str) -> LandedActivities:
 def stream_activity_landing(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
-    """Stream the activities into a table without redeliveries; rows without keys go aside."""
+    """Stream the activities into a table without redeliveries; rows without keys go aside.
+
+    One row per event, member and status, with the time at which it first arrived.
+    """
     warehouse = Warehouse(spark, data_dir, rules)
     return replay(warehouse, land_activities, ["activities"], work_dir).facts.read()

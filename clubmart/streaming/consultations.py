@@ -72,7 +72,10 @@ def announce_conversions(warehouse: Warehouse, path: str) -> PublishedTable:
 def stream_scheduled_showed(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
-    """Stream the activities into a table of consultation counts per segment, club and month."""
+    """Stream the activities into a table of consultation counts per segment, club and month.
+
+    Once the feed is worked off, the table equals ``consultations_scheduled_showed``.
+    """
     warehouse = Warehouse(spark, data_dir, rules)
     return replay(warehouse, update_consultation_counts, ["activities"], work_dir).current()
 
@@ -80,6 +83,9 @@ def stream_scheduled_showed(
 def stream_same_day_conversions(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
-    """Stream attendance and sales into a table of sales made on the day of a consultation."""
+    """Stream attendance and sales into a table of sales made on the day of a consultation.
+
+    One row per consultation, member and agreement, written when the later of the two sides arrives.
+    """
     warehouse = Warehouse(spark, data_dir, rules)
     return replay(warehouse, announce_conversions, ["activities", "relationships"], work_dir).read()

@@ -95,6 +95,10 @@ def close_months(warehouse: Warehouse, path: str) -> MonthClose:
 def stream_month_close(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
-    """Stream the activities, freeze each month as it settles, and count what arrives afterwards."""
+    """Stream the activities, freeze each month as it settles, and count what arrives afterwards.
+
+    One row per club and closed month. ``booked`` and ``attended`` never change once written;
+    ``late_rows`` goes on rising.
+    """
     warehouse = Warehouse(spark, data_dir, rules)
     return replay(warehouse, close_months, ["activities"], work_dir).report()

@@ -23,6 +23,9 @@ def update_payment_dates(warehouse: Warehouse, path: str) -> KeyedTable:
 def stream_payment_dates(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
-    """Stream the invoices into a table of each agreement's first cancellation and last payment."""
+    """Stream the invoices into a table of each agreement's first cancellation and last payment.
+
+    Once the feed is worked off, the table equals ``agreement_payment_dates``.
+    """
     warehouse = Warehouse(spark, data_dir, rules)
     return replay(warehouse, update_payment_dates, ["invoice_details"], work_dir).current()

@@ -35,12 +35,12 @@ class RenewalTracker:
         self.counts = KeyedTable(spark, f"{path}/renewed", RENEWED_SCHEMA, MEASURE_GRAIN)
 
     def add_batch(self, relationships: DataFrame, batch: int) -> None:
-        """Judge anew the members in a batch, then recount the club-months where that told.
+        """Redo the verdicts of a batch's members, then recount the club-months that changed.
 
         The second step starts from what the first one wrote, so a crash between them loses
         nothing.
         """
-        self._judge_members(relationships, batch)
+        self._update_verdicts(relationships, batch)
         touched = self.verdicts.last_changes().select(*MEASURE_GRAIN).distinct()
         recounted = (
             self.verdicts.current(matching=touched)
@@ -52,7 +52,7 @@ class RenewalTracker:
         )
         self.counts.upsert(recounted, batch, delete_where="NOT has_renewal")
 
-    def _judge_members(self, relationships: DataFrame, batch: int) -> None:
+    def _update_verdicts(self, relationships: DataFrame, batch: int) -> None:
         warehouse = self._warehouse.with_tables(relationships=relationships)
         with cached(distinct_sales(warehouse)) as arrived:
             histories = (
@@ -61,8 +61,8 @@ class RenewalTracker:
                 .groupBy(*SALE_COLUMNS)
                 .agg(expr("max(is_renewal) AS was_renewal"))
             )
-            judged = flag_renewals(histories, warehouse.rules)
-            self.verdicts.upsert(judged.where("is_renewal IS DISTINCT FROM was_renewal"), batch)
+            flagged = flag_renewals(histories, warehouse.rules)
+            self.verdicts.upsert(flagged.where("is_renewal IS DISTINCT FROM was_renewal"), batch)
 
 
 def update_renewals(warehouse: Warehouse, path: str) -> KeyedTable:
@@ -76,6 +76,9 @@ def update_renewals(warehouse: Warehouse, path: str) -> KeyedTable:
 def stream_renewed_agreements(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:
-    """Stream the sales into a table of renewal counts per segment, club and month."""
+    """Stream the sales into a table of renewal counts per segment, club and month.
+
+    Once the feed is worked off, the table equals ``renewed_agreements``.
+    """
     warehouse = Warehouse(spark, data_dir, rules)
     return replay(warehouse, update_renewals, ["relationships"], work_dir).current()

@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from clubmart.catalog import QUERIES
 from clubmart.cli import main
 from clubmart.plans.store import MartStore
@@ -29,6 +31,34 @@ def test_deploy_load_and_report_under_own_rules(spark, tables, tmp_path):
     assert rows_of(spark.read.parquet(out), "showed") == [(1,)] * 4
 
 
+def test_an_unknown_rule_is_named(tmp_path, capsys):
+    (tmp_path / "rules.toml").write_text("grace_weeks = 2")
+    with pytest.raises(SystemExit):
+        main(["query", "kpi_rollup", "--data", "any", "--rules", str(tmp_path / "rules.toml")])
+    assert "unknown rules: grace_weeks" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    ("command", "scheduled"),
+    [
+        (["catch-up", "8=2024-02-15"], [1]),
+        (["backfill", "--first-month", "2023-12-01"], [0, 1]),
+        (["fill-gaps"], [0] * 60 + [5]),
+        (["refresh"], [1]),
+        (["refresh", "--new-only"], [5]),
+        (["restate"], [1]),
+    ],
+)
+def test_maintenance_commands_reach_their_jobs(spark, tables, tmp_path, command, scheduled):
+    data = tables(club_events=[{}], activities=[{}], stored_mart=[{"first_day": date(2024, 1, 1)}])
+    places = ["--data", data, "--mart", str(tmp_path)]
+    assert main(["adopt", *places]) == 0
+    assert main([*command, *places, "--run-date", "2024-02-15"]) == 0
+    mart = MartStore(spark, str(tmp_path)).mart
+    assert mart.version().number == 2
+    assert [count for (count,) in rows_of(mart.read(), "scheduled")] == scheduled
+
+
 def test_a_rejected_load_exits_with_an_error(spark, tables, tmp_path, capsys):
     data = tables(agreements=[{"end_date_key": 0}], relationships=[{}], stored_mart=[{}])
     places = ["--data", data, "--mart", str(tmp_path)]

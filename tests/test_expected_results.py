@@ -1,5 +1,7 @@
 """Every query that plain SQL can state returns what that SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from clubmart.catalog import QUERIES
@@ -9,23 +11,38 @@ from tests.support import AS_IF_LARGE, assert_matches_sql
 
 STATED = [name for name in QUERIES if has_expected_sql(name)]
 
+# Each warehouse with the settings that it is read under.
+WAREHOUSES = {"small_dir": {}, "messy_dir": AS_IF_LARGE, "empty_dir": {}}
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), small_dir, expected_sql(name))
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Starts the selected comparisons side by side, since each one leaves most cores idle."""
+    paths = {folder: request.getfixturevalue(folder) for folder in WAREHOUSES}
+
+    def compare(name, folder):
+        session = spark.newSession()
+        with overridden(session, WAREHOUSES[folder]):
+            result = QUERIES[name](session, paths[folder])
+            return assert_matches_sql(result, paths[folder], expected_sql(name))
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["folder"])
+        for item in request.session.items
+        if item.function is test_a_query_equals_its_sql
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
+
+@pytest.mark.parametrize("folder", WAREHOUSES)
 @pytest.mark.parametrize("name", STATED)
-def test_on_messy_tables_spread_over_tasks(spark, messy_dir, name):
-    with overridden(spark, AS_IF_LARGE):
-        rows = assert_matches_sql(QUERIES[name](spark, messy_dir), messy_dir, expected_sql(name))
-    assert rows > 0
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if has_expected_sql(name):
-        assert_matches_sql(result, empty_dir, expected_sql(name))
-    else:
-        assert len(result.collect()) == (36 if name == "mart_deploy" else 0)
+def test_a_query_equals_its_sql(comparisons, name, folder):
+    rows = comparisons[name, folder].result()
+    assert rows > 0 or folder != "messy_dir"
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+def test_the_other_queries_cope_with_empty_tables(spark, empty_dir, name):
+    assert len(QUERIES[name](spark, empty_dir).collect()) == (36 if name == "mart_deploy" else 0)
