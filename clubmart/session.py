@@ -26,13 +26,8 @@ TUNING_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     # Hash instead of sort where every partition of a join's smaller side was measured as small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
-}
-
-# Ten megabytes of Parquet hold millions of keys, so file sizes are trusted less than measured
-# ones. Used only if the session names neither value.
-BROADCAST_SETTINGS = {
-    "spark.sql.autoBroadcastJoinThreshold": "1m",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    # Size the partitions of cached rows adaptively too.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 STARTUP_SETTINGS = {
@@ -55,14 +50,11 @@ def build_session(
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the job, tuning and broadcast settings to a running session."""
+    """Apply ``JOB_SETTINGS`` and ``TUNING_SETTINGS`` to a running session."""
     for name, value in JOB_SETTINGS.items():
         spark.conf.set(name, value)
     for name, value in TUNING_SETTINGS.items():
         spark.conf.set(name, spark.conf.get(name, value))
-    if not any(spark.conf.get(name, None) for name in BROADCAST_SETTINGS):
-        for name, value in BROADCAST_SETTINGS.items():
-            spark.conf.set(name, value)
     return spark
 
 

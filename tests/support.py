@@ -15,7 +15,6 @@ from clubmart.sources.schemas import MEASURE_COLUMNS, SCHEMAS
 # Makes small inputs take the paths of large ones: shuffled joins, and keys cut across blocks.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
