@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
 from clubmart.functions.text import literal
-from clubmart.operators.joins import lookup
 from clubmart.rules import DEFAULT_RULES, Rules
-from clubmart.session import work_folder
+from clubmart.session import cached, work_folder, written
 from clubmart.sources.tables import KeyedTable, PublishedTable
 from clubmart.sources.warehouse import Dirs, Warehouse
 
@@ -40,21 +39,25 @@ class Appointments:
         )
 
     def merge(self, events: DataFrame) -> None:
-        """Insert or update the appointments of ``events``, whose event keys are distinct."""
-        events = events.where("event_id IS NOT NULL")
-        seen = self._ledger.read().select("event_key")
-        self._ledger.append(events.join(seen, "event_key", "left_anti"))
-        touched = events.select("event_id").distinct()
-        self._current.upsert(
-            lookup(self._ledger.read(), touched, ["event_id"], "left_semi")
-            .groupBy("event_id")
-            .agg(
-                expr(f"{_LATEST_VERSION} AS latest"),
-                expr("count(*) AS versions"),
-                expr("min(loaded_at) AS first_loaded_at"),
+        """Insert or update the appointments of ``events``, whose event keys are distinct.
+
+        The batch's ids are written first. Spark then knows their size, and for a small batch
+        picks their versions out of the ledger without shuffling it.
+        """
+        events = events.where("event_id IS NOT NULL").to(self._ledger.schema)
+        touched = written(events.select("event_id").distinct())
+        with cached(self._ledger.read().join(touched, "event_id", "left_semi")) as known:
+            self._ledger.append(events.join(known, "event_key", "left_anti"))
+            self._current.upsert(
+                known.unionByName(self._ledger.last_written())
+                .groupBy("event_id")
+                .agg(
+                    expr(f"{_LATEST_VERSION} AS latest"),
+                    expr("count(*) AS versions"),
+                    expr("min(loaded_at) AS first_loaded_at"),
+                )
+                .selectExpr("event_id", "latest.*", "versions", "first_loaded_at")
             )
-            .selectExpr("event_id", "latest.*", "versions", "first_loaded_at")
-        )
 
     def current(self) -> DataFrame:
         """All appointments, deleted ones included."""

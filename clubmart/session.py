@@ -109,7 +109,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def written(rows: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as Parquet, so that Spark plans on with the true size.
 
-    A checkpoint keeps the size estimate of its joins, which grows without limit in a loop.
+    A checkpoint keeps the estimate of the plan behind it, which is far too high after a selective
+    filter and grows without limit in a loop of joins.
     """
     spark = rows.sparkSession
     path = work_folder(spark, work_dir=None)

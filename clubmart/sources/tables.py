@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 from pyspark.sql.types import StructType
 
-from clubmart.operators.joins import lookup
+from clubmart.session import written
 from clubmart.sources.files import Folder
 
 # Appended folders are merged into one whenever this many have gathered.
@@ -81,6 +81,10 @@ class PublishedTable:
             return reader.parquet(*locations)
         return reader.option("basePath", self._root.locate()).parquet(*locations).to(self.schema)
 
+    def last_written(self) -> DataFrame:
+        """The rows of the latest write."""
+        return self.read(Version(folders=self.version().folders[-1:]))
+
     def stage(self, rows: DataFrame, base: Version | None = None, **bookmarks: object) -> Version:
         """Write ``rows`` as the successor of ``base``, without showing them to readers yet."""
         base = base or self.version()
@@ -157,16 +161,16 @@ class KeyedTable(PublishedTable):
         self.append(rows.selectExpr("*", *marks), batch)
 
     def current(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, optionally only those whose key columns occur in ``matching``."""
+        """The current rows, optionally only those whose key columns occur in ``matching``.
+
+        Those keys are written first, so that Spark knows when they are few enough to be looked
+        for without shuffling the table.
+        """
         changes = self.read()
         if matching is not None:
-            changes = lookup(changes, matching, matching.columns, "left_semi")
+            changes = changes.join(written(matching), matching.columns, "left_semi")
         return self._latest(changes).drop("revision", "is_deleted")
 
-    def last_changes(self) -> DataFrame:
-        """The rows written by the latest upsert."""
-        return self.read(Version(folders=self.version().folders[-1:]))
-
     def _merge(self, version: Version, appended: list[str]) -> list[str]:
         """Rewrite the whole log as its current rows, which sheds outdated and deleted ones."""
         return [self._write(self._latest(self.read(version)), _MERGED)]

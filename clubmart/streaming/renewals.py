@@ -41,7 +41,7 @@ class RenewalTracker:
         nothing.
         """
         self._update_verdicts(relationships, batch)
-        touched = self.verdicts.last_changes().select(*MEASURE_GRAIN).distinct()
+        touched = self.verdicts.last_written().select(*MEASURE_GRAIN).distinct()
         recounted = (
             self.verdicts.current(matching=touched)
             .groupBy(*MEASURE_GRAIN)

@@ -12,6 +12,7 @@ from clubmart.ingest.appointments import Appointments
 from clubmart.ingest.date_keys import screen_date_keys
 from clubmart.ingest.events import land_events, read_event_extracts, write_event_extracts
 from clubmart.ingest.invoices import land_invoices
+from clubmart.sources.tables import KeyedTable
 from tests.support import assert_matches_sql, rows_of
 
 # Pieces of deliberately awkward notes, made up for the test.
@@ -79,3 +80,13 @@ def test_appointments_do_not_depend_on_order_overlap_or_repeats(spark, messy_dir
         Appointments(spark, str(tmp_path)).merge(events.where(batch))
     current = Appointments(spark, str(tmp_path)).current()
     assert_matches_sql(current, messy_dir, expected_sql("event_version_upsert"))
+
+
+def test_an_interrupted_merge_is_completed_by_the_next(spark, tables, tmp_path, monkeypatch):
+    events = Warehouse(spark, tables(club_events=[{}, {"event_key": 2}])).table("club_events")
+    appointments = Appointments(spark, str(tmp_path))
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "upsert", lambda table, rows: None)
+        appointments.merge(events)
+    appointments.merge(events)
+    assert rows_of(appointments.current(), "event_key", "versions") == [(2, 2)]

@@ -80,7 +80,8 @@ def test_upserts_insert_update_and_delete(spark, tmp_path, values, monkeypatch,
     table.upsert(values("(1, NULL), (2, 'gone'), (3, 'gone')"), delete_where="value = 'gone'")
     table.upsert(values("(3, 'back'), (NULL, 'e')"))
     assert rows_of(table.current()) == [(None, "e"), (1, None), (3, "back")]
-    assert rows_of(table.last_changes(), "key") == [(None,), (3,)]
+    assert rows_of(table.last_written(), "key") == [(None,), (3,)]
+    assert rows_of(table.current(values("(2, ''), (3, '')").select("key"))) == [(3, "back")]
     assert len(table.locations()) <= max_appends
 
 
