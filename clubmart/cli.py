@@ -115,9 +115,10 @@ def _land_events(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Work off the files that have appeared in WORK_DIR/feeds/TABLE since the last call."""
+    """Work off the files that have appeared in FEEDS/TABLE since the last call."""
     job, tables = STREAMS[args.job]
-    feeds = {name: read_feed(spark, name, f"{args.work_dir}/feeds/{name}") for name in tables}
+    folder = args.feeds or f"{args.work_dir}/feeds"
+    feeds = {name: read_feed(spark, name, f"{folder}/{name}") for name in tables}
     job(Warehouse(spark, args.data, _rules(args)).with_tables(**feeds), args.work_dir)
 
 
@@ -179,7 +180,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--out", required=True)
     command = add("stream", _stream, sources)
     command.add_argument("job", choices=STREAMS)
-    command.add_argument("--work-dir", required=True)
+    command.add_argument("--work-dir", required=True, help="folder of this job's tables and state")
+    command.add_argument("--feeds", help="folder of feeds that jobs share; default WORK_DIR/feeds")
     command = add("query", _query, sources)
     command.add_argument("name", choices=QUERIES, metavar="NAME")
     command.add_argument("--out", help="new folder for the result as Parquet")

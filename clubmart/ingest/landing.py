@@ -19,9 +19,9 @@ class Landing:
         """Make ``rows`` the whole content."""
         self._table.replace(rows.selectExpr("*", self._zone))
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add ``rows``; a stream's ``batch`` is added only once."""
-        self._table.append(rows.selectExpr("*", self._zone), batch)
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows``."""
+        self._table.append(rows.selectExpr("*", self._zone))
 
     def all_rows(self) -> DataFrame:
         """Landed and quarantined rows together."""

@@ -13,6 +13,7 @@ from clubmart.sources.warehouse import Dirs, Warehouse
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
 
+# The tasks' sketches are merged into this many before the last merge.
 MERGE_GROUPS = 1_000
 
 WATCHED_KEYS = (

@@ -1,8 +1,8 @@
 """File feeds: reading them, running a query on what is new, and replaying history as a feed.
 
-Every streaming job here takes a streaming DataFrame, works off all that has arrived, and stops.
-Its checkpoint lets the next call go on from there, after a planned stop as after a crash, so how
-fresh a table is depends only on how often its job is scheduled.
+Every streaming job takes a warehouse in which some tables are streams, and a folder of its own. It
+works off all that has arrived, and stops. Its checkpoint lets the next call go on from there, after
+a planned stop as after a crash, so the schedule alone decides how fresh a table is.
 """
 
 import math
