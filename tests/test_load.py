@@ -15,7 +15,7 @@ from clubmart.plans.refresh import refresh_new_arrivals
 from clubmart.plans.store import MartStore, continued_store, copied_store
 from clubmart.sources.schemas import MEASURE_COLUMNS
 from clubmart.sources.warehouse import FEED_TABLES
-from tests.support import assert_same_rows, duck_copy, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, duck_copy, rows_of
 
 TODAY = date(2024, 2, 15)
 NOVEMBER, DECEMBER, JANUARY = date(2023, 11, 1), date(2023, 12, 1), date(2024, 1, 1)
@@ -89,6 +89,15 @@ def test_a_failed_load_changes_nothing_and_is_logged_and_raised(opened, fault, c
     assert run.error_message.startswith(f"|{cause.__name__}")
 
 
+@pytest.mark.parametrize(
+    "query",
+    [plans.monthly_mart_load, plans.load_run_audit, plans.mart_load_restart, plans.mart_backfill],
+)
+def test_queries_return_what_is_published_when_a_sale_has_a_bad_key(spark, tables, query):
+    data = tables(**ONE_CONVERSION | {"agreements": [{"end_date_key": 20240230}]})
+    assert_matches_sql(query(spark, data), data, expected_sql(query.__name__))
+
+
 def test_null_keys_and_bad_keys_outside_the_sales_do_not_stop_a_load(opened):
     warehouse, store = opened(
         agreements=[{"end_date_key": None}, {"agreement_key": 2, "end_date_key": 0}],
