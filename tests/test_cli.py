@@ -4,8 +4,10 @@ from datetime import date
 
 import pytest
 
+from clubmart import Warehouse
 from clubmart.catalog import QUERIES
 from clubmart.cli import main
+from clubmart.ingest.events import write_event_extracts
 from clubmart.plans.store import MartStore
 from clubmart.sources.tables import KeyedTable
 from clubmart.streaming.payments import PAYMENT_DATE_SCHEMA
@@ -68,6 +70,16 @@ def test_a_rejected_load_exits_with_an_error(spark, tables, tmp_path, capsys):
     assert MartStore(spark, str(tmp_path)).mart.read().count() == 1
 
 
+def test_extracts_landed_twice_are_there_once(spark, tables, tmp_path):
+    data = tables(club_events=[{}, {"event_key": 2, "location_key": 9}])
+    extracts, out = str(tmp_path / "extracts"), str(tmp_path / "events")
+    write_event_extracts(Warehouse(spark, data).table("club_events"), extracts)
+    for _ in range(2):
+        assert main(["land-events", "--data", data, "--extracts", extracts, "--out", out]) == 0
+    stored = rows_of(spark.read.parquet(out), "event_key", "zone")
+    assert stored == [(1, "landed"), (2, "quarantine")]
+
+
 def test_a_stream_works_off_its_feed_folder(spark, tables, tmp_path):
     write_table(tmp_path / "feeds/invoice_details/first.parquet", "invoice_details", [{}])
     assert main(["stream", "payment-dates", "--data", tables(), "--work-dir", str(tmp_path)]) == 0
