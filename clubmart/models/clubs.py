@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +22,9 @@ SEASON_PRIOR = 20
 
 PEER_TRAITS = ("volume", "show_rate", "close_rate", "ppv_share")
 
+# One start of k-means can settle on poor groups, such as one for a single odd club.
+CLUSTERING_STARTS = 3
+
 
 def _with_season(rows: DataFrame, seasons: DataFrame) -> DataFrame:
     """Add the seasonal factor of each row's month; ``seasons`` has at most twelve rows."""
@@ -117,10 +119,10 @@ def club_peer_groups(
     )
     if len(profiles.select(*PEER_TRAITS).distinct().take(2)) < 2:
         return profiles.selectExpr("*", "0 AS peer_group")
-    stages = [
-        VectorAssembler(inputCols=list(PEER_TRAITS), outputCol="traits"),
-        StandardScaler(inputCol="traits", outputCol="features", withMean=True),
-        KMeans(k=groups, predictionCol="peer_group", maxIter=100, tol=0.01, seed=1),
-    ]
-    clustered = Pipeline(stages=stages).fit(profiles).transform(profiles)
-    return clustered.select(*profiles.columns, "peer_group")
+    traits = VectorAssembler(inputCols=list(PEER_TRAITS), outputCol="traits").transform(profiles)
+    scaler = StandardScaler(inputCol="traits", outputCol="features", withMean=True)
+    points = scaler.fit(traits).transform(traits)
+    k_means = KMeans(k=groups, predictionCol="peer_group", maxIter=100, tol=0.01)
+    fits = (k_means.setSeed(seed).fit(points) for seed in range(CLUSTERING_STARTS))
+    tightest = min(fits, key=lambda fit: fit.summary.trainingCost)
+    return tightest.transform(points).select(*profiles.columns, "peer_group")
