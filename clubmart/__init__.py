@@ -1,7 +1,14 @@
 """A gym chain's club-by-month KPI mart, and the jobs around it, on PySpark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from clubmart.rules import DEFAULT_RULES, Rules
 from clubmart.session import build_session
 from clubmart.sources.warehouse import Warehouse
 
+# Python code that runs in tasks travels with the job, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["DEFAULT_RULES", "Rules", "Warehouse", "build_session"]

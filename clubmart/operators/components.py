@@ -1,6 +1,7 @@
 """Connected components by repeated contraction."""
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -8,71 +9,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from clubmart.operators.joins import lookup
-from clubmart.session import checkpointed, written
+from clubmart.session import written
 
-# Contraction goes on until at most this many edges (16 bytes each) are left for one task.
-MAX_TASK_EDGES = 500_000
+# How many Arrow batches of edges a task holds in memory at a time.
+BATCHES_AT_ONCE = 50
 
+# Multiplying by this odd number ranks the nodes in an order unrelated to their numbers.
+_SCRAMBLE = np.int64(0x5851F42D4C957F2D)
 
-def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
-    """Label every ``node`` of the bigint ``edges`` (a, b) with an arbitrary ``component`` number.
 
-    Each pass merges every node into its lowest-ranked neighbour, under ranks hashed anew. That
-    shortens any chain by a constant factor, so the number of passes is logarithmic, and
-    components that are complete drop out. Hubs are harmless because neighbours are only ever
-    aggregated.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every ``node`` of the bigint ``edges`` (a, b) with a ``component``: one of its nodes.
+
+    In each pass, every task contracts the edges that it reads into their lowest-ranked nodes. A
+    node that got several such roots links them, and these links are the next pass's edges, until
+    none is left. Chains shorten by a constant factor per pass, complete components drop out, and
+    a hub sends on one row per task, not one per neighbour.
     """
-    edges = checkpointed(_simplified(edges))
     merges = []
-    while True:
-        merge = checkpointed(_lowest_neighbours(edges, seed=len(merges)))
-        merges.append(merge)
-        edges = written(_simplified(_relabelled(_relabelled(edges, "a", merge), "b", merge)))
-        if edges.count() <= max_task_edges:
-            break
-    labels = _label_remainder(edges)
-    for merge in reversed(merges):
-        labels = checkpointed(_relabelled(merge, "component", labels))
-    return labels
-
-
-def _simplified(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    return (
-        edges.selectExpr(
-            "explode(array(a, b)) AS node",
-            f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS lower",
+    while not merges or not edges.isEmpty():
+        merge = written(
+            edges.mapInArrow(_contract, "node bigint, root bigint, rank bigint")
+            .groupBy("node")
+            .agg(expr("min_by(root, rank) AS component"), expr("collect_set(root) AS roots"))
         )
-        .groupBy("node")
-        .agg(expr(f"min_by(lower, xxhash64({seed}, lower)) AS component"))
-    )
-
+        merges.append(merge.drop("roots"))
+        edges = merge.selectExpr("component AS a", "explode(array_remove(roots, component)) AS b")
 
-def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their labels, where they have one."""
-    labels = labels.selectExpr(f"node AS {column}", "component AS _label")
-    labelled = lookup(rows, labels, [column])
-    return labelled.withColumn(column, expr(f"coalesce(_label, {column})")).drop("_label")
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Finish a graph that was counted and found small."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-        if not parts:
-            return
-        nodes, ends = np.unique(np.hstack(parts), return_inverse=True)
-        ends, parent = ends.reshape(2, -1), np.arange(len(nodes))
-        while ends.size:
-            np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
-            while (parent != parent[parent]).any():
-                parent = parent[parent]
-            ends = parent[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        yield pa.record_batch({"node": nodes, "component": nodes[parent]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
+    labels = merges.pop()
+    for merge in reversed(merges):
+        later = labels.selectExpr("node AS component", "component AS merged")
+        labels = lookup(merge, later, ["component"]).selectExpr(
+            "node", "coalesce(merged, component) AS component"
+        )
+    return written(labels) if merges else labels
+
+
+def star_forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of the int64 edges (a, b), and for each the lowest-ranked node that it reaches."""
+    ends = np.concatenate([a, b])
+    _, first, ranks = np.unique(ends * _SCRAMBLE, return_index=True, return_inverse=True)
+    nodes, links, parent = ends[first], ranks.reshape(2, -1), np.arange(len(first))
+    while links.size:
+        np.minimum.at(parent, links.max(axis=0), links.min(axis=0))
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+        links = parent[links]
+        links = links[:, links[0] != links[1]]
+    return nodes, nodes[parent]
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while held := list(islice(batches, BATCHES_AT_ONCE)):
+        edges = pa.Table.from_batches(held)
+        nodes, roots = star_forest(edges["a"].to_numpy(), edges["b"].to_numpy())
+        yield pa.record_batch({"node": nodes, "root": roots, "rank": roots * _SCRAMBLE})

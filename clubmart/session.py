@@ -28,6 +28,8 @@ TUNING_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
     # Size the partitions of cached rows adaptively too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Python tasks hold several copies of a batch, outside the JVM's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 STARTUP_SETTINGS = {
@@ -110,11 +112,13 @@ def written(rows: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as Parquet, so that Spark plans on with the true size.
 
     A checkpoint keeps the estimate of the plan behind it, which is far too high after a selective
-    filter and grows without limit in a loop of joins.
+    filter and grows without limit in a loop of joins. Spark releases the write's shuffle files as
+    soon as it ends, since nothing can need them again.
     """
     spark = rows.sparkSession
     path = work_folder(spark, work_dir=None)
-    rows.write.parquet(path)
+    with overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

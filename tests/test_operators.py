@@ -128,8 +128,8 @@ def test_new_keys_are_distinct_and_do_not_depend_on_partitioning(spark):
     assert keyed == rows_of(with_new_keys(rows.repartition(3), "key", ["id"], above=50))
 
 
-@pytest.mark.parametrize("max_task_edges", [0, 1000])
-def test_components_of_a_chain_a_star_and_a_ring(spark, max_task_edges):
+@pytest.mark.parametrize("batch_rows", ["20", "10000"])
+def test_components_of_a_chain_a_star_and_a_ring(spark, batch_rows):
     chain = random.Random(1).sample(range(-20_000, 100), 20_000)
     star, ring = list(range(1000, 1100)), [2000, 2001, 2002, 2**63 - 1]
     edges = [
@@ -138,7 +138,9 @@ def test_components_of_a_chain_a_star_and_a_ring(spark, max_task_edges):
         *zip(ring, ring[1:] + ring[:1], strict=True),
         (2001, 2000),
     ]
-    labels = connected_components(frame(spark, edges, "a bigint, b bigint"), max_task_edges)
+    random.Random(2).shuffle(edges)
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        labels = connected_components(frame(spark, edges, "a bigint, b bigint"))
     groups = labels.groupBy("component").agg(expr("sort_array(collect_list(node)) AS nodes"))
     assert rows_of(groups, "nodes") == [(sorted(chain),), (star,), (ring,)]
 
