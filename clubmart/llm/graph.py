@@ -111,7 +111,8 @@ def _prune(
     A strict pass comes first, so that a crowd of near copies cannot use up all the edges. The
     relaxed pass then fills what is left.
     """
-    distances = np.where(proposed == NO_EDGE, np.inf, _distances(vectors, proposed, vectors[points]))
+    distances = _distances(vectors, proposed, vectors[points])
+    distances[proposed == NO_EDGE] = np.inf
     order = np.argsort(distances)[:, : max(shape.build_beam, 2 * shape.degree)]
     proposed, distances = (np.take_along_axis(x, order, axis=1) for x in (proposed, distances))
     ends = vectors.take(proposed, axis=0)

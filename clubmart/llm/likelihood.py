@@ -26,6 +26,9 @@ PRIOR_PIECES = 1000
 # What the word-level baseline adds to every count.
 BASE_SMOOTHING = 0.5
 
+# What each word contributes to its document.
+_SUM_SCHEMA = "known bigint, base double, score double"
+
 
 @dataclass(frozen=True)
 class _Totals:
@@ -148,8 +151,7 @@ def _word_scores(
             "score": likelihoods / math.log(10),
         }
 
-    schema = "word binary, seen bigint, known bigint, base double, score double"
-    return map_batches(words, score, schema)
+    return map_batches(words, score, f"word binary, seen bigint, {_SUM_SCHEMA}")
 
 
 def _summed(docs: DataFrame, lexicon: DataFrame, common_words: int) -> DataFrame:
@@ -172,7 +174,7 @@ def _summed(docs: DataFrame, lexicon: DataFrame, common_words: int) -> DataFrame
             for name in sums
         }
 
-    schema = "doc_id bigint, n_words bigint, rare array<binary>, known bigint, base double, score double"
+    schema = f"doc_id bigint, n_words bigint, rare array<binary>, {_SUM_SCHEMA}"
     partial = map_batches(docs, add_common, schema)
     partial = written(partial.withColumn("row_id", F.monotonically_increasing_id()))
     rare = partial.selectExpr("row_id", "explode(rare) AS word").join(lexicon, "word")

@@ -35,7 +35,7 @@ class Mix:
     Attributes:
         rows: The input as ``row_id``, ``row``, ``source`` and ``size``.
         sources: Each ``source`` with its ``source_size`` and ``target``.
-        blocks: Each ``block`` that a ``source`` won, with its ``seat`` in the mix and its ``shard``.
+        blocks: Each ``block`` that a ``source`` won, with its ``seat`` and ``shard`` in the mix.
         slices: What fills the seats: ``length`` tokens from ``start`` of the document ``row_id``,
             in that ``epoch`` of its source.
     """
@@ -103,14 +103,16 @@ def mix_sources(
 
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     weights = weights.groupBy("source").agg(F.max("weight").alias("weight"))
-    weighted = lookup(sizes, weights, ["source"]).withColumn("weight", F.expr("greatest(weight, 0D)"))
+    weighted = lookup(sizes, weights, ["source"]).selectExpr(
+        "source", "source_size", "greatest(weight, 0D) AS weight"
+    )
     sources = _with_targets(written(weighted), share, max_epochs)
 
     mean_target = sources.agg(F.avg("target")).first()[0] or 0
     block_size = max(1, min(max_block_size, int(mean_target / MIN_BLOCKS_PER_SOURCE)))
     blocks = written(_apportioned(sources, block_size, max_epochs, shard_blocks))
-    slices = lookup(_cut(rows, sources, block_size, max_epochs), blocks, ["source", "block"], "inner")
-    slices = slices.select("shard", "seat", "row_id", "epoch", "start", "length")
+    offered = _cut(rows, sources, block_size, max_epochs)
+    slices = lookup(offered, blocks, ["source", "block"], "inner").drop("source", "block")
     return Mix(rows.drop("draw"), sources, blocks, slices)
 
 
@@ -148,9 +150,10 @@ def _apportioned(
     )
     seats = math.floor((bidders.agg(F.sum("votes")).first()[0] or 0) + 0.5)
     starts = bidders.selectExpr("*", f"explode(sequence(0, stock - 1, {BIDS_PER_RANGE})) AS start")
+    last = f"least(start + {BIDS_PER_RANGE}, stock) - 1"
     bids = (
         spread(starts, "source", "start")
-        .selectExpr("*", f"explode(sequence(start, least(start + {BIDS_PER_RANGE}, stock) - 1)) block")
+        .selectExpr("*", f"explode(sequence(start, {last})) AS block")
         .selectExpr("source", "block", "-votes / (2 * block + 1) AS negated_quotient")
     )
     return (
@@ -166,11 +169,12 @@ def _cut(rows: DataFrame, sources: DataFrame, block_size: int, max_epochs: int)
     laid = Sequences.of(filled, "source", ["draw", "row_id"]).scan(
         running={"reach": running_sum("size")}
     )
+    blocks = f"sequence(begin DIV {block_size}, (stop - 1) DIV {block_size})"
     return (
         lookup(laid.rows, sources, ["source"], "inner")
         .selectExpr("*", f"explode(sequence(0, {max_epochs - 1})) AS epoch")
         .selectExpr("*", "epoch * source_size + reach AS stop", "stop - size AS begin")
-        .selectExpr("*", f"explode(sequence(begin DIV {block_size}, (stop - 1) DIV {block_size})) block")
+        .selectExpr("*", f"explode({blocks}) AS block")
         .selectExpr(
             "source",
             "block",

@@ -72,8 +72,8 @@ class GraphIndex:
         """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         The score is the cosine in double precision, and ties go to the smaller id. A query never
-        finds its own id. Rows that could not be indexed are no queries either. Where rows share an
-        id, their best cosine stands for that id.
+        finds its own id. Rows that could not be indexed are no queries either. Different vectors
+        under one id are separate candidates, and as queries they share one ranking.
         """
         rows = _usable(queries)
         count, dimensions = count_and_dimensions(rows)
@@ -98,8 +98,6 @@ class GraphIndex:
         by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (
             map_tasks(visits, search, "query_id bigint, vec_id bigint, score double")
-            .groupBy("query_id", "vec_id")
-            .agg(F.max("score").alias("score"))
             .select("query_id", F.row_number().over(by_score).alias("rank"), "vec_id", "score")
             .where(F.col("rank") <= k)
         )

@@ -41,6 +41,9 @@ class Evolution:
 
 DEFAULT_EVOLUTION = Evolution()
 
+_ISLAND_SCHEMA = """
+    shard bigint, island int, lengths array<bigint>, packings array<binary>, n_bins bigint"""
+
 
 def pack_pieces(
     pieces: DataFrame, capacity: int, evolution: Evolution = DEFAULT_EVOLUTION
@@ -71,19 +74,14 @@ def pack_pieces(
         islands = _evolved(arrivals, capacity, evolution, epoch)
     best = islands.groupBy("shard").agg(F.expr("min_by(packings[0], (n_bins, island)) AS packing"))
 
-    places = _places(shards.join(best, "shard"))
-    is_full = F.col("length") == capacity
-    packed = rows.join(places, "row_id", "left").withColumns(
-        {
-            "sequence_id": F.when(is_full, F.col("row_id")).otherwise(F.col("sequence_id")),
-            "offset": F.when(is_full, 0).otherwise(F.col("offset")),
-        }
-    )
-    return restored(packed, "sequence_id", "offset")
+    places, is_full = _places(shards.join(best, "shard")), f"length <=> {capacity}"
+    alone = rows.where(is_full).selectExpr("*", "row_id AS sequence_id", "0L AS offset")
+    together = rows.where(f"NOT {is_full}").join(places, "row_id", "left")
+    return restored(alone.unionByName(together), "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id``, the joined ``ids`` of its pieces, and their ``doc_ids`` and ``offsets``."""
+    """Per ``sequence_id``, its pieces' joined ``ids``, with their ``doc_ids`` and ``offsets``."""
     return (
         packed.where("sequence_id IS NOT NULL")
         .groupBy("sequence_id")
@@ -124,8 +122,8 @@ def _evolved(arrivals: DataFrame, capacity: int, evolution: Evolution, epoch: in
             .append_column("n_bins", [[island.cost(population[0])[0]]])
         )
 
-    schema = "shard bigint, island int, lengths array<bigint>, packings array<binary>, n_bins bigint"
-    return spread(arrivals, "shard", "island").groupBy("shard", "island").applyInArrow(evolve, schema)
+    islands = spread(arrivals, "shard", "island").groupBy("shard", "island")
+    return islands.applyInArrow(evolve, _ISLAND_SCHEMA)
 
 
 def _places(solved: DataFrame) -> DataFrame:

@@ -186,8 +186,8 @@ def _candidates(tiles: DataFrame, index: PivotIndex) -> DataFrame:
         members, highs = batch["members"].flatten(), batch["tile"].field("high").to_pylist()
         signatures = members.field("signature").flatten().to_numpy().reshape(len(members), -1)
         rows, chosen, partners = [], [], []
-        for row, (span, split) in enumerate(zip(_spans(batch), batch["split"].to_pylist(), strict=True)):
-            pairs = pair_up(signatures[span], highs[row], split)
+        for row, span in enumerate(_spans(batch)):
+            pairs = pair_up(signatures[span], highs[row], batch["split"][row].as_py())
             paired = np.flatnonzero(pairs.any(axis=1))
             rows += [row] * len(paired)
             chosen += (span.start + paired).tolist()

@@ -36,18 +36,19 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` lies in the training sequences, with a checksum of its ids."""
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The ``token_pieces`` of ``docs`` for the training tokenizer, each with ``ids_crc32``."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
     pieces = token_pieces(docs, tokenizer, SEQUENCE_LENGTH, END_ID, by_word=True)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    return pieces.select(*pieces.drop("ids").columns, F.crc32("ids").alias("ids_crc32"), "ids")
 
 
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """All documents packed into as few sequences of 2,048 tokens as the search finds."""
-    return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    pieces = training_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_LENGTH)
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +128,10 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         f"bigint(size(filter(spans, s -> s.rule = {number}))) AS n_{rule.kind}"
         for number, rule in enumerate(BASE_RULES)
     ]
-    return find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text")).selectExpr(
-        "doc_id", *counts, f"sha2({listed(base)}, 256) AS base_sha256", f"{listed('spans')} AS spans"
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return find_secrets(docs).selectExpr(
+        "doc_id",
+        *counts,
+        f"sha2({listed(base)}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
     )

@@ -36,8 +36,7 @@ from clubmart.operators.joins import lookup
 from clubmart.session import written
 
 # Long documents are handled in segments of this many windows.
-SEGMENT_BITS = 15
-SEGMENT_WINDOWS = 1 << SEGMENT_BITS
+SEGMENT_WINDOWS = 1 << 15
 
 _POSITION_MASK = (1 << 24) - 1
 _RANDOM = np.random.default_rng(0).integers(2**64, size=256, dtype=np.uint64) | np.uint64(1)
@@ -116,7 +115,7 @@ def _segment_stretches(data: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
 
 def _shared_passages(stretches: DataFrame) -> DataFrame:
     """The stretches whose anchor occurs twice, joined up where their ``owner`` is the same."""
-    segment = f"start >> {SEGMENT_BITS}"
+    segment = f"start DIV {SEGMENT_WINDOWS}"
     owners = (
         stretches.groupBy("anchor")
         .agg(

@@ -49,7 +49,8 @@ def token_pieces(
                 yield _pieces(batch["doc_id"][run], ids, sizes + 1, max_length)
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
-    return map_tasks(texts, cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+    return map_tasks(texts, cut, schema)
 
 
 class _TextEncoder:

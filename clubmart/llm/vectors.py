@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 def has_direction() -> Column:
     """Whether ``embedding`` is neither null nor zero, and all its components are finite."""
-    return F.expr(
-        "(forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)) <=> true"
-    )
+    is_finite = "forall(embedding, x -> abs(x) < double('inf'))"
+    return F.expr(f"({is_finite} AND exists(embedding, x -> x != 0)) IS TRUE")
 
 
 def count_and_dimensions(vectors: DataFrame) -> tuple[int, int]:
