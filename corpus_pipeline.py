@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from clubmart.llm.corpus import read_table
 from clubmart.llm.language import fit_language_identifier, keep_identified
 from clubmart.llm.mixing import mix_sources, repeating_weights
-from clubmart.llm.queries import SOURCE_WEIGHTS, packing_plan
+from clubmart.llm.packing import pack_pieces
+from clubmart.llm.queries import SEQUENCE_LENGTH, SOURCE_WEIGHTS, training_pieces
 from clubmart.llm.secrets import redact_secrets
 from clubmart.llm.simhash import drop_near_duplicates
 from clubmart.session import written
@@ -37,8 +38,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return packing_plan(docs)
+    """Every piece of every document with its place in a training sequence, and its token ids."""
+    packed = pack_pieces(training_pieces(docs), SEQUENCE_LENGTH)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
