@@ -3,10 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql.functions import broadcast, expr
 
 from clubmart.session import checkpointed, shuffle_partitions, written
 
+# The rows of a broadcast key filter: room for some twenty million keys at 5% false matches.
+FILTER_WORDS = 1 << 21
+
 
 def lookup(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
@@ -23,6 +26,18 @@ def lookup(
     return joined.drop(*renamed.values())
 
 
+def prefiltered(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Drop most ``rows`` whose ``key`` is not in ``others``, and none whose key is, unshuffled.
+
+    This is a Bloom filter as a table of at most ``FILTER_WORDS`` rows, so it can be broadcast
+    however many keys there are. Each key sets three bits of one word.
+    """
+    word = f"pmod(xxhash64({key}), {FILTER_WORDS})"
+    bits = " | ".join(f"(1L << int(xxhash64({key}) >>> {shift} & 63))" for shift in (46, 52, 58))
+    words = others.groupBy(expr(f"{word} AS _word")).agg(expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(broadcast(words), expr(f"_word = {word} AND (~_bits & ({bits})) = 0"), "semi")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 500
 ) -> DataFrame:

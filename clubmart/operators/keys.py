@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 
 LANES = 4096
 
+# Bigints fall into 65,536 stretches of this many bits.
+STRETCH_BITS = 48
+
 
 def with_new_keys(rows: DataFrame, name: str, grain: Sequence[str], above: int) -> DataFrame:
     """Add distinct bigint keys larger than ``above`` to rows that are unique in ``grain``.
@@ -20,3 +23,15 @@ def with_new_keys(rows: DataFrame, name: str, grain: Sequence[str], above: int)
         .selectExpr(f"{above}L + 1 + ({place}) * {LANES} + _lane AS {name}", "*")
         .drop("_lane")
     )
+
+
+def free_keys_above(rows: DataFrame, name: str) -> int:
+    """A number that is followed by a long stretch of keys which ``rows`` do not use.
+
+    That is their largest key, unless it is so large that new keys could overflow.
+    """
+    largest = rows.selectExpr(f"coalesce(max({name}), 0)").first()[0]
+    if largest < 1 << 62:
+        return largest
+    used = set(rows.selectExpr(f"collect_set({name} >> {STRETCH_BITS})").first()[0])
+    return min(set(range(len(used) + 1)) - used) << STRETCH_BITS

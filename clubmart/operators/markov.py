@@ -1,63 +1,52 @@
 """Absorption probabilities of a Markov chain given as counted transitions."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from clubmart.operators.joins import lookup
-from clubmart.session import checkpointed
-
-# Chains with at most this many kinds of transition are solved directly, in one small matrix.
-MAX_DIRECT_TRANSITIONS = 4_000
+from clubmart.session import written
 
 TOLERANCE = 1e-12
 
 
-def absorption_probabilities(
-    transitions: DataFrame, max_direct_transitions: int = MAX_DIRECT_TRANSITIONS
-) -> DataFrame:
+def absorption_probabilities(transitions: DataFrame) -> DataFrame:
     """Per ``state``, its ``steps`` and the ``probability`` that a walk from it ends in success.
 
+    The table of walks is joined to itself, which doubles their length, until the chance of still
+    being under way is negligible.
+
     Args:
         transitions: Rows of an int ``state``, its ``next_state``, and how many ``steps`` went
             that way. A null ``next_state`` ends the walk, and ``succeeds`` then tells how. Every
             state must be able to reach an end, as is the case for counts of finite walks.
-        max_direct_transitions: Larger chains are solved by distributed iteration.
     """
-    transitions = checkpointed(transitions)
-    head = transitions.limit(max_direct_transitions + 1).collect()
-    if len(head) > max_direct_transitions:
-        return _iterate(transitions)
-
-    states = sorted({row.state for row in head})
-    position = {state: index for index, state in enumerate(states)}
-    moves = np.zeros((len(states), len(states)))
-    steps, wins = np.zeros(len(states), dtype=np.int64), np.zeros(len(states))
-    for row in head:
-        steps[position[row.state]] += row.steps
-        if row.next_state is not None:
-            moves[position[row.state], position[row.next_state]] += row.steps
-        elif row.succeeds:
-            wins[position[row.state]] += row.steps
-    chances = np.linalg.solve(np.diag(steps) - moves, wins).clip(0, 1)
-    solution = {"state": pa.array(states, pa.int32()), "steps": steps, "probability": chances}
-    return transitions.sparkSession.createDataFrame(pa.table(solution))
-
-
-def _iterate(transitions: DataFrame) -> DataFrame:
-    """Lengthen all walks step by step until the chance of still being under way is negligible."""
-    chances = transitions.selectExpr("state", "0D AS probability", "1D AS undecided").distinct()
-    while True:
-        ahead = chances.selectExpr("state AS next_state", "probability", "undecided")
-        chances = checkpointed(
-            lookup(transitions, ahead, ["next_state"])
-            .groupBy("state")
-            .agg(
-                expr("sum(steps) AS steps"),
-                expr("sum(steps * coalesce(probability, int(succeeds))) / sum(steps) probability"),
-                expr("sum(steps * coalesce(undecided, 0)) / sum(steps) AS undecided"),
-            )
+    total = "sum(steps) OVER (PARTITION BY state)"
+    walks = written(
+        transitions.selectExpr(
+            "state",
+            f"{total} AS steps",
+            "next_state",
+            "next_state IS NULL AND succeeds AS succeeds",
+            f"steps / {total} AS chance",
+        )
+    )
+    while not walks.where(f"next_state IS NOT NULL AND chance > {TOLERANCE}").isEmpty():
+        walks = written(_doubled(walks))
+    probability = "least(sum(if(succeeds, chance, 0)), 1) AS probability"
+    return walks.groupBy("state", "steps").agg(expr(probability))
+
+
+def _doubled(walks: DataFrame) -> DataFrame:
+    """Continue each unfinished walk with every walk from where it stands."""
+    onward = walks.selectExpr(
+        "state AS via", "next_state AS goal", "succeeds AS then_succeeds", "chance AS then_chance"
+    )
+    return (
+        walks.join(onward, expr("next_state = via"), "left")
+        .groupBy(
+            "state",
+            "steps",
+            expr("goal AS next_state"),
+            expr("coalesce(then_succeeds, succeeds) AS succeeds"),
         )
-        if chances.where(f"undecided > {TOLERANCE}").isEmpty():
-            return chances.drop("undecided")
+        .agg(expr("sum(chance * coalesce(then_chance, 1)) AS chance"))
+    )

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql.functions import expr
 
 from clubmart.operators.components import connected_components
-from clubmart.operators.joins import followed_within, latest_within, lookup, tiled_join
-from clubmart.operators.keys import with_new_keys
+from clubmart.operators.joins import followed_within, latest_within, lookup, prefiltered, tiled_join
+from clubmart.operators.keys import free_keys_above, with_new_keys
 from clubmart.operators.markov import absorption_probabilities
 from clubmart.operators.sequences import BLOCK, Sequences, latest_filled, running_sum
 from clubmart.session import overridden
@@ -128,6 +128,20 @@ def test_new_keys_are_distinct_and_do_not_depend_on_partitioning(spark):
     assert keyed == rows_of(with_new_keys(rows.repartition(3), "key", ["id"], above=50))
 
 
+def test_new_keys_avoid_a_stored_key_at_the_end_of_the_range(spark):
+    stored = frame(spark, [(5,), (2**48 + 1,), (2**63 - 1,)], "key bigint")
+    assert free_keys_above(stored.where("key < 9"), "key") == 5
+    assert free_keys_above(stored, "key") == 2 * 2**48
+
+
+def test_a_prefilter_keeps_every_match_and_little_else_without_a_shuffle(spark, capsys):
+    kept = prefiltered(spark.range(200_000), spark.range(0, 200_000, 4), "id")
+    assert kept.where("id % 4 = 0").count() == 50_000
+    assert kept.count() < 50_100
+    kept.explain()
+    assert "Exchange hashpartitioning(id" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("batch_rows", ["20", "10000"])
 def test_components_of_a_chain_a_star_and_a_ring(spark, batch_rows):
     chain = random.Random(1).sample(range(-20_000, 100), 20_000)
@@ -145,8 +159,7 @@ def test_components_of_a_chain_a_star_and_a_ring(spark, batch_rows):
     assert rows_of(groups, "nodes") == [(sorted(chain),), (star,), (ring,)]
 
 
-@pytest.mark.parametrize("max_direct_transitions", [0, 100])
-def test_absorption_of_a_chain_solved_by_hand(spark, max_direct_transitions):
+def test_absorption_of_a_chain_solved_by_hand(spark):
     transitions = frame(
         spark,
         [
@@ -159,5 +172,5 @@ def test_absorption_of_a_chain_solved_by_hand(spark, max_direct_transitions):
         ],
         "state int, next_state int, succeeds boolean, steps bigint",
     )
-    result = absorption_probabilities(transitions, max_direct_transitions)
+    result = absorption_probabilities(transitions)
     assert_same_rows(rows_of(result), [(1, 100, 1 / 3), (2, 4, 0.5), (3, 2, 0.0)])
