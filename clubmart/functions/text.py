@@ -1,5 +1,6 @@
 """Literals and text comparison."""
 
+from collections.abc import Iterable
 from datetime import date
 from string import ascii_lowercase, ascii_uppercase
 
@@ -12,6 +13,12 @@ def literal(value: str | date) -> str:
     return f"'{escaped}'"
 
 
+def is_among(column: str, values: Iterable[int | date]) -> str:
+    """Whether ``column`` holds one of some numbers or days, in a form that scans can skip by."""
+    listed = ", ".join(literal(each) if isinstance(each, date) else f"{each:d}" for each in values)
+    return f"{column} IN ({listed})" if listed else "false"
+
+
 def is_named(column: str, *names: str, loose: bool = False) -> str:
     """Whether ``column`` holds one of ``names``.
 

@@ -1,5 +1,6 @@
 """Session settings that the jobs rely on, and shared scratch space."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -7,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 JOB_SETTINGS = {
     # The warehouse stores UTC moments without a zone.
     "spark.sql.session.timeZone": "UTC",
@@ -28,6 +31,8 @@ TUNING_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
     # Size the partitions of cached rows adaptively too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The mart has a folder per month, which are too few to be worth a job for listing them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Python tasks hold several copies of a batch, outside the JVM's heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
@@ -99,7 +104,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, work_dir: str | None) -> str:
     """Where a job writes: ``work_dir`` if given, else a new folder inside the shared one."""
-    return work_dir or f"{shared_folder(spark)}/clubmart-{uuid.uuid4().hex}"
+    if not work_dir:
+        work_dir = _new_folder(spark)
+        logger.warning("No work_dir was given; this job keeps its tables in %s", work_dir)
+    return work_dir
+
+
+def _new_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/clubmart-{uuid.uuid4().hex}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -116,7 +128,7 @@ def written(rows: DataFrame) -> DataFrame:
     soon as it ends, since nothing can need them again.
     """
     spark = rows.sparkSession
-    path = work_folder(spark, work_dir=None)
+    path = _new_folder(spark)
     with overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -25,6 +25,11 @@ class Folder:
         """Whether there is a file or folder of that name."""
         return self._system.exists(self._path(name))
 
+    def children(self, name: str) -> list[str]:
+        """The names of the files and folders in a subfolder, sorted."""
+        entries = self._system.listStatus(self._path(name))
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def last_number(self, pattern: str) -> int:
         """How many of the names ``pattern.format(1)``, ``pattern.format(2)`` and so on exist.
 

@@ -7,13 +7,15 @@ version file names it. Nothing is ever deleted here; see ``PublishedTable.supers
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import expr
+from pyspark.sql.functions import col, explode, expr, lit
 from pyspark.sql.types import StructType
 
+from clubmart.functions.text import is_among
 from clubmart.session import written
 from clubmart.sources.files import Folder
 
@@ -23,6 +25,8 @@ MAX_APPENDS = 100
 # Folders are named like partitions, so that Spark reads several of them as one table.
 _WRITTEN, _MERGED = "folder=written-", "folder=merged-"
 
+_MONTH = "month="
+
 _VERSION_FILE = "_versions/{}.json"
 
 
@@ -36,7 +40,7 @@ class Version:
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
-    bookmarks: dict[str, int | str | None] = field(default_factory=dict)
+    bookmarks: dict[str, int | str | list[str] | None] = field(default_factory=dict)
 
 
 class PublishedTable:
@@ -125,8 +129,8 @@ class PublishedTable:
         """Folders of this table that only older versions use, for a retention policy to remove."""
         history = [self.version(number) for number in range(self.version().number, 0, -1)]
         in_use = {name for version in history[: max(keep_versions, 1)] for name in version.folders}
-        written = {name for version in history for name in version.folders if "/" not in name}
-        return [self._root.locate(name) for name in sorted(written - in_use)]
+        unused = {name for version in history for name in version.folders} - in_use
+        return [self._root.locate(name) for name in sorted(unused) if _is_own(name)]
 
     def _merge(self, version: Version, appended: list[str]) -> list[str]:
         """Rewrite only the ``appended`` folders, so that no row is copied more than once."""
@@ -141,15 +145,86 @@ class PublishedTable:
         return name
 
 
+class MonthlyTable(PublishedTable):
+    """A table whose versions name one folder per month, so that a change keeps the other months.
+
+    Rows whose ``month`` column is null are a month of their own.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, month: str, sort_by: Sequence[str]
+    ):
+        super().__init__(spark, path, schema, sort_by=sort_by)
+        self._month = month
+
+    def stage(
+        self,
+        rows: DataFrame,
+        base: Version | None = None,
+        replacing: str | None = None,
+        **bookmarks: object,
+    ) -> Version:
+        """Stage ``rows`` in place of all months, or of those that meet the condition ``replacing``.
+
+        Adopted files, which hold several months, are split up by the first such change.
+        """
+        base, kept = base or self.version(), []
+        if replacing:
+            stays = f"({replacing}) IS NOT TRUE"
+            mixed = [name for name in base.folders if not _is_one_month(name)]
+            rows = rows.unionByName(self.read(Version(folders=mixed)).where(stays))
+            kept = self._folders_where(base, stays)
+
+        name = _WRITTEN + uuid.uuid4().hex
+        by_month = rows.to(self.schema).withColumn("month", col(self._month))
+        by_month = by_month.hint("rebalance", "month").sortWithinPartitions("month", *self._sort_by)
+        by_month.write.parquet(self._root.locate(name), partitionBy="month")
+        added = [f"{name}/{each}" for each in self._root.children(name) if each.startswith(_MONTH)]
+        return Version(base.number + 1, kept + added or [name], base.bookmarks | bookmarks)
+
+    def is_split(self) -> bool:
+        """Whether every folder of the latest version holds one month."""
+        return all(map(_is_one_month, self.version().folders))
+
+    def pattern(self, version: Version) -> str:
+        """One address that matches all folders of a version, as a catalog table needs it."""
+        if len(version.folders) == 1:
+            return self._root.locate(version.folders[0])
+        months = defaultdict(list)
+        for name in version.folders:
+            folder, _, month = name.rpartition("=")
+            months[folder].append(month)
+        choices = (folder + "={" + ",".join(values) + "}" for folder, values in months.items())
+        return self._root.locate("{" + ",".join(choices) + "}")
+
+    def _folders_where(self, version: Version, condition: str) -> list[str]:
+        names = lit(list(filter(_is_one_month, version.folders))).cast("array<string>")
+        month = expr("try_cast(substring_index(name, '=', -1) AS DATE)")
+        folders = self._spark.range(0, 1, numPartitions=1).select(explode(names).alias("name"))
+        chosen = folders.withColumn(self._month, month).where(condition)
+        return [row.name for row in chosen.collect()]
+
+
 class KeyedTable(PublishedTable):
     """A table with one current row per key.
 
     An upsert appends only the changed rows, so it costs as much as the change and not as much as
     the table. ``read`` gives that log of changes and ``current`` the latest row of each key.
+
+    ``layout`` names key columns with a bounded number of never-null values, such as months or
+    buckets. Files are sorted by them, and lookups skip what holds none of the values asked for.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
-        super().__init__(spark, path, f"{schema}, revision bigint, is_deleted boolean")
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        layout: Sequence[str] = (),
+    ):
+        log_schema = f"{schema}, revision bigint, is_deleted boolean"
+        super().__init__(spark, path, log_schema, sort_by=layout)
         self._key = list(key)
 
     def upsert(
@@ -168,7 +243,11 @@ class KeyedTable(PublishedTable):
         """
         changes = self.read()
         if matching is not None:
-            changes = changes.join(written(matching), matching.columns, "left_semi")
+            matching = written(matching)
+            for name in set(self._sort_by) & set(matching.columns):
+                values = matching.selectExpr(f"collect_set({name})").first()[0]
+                changes = changes.where(is_among(name, values))
+            changes = changes.join(matching, matching.columns, "left_semi")
         return self._latest(changes).drop("revision", "is_deleted")
 
     def _merge(self, version: Version, appended: list[str]) -> list[str]:
@@ -188,3 +267,11 @@ class KeyedTable(PublishedTable):
 def is_published(folder: Folder, name: str) -> bool:
     """Whether ``name`` in ``folder`` is a table with at least one published version."""
     return folder.exists(f"{name}/{_VERSION_FILE.format(1)}")
+
+
+def _is_own(name: str) -> bool:
+    return name.startswith((_WRITTEN, _MERGED))
+
+
+def _is_one_month(name: str) -> bool:
+    return _is_own(name) and _MONTH in name

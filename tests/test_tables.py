@@ -85,6 +85,15 @@ def test_upserts_insert_update_and_delete(spark, tmp_path, values, monkeypatch,
     assert len(table.locations()) <= max_appends
 
 
+def test_a_lookup_skips_files_by_the_layout(spark, tmp_path, values, capsys):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], layout=["key"])
+    table.upsert(values("(1, 'a'), (2, 'b')"))
+    found = table.current(values("(2, '')").select("key"))
+    assert rows_of(found) == [(2, "b")]
+    found.explain()
+    assert "EqualTo(key,2)" in capsys.readouterr().out
+
+
 def test_work_folders_lie_in_the_shared_folder(spark):
     assert Path(work_folder(spark, None)).parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
