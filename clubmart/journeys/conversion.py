@@ -5,17 +5,27 @@ from pyspark.sql.functions import expr
 
 from clubmart.functions.text import literal
 from clubmart.measures.attribution import sale_patterns
-from clubmart.measures.consultations import MEASURE_GRAIN, dated_consultations, visits
+from clubmart.measures.consultations import (
+    MEASURE_GRAIN,
+    club_bookings,
+    dated_consultations,
+    visits,
+)
 from clubmart.measures.sales import sales
 from clubmart.operators.joins import followed_within, latest_within, tiled_join
 from clubmart.rules import DEFAULT_RULES, Rules
 from clubmart.sources.warehouse import Dirs, Warehouse
 
 
-def held_visits(warehouse: Warehouse) -> DataFrame:
-    """Visits at consultations that were never deleted and lie on or before the run date."""
+def held_consultations(warehouse: Warehouse) -> DataFrame:
+    """Consultations that were never deleted and lie on or before the run date."""
     held = f"deleted_at IS NULL AND day <= {literal(warehouse.rules.run_date)}"
-    return visits(warehouse, dated_consultations(warehouse).where(held))
+    return dated_consultations(warehouse).where(held)
+
+
+def held_visits(warehouse: Warehouse) -> DataFrame:
+    """Counted members' visits at ``held_consultations``."""
+    return visits(warehouse, held_consultations(warehouse))
 
 
 def with_purchase(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
@@ -67,7 +77,7 @@ def last_touch_attribution(
     sale_key = ("customer_key", "agreement_id", "sale_date")
     sold = sales(warehouse).where("agreement_id IS NOT NULL").select(*sale_key).distinct()
     touches = (
-        held_visits(warehouse)
+        club_bookings(warehouse, held_consultations(warehouse))
         .where("showed")
         .groupBy("customer_key", "day")
         .agg(
@@ -93,7 +103,7 @@ def cross_club_sales(
     """
     warehouse = Warehouse(spark, data_dir, rules)
     attended = (
-        visits(warehouse, dated_consultations(warehouse))
+        club_bookings(warehouse, dated_consultations(warehouse))
         .where("showed")
         .selectExpr("customer_key", "day", "location_key AS consulting_club", "location_id AS host")
         .distinct()

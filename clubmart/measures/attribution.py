@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
 from clubmart.functions.dates import month_of
-from clubmart.measures.consultations import MEASURE_GRAIN, all_visits
+from clubmart.measures.consultations import (
+    MEASURE_GRAIN,
+    all_bookings,
+    club_bookings,
+    consultations,
+)
 from clubmart.measures.renewals import count_renewals, flag_renewals
 from clubmart.measures.sales import distinct_sales, sales
 from clubmart.rules import DEFAULT_RULES, Rules
@@ -110,7 +115,7 @@ def agreements_from_consultation(
     several club records can share. Missed or deleted consultations give zeros.
     """
     warehouse = Warehouse(spark, data_dir, rules)
-    counts = count_new_agreements(all_visits(warehouse), sales(warehouse))
+    counts = count_new_agreements(all_bookings(warehouse), sales(warehouse))
     return counts.where("new_from_fc IS NOT NULL").drop("new_not_from_fc")
 
 
@@ -123,8 +128,26 @@ def agreements_not_from_consultation(
     later, missed or deleted; a member without any is not counted.
     """
     warehouse = Warehouse(spark, data_dir, rules)
-    counts = count_new_agreements(all_visits(warehouse), sales(warehouse))
-    return counts.where("new_not_from_fc IS NOT NULL").drop("new_from_fc", "members_from_fc")
+    member_at_club = ["customer_key", "location_id"]
+    member_month = [*member_at_club, "segment", "first_day"]
+    # Two sets of days hold different days unless each has one day only, and it is the same.
+    only = "if(min({0}) = max({0}), min({0}), NULL)".format
+    booked = (
+        club_bookings(warehouse, consultations(warehouse).where("start_time_key IS NOT NULL"))
+        .groupBy(*member_at_club, "location_key")
+        .agg(expr(f"{only('start_time_key')} AS only_visit_day"))
+    )
+    return (
+        sales(warehouse)
+        .groupBy(*member_month, "agreement_id")
+        .agg(expr(f"{only('sale_date_key')} AS only_sale_day"))
+        .groupBy(*member_month, "only_sale_day")
+        .agg(expr("count(*) AS agreements"))
+        .join(booked, member_at_club)
+        .where("(only_visit_day = only_sale_day) IS NOT TRUE")
+        .groupBy(*MEASURE_GRAIN)
+        .agg(expr("sum(agreements) AS new_not_from_fc"))
+    )
 
 
 def total_training_agreements(
@@ -137,7 +160,7 @@ def total_training_agreements(
     warehouse = Warehouse(spark, data_dir, rules)
     sale_rows = checkpointed(distinct_sales(warehouse))
     return (
-        count_new_agreements(all_visits(warehouse), sale_rows)
+        count_new_agreements(all_bookings(warehouse), sale_rows)
         .unionByName(count_renewals(flag_renewals(sale_rows, rules)), allowMissingColumns=True)
         .groupBy(*MEASURE_GRAIN)
         .agg(*(expr(f"coalesce(max({name}), 0) AS {name}") for name in AGREEMENT_MEASURES))

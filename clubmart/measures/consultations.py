@@ -43,14 +43,23 @@ def bookings(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def visits(warehouse: Warehouse, events: DataFrame) -> DataFrame:
-    """Activities of counted members at those ``events`` whose club is known, repeats included."""
+def club_bookings(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+    """Anyone's activities at those ``events`` whose club is known, repeats included.
+
+    Enough wherever they go on to meet sales, which belong to counted members already.
+    """
     clubs = warehouse.table("clubs").select("location_key", "location_id")
-    return (
-        bookings(warehouse)
-        .join(events.join(clubs, "location_key"), "event_key")
-        .join(counted_members(warehouse), "customer_key")
-    )
+    return bookings(warehouse).join(events.join(clubs, "location_key"), "event_key")
+
+
+def all_bookings(warehouse: Warehouse) -> DataFrame:
+    """``club_bookings`` at any consultation; ``day`` is null for those off the calendar."""
+    return club_bookings(warehouse, dated_consultations(warehouse, "left"))
+
+
+def visits(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+    """The ``club_bookings`` of counted members, with their segment."""
+    return club_bookings(warehouse, events).join(counted_members(warehouse), "customer_key")
 
 
 def all_visits(warehouse: Warehouse) -> DataFrame:

@@ -66,7 +66,8 @@ def training_agreements(warehouse: Warehouse) -> DataFrame:
     return dated.where(f"sale_date <= {literal(warehouse.rules.run_date)}")
 
 
-def _paid_stakes(warehouse: Warehouse, agreements: DataFrame) -> DataFrame:
+def paid_stakes(warehouse: Warehouse, agreements: DataFrame) -> DataFrame:
+    """Counted members' paid stakes in ``agreements`` at selling clubs, repeats included."""
     return (
         warehouse.table("relationships")
         .where("relationship_value > 0")
@@ -77,13 +78,13 @@ def _paid_stakes(warehouse: Warehouse, agreements: DataFrame) -> DataFrame:
 
 
 def sales(warehouse: Warehouse) -> DataFrame:
-    """Counted members' paid stakes in training agreements at selling clubs, repeats included."""
-    return _paid_stakes(warehouse, training_agreements(warehouse))
+    """The ``paid_stakes`` in training agreements."""
+    return paid_stakes(warehouse, training_agreements(warehouse))
 
 
 def sales_with_terms(warehouse: Warehouse) -> DataFrame:
     """``sales`` with start, end and expiration, for which the invoices have to be read."""
-    return _paid_stakes(warehouse, with_terms(warehouse, training_agreements(warehouse)))
+    return paid_stakes(warehouse, with_terms(warehouse, training_agreements(warehouse)))
 
 
 def distinct_sales(warehouse: Warehouse) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.functions import expr
 from clubmart.functions.dates import month_of
 from clubmart.functions.text import is_named
 from clubmart.measures.attribution import attended_on, booked_apart_from, visit_profiles
-from clubmart.measures.consultations import MEASURE_GRAIN, all_visits, in_history
+from clubmart.measures.consultations import MEASURE_GRAIN, all_bookings, all_visits, in_history
 from clubmart.measures.payments import invoices
 from clubmart.measures.renewals import flag_renewals, renews, sale_histories
 from clubmart.measures.sales import distinct_sales, sales
@@ -26,7 +26,7 @@ def attribution_overlap(
     member_at_club = ["customer_key", "location_id"]
     sale_rows = flag_renewals(distinct_sales(warehouse), rules).where("agreement_id IS NOT NULL")
     return (
-        lookup(sale_rows, visit_profiles(all_visits(warehouse), member_at_club), member_at_club)
+        lookup(sale_rows, visit_profiles(all_bookings(warehouse), member_at_club), member_at_club)
         .groupBy("customer_key", "agreement_id")
         .agg(
             expr(f"count_if({attended_on('array(sale_date)')}) > 0 AS from_fc"),
@@ -43,10 +43,14 @@ def consultation_double_counts(
     """Appointments that are scheduled more than once when the mart's rows are added up.
 
     That happens when one is moved to another month or club while its old version stays live, or
-    is booked by members of both segments. ``times_counted`` less one is the excess.
+    is booked by members of both segments. ``times_counted`` less one is the excess. Club-months
+    that the stored mart does not hold, such as unreported clubs and unsettled months, add nothing.
     """
+    warehouse = Warehouse(spark, data_dir, rules)
+    club_month = ["location_key", "first_day"]
+    in_mart = warehouse.table("stored_mart").select(*club_month).distinct()
     return (
-        all_visits(Warehouse(spark, data_dir, rules))
+        lookup(all_visits(warehouse), in_mart, club_month, "semi")
         .where(f"live AND event_id IS NOT NULL AND {in_history(rules)}")
         .select("event_id", *MEASURE_GRAIN)
         .distinct()

@@ -47,6 +47,25 @@ def test_both_segments_and_counts_come_from_one_pass(plan_of):
     assert "Expand" not in plan
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        measures.agreements_from_consultation,
+        measures.agreements_not_from_consultation,
+        quality.attribution_overlap,
+        journeys.last_touch_attribution,
+    ],
+)
+def test_only_the_sales_are_joined_to_members(plan_of, query):
+    assert plan_of(query).count("/club_members.parquet") == 1
+
+
+def test_other_day_sales_are_counted_without_collecting_days(plan_of):
+    plan = plan_of(measures.agreements_not_from_consultation)
+    assert "collect_" not in plan
+    assert plan.count("Exchange hashpartitioning") <= 14
+
+
 def test_the_leaderboard_drops_clubs_ahead_of_its_shuffle(plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan_of(reports.club_leaderboard))
 
