@@ -5,7 +5,6 @@ works off all that has arrived, and stops. Its checkpoint lets the next call go
 a planned stop as after a crash, so the schedule alone decides how fresh a table is.
 """
 
-import math
 import uuid
 from collections.abc import Callable, Sequence
 from typing import TypeVar
@@ -13,7 +12,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from clubmart.session import overridden, shuffle_partitions, work_folder
+from clubmart.session import overridden, work_folder
 from clubmart.sources.files import Folder
 from clubmart.sources.schemas import SCHEMAS
 from clubmart.sources.warehouse import Warehouse
@@ -37,19 +36,20 @@ MOUNTED_DISK_SETTINGS = {
     ),
 }
 
-# A replay gives each state store at least this much history to look after.
-MIN_BYTES_PER_PARTITION = 1 << 20
-
 DEFAULT_DELIVERIES = 3
 
-# Left to itself, a file stream skips files that are a week older than the newest one.
-_ANY_AGE = {"maxFileAge": "36500d"}
+FEED_OPTIONS = {
+    # Left to itself, a file stream skips files that are a week older than the newest one.
+    "maxFileAge": "36500d",
+    # A backlog is worked off in several batches, so that a failure repeats only one of them.
+    "maxBytesPerTrigger": 32 << 30,
+}
 
 
 def read_feed(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Stream the Parquet files that appear under ``path``, however old, as rows of ``table``."""
     reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.options(recursiveFileLookup=True, **_ANY_AGE).parquet(path)
+    return reader.options(recursiveFileLookup=True, **FEED_OPTIONS).parquet(path)
 
 
 def drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
@@ -69,7 +69,7 @@ def staged(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     writer = rows.writeStream.format("parquet").option("path", f"{path}/rows")
     drain(spark, writer, f"{path}/checkpoint")
-    return spark.readStream.schema(rows.schema).options(**_ANY_AGE).parquet(f"{path}/rows")
+    return spark.readStream.schema(rows.schema).options(**FEED_OPTIONS).parquet(f"{path}/rows")
 
 
 def replay(
@@ -82,7 +82,8 @@ def replay(
     """Build a streaming job's tables from the warehouse's history, and return its last result.
 
     ``tables`` are delivered to ``<work_dir>/feeds/<table>`` in order of arrival, and the job is
-    started anew after each delivery. Live files can follow in the same folders.
+    started anew after each delivery. Live files can follow in the same folders. The session's
+    shuffle partitions fix the number of state stores for good, so set them for the data to come.
     """
     spark = warehouse.spark
     root = Folder(spark, work_folder(spark, work_dir))
@@ -91,16 +92,12 @@ def replay(
         if not root.exists(f"history/{table}"):
             _cut_history(warehouse.table(table), root, f"history/{table}", deliveries)
     streams = {table: read_feed(spark, table, root.locate(f"feeds/{table}")) for table in tables}
-    useful = math.ceil(sum(map(warehouse.size, tables)) / MIN_BYTES_PER_PARTITION)
-    partitions = min(max(useful, 2), shuffle_partitions(spark))
-
-    with overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        for number in range(deliveries):
-            for table in tables:
-                waiting = f"history/{table}/delivery={number}"
-                if root.exists(waiting):
-                    root.move(waiting, f"feeds/{table}/history-{number}")
-            result = job(warehouse.with_tables(**streams), root.locate())
+    for number in range(deliveries):
+        for table in tables:
+            waiting = f"history/{table}/delivery={number}"
+            if root.exists(waiting):
+                root.move(waiting, f"feeds/{table}/history-{number}")
+        result = job(warehouse.with_tables(**streams), root.locate())
     return result
 
 

@@ -1,24 +1,32 @@
 """Renewal counts that follow the sales feed, even when a late sale overturns earlier verdicts.
 
 A member's history has no bound, so it is kept in a table and not in one value of a state store.
+That table is sorted by month and member bucket, so a batch skips the parts that it cannot change.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
 from clubmart.measures.consultations import MEASURE_GRAIN
+from clubmart.measures.payments import with_terms
 from clubmart.measures.renewals import flag_renewals
-from clubmart.measures.sales import SALE_COLUMNS, distinct_sales
+from clubmart.measures.sales import SALE_COLUMNS, paid_stakes, training_agreements
 from clubmart.rules import DEFAULT_RULES, Rules
-from clubmart.session import cached
+from clubmart.session import cached, written
 from clubmart.sources.tables import KeyedTable
 from clubmart.sources.warehouse import Dirs, Warehouse
 from clubmart.streaming.feeds import drain, replay
 
+MEMBER_BUCKETS = 4096
+
+_MEMBER_BUCKET = f"pmod(xxhash64(customer_key), {MEMBER_BUCKETS}) AS member_bucket"
+
 _VERDICT_SCHEMA = """
     segment string, agreement_id bigint, customer_key bigint, location_key bigint,
     location_id string, sale_date date, start_date date, end_date date, expires_at timestamp,
-    renew_type int, first_day date, is_renewal boolean"""
+    renew_type int, first_day date, member_bucket bigint, is_renewal boolean"""
 
 RENEWED_SCHEMA = "segment string, location_key bigint, first_day date, renewed bigint"
 
@@ -29,8 +37,9 @@ class RenewalTracker:
     def __init__(self, warehouse: Warehouse, path: str):
         spark = warehouse.spark
         self._warehouse = warehouse
+        layout = ["first_day", "member_bucket"]
         self.verdicts = KeyedTable(
-            spark, f"{path}/verdicts", _VERDICT_SCHEMA, [*SALE_COLUMNS, "first_day"]
+            spark, f"{path}/verdicts", _VERDICT_SCHEMA, [*SALE_COLUMNS, *layout], layout
         )
         self.counts = KeyedTable(spark, f"{path}/renewed", RENEWED_SCHEMA, MEASURE_GRAIN)
 
@@ -52,16 +61,25 @@ class RenewalTracker:
         )
         self.counts.upsert(recounted, batch, delete_where="NOT has_renewal")
 
+    @cached_property
+    def _agreements(self) -> DataFrame:
+        """The training agreements with their expiration, so that a run reads the invoices once."""
+        agreements = with_terms(self._warehouse, training_agreements(self._warehouse))
+        terms = [name for name in SALE_COLUMNS if name in agreements.columns]
+        return written(agreements.select("agreement_key", *terms))
+
     def _update_verdicts(self, relationships: DataFrame, batch: int) -> None:
         warehouse = self._warehouse.with_tables(relationships=relationships)
-        with cached(distinct_sales(warehouse)) as arrived:
+        stakes = paid_stakes(warehouse, self._agreements)
+        with cached(stakes.select(*SALE_COLUMNS).distinct()) as arrived:
+            members = arrived.selectExpr("customer_key", _MEMBER_BUCKET).distinct()
             histories = (
-                self.verdicts.current(matching=arrived.select("customer_key").distinct())
+                self.verdicts.current(matching=members)
                 .unionByName(arrived, allowMissingColumns=True)
                 .groupBy(*SALE_COLUMNS)
                 .agg(expr("max(is_renewal) AS was_renewal"))
             )
-            flagged = flag_renewals(histories, warehouse.rules)
+            flagged = flag_renewals(histories, warehouse.rules).selectExpr("*", _MEMBER_BUCKET)
             self.verdicts.upsert(flagged.where("is_renewal IS DISTINCT FROM was_renewal"), batch)
 
 

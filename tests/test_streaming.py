@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from itertools import count
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from clubmart import Warehouse, streaming
 from clubmart.expected import expected_sql
 from clubmart.sources.tables import PublishedTable
+from clubmart.streaming import feeds, renewals
 from clubmart.streaming.activities import land_activities
 from clubmart.streaming.consultations import announce_conversions
 from clubmart.streaming.feeds import read_feed
@@ -50,8 +52,8 @@ def deliver(spark, tmp_path):
     def run(job, data_dir, **rows):
         for name, delivery in rows.items():
             write_table(tmp_path / name / f"{next(numbers)}.parquet", name, delivery)
-        feeds = {name: read_feed(spark, name, str(tmp_path / name)) for name in rows}
-        return job(Warehouse(spark, data_dir).with_tables(**feeds), str(tmp_path / "job"))
+        streams = {name: read_feed(spark, name, str(tmp_path / name)) for name in rows}
+        return job(Warehouse(spark, data_dir).with_tables(**streams), str(tmp_path / "job"))
 
     return run
 
@@ -103,3 +105,15 @@ def test_a_late_sale_withdraws_a_renewal(deliver, tables):
     assert rows_of(counts.current()) == [("std", 1, JANUARY, 1)]
     counts = deliver(update_renewals, data, relationships=[{"agreement_key": 2}])
     assert rows_of(counts.current()) == [("std", 1, date(2023, 6, 1), 1)]
+
+
+def test_a_backlog_takes_several_batches_but_one_pass_over_the_invoices(
+    deliver, tables, tmp_path, monkeypatch
+):
+    monkeypatch.setitem(feeds.FEED_OPTIONS, "maxBytesPerTrigger", 1)
+    monkeypatch.setattr(renewals, "with_terms", Mock(wraps=renewals.with_terms))
+    data = tables(agreements=[{}, {"agreement_key": 2, "agreement_id": 2}])
+    write_table(tmp_path / "relationships/waiting.parquet", "relationships", [{}])
+    counts = deliver(update_renewals, data, relationships=[{"agreement_key": 2}])
+    assert rows_of(counts.current()) == [("std", 1, JANUARY, 1)]
+    assert (counts.version().number, renewals.with_terms.call_count) == (2, 1)
