@@ -6,6 +6,7 @@ import inspect
 import logging
 import sys
 import tomllib
+import warnings
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -15,7 +16,7 @@ from pyspark.sql import SparkSession
 from clubmart.catalog import QUERIES
 from clubmart.ingest.events import land_events, read_event_extracts
 from clubmart.plans.backfill import backfill, fill_gaps
-from clubmart.plans.errors import LoadFailedError, MartError
+from clubmart.plans.errors import LoadFailedError, LoadRejectedWarning, MartError
 from clubmart.plans.load import catch_up, run_load
 from clubmart.plans.refresh import refresh_measures, refresh_new_arrivals
 from clubmart.plans.restatement import restate
@@ -87,12 +88,13 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build a range of settled months, or all of them, from the sources."""
     warehouse, store = _open(spark, args)
-    backfill(warehouse, store, warehouse.rules.run_date, args.first_month, args.last_month)
+    months = args.first_month, args.last_month
+    backfill(warehouse, store, warehouse.rules.run_date, *months, args.run_key)
 
 
 def _fill_gaps(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add the club-months that the mart lacks."""
-    fill_gaps(*_open(spark, args))
+    """Add the settled months that clubs lack after their first stored one."""
+    fill_gaps(*_open(spark, args), args.run_key)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -126,7 +128,9 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query; show its first rows or write all of them."""
     query = QUERIES[args.name]
     writes = "work_dir" in inspect.signature(query).parameters
-    rows = query(spark, args.data, _rules(args), **({"work_dir": args.work_dir} if writes else {}))
+    options = {"work_dir": args.work_dir} if writes else {}
+    with warnings.catch_warnings(action="error", category=LoadRejectedWarning):
+        rows = query(spark, args.data, _rules(args), **options)
     if args.out:
         rows.write.parquet(args.out)
     else:
@@ -151,15 +155,17 @@ def build_parser() -> argparse.ArgumentParser:
     )
     mart = argparse.ArgumentParser(add_help=False)
     mart.add_argument("--mart", required=True, help="folder of the mart and its logs")
-    mart.add_argument("--table", help="the mart's name in the catalog")
+    mart.add_argument("--table", help="the mart's name in the catalog; later jobs remember it")
+    run = argparse.ArgumentParser(add_help=False)
+    run.add_argument("--run-key", type=int, help="the run's key in the log; default the next one")
 
     parser = argparse.ArgumentParser(prog="clubmart", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the queries.")
 
-    def add(name, run, *parents):
-        command = commands.add_parser(name, parents=parents, help=run.__doc__)
-        command.set_defaults(run=run)
+    def add(name, job, *parents):
+        command = commands.add_parser(name, parents=parents, help=job.__doc__)
+        command.set_defaults(run=job)
         return command
 
     command = add("deploy", _deploy)
@@ -169,10 +175,10 @@ def build_parser() -> argparse.ArgumentParser:
     add("load", _load, sources, mart).add_argument("--run-key", type=int, required=True)
     command = add("catch-up", _catch_up, sources, mart)
     command.add_argument("runs", nargs="+", type=_dated_run, metavar="KEY=YYYY-MM-DD")
-    command = add("backfill", _backfill, sources, mart)
+    command = add("backfill", _backfill, sources, mart, run)
     command.add_argument("--first-month", **day)
     command.add_argument("--last-month", **day)
-    add("fill-gaps", _fill_gaps, sources, mart)
+    add("fill-gaps", _fill_gaps, sources, mart, run)
     add("refresh", _refresh, sources, mart).add_argument("--new-only", action="store_true")
     add("restate", _restate, sources, mart)
     command = add("land-events", _land_events, sources)
@@ -199,7 +205,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (LoadFailedError, MartError, FileNotFoundError) as error:
+    except (LoadFailedError, LoadRejectedWarning, MartError, FileNotFoundError) as error:
         print(error, file=sys.stderr)
         return 1
     return 0

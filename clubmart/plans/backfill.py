@@ -3,19 +3,17 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import expr
 
 from clubmart.functions.text import literal
-from clubmart.measures.periods import spine
-from clubmart.plans.rows import CLUB_MONTH, blank_rows, fresh_measures, largest_mart_key, refreshed
-from clubmart.plans.store import MartStore, continued_store, open_run_key
+from clubmart.measures.periods import settled_months, spine
+from clubmart.operators.joins import lookup
+from clubmart.plans.rows import CLUB_MONTH, blank_rows, fresh_measures, refreshed
+from clubmart.plans.store import MartStore, continued_store
 from clubmart.rules import DEFAULT_RULES, Rules
 from clubmart.session import work_folder
-from clubmart.sources.tables import Version
 from clubmart.sources.warehouse import Dirs, Warehouse
 
-# The created_by of rows that were inserted outside the scheduled runs.
-MANUAL_RUN_KEY = 0
-
 
 def backfill(
     warehouse: Warehouse,
@@ -23,41 +21,53 @@ def backfill(
     run_date: date,
     first_month: date | None = None,
     last_month: date | None = None,
-    run_key: int = MANUAL_RUN_KEY,
+    run_key: int | None = None,
 ) -> None:
     """Build the settled months of a range from the sources alone, and publish them together.
 
-    Stored rows outside the range stay. Without a range, the whole mart is built anew.
+    Months outside the range keep their files. Without a range, the whole mart is built anew. The
+    run is logged under ``run_key``, or else under the next free key.
     """
     warehouse = warehouse.with_rules(run_date=run_date)
-    base = store.mart.version()
     start, end = (first_month or date.min).replace(day=1), last_month or date.max
-    is_outside = f"(first_day BETWEEN {literal(start)} AND {literal(end)}) IS NOT TRUE"
-    kept = store.mart.read(base).where(is_outside if first_month or last_month else "false")
-    _publish_with(warehouse, store, base, kept, spine(warehouse, first_month, last_month), run_key)
-
+    in_range = f"first_day BETWEEN {literal(start)} AND {literal(end)}"
+    with store.logged_run("mart_backfill", run_key) as key, fresh_measures(warehouse) as fresh:
+        base, club_months = store.mart.version(), spine(warehouse, first_month, last_month)
+        rows = refreshed(blank_rows(club_months, key, run_date, store.mart.read(base)), fresh)
+        replacing = in_range if first_month or last_month else None
+        store.publish(store.stage(warehouse, rows, base, replacing))
 
-def fill_gaps(warehouse: Warehouse, store: MartStore, run_key: int = MANUAL_RUN_KEY) -> None:
-    """Add the reported club-months that the mart lacks, and leave every stored row as it is."""
-    base = store.mart.version()
-    stored = store.mart.read(base)
-    present = stored.select(*CLUB_MONTH).distinct()
-    missing = spine(warehouse).join(present, list(CLUB_MONTH), "left_anti")
-    _publish_with(warehouse, store, base, stored, missing, run_key)
 
+def fill_gaps(warehouse: Warehouse, store: MartStore, run_key: int | None = None) -> None:
+    """Add the settled months that a club lacks after its first stored one, in a logged run.
 
-def _publish_with(
-    warehouse: Warehouse,
-    store: MartStore,
-    base: Version,
-    kept: DataFrame,
-    club_months: DataFrame,
-    run_key: int,
-) -> None:
-    above = largest_mart_key(store.mart.read(base))
-    blank = blank_rows(club_months, run_key, warehouse.rules.run_date, above)
-    with fresh_measures(warehouse) as fresh:
-        store.publish(store.stage(warehouse, kept.unionByName(refreshed(blank, fresh)), base))
+    These are the holes between its stored months, and the later months in which it is reported.
+    Nothing tells that a club existed before its first month, so none is added there.
+    """
+    with store.logged_run("mart_gap_fill", run_key) as key, fresh_measures(warehouse) as fresh:
+        base = store.mart.version()
+        stored = store.mart.read(base)
+        blank = blank_rows(_gaps(warehouse, stored), key, warehouse.rules.run_date, stored)
+        store.publish(store.stage(warehouse, stored.unionByName(refreshed(blank, fresh)), base))
+
+
+def _gaps(warehouse: Warehouse, stored: DataFrame) -> DataFrame:
+    reported = spine(warehouse).groupBy("location_key").agg(expr("max(first_day) AS last_reported"))
+    last_due = "greatest(array_max(months), last_reported)"
+    due = f"sequence(array_min(months), {last_due}, INTERVAL 1 MONTH)"
+    return (
+        stored.dropna(subset=CLUB_MONTH)
+        .groupBy("location_key")
+        .agg(expr("collect_set(first_day) AS months"))
+        .join(reported, "location_key", "left")
+        .join(warehouse.table("clubs"), "location_key")
+        .selectExpr(
+            "location_key",
+            "location_id AS club_number",
+            f"explode(array_except({due}, months)) AS first_day",
+        )
+        .join(settled_months(warehouse), "first_day")
+    )
 
 
 def mart_backfill(
@@ -79,9 +89,36 @@ def mart_gap_fill(
 ) -> DataFrame:
     """Complete the stored mart with the club-months that missed loads left out.
 
-    Returns the whole mart: stored rows untouched, and new ones counted from the sources.
+    Returns the whole mart: stored rows untouched, and new ones counted from the sources. A club
+    gets no month before its first stored one, and none that has yet to settle.
     """
     warehouse = Warehouse(spark, data_dir, rules)
     store = continued_store(warehouse, work_dir)
-    fill_gaps(warehouse, store, open_run_key(warehouse))
+    fill_gaps(warehouse, store)
     return store.mart.read()
+
+
+def mart_month_reload(
+    spark: SparkSession,
+    data_dir: Dirs,
+    rules: Rules = DEFAULT_RULES,
+    work_dir: str | None = None,
+    month: date | None = None,
+    run_key: int | None = None,
+) -> DataFrame:
+    """Rebuild one past month from the sources, without writing any other month again.
+
+    ``month`` defaults to the last but one before the run date's. Returns the whole mart, where
+    ``rewritten`` tells from the files themselves whether a row's file is new or was changed.
+    """
+    warehouse = Warehouse(spark, data_dir, rules)
+    store = continued_store(warehouse, work_dir)
+    if not store.mart.is_split():
+        store.publish(store.mart.stage(store.mart.read()))
+    file = "struct(_metadata.file_path, _metadata.file_modification_time) AS file"
+    earlier_files = store.mart.read().selectExpr(file, "false AS rewritten").distinct()
+
+    month = month or rules.months_ago(2)
+    backfill(warehouse, store, rules.run_date, month, month, run_key)
+    rows = lookup(store.mart.read().selectExpr("*", file), earlier_files, ["file"])
+    return rows.drop("file").fillna({"rewritten": True})

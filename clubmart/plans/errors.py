@@ -21,3 +21,7 @@ class KeyViolationError(MartError):
 
 class LoadFailedError(RuntimeError):
     """A load was abandoned and logged; the earlier mart is still the published one."""
+
+
+class LoadRejectedWarning(UserWarning):
+    """A query went on with the earlier mart, because its load had rejected the data."""

@@ -1,15 +1,16 @@
 """The monthly load, and its recovery after stops and missed runs."""
 
 import logging
+import warnings
 from collections.abc import Mapping
-from datetime import UTC, date, datetime
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
-from clubmart.plans.errors import LoadFailedError, MartError
-from clubmart.plans.rows import fresh_measures, refreshed, with_settled_month_replaced
+from clubmart.plans.errors import LoadFailedError, LoadRejectedWarning, MartError
+from clubmart.plans.rows import blank_settled_month, fresh_measures, refreshed
 from clubmart.plans.runlog import describe
 from clubmart.plans.store import MartStore, continued_store, open_run_key
 from clubmart.rules import DEFAULT_RULES, Rules
@@ -33,7 +34,9 @@ def stage_load(warehouse: Warehouse, store: MartStore, run_key: int) -> Version:
     The latest settled month starts again from blank rows, and every month takes fresh measures.
     """
     base = store.mart.version()
-    mart = with_settled_month_replaced(warehouse, store.mart.read(base), run_key)
+    stored = store.mart.read(base)
+    blank, is_settled_month = blank_settled_month(warehouse, stored, run_key)
+    mart = stored.where(f"({is_settled_month}) IS NOT TRUE").unionByName(blank)
     with fresh_measures(warehouse, check_dates=True) as fresh:
         return store.stage(warehouse, refreshed(mart, fresh), base)
 
@@ -46,15 +49,8 @@ def run_load(warehouse: Warehouse, store: MartStore, run_key: int, run_date: dat
     Raises:
         LoadFailedError: Nothing was published. The cause is chained, and is in the error log.
     """
-    started = datetime.now(UTC)
-    try:
-        store.mart.publish(stage_load(warehouse.with_rules(run_date=run_date), store, run_key))
-    except Exception as error:
-        store.log.add_error(run_key, JOB_NAME, error)
-        store.log.close_run(run_key, started, store.mart.read().count(), error)
-        raise LoadFailedError(f"Run {run_key} failed. {describe(error)}") from error
-    store.register()
-    store.log.close_run(run_key, started, store.mart.read().count())
+    with store.logged_run(JOB_NAME, run_key):
+        store.publish(stage_load(warehouse.with_rules(run_date=run_date), store, run_key))
 
 
 def try_load(warehouse: Warehouse, store: MartStore, run_key: int, run_date: date) -> bool:
@@ -64,7 +60,7 @@ def try_load(warehouse: Warehouse, store: MartStore, run_key: int, run_date: dat
     except LoadFailedError as failure:
         if not isinstance(failure.__cause__, MartError):
             raise
-        logger.warning("%s", failure)
+        warnings.warn(str(failure), LoadRejectedWarning, stacklevel=2)
         return False
     return True
 

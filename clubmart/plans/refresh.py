@@ -5,20 +5,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
-from clubmart.functions.text import literal
+from clubmart.functions.text import is_among, literal
 from clubmart.measures.consultations import count_consultations, dated_consultations, visits
-from clubmart.operators.joins import lookup
+from clubmart.operators.joins import lookup, prefiltered
 from clubmart.plans.rows import (
     CLUB_MONTH,
+    blank_settled_month,
     by_club_month,
     fresh_measures,
     refreshed,
-    with_settled_month_replaced,
     with_values,
 )
 from clubmart.plans.store import MartStore, continued_store, open_run_key
 from clubmart.rules import DEFAULT_RULES, Rules
-from clubmart.session import checkpointed
+from clubmart.session import written
 from clubmart.sources.schemas import MEASURE_COLUMNS
 from clubmart.sources.warehouse import Dirs, Warehouse
 
@@ -26,10 +26,10 @@ CONSULTATION_COLUMNS = ("scheduled", "showed", "scheduled_ppv", "showed_ppv")
 
 
 def replace_settled_month(warehouse: Warehouse, store: MartStore, run_key: int) -> None:
-    """Publish the mart with blank rows in place of the latest settled month."""
+    """Publish blank rows in place of the latest settled month; others keep their files."""
     base = store.mart.version()
-    rows = with_settled_month_replaced(warehouse, store.mart.read(base), run_key)
-    store.publish(store.stage(warehouse, rows, base))
+    blank, is_settled_month = blank_settled_month(warehouse, store.mart.read(base), run_key)
+    store.publish(store.stage(warehouse, blank, base, replacing=is_settled_month))
 
 
 def refresh_measures(warehouse: Warehouse, store: MartStore) -> None:
@@ -44,33 +44,38 @@ def refresh_new_arrivals(warehouse: Warehouse, store: MartStore, first_since: da
 
     The latest arrival time is saved in the same step that publishes the mart, and the next call
     starts from it; the first one starts from ``first_since``. Rows at exactly that time are
-    looked at twice, which is harmless because counts are replaced and not added to.
+    looked at twice, which is harmless because counts are replaced and not added to. Only the
+    touched months are written again.
     """
     base = store.mart.version()
     since = base.bookmarks.get("loaded_through") or first_since.isoformat()
-    recounted = checkpointed(_recount(warehouse, f"timestamp({literal(since)})"))
-    mart = store.mart.read(base)
+    recounted = written(_recount(warehouse, f"timestamp({literal(since)})"))
+    is_touched = is_among("first_day", recounted.selectExpr("collect_set(first_day)").first()[0])
+    mart = store.mart.read(base).where(is_touched)
     values = {
         name: f"if(touched, coalesce(fresh_{name}, 0), {name})" for name in CONSULTATION_COLUMNS
     }
     merged = with_values(lookup(mart, recounted, CLUB_MONTH), mart.columns, values)
-    store.publish(store.mart.stage(merged, base, loaded_through=_latest_arrival(warehouse, since)))
+    latest = _latest_arrival(warehouse, since)
+    store.publish(store.mart.stage(merged, base, replacing=is_touched, loaded_through=latest))
     return recounted.select(*CLUB_MONTH, "touched")
 
 
 def _recount(warehouse: Warehouse, since: str) -> DataFrame:
     """Full counts for the club-months that have a visit whose activity or event is new.
 
-    Filters on ``loaded_at`` first narrow the events down to the club-months that can be touched,
-    so members are looked up and appointments counted for those alone.
+    Filters on ``loaded_at`` first narrow the events down to the club-months that can be touched.
+    The activities of all other events are dropped in their scan, ahead of any shuffle.
     """
-    events = dated_consultations(warehouse)
-    new_activities = warehouse.table("activities").where(f"loaded_at >= {since}")
-    rebooked = events.join(new_activities.select("event_key").distinct(), "event_key", "left_semi")
-    candidates = events.where(f"event_loaded_at >= {since}").unionByName(rebooked)
-    nearby = lookup(events, candidates.select(*CLUB_MONTH).distinct(), CLUB_MONTH, "left_semi")
+    events, activities = dated_consultations(warehouse), warehouse.table("activities")
+    rebooked = activities.where(f"loaded_at >= {since}").selectExpr("event_key", "true AS rebooked")
+    candidates = events.join(rebooked.distinct(), "event_key", "left").where(
+        f"rebooked OR event_loaded_at >= {since}"
+    )
+    nearby = written(lookup(events, candidates.select(*CLUB_MONTH).distinct(), CLUB_MONTH, "semi"))
+    narrowed = warehouse.with_tables(activities=prefiltered(activities, nearby, "event_key"))
     is_new = expr(f"greatest(loaded_at, event_loaded_at) >= {since}")
-    counts = count_consultations(visits(warehouse, nearby).withColumn("is_new", is_new), ["is_new"])
+    counts = count_consultations(visits(narrowed, nearby).withColumn("is_new", is_new), ["is_new"])
     is_touched = expr("bool_or(is_new) OVER (PARTITION BY location_key, first_day)")
     touched = counts.withColumn("touched", is_touched).where("touched")
     return by_club_month(touched, CONSULTATION_COLUMNS).selectExpr("*", "true AS touched")

@@ -7,14 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from clubmart.functions.text import literal
+from clubmart.functions.text import is_among, literal
 from clubmart.measures.attribution import AGREEMENT_MEASURES, count_new_agreements
 from clubmart.measures.consultations import all_visits, count_consultations, in_history
 from clubmart.measures.periods import latest_settled_month, spine
 from clubmart.measures.renewals import count_renewals, flag_renewals
 from clubmart.measures.sales import SALE_COLUMNS, sales_with_terms
 from clubmart.operators.joins import lookup
-from clubmart.operators.keys import with_new_keys
+from clubmart.operators.keys import free_keys_above, with_new_keys
 from clubmart.plans.errors import BadDateKeyError
 from clubmart.session import cached
 from clubmart.sources.schemas import MEASURE_COLUMNS
@@ -96,13 +96,9 @@ def _require_real_dates(sale_rows: DataFrame) -> None:
         )
 
 
-def largest_mart_key(mart: DataFrame) -> int:
-    """The key above which new rows are numbered."""
-    return mart.selectExpr("coalesce(max(mart_key), 0)").first()[0]
-
-
-def blank_rows(club_months: DataFrame, run_key: int, run_date: date, above: int) -> DataFrame:
-    """New mart rows for ``club_months``: zero measures, keys ``above`` a number, and the run."""
+def blank_rows(club_months: DataFrame, run_key: int, run_date: date, mart: DataFrame) -> DataFrame:
+    """New rows for ``club_months``: zero measures, keys that ``mart`` does not use, and the run."""
+    above = free_keys_above(mart, "mart_key")
     return with_new_keys(club_months, "mart_key", CLUB_MONTH, above).selectExpr(
         "*",
         *(f"0 AS {column}" for column in MEASURE_COLUMNS),
@@ -111,14 +107,15 @@ def blank_rows(club_months: DataFrame, run_key: int, run_date: date, above: int)
     )
 
 
-def with_settled_month_replaced(warehouse: Warehouse, mart: DataFrame, run_key: int) -> DataFrame:
-    """``mart`` with blank rows in place of the latest settled month, if there is such a month."""
+def blank_settled_month(
+    warehouse: Warehouse, mart: DataFrame, run_key: int
+) -> tuple[DataFrame, str]:
+    """Blank rows for the latest settled month, if there is one, and the condition that picks it."""
     month = latest_settled_month(warehouse)
     if month is None:
-        return mart
-    club_months = spine(warehouse, month, month)
-    blank = blank_rows(club_months, run_key, warehouse.rules.run_date, largest_mart_key(mart))
-    return mart.where(f"first_day IS DISTINCT FROM {literal(month)}").unionByName(blank)
+        return mart.where("false"), "false"
+    blank = blank_rows(spine(warehouse, month, month), run_key, warehouse.rules.run_date, mart)
+    return blank, is_among("first_day", [month])
 
 
 def with_values(mart: DataFrame, columns: Sequence[str], values: Mapping[str, str]) -> DataFrame:

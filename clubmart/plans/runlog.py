@@ -1,7 +1,6 @@
 """The log of load runs and the log of their errors."""
 
 import traceback
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr, lit
@@ -11,6 +10,7 @@ from clubmart.plans.errors import MartError
 from clubmart.sources.schemas import SCHEMAS
 from clubmart.sources.tables import PublishedTable
 
+RUNNING = "Running"
 COMPLETED = "Completed"
 FAILED = "Procedure Failed"
 
@@ -25,8 +25,8 @@ ERROR_STATE = 1
 
 
 def describe(error: BaseException) -> str:
-    """An error as the text that the logs keep."""
-    return f"{type(error).__name__}: {error}"
+    """An error as the text that the logs keep, without any stack trace from the JVM."""
+    return f"{type(error).__name__}: {error}".partition("\n\tat ")[0]
 
 
 class RunLog:
@@ -42,18 +42,26 @@ class RunLog:
         done = self.runs.read().where(f"log_key = {run_key:d} AND load_status = '{COMPLETED}'")
         return not done.isEmpty()
 
-    def close_run(
-        self, run_key: int, started: datetime, mart_rows: int, error: Exception | None = None
-    ) -> None:
-        """Record a run's outcome in its row, which is added if no scheduler has opened one.
+    def open_run(self, run_key: int | None = None) -> int:
+        """Add a row for a run, unless a scheduler has; without a key, take the next free one."""
+        base = self.runs.version()
+        runs = self.runs.read(base)
+        if run_key is None:
+            run_key = runs.selectExpr("coalesce(max(log_key), 0) + 1").first()[0]
+        elif not runs.where(f"log_key = {run_key:d}").isEmpty():
+            return run_key
+        opened = self._one_row(log_key=run_key, load_status=RUNNING)
+        opened = opened.withColumn("start_time", expr("current_timestamp()"))
+        self.runs.publish(self.runs.stage(runs.unionByName(opened, allowMissingColumns=True), base))
+        return run_key
+
+    def close_run(self, run_key: int, mart_rows: int, error: Exception | None = None) -> None:
+        """Record an open run's outcome in its row.
 
         ``rows_inserted`` holds the size of the whole mart, and messages pile up behind a ``|``.
         """
         base = self.runs.version()
         runs, is_this_run = self.runs.read(base), f"log_key = {run_key:d}"
-        if runs.where(is_this_run).isEmpty():
-            opened = self._one_row(log_key=run_key, start_time=started)
-            runs = runs.unionByName(opened, allowMissingColumns=True)
         message = literal(describe(error) if error else "")
         outcome = {
             "end_time": "current_timestamp()",

@@ -58,7 +58,7 @@ def mart_deploy(
     """Deploy the mart table and its view over a filled mart, and describe what then exists.
 
     One row per column of each object, with its type and default and the object's number of rows.
-    Without ``table_name`` a new name is used, so that no mart in use is dropped.
+    Without ``table_name`` the name follows from the folder, so that no other mart is dropped.
     """
     store = copied_store(Warehouse(spark, data_dir, rules), work_dir, table_name)
     store.deploy()

@@ -1,15 +1,18 @@
 """Where the mart lives: its table, its logs, and its names in the catalog."""
 
-import uuid
+import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clubmart.functions.text import literal
-from clubmart.plans.errors import KeyViolationError
-from clubmart.plans.runlog import RunLog
+from clubmart.plans.errors import KeyViolationError, LoadFailedError
+from clubmart.plans.runlog import RunLog, describe
 from clubmart.session import work_folder
 from clubmart.sources.schemas import MEASURE_COLUMNS, mart_schema
-from clubmart.sources.tables import PublishedTable, Version
+from clubmart.sources.tables import MonthlyTable, Version
 from clubmart.sources.warehouse import Warehouse
 
 VIEW_COLUMNS = ("club_number", "first_day", "last_day", *MEASURE_COLUMNS)
@@ -19,7 +22,8 @@ class MartStore:
     """The mart and its logs under one folder.
 
     With a ``table_name``, SQL readers find the mart in the catalog under that name, and the
-    reporting view under ``<table_name>_report``. Both follow every publication.
+    reporting view under ``<table_name>_report``. The name is saved with the mart, so both follow
+    every later publication, also by jobs that know only the folder.
     """
 
     def __init__(self, spark: SparkSession, root: str, table_name: str | None = None):
@@ -27,19 +31,23 @@ class MartStore:
         self.root = root
         self.table_name = table_name
         self.view_name = table_name and f"{table_name}_report"
-        self.mart = PublishedTable(
-            spark, f"{root}/stored_mart", mart_schema(), sort_by=["first_day", "location_key"]
+        self.mart = MonthlyTable(
+            spark, f"{root}/stored_mart", mart_schema(), "first_day", sort_by=["location_key"]
         )
         self.log = RunLog(spark, root)
 
     def stage(
-        self, warehouse: Warehouse, rows: DataFrame, base: Version, **bookmarks: object
+        self, warehouse: Warehouse, rows: DataFrame, base: Version, replacing: str | None = None
     ) -> Version:
-        """Write the successor of ``base`` out of readers' sight, and check its keys."""
-        staged = self.mart.stage(rows, base, **bookmarks)
+        """Write the successor of ``base`` out of readers' sight, and check the written keys.
+
+        ``rows`` take the place of all months, or of those that meet the condition ``replacing``.
+        """
+        staged = self.mart.stage(rows, base, replacing)
+        added = Version(folders=[name for name in staged.folders if name not in base.folders])
         clubs = warehouse.table("clubs").selectExpr("location_key", "true AS is_known")
         repeated, unknown = (
-            self.mart.read(staged)
+            self.mart.read(added)
             .join(clubs, "location_key", "left")
             .selectExpr(
                 "count(*) - count(DISTINCT mart_key)", "count(location_key) - count(is_known)"
@@ -53,33 +61,63 @@ class MartStore:
         return staged
 
     def publish(self, version: Version) -> None:
-        """Switch readers, those who use the catalog included, to a staged version."""
-        self.mart.publish(version)
-        self.register()
-
-    def register(self) -> None:
-        """Point the catalog table, if this store has one, at the published mart."""
-        if not self.table_name:
-            return
-        (location,) = map(literal, self.mart.locations())
-        self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.table_name} ({mart_schema('int DEFAULT 0')})"
-            f" USING parquet LOCATION {location}"
-        )
-        self._spark.sql(f"ALTER TABLE {self.table_name} SET LOCATION {location}")
-        self._spark.sql(
-            f"CREATE VIEW IF NOT EXISTS {self.view_name}"
-            f" AS SELECT {', '.join(VIEW_COLUMNS)} FROM {self.table_name}"
-        )
+        """Switch readers, those who use the catalog included, to a staged version.
+
+        The catalog goes first, so that the earlier mart stays if the catalog refuses.
+        """
+        names = sorted({*version.bookmarks.get("table_names", ()), self.table_name} - {None})
+        version = replace(version, bookmarks=version.bookmarks | {"table_names": names})
+        switched = []
+        try:
+            for name in names:
+                self._expose(name, version)
+                switched.append(name)
+            self.mart.publish(version)
+        except Exception:
+            for name in switched:
+                self._expose(name, self.mart.version())
+            raise
+
+    def restart_from(self, rows: DataFrame) -> None:
+        """Publish ``rows`` as the whole mart, and forget how far earlier refreshes had come."""
+        self.publish(self.mart.stage(rows, loaded_through=None))
 
     def deploy(self) -> None:
         """Drop the catalog table and its view, and create both anew over an empty mart."""
         if not self.table_name:
             raise ValueError("Deploying needs a table name.")
-        empty = self.mart.stage(self.mart.read(Version()))
         self._spark.sql(f"DROP VIEW IF EXISTS {self.view_name}")
         self._spark.sql(f"DROP TABLE IF EXISTS {self.table_name}")
-        self.publish(Version(empty.number, empty.folders))
+        self.restart_from(self.mart.read(Version()))
+
+    @contextmanager
+    def logged_run(self, job: str, run_key: int | None = None) -> Iterator[int]:
+        """Open a run in the log, under the next free key by default, and close it on every path.
+
+        Raises:
+            LoadFailedError: The block failed. The cause is chained, and is in the error log.
+        """
+        run_key = self.log.open_run(run_key)
+        try:
+            yield run_key
+        except Exception as error:
+            self.log.add_error(run_key, job, error)
+            self.log.close_run(run_key, self.mart.read().count(), error)
+            raise LoadFailedError(f"Run {run_key} failed. {describe(error)}") from error
+        self.log.close_run(run_key, self.mart.read().count())
+
+    def _expose(self, name: str, version: Version) -> None:
+        """Point a catalog table at a version. The switch is one statement, and comes last."""
+        location = literal(self.mart.pattern(version))
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({mart_schema('int DEFAULT 0')})"
+            f" USING parquet LOCATION {location}"
+        )
+        self._spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {name}_report"
+            f" AS SELECT {', '.join(VIEW_COLUMNS)} FROM {name}"
+        )
+        self._spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
 
 
 def continued_store(warehouse: Warehouse, work_dir: str | None) -> MartStore:
@@ -91,11 +129,11 @@ def continued_store(warehouse: Warehouse, work_dir: str | None) -> MartStore:
 
 
 def copied_store(warehouse: Warehouse, work_dir: str | None, table_name: str | None) -> MartStore:
-    """A store with a copy of the warehouse's mart, in the catalog under a new or given name."""
-    spark = warehouse.spark
-    table_name = table_name or f"club_month_{uuid.uuid4().hex}"
-    store = MartStore(spark, work_folder(spark, work_dir), table_name)
-    store.publish(store.mart.stage(warehouse.table("stored_mart")))
+    """A store with a copy of the warehouse's mart; its name defaults to one for its folder."""
+    root = work_folder(warehouse.spark, work_dir)
+    table_name = table_name or f"club_month_{hashlib.sha256(root.encode()).hexdigest()[:12]}"
+    store = MartStore(warehouse.spark, root, table_name)
+    store.restart_from(warehouse.table("stored_mart"))
     return store
 
 

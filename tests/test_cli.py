@@ -45,7 +45,7 @@ def test_an_unknown_rule_is_named(tmp_path, capsys):
     [
         (["catch-up", "8=2024-02-15"], [1]),
         (["backfill", "--first-month", "2023-12-01"], [0, 1]),
-        (["fill-gaps"], [0] * 60 + [5]),
+        (["fill-gaps"], [5]),
         (["refresh"], [1]),
         (["refresh", "--new-only"], [5]),
         (["restate"], [1]),
@@ -61,11 +61,13 @@ def test_maintenance_commands_reach_their_jobs(spark, tables, tmp_path, command,
     assert [count for (count,) in rows_of(mart.read(), "scheduled")] == scheduled
 
 
-def test_a_rejected_load_exits_with_an_error(spark, tables, tmp_path, capsys):
+@pytest.mark.parametrize(
+    "command", [["load", "--run-key", "7", "--mart"], ["query", "monthly_mart_load", "--work-dir"]]
+)
+def test_a_rejected_load_exits_with_an_error(spark, tables, tmp_path, capsys, command):
     data = tables(agreements=[{"end_date_key": 0}], relationships=[{}], stored_mart=[{}])
-    places = ["--data", data, "--mart", str(tmp_path)]
-    assert main(["adopt", *places]) == 0
-    assert main(["load", *places, "--run-key", "7", "--run-date", "2024-02-15"]) == 1
+    assert main(["adopt", "--data", data, "--mart", str(tmp_path)]) == 0
+    assert main([*command, str(tmp_path), "--data", data, "--run-date", "2024-02-15"]) == 1
     assert "Run 7 failed" in capsys.readouterr().err
     assert MartStore(spark, str(tmp_path)).mart.read().count() == 1
 

@@ -5,15 +5,16 @@ from pathlib import Path
 
 import pytest
 
-from clubmart import Warehouse, plans, reports
+from clubmart import Warehouse, plans, quality, reports
 from clubmart.expected import expected_sql
 from clubmart.plans import load
-from clubmart.plans.backfill import backfill
+from clubmart.plans.backfill import backfill, fill_gaps
 from clubmart.plans.errors import BadDateKeyError, KeyViolationError, LoadFailedError
 from clubmart.plans.load import catch_up, run_load
 from clubmart.plans.refresh import refresh_new_arrivals
-from clubmart.plans.store import MartStore, continued_store, copied_store
+from clubmart.plans.store import MartStore, continued_store
 from clubmart.sources.schemas import MEASURE_COLUMNS
+from clubmart.sources.tables import ConcurrentWriteError
 from clubmart.sources.warehouse import FEED_TABLES
 from tests.support import assert_matches_sql, assert_same_rows, duck_copy, rows_of
 
@@ -208,16 +209,97 @@ def test_an_incremental_refresh_goes_on_from_its_bookmark(opened):
     assert rows_of(store.mart.read(), "scheduled", "scheduled_ppv", "renewed") == [(1, 0, 5)] * 2
 
 
-def test_the_view_and_the_reports_follow_later_loads(spark, tables, tmp_path):
+def test_the_view_and_the_reports_follow_jobs_that_know_only_the_folder(spark, tables, tmp_path):
     data, root = tables(**ONE_CONVERSION), str(tmp_path / "the mart")
-    warehouse = Warehouse(spark, data)
-    store = copied_store(warehouse, root, "followed")
+    plans.mart_report_view(spark, data, work_dir=root, table_name="followed")
     report = "SELECT sum(scheduled) FROM followed_report"
-    assert spark.sql(report).first()[0] == 10
-    run_load(warehouse, store, 7, TODAY)
-    assert spark.sql(report).first()[0] == 6
+    assert spark.sql(report).first()[0] == 5 + 5
+    for job, scheduled in [
+        (plans.monthly_mart_load, 5 + 1),
+        (plans.mart_period_replace, 5 + 0),
+        (plans.mart_measure_refresh, 5 + 1),
+        (plans.mart_restatement, 0 + 1),
+    ]:
+        job(spark, data, work_dir=root)
+        assert spark.sql(report).first()[0] == scheduled
     overall = reports.kpi_rollup(spark, [root, data]).where("rollup_level = 'all'")
-    assert overall.first().scheduled == 5 + 5 + 1
+    assert overall.first().scheduled == 1
+
+
+def test_the_view_shows_each_stage_of_a_cycle_and_repeats_add_no_names(spark, tables, tmp_path):
+    data = tables(**ONE_CONVERSION | {"activities": [{"loaded_at": datetime(2024, 2, 2)}]})
+    december = [(5, 5), (5, 5), (5, 15), (0, 0)]
+    january = [(5, 5), (1, 5), (1, 1), (1, 1)]
+    expected = [(stage, DECEMBER, *values) for stage, values in enumerate(december, start=1)]
+    expected += [(stage, JANUARY, *values) for stage, values in enumerate(january, start=1)]
+    names = spark.sql("SHOW TABLES").count()
+    for _ in range(2):
+        seen = plans.mart_reporting_cycle(spark, data, work_dir=str(tmp_path))
+        seen = rows_of(seen, "stage", "first_day", "scheduled", "total_agreements")
+        assert seen == sorted(expected)
+        assert spark.sql("SHOW TABLES").count() == names + 2
+
+
+def test_a_catalog_failure_leaves_the_old_mart_and_closes_the_run(spark, opened):
+    warehouse, store = opened()
+    with pytest.raises(LoadFailedError):
+        run_load(warehouse, MartStore(spark, store.root, "no_such_database.mart"), 7, TODAY)
+    assert rows_of(store.mart.read()) == rows_of(warehouse.table("stored_mart"))
+    assert rows_of(store.log.errors.read(), "log_key") == [(7,)]
+    assert rows_of(store.log.runs.read(), "log_key", "load_status")[1] == (7, "Procedure Failed")
+
+
+def test_the_catalog_returns_to_the_winner_of_two_writers(spark, opened):
+    store = MartStore(spark, opened()[1].root, "contested")
+    winner, loser = (store.mart.stage(store.mart.read().where(f"mart_key = {n}")) for n in (1, 2))
+    store.publish(winner)
+    with pytest.raises(ConcurrentWriteError):
+        store.publish(loser)
+    assert rows_of(spark.table("contested"), "mart_key") == [(1,)]
+
+
+@pytest.mark.parametrize("job", [plans.mart_period_replace, plans.mart_incremental_refresh])
+def test_untouched_months_keep_their_files(spark, tables, tmp_path, job):
+    stored = [*ONE_CONVERSION["stored_mart"], {"mart_key": 3, "first_day": None}]
+    new = [{"loaded_at": datetime(2024, 2, 2)}]
+    data = tables(**ONE_CONVERSION | {"stored_mart": stored, "activities": new})
+    plans.mart_report_view(spark, data, work_dir=str(tmp_path), table_name=job.__name__)
+    files = f"SELECT first_day, input_file_name() FROM {job.__name__}"
+    before = dict(rows_of(spark.sql(files)))
+    job(spark, data, work_dir=str(tmp_path))
+    unchanged = [(month, file == before[month]) for month, file in rows_of(spark.sql(files))]
+    assert unchanged == [(None, True), (DECEMBER, True), (JANUARY, False)]
+
+
+def test_gaps_are_filled_only_after_a_clubs_first_month(opened):
+    october = date(2023, 10, 1)
+    stored = [(1, NOVEMBER), (2, october), (2, DECEMBER), (None, october), (3, None)]
+    warehouse, store = opened(
+        clubs=[{}, {"location_key": 2, "is_test_club": 1}, {"location_key": 3}],
+        stored_mart=[
+            {"mart_key": key, "location_key": club, "first_day": month}
+            for key, (club, month) in enumerate(stored)
+        ],
+    )
+    fill_gaps(warehouse, store)
+    added = store.mart.read().where("created_by = 8")
+    assert rows_of(added, "location_key", "first_day", "scheduled") == [
+        (1, DECEMBER, 0),
+        (1, JANUARY, 1),
+        (2, NOVEMBER, 0),
+    ]
+    assert store.mart.read().count() == 5 + 3
+    assert rows_of(store.log.runs.read(), "log_key", "load_status")[1:] == [
+        (7, "Running"),
+        (8, "Completed"),
+    ]
+
+
+def test_backfilled_months_are_audited_as_such(spark, tables, tmp_path):
+    data = tables(**ONE_CONVERSION)
+    plans.mart_backfill(spark, data, work_dir=str(tmp_path))
+    audit = quality.mart_provenance_audit(spark, [str(tmp_path), data])
+    assert rows_of(audit.groupBy("finding").count()) == [("backfilled", 60), ("on_time", 1)]
 
 
 def test_deploying_gives_empty_objects_and_touches_no_given_file(spark, tables, tmp_path):
