@@ -7,7 +7,9 @@ from clubmart.functions.text import literal
 from clubmart.measures.members import counted_members
 from clubmart.measures.periods import on_calendar
 from clubmart.measures.sales import sales, selling_clubs
+from clubmart.operators.joins import lookup
 from clubmart.rules import DEFAULT_RULES, Rules
+from clubmart.session import written
 from clubmart.sources.warehouse import Dirs, Warehouse
 
 # Half the width of a 95% confidence interval, in standard errors.
@@ -59,27 +61,38 @@ def consultation_uplift(
     same year without a consultation. ``matched`` of the ``consulted`` have such peers; ``uplift``
     is their purchase rate less their peers', and ``extra_buyers`` the same in members. Members
     choose to be consulted, so interest that the tables do not record makes this an upper estimate.
+    So does the choice of peers by what came later: those about to be consulted are left out. One
+    member can be a peer in many months, so the interval treats members as the independent units.
     """
-    strata = (
-        comparison_cases(Warehouse(spark, data_dir, rules))
-        .groupBy("segment", "current_type_key", "location_key", expr("year(day)"))
+    stratum = ["segment", "current_type_key", "location_key", "year"]
+    warehouse = Warehouse(spark, data_dir, rules)
+    cases = comparison_cases(warehouse).withColumn("year", expr("year(day)"))
+    cases = written(cases.select(*stratum, "customer_key", "consulted", "bought"))
+    strata = cases.groupBy(*stratum).agg(
+        expr("avg(if(consulted, NULL, int(bought))) AS expected"),
+        expr("try_divide(count_if(consulted), count_if(NOT consulted)) AS peer_weight"),
+    )
+    # A member's occasions move the estimate by their sum of weighted residuals.
+    members = (
+        lookup(cases, strata, stratum, "inner")
+        .groupBy("segment", "customer_key")
         .agg(
-            expr("count_if(consulted) AS members"),
-            expr("count_if(consulted AND bought) AS members_buying"),
-            expr("count_if(NOT consulted) AS peers"),
-            expr("count_if(NOT consulted AND bought) AS peers_buying"),
+            expr("count_if(consulted) AS consulted"),
+            expr("count_if(consulted AND expected IS NOT NULL) AS matched"),
+            expr("count_if(consulted AND expected IS NOT NULL AND bought) AS buyers"),
+            expr("sum(if(consulted, expected, NULL)) AS expected_buyers"),
+            expr("sum((int(bought) - expected) * if(consulted, 1, -peer_weight)) AS residual"),
         )
     )
-    variance = """purchase_rate * (1 - purchase_rate) / nullif(matched, 0)
-                  + peer_rate * (1 - peer_rate) * squared_weights / pow(nullif(matched, 0), 2)"""
+    totals = ("consulted", "matched", "buyers", "expected_buyers")
+    variance = """greatest(squares - 2 * uplift * products + uplift * uplift * matched, 0)
+                  / pow(nullif(matched, 0), 2)"""
     return (
-        strata.groupBy("segment")
+        members.groupBy("segment")
         .agg(
-            expr("sum(members) AS consulted"),
-            expr("sum(if(peers > 0, members, 0)) AS matched"),
-            expr("sum(if(peers > 0, members_buying, 0)) AS buyers"),
-            expr("sum(members * try_divide(peers_buying, peers)) AS expected_buyers"),
-            expr("sum(try_divide(pow(members, 2), peers)) AS squared_weights"),
+            *(expr(f"sum({name}) AS {name}") for name in totals),
+            expr("sum(residual * residual) AS squares"),
+            expr("sum(residual * matched) AS products"),
         )
         .selectExpr(
             "*",
@@ -89,7 +102,7 @@ def consultation_uplift(
         )
         .selectExpr("*", "purchase_rate - peer_rate AS uplift", f"sqrt({variance}) AS error")
         .selectExpr(
-            "* EXCEPT (squared_weights, error)",
+            "* EXCEPT (squares, products, error)",
             f"uplift - {_INTERVAL_WIDTH} * error AS uplift_low",
             f"uplift + {_INTERVAL_WIDTH} * error AS uplift_high",
         )

@@ -8,7 +8,12 @@ import pytest
 
 from clubmart import Warehouse, journeys, models
 from clubmart.expected import expected_sql
-from clubmart.models.agreements import CANCELLATION_MODEL, cancellation_cases
+from clubmart.models.agreements import (
+    CANCELLATION_MODEL,
+    RENEWAL_MODEL,
+    cancellation_cases,
+    renewal_cases,
+)
 from clubmart.models.consultations import conversion_cases, show_cases
 from tests.support import assert_matches_sql, assert_same_rows, duck, expected_rows, rows_of
 
@@ -82,6 +87,41 @@ def test_conversion_features_ignore_sales_from_the_day_on(spark, messy_dir):
     assert real == altered
 
 
+def inputs_of(model, cases):
+    return rows_of(cases, *model.key, *model.categories, *model.numbers)
+
+
+def test_cancellation_features_ignore_invoices_and_amendments(spark, tables):
+    sold = {"renew_type": 2, "billing_cycle": 14}
+    amended = {"agreement_key": 2, "renew_type": 1, "billing_cycle": 30, "end_date_key": 20260101}
+    cancelled = {"invoice_type": "Cancellation", "response_time": "2024-01-20 10:00:00"}
+    early, late = (
+        cancellation_cases(Warehouse(spark, data))
+        for data in (
+            tables(agreements=[sold]),
+            tables(agreements=[sold, amended], invoice_details=[cancelled]),
+        )
+    )
+    assert rows_of(early, "cancelled") + rows_of(late, "cancelled") == [(False,), (True,)]
+    assert inputs_of(CANCELLATION_MODEL, early) == inputs_of(CANCELLATION_MODEL, late)
+
+
+def test_renewal_features_ignore_later_purchases_and_invoices(spark, tables):
+    first = {"sale_date_key": 20230110, "start_date_key": 20230110, "end_date_key": 20230410}
+    second = {"agreement_key": 2, "agreement_id": 2, "sale_date_key": 20230301, "renew_type": 1}
+    afterwards = {
+        "agreements": [first, second],
+        "relationships": [{}, {"agreement_key": 2}],
+        "invoice_details": [{"response_time": "2023-05-01 10:00:00"}],
+    }
+    early, late = (
+        renewal_cases(Warehouse(spark, data)).where("agreement_id = 1")
+        for data in (tables(agreements=[first], relationships=[{}]), tables(**afterwards))
+    )
+    assert rows_of(early, "followed") + rows_of(late, "followed") == [(False,), (True,)]
+    assert inputs_of(RENEWAL_MODEL, early) == inputs_of(RENEWAL_MODEL, late)
+
+
 def test_the_forecast_beats_repeating_the_last_month(spark, medium_dir):
     result = models.consultation_demand_forecast(spark, medium_dir).toArrow().to_pandas()
     assert np.isfinite(result.forecast).all()
@@ -142,7 +182,10 @@ def test_uplift_finds_a_planted_effect_despite_a_confounder(spark, tables):
     (row,) = models.consultation_uplift(spark, data).collect()
     assert (row.consulted, row.matched, row.buyers) == (100, 100, 66)
     assert (row.uplift, row.extra_buyers) == pytest.approx((0.2, 20))
-    assert row.uplift_low < row.uplift < row.uplift_high
+    consulted = 10 * 0.3 * 0.7 + 90 * 0.7 * 0.3
+    peers = 90 * 0.1 * 0.9 / 9**2 + 10 * 0.5 * 0.5 * 9**2
+    margin = 1.96 * np.sqrt(consulted + peers) / 100
+    assert (row.uplift_low, row.uplift_high) == pytest.approx((0.2 - margin, 0.2 + margin))
 
 
 @pytest.mark.parametrize("folder", ["messy_dir", "medium_dir"])
