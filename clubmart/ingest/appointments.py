@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
-from clubmart.functions.text import literal
+from clubmart.ingest.landing import arrival_batches
 from clubmart.rules import DEFAULT_RULES, Rules
 from clubmart.session import cached, work_folder, written
 from clubmart.sources.tables import KeyedTable, PublishedTable
@@ -76,10 +76,8 @@ def event_version_upsert(
     The version that arrived last wins, and on a tie the larger key. ``batch_cuts`` are the days of
     arrival on which new batches begin.
     """
-    waiting = Warehouse(spark, data_dir, rules).table("club_events")
+    events = Warehouse(spark, data_dir, rules).table("club_events")
     appointments = Appointments(spark, f"{work_folder(spark, work_dir)}/appointments")
-    for cut in sorted(batch_cuts):
-        appointments.merge(waiting.where(f"loaded_at < {literal(cut)}"))
-        waiting = waiting.where(f"loaded_at >= {literal(cut)}")
-    appointments.merge(waiting)
+    for batch in arrival_batches(events, batch_cuts):
+        appointments.merge(batch)
     return appointments.current()

@@ -1,10 +1,22 @@
-"""A landed table together with its quarantine."""
+"""A landed table together with its quarantine, and the batches in which a feed arrives."""
+
+from collections.abc import Iterator, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clubmart.functions.text import literal
 from clubmart.sources.tables import PublishedTable
 
 
+def arrival_batches(rows: DataFrame, cuts: Sequence[date]) -> Iterator[DataFrame]:
+    """``rows`` in order of ``loaded_at``, with a new batch beginning on each day in ``cuts``."""
+    for cut in sorted(cuts):
+        yield rows.where(f"loaded_at < {literal(cut)}")
+        rows = rows.where(f"loaded_at >= {literal(cut)}")
+    yield rows
+
+
 class Landing:
     """Sound and faulty rows of one feed, in the folders ``zone=landed`` and ``zone=quarantine``.
 

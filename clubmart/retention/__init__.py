@@ -7,6 +7,7 @@ from clubmart.retention.billing import (
 )
 from clubmart.retention.coverage import active_training_members, coverage_spells
 from clubmart.retention.renewals import expiring_agreements, renewal_chains, renewal_rate_by_expiry
+from clubmart.retention.revenue import training_revenue_schedule, unpaid_billing_cycles
 
 __all__ = [
     "active_training_members",
@@ -17,4 +18,6 @@ __all__ = [
     "payment_recovery",
     "renewal_chains",
     "renewal_rate_by_expiry",
+    "training_revenue_schedule",
+    "unpaid_billing_cycles",
 ]
