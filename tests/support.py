@@ -83,6 +83,12 @@ ORDINARY = {
     },
 }
 
+# Nine standard members and three clubs, of which the first two share a number.
+SEVERAL = {
+    "club_members": [{"customer_key": key} for key in range(1, 10)],
+    "clubs": [{}, {"location_key": 2}, {"location_key": 3, "location_id": "C3"}],
+}
+
 
 def date_key(day):
     return day.year * 10000 + day.month * 100 + day.day
@@ -92,6 +98,41 @@ def month_end(day):
     return (day.replace(day=28) + timedelta(days=4)).replace(day=1) - timedelta(days=1)
 
 
+def sold(*sales):
+    """The tables for sales given as (member, first date key, last date key, other columns)."""
+    agreements, relationships = [], []
+    for key, (member, first, last, *other) in enumerate(sales, start=1):
+        columns = dict(*other)
+        stake = {name: columns.pop(name) for name in ORDINARY["relationships"] if name in columns}
+        dates = {"sale_date_key": first, "start_date_key": first, "end_date_key": last}
+        agreements.append({"agreement_key": key, "agreement_id": key} | dates | columns)
+        relationships.append({"agreement_key": key, "customer_key": member} | stake)
+    return SEVERAL | {"agreements": agreements, "relationships": relationships}
+
+
+def booked(*visits):
+    """The tables for consultations given as (member, date key, status, other event columns)."""
+    events, activities = [], []
+    for key, (member, day, status, *other) in enumerate(visits, start=1):
+        events.append({"event_key": key, "event_id": key, "start_time_key": day} | dict(*other))
+        activities.append({"event_key": key, "customer_key": member, "current_status_key": status})
+    return SEVERAL | {"club_events": events, "activities": activities}
+
+
+def invoiced(*rows):
+    """Invoice rows given as (agreement, response time, a status or a type)."""
+    return [
+        {"agreement_id": agreement, "response_time": moment}
+        | ({"invoice_status": kind} if isinstance(kind, int) else {"invoice_type": kind})
+        for agreement, moment, kind in rows
+    ]
+
+
+def mart_of(*rows):
+    """Stored mart rows with the keys 1, 2 and so on."""
+    return [{"mart_key": key} | row for key, row in enumerate(rows, start=1)]
+
+
 def _calendar():
     days = (date(2018, 1, 1) + timedelta(days=number) for number in range(2922))
     return [
