@@ -105,7 +105,7 @@ def unpaid_billing_cycles(
     ended = f"floor(datediff({literal(rules.run_date)}, day) / billing_cycle)"
     schedules = written(
         with_terms(warehouse, on_calendar(warehouse, billed, "start_date_key"))
-        .where("billing_cycle > 0 AND expires_at IS NOT NULL")
+        .where("agreement_id IS NOT NULL AND billing_cycle > 0 AND expires_at IS NOT NULL")
         .selectExpr("agreement_id", "day", "billing_cycle", f"int(least({begun}, {ended})) AS due")
     )
     cycle_number = "int(floor(datediff(responded_at, day) / billing_cycle)) + 1"
