@@ -24,12 +24,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass, every task contracts the edges that it reads into their lowest-ranked nodes. A
     node that got several such roots links them, and these links are the next pass's edges, until
     none is left. Chains shorten by a constant factor per pass, complete components drop out, and
-    a hub sends on one row per task, not one per neighbour.
+    a hub sends on one row per task, not one per neighbour. Tasks sort their edges first, so
+    that one which is run again after a loss hands on the same roots.
     """
     merges = []
     while not merges or not edges.isEmpty():
         merge = written(
-            edges.mapInArrow(_contract, "node bigint, root bigint, rank bigint")
+            edges.sortWithinPartitions("a", "b")
+            .mapInArrow(_contract, "node bigint, root bigint, rank bigint")
             .groupBy("node")
             .agg(expr("min_by(root, rank) AS component"), expr("collect_set(root) AS roots"))
         )
