@@ -117,7 +117,9 @@ def fingerprint_links(distinct: DataFrame, max_distance: int, block_rows: int =
                 nodes, roots = star_forest(a[linked].view(np.int64), b[linked].view(np.int64))
                 yield {"a": roots[nodes != roots], "b": nodes[nodes != roots]}
 
-    return map_tasks(spread(tiles, "tile"), verified, "a bigint, b bigint").distinct()
+    # A forest depends on the order of the tiles, and a retried task must hand on the same one.
+    ordered = spread(tiles, "tile").sortWithinPartitions("tile", "probes", "homes")
+    return map_tasks(ordered, verified, "a bigint, b bigint").distinct()
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
