@@ -140,12 +140,14 @@ def fit_language_identifier(
 
 
 def keep_identified(
-    docs: DataFrame, identifier: LanguageIdentifier, min_score: float = 0.3
+    docs: DataFrame, identifier: LanguageIdentifier, min_score: float = 0.5
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, whose ``text`` scores above ``min_score`` in some language.
 
-    A guess between two families and then two languages scores a quarter, and ``und`` scores 0.
+    A text without a letter always goes. If no language was learned, all other texts stay.
     """
+    if not identifier.languages:
+        return docs.where(_prepared("text").isNotNull())
     return docs.where(identifier.identify("text")["score"] > min_score)
 
 

@@ -98,7 +98,9 @@ def test_close_relatives_are_told_apart_inside_their_family(spark):
 @pytest.mark.parametrize(("lang", "expected"), [(None, ("und", 0.0)), ("fi", ("fi", 1.0))])
 def test_languages_with_one_label_or_none(spark, lang, expected):
     docs = spark.createDataFrame([(lang, "some words")], "lang string, text string")
-    assert tuple(docs.select(fit_language_identifier(docs).identify("text")).first()[0]) == expected
+    identifier = fit_language_identifier(docs)
+    assert tuple(docs.select(identifier.identify("text")).first()[0]) == expected
+    assert keep_identified(docs, identifier).count() == 1
 
 
 def test_too_many_languages_are_refused(spark):

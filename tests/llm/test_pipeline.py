@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from clubmart.llm import queries
+from clubmart.llm.__main__ import main
 from clubmart.llm.corpus import read_table
 from clubmart.session import written
 from tests.llm.support import odd_documents, table_rows
@@ -46,6 +47,12 @@ def test_mixing_and_secret_scans_run_no_python_in_tasks(spark, small_dir, capsys
     assert not re.search("Python|Arrow|Pandas|ExistingRDD|Cartesian|NestedLoop", plan)
 
 
+def test_the_command_line_writes_a_result(spark, small_dir, tmp_path):
+    main(["secret_findings", "--data", small_dir, "--out", str(tmp_path / "out")])
+    written_rows = spark.read.parquet(str(tmp_path / "out")).count()
+    assert written_rows == len(table_rows(small_dir, "documents"))
+
+
 def test_every_stage_takes_effect(spark, corpus, small_dir):
     sample = table_rows(small_dir, "documents")
     original = max(sample, key=lambda doc: doc["n_chars"])
