@@ -240,3 +240,20 @@ def assert_matches_sql(frame, data_dir, sql):
     columns, expected = duck(data_dir, sql)
     assert_same_rows(rows_of(frame, *columns), expected)
     return len(expected)
+
+
+def assert_survives_lost_shuffles(spark, build):
+    """The result of ``build`` has the same rows once half of its shuffle files are lost."""
+    context = spark.sparkContext._jsc.sc()
+    tracker, executor = context.env().mapOutputTracker(), context.env().blockManager()
+    first_shuffle = context.newShuffleId()
+    result = build()
+    undisturbed = result.collect()
+    numbers = range(first_shuffle, context.newShuffleId())
+    shuffles = [number for number in numbers if tracker.containsShuffle(number)]
+    for shuffle in shuffles:
+        for task in range(0, tracker.getNumAvailableOutputs(shuffle), 2):
+            tracker.unregisterMapOutput(shuffle, task, executor.blockManagerId())
+    surviving = sum(map(tracker.getNumAvailableOutputs, shuffles))
+    assert_same_rows(result.collect(), undisturbed)
+    assert sum(map(tracker.getNumAvailableOutputs, shuffles)) > surviving > 0

@@ -5,7 +5,7 @@ import pytest
 from clubmart import journeys, measures, retention
 from clubmart.operators.keys import with_new_keys
 from clubmart.session import overridden
-from tests.support import AS_IF_LARGE, assert_same_rows
+from tests.support import AS_IF_LARGE, assert_survives_lost_shuffles
 
 
 def rekeyed(spark, data_dir):
@@ -18,17 +18,5 @@ def rekeyed(spark, data_dir):
     [measures.sale_renewal_flags, retention.renewal_chains, journeys.no_show_streaks, rekeyed],
 )
 def test_losing_every_other_shuffle_file_changes_nothing(spark, messy_dir, query):
-    context = spark.sparkContext._jsc.sc()
-    tracker, executor = context.env().mapOutputTracker(), context.env().blockManager()
     with overridden(spark, AS_IF_LARGE):
-        first_shuffle = context.newShuffleId()
-        result = query(spark, messy_dir)
-        undisturbed = result.collect()
-        numbers = range(first_shuffle, context.newShuffleId())
-        shuffles = [number for number in numbers if tracker.containsShuffle(number)]
-        for shuffle in shuffles:
-            for task in range(0, tracker.getNumAvailableOutputs(shuffle), 2):
-                tracker.unregisterMapOutput(shuffle, task, executor.blockManagerId())
-        surviving = sum(map(tracker.getNumAvailableOutputs, shuffles))
-        assert_same_rows(result.collect(), undisturbed)
-    assert sum(map(tracker.getNumAvailableOutputs, shuffles)) > surviving > 0
+        assert_survives_lost_shuffles(spark, lambda: query(spark, messy_dir))
