@@ -2,4 +2,8 @@
 
 Text operators take a DataFrame with ``doc_id`` and ``text``; vector operators take one with
 ``vec_id`` and ``embedding``. ``queries`` applies each of them to a folder of corpus tables.
+
+All operators read whole texts, however long, and give an empty result for an empty table. Columns
+that they do not use are ignored or passed through, whatever their names. Each operator's docstring
+says what becomes of nulls, ties and repeated rows.
 """

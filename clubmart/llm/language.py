@@ -113,6 +113,8 @@ def fit_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of ``docs``, where both are filled.
 
+    Other columns are ignored, and an empty table teaches no language.
+
     Args:
         families: Related languages. Any other language is a family of its own.
         examples_per_language: The most texts of one language that are learned from. They are

@@ -53,6 +53,8 @@ def score_likelihood(
     """Score every whole ``text``, after learning from the rows where ``is_training`` holds.
 
     Returns one row per input row, repeated or not. A null text is an empty one: just an end.
+    Ids, null ones too, are only passed on, other columns are ignored, and a null ``is_training`` is
+    false. Without training rows, the vocabulary's own scores apply and no token is known.
 
     - ``doc_id``, and ``score``: the model's log10 probability of the text.
     - ``n_tokens``: its words and its end; ``n_known``: those seen in training.
@@ -185,11 +187,12 @@ def _summed(docs: DataFrame, lexicon: DataFrame, common_words: int) -> DataFrame
 
 
 def _most_seen(lexicon: DataFrame, limit: int) -> pa.Table:
-    """All words that are seen at least some number of times, chosen to give at most ``limit``.
+    """The words in as many of the highest frequency bands as hold at most ``limit`` of them.
 
-    There are fewer distinct counts than the square root of twice the corpus's words.
+    A top-k would send ``limit`` rows of every partition to one task.
     """
-    counts = sorted(lexicon.groupBy("seen").count().collect(), reverse=True)
-    fitting = np.searchsorted(np.cumsum([words for _, words in counts]), limit, side="right")
-    too_rare = counts[fitting]["seen"] if fitting < len(counts) else 0
-    return lexicon.where(F.col("seen") > too_rare).drop("seen").toArrow().combine_chunks()
+    band = F.floor(4 * F.log2("seen"))
+    bands = sorted(lexicon.groupBy(band).count().collect(), reverse=True)
+    fitting = np.searchsorted(np.cumsum([words for _, words in bands]), limit, side="right")
+    too_rare = bands[fitting][0] if fitting < len(bands) else -1
+    return lexicon.where(band > too_rare).drop("seen").toArrow().combine_chunks()

@@ -86,7 +86,8 @@ def mix_sources(
 
     A null source is a source like any other, and one without a positive weight gets nothing.
     Repeated rows are separate documents, and empty documents are never taken. Equal quotients go
-    to the source that sorts first. The same rows and ``seed`` give the same mix.
+    to the source that sorts first. The same rows and ``seed`` give the same mix, and an empty
+    table an empty one. All columns of ``docs`` are kept; in ``usage``, new ones replace namesakes.
 
     Args:
         size: A document's tokens; by default the words in ``text``. Null counts as 0.

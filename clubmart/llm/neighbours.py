@@ -41,7 +41,8 @@ class GraphIndex:
     ) -> "GraphIndex":
         """Index every row, except where the id is null or the vector is null, zero or not finite.
 
-        Repeated rows count once. Vectors shorter than the longest are padded with zeros.
+        Repeated rows count once. Vectors shorter than the longest are padded with zeros. Other
+        columns are ignored, and an empty table gives an index in which nothing is found.
         """
         rows = _usable(embeddings)
         count, dimensions = count_and_dimensions(rows)

@@ -52,7 +52,8 @@ def pack_pieces(
 
     A shard never needs more sequences than best-fit decreasing would. Repeated rows are separate
     pieces, and columns that have the new names are replaced. A row whose ``length`` is null or not
-    from 1 to ``capacity`` fits nowhere and gets nulls.
+    from 1 to ``capacity`` fits nowhere and gets nulls. Pieces of equal length are placed in input
+    order, and an empty table gives no row.
     """
     rows = numbered(pieces, F.col("length").cast("bigint").alias("length"))
     short = rows.where(f"length BETWEEN 1 AND {capacity - 1}").select("row_id", "length")

@@ -60,7 +60,9 @@ def near_duplicate_vectors(
     Rows with the same ``label`` link if the index finds them and their cosine, in double
     precision, is at least ``min_cosine``. Exact copies, repeated rows included, always link. Rows
     with a null label, or whose ``embedding`` is null, zero or not all finite, link with nothing.
-    ``component_id`` is the smallest id that links reach, and the row with that id is ``kept``.
+    ``component_id`` is the smallest id that links reach, and the row with that id is ``kept``;
+    a null id is the smallest only if all are null. Short vectors are padded with zeros, other
+    columns are ignored, and an empty table gives no row.
     """
     is_comparable = has_direction() & F.col("label").isNotNull()
     rows = embeddings.where(is_comparable).select("vec_id", "label", "embedding")

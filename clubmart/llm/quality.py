@@ -51,7 +51,10 @@ class QualityClassifier:
     weights: np.ndarray
 
     def score(self, text: Column | str) -> Column:
-        """The probability that the whole text is good. A null text counts as an empty one."""
+        """The probability that the whole text is good, which depends on nothing but that text.
+
+        A null text counts as an empty one, and gets the score of the intercept alone.
+        """
 
         @F.arrow_udf("double")
         def scored(texts: pa.Array) -> pa.Array:
@@ -74,7 +77,7 @@ def fit_quality_classifier(
     """Learn from the texts of ``docs`` whose ``doc_id`` has a ``label`` of 1 (good) or 0.
 
     Other labels and null ids are ignored. A repeated id counts once, with its lowest label and
-    one of its texts. Without any example, every text scores one half.
+    one of its texts. Other columns are ignored. Without any example, every text scores one half.
 
     Args:
         max_examples: The most labelled ids that are learned from, drawn by hash. This bounds the

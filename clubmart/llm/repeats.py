@@ -50,7 +50,8 @@ def remove_repeats(docs: DataFrame, width: int = 100, bucket_bytes: int = 1 << 1
 
     Earlier means in a document with a smaller id, or earlier in the same one; overlaps count, and
     matches never cross documents. A null text is empty. Null ids come last, and texts that share
-    an id are ordered by their hash. Rows with the same id and text are one document.
+    an id are ordered by their hash. Rows with the same id and text are one document, and get the
+    same result. Other columns are ignored, and an empty table gives no row.
 
     Args:
         bucket_bytes: About how much text is sorted at a time; at four times this, a bucket is

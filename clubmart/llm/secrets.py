@@ -71,6 +71,7 @@ def find_secrets(
     A span has the ``start`` and exclusive ``end`` of a match in code points, and the number and
     ``kind`` of its ``rule``. Spans are ordered by start and then by rule; those of different
     rules may overlap. A null text has none. A column that is already named ``spans`` is replaced.
+    Rows with null or repeated ids are scanned like any other, and an empty table gives no row.
 
     Args:
         index: A stored ``trigram_index`` of ``docs``. Without one, postings are made on the fly.

@@ -58,6 +58,7 @@ def near_duplicate_groups(
     Rows link if their fingerprints differ in at most ``max_distance`` bits, so all texts without
     a word are one group. ``component_id`` is the smallest id that links reach, and null only if
     all those ids are. ``kept`` marks the group's first document by key, with any repeats of it.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no row.
     """
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     rows = written(docs.select("doc_id", *document_key(), fingerprint))
@@ -80,7 +81,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """Exactly one row of each group, with all its columns: one with the smallest ``doc_id``."""
+    """Exactly one row of each group, with all its columns: one with the smallest ``doc_id``.
+
+    A null id loses to any other, and texts that share an id are ordered by their hash.
+    """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     keepers = groups.where("kept").select(*DOCUMENT_KEY).distinct()
     rows = docs.select(*document_key(), F.struct("*").alias("row")).dropDuplicates(DOCUMENT_KEY)

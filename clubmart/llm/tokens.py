@@ -27,7 +27,8 @@ def token_pieces(
 
     Returns per piece ``doc_id``, its number ``piece``, its ``start`` among the document's ids, its
     ``length``, and the ``ids`` as little-endian unsigned 32-bit integers. A null or empty text
-    gives one piece that holds ``end_id`` alone. Repeated rows give repeated pieces.
+    gives one piece that holds ``end_id`` alone. Repeated rows give repeated pieces, a null id
+    stays null, other columns are ignored, and an empty table gives no piece.
 
     Args:
         tokenizer_path: A ``tokenizers`` JSON file, which only the submitting machine needs.

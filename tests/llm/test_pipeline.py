@@ -11,6 +11,7 @@ from clubmart.llm.__main__ import main
 from clubmart.llm.corpus import read_table
 from clubmart.session import written
 from tests.llm.support import odd_documents, table_rows
+from tests.support import assert_survives_lost_shuffles
 
 COLUMNS = {
     queries.packed_pieces: "doc_id bigint, piece int, start bigint, length bigint, "
@@ -47,6 +48,13 @@ def test_mixing_and_secret_scans_run_no_python_in_tasks(spark, small_dir, capsys
     assert not re.search("Python|Arrow|Pandas|ExistingRDD|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize(
+    "query", [queries.packed_pieces, queries.source_mix, queries.nearest_neighbours]
+)
+def test_randomized_steps_are_redone_alike_after_a_loss(spark, small_dir, query):
+    assert_survives_lost_shuffles(spark, lambda: query(spark, small_dir))
+
+
 def test_the_command_line_writes_a_result(spark, small_dir, tmp_path):
     main(["secret_findings", "--data", small_dir, "--out", str(tmp_path / "out")])
     written_rows = spark.read.parquet(str(tmp_path / "out")).count()
