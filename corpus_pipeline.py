@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All
-but the last return the columns that they were given.
+but the last return the columns that they were given, whatever else these are named. Every stage reads
+whole texts, however long, and turns an empty table into an empty one.
 """
 
 import argparse
@@ -20,27 +21,45 @@ from clubmart.session import build_session, written
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose text is in no language that the corpus's labels teach."""
+    """Drop the documents whose text is in no language that the corpus's labels teach.
+
+    Null texts and texts without a letter go. A document with a null ``lang`` or id is judged by its
+    text like any other, and repeated rows share their fate.
+    """
     return keep_identified(docs, fit_language_identifier(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHash fingerprints link."""
+    """Keep the first document of each group whose SimHash fingerprints link.
+
+    First means the smallest id, with null last. Of repeated rows one stays, and so does one of all
+    texts that are null or have no word.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every credential. All documents stay, and ``n_chars`` follows the text."""
+    """Mask every credential. All documents stay, and ``n_chars`` follows the text.
+
+    Null texts stay null, and repeated rows stay repeated.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat whole documents, so that the sources have their target shares."""
+    """Leave out and repeat whole documents, so that the sources have their target shares.
+
+    A document appears up to three times, under its own id. Documents without a word go, a null
+    source is a source of its own, and repeated rows are separate documents.
+    """
     return mix_sources(docs, repeating_weights(docs, SOURCE_WEIGHTS)).documents()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document with its place in a training sequence, and its token ids."""
+    """Every piece of every document with its place in a training sequence, and its token ids.
+
+    Each repeat of a document is packed anew. A null or empty text is one piece: the end id.
+    """
     packed = pack_pieces(training_pieces(docs), SEQUENCE_LENGTH)
     return packed.select(*packed.drop("ids").columns, "ids")
 
