@@ -59,7 +59,8 @@ RULES = BASE_RULES + FORMAT_RULES
 
 _SPANS = "array<struct<start: int, rule: int, end: int, kind: string>>"
 
-# Arrays are summed up in blocks of this length, since each append copies the array.
+# Appending copies an array, and a substring is sought from the start of its text. Working in blocks
+# of this many spans keeps a text with very many secrets from taking quadratic time.
 _BLOCK = 256
 
 
@@ -83,15 +84,7 @@ def redact_secrets(
     docs: DataFrame, rules: Sequence[SecretRule] = RULES, mask: str = "[REDACTED]"
 ) -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by ``mask``; spans that touch share a mask."""
-    between = """aggregate(
-        spans,
-        named_struct('parts', cast(array() AS array<string>), 'end', -1),
-        (done, span) -> named_struct(
-            'parts', if(span.start <= done.end, done.parts, array_append(done.parts, substring(
-                text, greatest(done.end, 0) + 1, span.start - greatest(done.end, 0)))),
-            'end', greatest(done.end, span.end)),
-        done -> array_append(done.parts, substring(text, done.end + 1)))"""
-    masked = F.expr(f"if(size(spans) = 0, text, array_join({between}, {literal(mask)}))")
+    masked = F.expr(f"if(size(spans) = 0, text, array_join({_clean_parts()}, {literal(mask)}))")
     scanned = _with_spans(docs, rules, index=None)
     return restored(scanned.withColumn("row", F.col("row").withField("text", masked)))
 
@@ -125,7 +118,7 @@ def _spans_of(rule: SecretRule, number: int) -> str:
             regexp_extract_all(text, {pattern}, {rule.group})),
         part -> named_struct(
             'gap', length(part.`0`), 'size', length(part.`1`), 'secret', length(part.`2`)))"""
-    ends = _running_sums("transform(parts, part -> part.gap + coalesce(part.size, 0))")
+    ends = _running("{} + {}", "transform(parts, part -> part.gap + coalesce(part.size, 0))")
     spans = f"""zip_with(parts, {ends}, (part, stop) -> if(
         part.secret >= {rule.min_length},
         named_struct(
@@ -134,17 +127,34 @@ def _spans_of(rule: SecretRule, number: int) -> str:
     return _let("parts", parts, f"filter({spans}, span -> span IS NOT NULL)")
 
 
-def _running_sums(numbers: str) -> str:
-    """The running sums of a non-empty int array."""
+def _clean_parts() -> str:
+    """The parts of ``text`` before, between and after its non-empty array of ``spans``."""
+    reached = f"array_prepend({_running('greatest({}, {})', 'spans.end')}, 0)"
+    gaps = f"""filter(
+        zip_with({reached}, array_append(spans.start, length(text)), (a, z) -> struct(a, z)),
+        (gap, n) -> gap.a < gap.z OR n IN (0, size(spans)))"""
+    stretch = "substring(text, gaps[0].a + 1, gaps[size(gaps) - 1].z - gaps[0].a)"
+    parts = "transform(gaps, gap -> substring(stretch, gap.a - gaps[0].a + 1, gap.z - gap.a))"
+    return f"flatten(transform({_blocks(gaps)}, gaps -> {_let('stretch', stretch, parts)}))"
 
-    def sums_before(array: str, base: str) -> str:
-        return f"aggregate({array}, array({base}), (s, n) -> array_append(s, s[size(s) - 1] + n))"
 
-    blocks = f"transform(sequence(1, size(ns), {_BLOCK}), at -> slice(ns, at, {_BLOCK}))"
-    totals = "transform(blocks, block -> aggregate(block, 0, (s, n) -> s + n))"
-    inside = f"slice({sums_before('block', 'bases[b]')}, 2, {_BLOCK})"
-    sums = _let("bases", sums_before(totals, "0"), f"transform(blocks, (block, b) -> {inside})")
-    return f"flatten({_let('blocks', _let('ns', numbers, blocks), sums)})"
+def _running(step: str, numbers: str) -> str:
+    """For each element of a non-empty int array, the result of folding ``step`` from 0 up to it."""
+
+    def folds(array: str, base: str) -> str:
+        folded = step.format("done[size(done) - 1]", "n")
+        return f"aggregate({array}, array({base}), (done, n) -> array_append(done, {folded}))"
+
+    totals = f"transform(blocks, block -> aggregate(block, 0, (m, n) -> {step.format('m', 'n')}))"
+    inside = f"slice({folds('block', 'bases[b]')}, 2, {_BLOCK})"
+    results = _let("bases", folds(totals, "0"), f"transform(blocks, (block, b) -> {inside})")
+    return f"flatten({_let('blocks', _blocks(numbers), results)})"
+
+
+def _blocks(array: str) -> str:
+    """A non-empty array as an array of short arrays."""
+    slices = f"transform(sequence(1, size(whole), {_BLOCK}), at -> slice(whole, at, {_BLOCK}))"
+    return _let("whole", array, slices)
 
 
 def _let(name: str, value: str, body: str) -> str:

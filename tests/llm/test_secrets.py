@@ -126,6 +126,7 @@ def test_redaction_masks_overlaps_once_and_keeps_all_else(spark, corpus):
         "clean é": "clean é",
         f"😀 token: {'a' * 32} and AKIA{'X' * 12}.": "😀 # and #.",
         f"AKIA{'X' * 12}{'b' * 32}": "#",
+        "é token=12345678 " * 20_000: "é # " * 20_000,
     }
     data = corpus(documents=[{"doc_id": n, "text": text} for n, text in enumerate(masked)] * 2)
     docs = read_table(spark, data, "documents")
