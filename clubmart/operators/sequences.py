@@ -2,8 +2,8 @@
 
 A window partitioned by member would send the walk-in account's whole history to one task. Here
 the rows are cut into blocks of about equal size along (key, order), so a hot key spans many
-blocks. Windows run inside each block, and only one row per block travels on to carry the result
-across the cuts.
+blocks. Windows run inside each block. A further shuffle of all rows then brings the first rows of a
+key's blocks together, to carry the result across the cuts, and keeps the others spread by block.
 """
 
 from collections.abc import Mapping, Sequence
