@@ -48,7 +48,7 @@ def test_the_call_list_runs_from_the_grace_period_to_thirty_days_ahead(spark, ta
     data = tables(**sold(*((member, 20230101, end) for member, end in ends)))
     assert rows_of(retention.expiring_agreements(spark, data)) == [
         (1, "std", 1, 1, date(2024, 3, 16), date(2024, 5, 31), 30),
-        (3, "std", 4, 1, date(2023, 12, 1), date(2024, 2, 29), -76),
+        (3, "std", 5, 1, date(2023, 12, 1), date(2024, 2, 29), -76),
     ]
 
 
