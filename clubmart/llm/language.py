@@ -12,7 +12,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubmart.llm.batches import Columns, joined_bytes, map_batches, spread
@@ -117,12 +117,13 @@ def fit_language_identifier(
 
     Args:
         families: Related languages. Any other language is a family of its own.
-        examples_per_language: The most texts of one language that are learned from. They are
-            drawn by a hash of the text, so repeated texts count once.
+        examples_per_language: The size of each language's sample; no machine learns from more than
+            twice this. Texts are drawn by their hash, so repeated ones count once.
         cost: The weight of the hinge loss against that of the margin.
     """
-    labelled = docs.selectExpr("string(text) AS text", "string(lang) AS lang").dropna(subset="lang")
-    counts = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    labelled = docs.selectExpr("string(text) AS text", "string(lang) AS lang").dropna()
+    distinct_texts = labelled.groupBy("lang").agg(F.approx_count_distinct("text"))
+    counts = dict(distinct_texts.take(MAX_LANGUAGES + 1))
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} languages.")
     languages = sorted(counts)
@@ -184,18 +185,20 @@ def _letter_grams(texts: pa.Array) -> SparseRows:
 
 
 def _examples(labelled: DataFrame, counts: dict[str, int], per_language: int) -> DataFrame:
-    """The features of each language's texts with the lowest hashes, ranked by ``place``."""
+    """The features of each language's texts with the lowest hashes.
+
+    A text's ``place`` is the rank that its hash can be expected to have, which needs no sort.
+    """
     languages = sorted(counts)
     number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
-    shares = F.lit([1.5 * per_language / counts[lang] for lang in languages])
+    sizes = F.lit([float(counts[lang]) for lang in languages])
+    place = (F.xxhash64("text") / 2.0**64 + 0.5) * sizes[number]
     drawn = (
-        labelled.select(number.alias("language"), "text", F.xxhash64("text").alias("draw"))
-        .where(F.col("draw") / 2.0**64 + 0.5 <= shares[F.col("language")])
-        .select("language", "draw", _prepared("text").alias("text"))
+        labelled.select(number.alias("language"), place.alias("place"), "text")
+        .where(F.col("place") < per_language)
+        .withColumn("text", _prepared("text"))
         .dropna()
-        .dropDuplicates(["language", "draw"])
-        .withColumn("place", F.row_number().over(Window.partitionBy("language").orderBy("draw")))
-        .where(F.col("place") <= per_language)
+        .dropDuplicates(["language", "place"])
     )
 
     def with_features(batch: pa.RecordBatch) -> Columns:
@@ -207,7 +210,7 @@ def _examples(labelled: DataFrame, counts: dict[str, int], per_language: int) ->
             "values": pa.concat_arrays([rows.as_lists(rows.values) for rows in runs]),
         }
 
-    schema = "language int, place int, features array<int>, values array<float>"
+    schema = "language int, place double, features array<int>, values array<float>"
     return map_batches(drawn, with_features, schema)
 
 
@@ -225,10 +228,11 @@ def _fit_contests(
     roster = pa.table(list(columns), ["contest", "language", "sign", "places"])
     entered = examples.join(
         F.broadcast(examples.sparkSession.createDataFrame(roster)), "language"
-    ).where("place <= places")
+    ).where("place < places")
 
     def fit(group: pa.Table) -> pa.Table:
-        batch = group.sort_by([("language", "ascending"), ("place", "ascending")]).to_batches()[0]
+        ordered = group.sort_by([("place", "ascending"), ("language", "ascending")])
+        (batch,) = ordered[: 2 * per_side].to_batches()
         rows = SparseRows.from_lists(batch["features"], batch["values"])
         weights = fit_svm(rows, batch["sign"].to_numpy(), cost)
         return pa.table({"contest": batch["contest"][:1], "weights": [weights.tobytes()]})
