@@ -79,13 +79,15 @@ def near_duplicate_vectors(
 
     components = connected_components(links.selectExpr("node AS a", "root AS b").where("a != b"))
     linked = links.groupBy("node").agg(F.sum("links").alias("links"))
-    labelled = (
-        nodes.join(linked.join(components, "node"), "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-        .withColumn("n_links", F.expr("copies - 1 + coalesce(links, 0)"))
+    joined = linked.join(components, "node").join(nodes.select("node", "first_id"), "node")
+    leaders = joined.groupBy("component").agg(F.min("first_id").alias("leader"))
+    grouped = written(lookup(joined.drop("first_id"), leaders, ["component"], "inner"))
+    led = nodes.join(grouped, "node", "left").selectExpr(
+        "label",
+        "embedding",
+        "copies - 1 + coalesce(links, 0) AS n_links",
+        "coalesce(leader, first_id) AS component_id",
     )
-    leaders = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    led = lookup(labelled, leaders, ["component"], "inner")
 
     alone = embeddings.where(~is_comparable).selectExpr("vec_id", "0L", "vec_id")
     return (
@@ -157,16 +159,17 @@ def _tiles(signed: DataFrame, index: PivotIndex) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(node, signature))) AS members"))
     )
     later = blocks.selectExpr(*key, "block AS later_block", "members AS later_members")
-    tiles = (
-        blocks.join(later, key)
-        .where("block < later_block OR block = later_block AND size(members) > 1")
-        .selectExpr(
-            "struct(members[0].node AS first, later_block, low, high) AS tile",
-            "if(block = later_block, 0, size(members)) AS split",
-            "if(block = later_block, members, concat(members, later_members)) AS members",
-        )
+    # Few lists have several blocks, so those are found before any members are shuffled.
+    crossings = blocks.drop("members").join(later.drop("later_members"), key)
+    crossings = written(crossings.where("block < later_block"))
+    tile = "struct(members[0].node AS first, {} AS later_block, low, high) AS tile".format
+    within = blocks.where("size(members) > 1").selectExpr(tile("block"), "0 AS split", "members")
+    across = (
+        crossings.join(blocks, [*key, "block"])
+        .join(later, [*key, "later_block"])
+        .selectExpr(tile("later_block"), "size(members)", "concat(members, later_members)")
     )
-    return spread(tiles, "tile")
+    return spread(within.union(across), "tile")
 
 
 def _candidates(tiles: DataFrame, index: PivotIndex) -> DataFrame:
