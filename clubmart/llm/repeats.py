@@ -54,8 +54,8 @@ def remove_repeats(docs: DataFrame, width: int = 100, bucket_bytes: int = 1 << 1
     same result. Other columns are ignored, and an empty table gives no row.
 
     Args:
-        bucket_bytes: About how much text is sorted at a time; at four times this, a bucket is
-            split. The result does not depend on it.
+        bucket_bytes: About how much text is sorted at a time; at three times this, a bucket is
+            split into parts of this size. The result does not depend on it.
     """
     texts = docs.select(
         F.expr("bigint(doc_id) AS doc_id"),
@@ -143,7 +143,8 @@ def _dealt(passages: DataFrame, width: int, bucket_bytes: int) -> DataFrame:
     size = F.sum(F.col("windows") + width - 1)
     buckets = 1 + (passages.agg(size).first()[0] or 0) // bucket_bytes
     bucketed = passages.withColumn("bucket", F.expr(f"pmod(owner, {buckets})"))
-    parts = bucketed.groupBy("bucket").agg(F.ceil(size / (4 * bucket_bytes)).alias("parts"))
+    needed = F.when(size > 3 * bucket_bytes, F.ceil(size / bucket_bytes)).otherwise(1)
+    parts = bucketed.groupBy("bucket").agg(needed.alias("parts"))
     part = F.expr("pmod(xxhash64(sort_id, version, start), parts)")
     return lookup(bucketed, parts, ["bucket"], "inner").withColumn("part", part)
 
