@@ -113,8 +113,9 @@ def mix_sources(
     block_size = max(1, min(max_block_size, int(mean_target / MIN_BLOCKS_PER_SOURCE)))
     blocks = written(_apportioned(sources, block_size, max_epochs, shard_blocks))
     offered = _cut(rows, sources, block_size, max_epochs)
-    slices = lookup(offered, blocks, ["source", "block"], "inner").drop("source", "block")
-    return Mix(rows.drop("draw"), sources, blocks, slices)
+    # The blocks grow with the corpus, but compress so well that Spark would broadcast them.
+    slices = lookup(offered, blocks.hint("merge"), ["source", "block"], "inner")
+    return Mix(rows.drop("draw"), sources, blocks, slices.drop("source", "block"))
 
 
 def _ranked(rows: DataFrame, order: list[str]) -> DataFrame:
