@@ -5,7 +5,7 @@ cut into blocks of equal size. A source bids ``target / (2k + 1)`` for its k-th
 highest quotients win until the mix is full. Every prefix of that ranking is itself a fair
 apportionment, so cutting it into shards gives each shard integer quotas close to the targets.
 
-No step holds a whole source, or all sources, in one task or in the driver.
+No step gathers a whole source, or all sources, in one place.
 """
 
 import math
