@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All
-but the last return the columns that they were given, whatever else these are named. Every stage reads
-whole texts, however long, and turns an empty table into an empty one.
+but the last return the columns that they were given, whatever their names. Every stage reads whole
+texts, however long, and turns an empty table into an empty one.
 """
 
 import argparse
