@@ -38,6 +38,8 @@ MOUNTED_DISK_SETTINGS = {
 
 DEFAULT_DELIVERIES = 3
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 FEED_OPTIONS = {
     # Left to itself, a file stream skips files that are a week older than the newest one.
     "maxFileAge": "36500d",
@@ -53,9 +55,16 @@ def read_feed(spark: SparkSession, table: str, path: str) -> DataFrame:
 
 
 def drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
-    """Run a streaming query until it has processed all that is there."""
-    is_mounted = Folder(spark, checkpoint).locate().startswith("file:")
-    with overridden(spark, STATE_SETTINGS | (MOUNTED_DISK_SETTINGS if is_mounted else {})):
+    """Run a streaming query until it has processed all that is there.
+
+    The first run fixes the number of state stores for good: the session's shuffle partitions, or
+    one per core if it names none. So set them for the data to come.
+    """
+    partitions = spark.conf.get(_PARTITIONS, str(spark.sparkContext.defaultParallelism))
+    settings = STATE_SETTINGS | {_PARTITIONS: partitions}
+    if Folder(spark, checkpoint).locate().startswith("file:"):
+        settings |= MOUNTED_DISK_SETTINGS
+    with overridden(spark, settings):
         query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
     query.awaitTermination()
 
@@ -82,8 +91,7 @@ def replay(
     """Build a streaming job's tables from the warehouse's history, and return its last result.
 
     ``tables`` are delivered to ``<work_dir>/feeds/<table>`` in order of arrival, and the job is
-    started anew after each delivery. Live files can follow in the same folders. The session's
-    shuffle partitions fix the number of state stores for good, so set them for the data to come.
+    started anew after each delivery. Live files can follow in the same folders.
     """
     spark = warehouse.spark
     root = Folder(spark, work_folder(spark, work_dir))
