@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from clubmart.llm import tokens
+from clubmart.llm import packing, tokens
 from clubmart.llm.corpus import read_table
 from clubmart.llm.genetic import Island
 from clubmart.llm.packing import Evolution, assemble_sequences, pack_pieces
@@ -85,11 +85,18 @@ def test_a_crossover_takes_over_whole_bins_and_places_every_item_once():
     island = Island(lengths, 1000, np.random.default_rng(0))
     host, donor = island.founders(1)[0], np.tile(np.arange(30, dtype=np.int32), 3)
 
-    def bins(packing):
-        return {frozenset(np.flatnonzero(packing == number)) for number in set(packing)}
+    def bins(numbers):
+        return {frozenset(np.flatnonzero(numbers == number)) for number in set(numbers)}
 
     for _ in range(20):
         child = island.crossed(host, donor)
         assert child.min() == 0
         assert np.bincount(child, lengths).max() <= 1000
         assert bins(child) & bins(donor) - bins(host)
+
+
+def test_each_islands_best_packing_migrates_to_the_next(spark):
+    rows = [(0, island, [1], [f"best {island}", f"other {island}"]) for island in range(3)]
+    islands = spark.createDataFrame(rows, ["shard", "island", "lengths", "packings"])
+    arrivals = packing._migrated(islands, ring=3).selectExpr("island", "explode(packings)")
+    assert rows_of(arrivals.where("island = 0")) == [(0, "best 0"), (0, "best 2"), (0, "other 0")]
