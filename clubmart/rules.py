@@ -21,6 +21,8 @@ class Rules:
         conversion_days: How long after a consultation a sale may still be credited to it.
         loose_text: Compare names regardless of ASCII case and trailing spaces, as a database with
             a case-blind collation would.
+        shared_accounts: Members that stand for many people, such as the front desks' account for
+            walk-in guests. Streams spread their state over several tasks; no result depends on it.
     """
 
     run_date: date = date(2024, 2, 15)
@@ -43,6 +45,7 @@ class Rules:
     reported_brand: str = "Main"
     reported_foreign_countries: tuple[str, ...] = ("CYM",)
     sales_countries: tuple[str, ...] = ("USA", "CAN")
+    shared_accounts: tuple[int, ...] = (1,)
 
     def months_ago(self, months: int) -> date:
         """The first day of the month that lies ``months`` before that of the run date."""

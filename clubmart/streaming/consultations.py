@@ -1,11 +1,15 @@
 """Consultation counts and same-day conversions that follow the feeds."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
+from clubmart.functions.text import is_among
 from clubmart.measures.consultations import MEASURE_GRAIN, dated_consultations, in_history, visits
 from clubmart.measures.sales import sales
 from clubmart.rules import DEFAULT_RULES, Rules
+from clubmart.sources.files import Folder
 from clubmart.sources.tables import KeyedTable, PublishedTable
 from clubmart.sources.warehouse import Dirs, Warehouse
 from clubmart.streaming.feeds import drain, replay, staged
@@ -17,6 +21,8 @@ CONVERSION_SCHEMA = """
     event_key bigint, customer_key bigint, agreement_id bigint, location_key bigint,
     sale_date date"""
 
+_TILING_FILE = "tiling.json"
+
 
 def update_consultation_counts(warehouse: Warehouse, path: str) -> KeyedTable:
     """Upsert the exact monthly counts that a stream of ``activities`` changes.
@@ -45,11 +51,14 @@ def update_consultation_counts(warehouse: Warehouse, path: str) -> KeyedTable:
     return counts
 
 
-def announce_conversions(warehouse: Warehouse, path: str) -> PublishedTable:
+def announce_conversions(warehouse: Warehouse, path: str, lanes: int = 8) -> PublishedTable:
     """Append each same-day match of streams of ``activities`` and ``relationships`` once.
 
     Both sides lose their repeats before they are joined, so no pair can form twice. The join has
     no watermark: either side may come first, and the other any time later.
+
+    Spark never splits a key of a stateful join. So the visits and the sales of a shared account are
+    each dealt into ``lanes``, and every pair of lanes is a key of its own.
     """
     spark = warehouse.spark
     conversions = PublishedTable(spark, f"{path}/conversions", CONVERSION_SCHEMA)
@@ -64,11 +73,32 @@ def announce_conversions(warehouse: Warehouse, path: str) -> PublishedTable:
     both = staged(attended.unionByName(sold, allowMissingColumns=True), f"{path}/occasions")
     visit_side = both.where("event_key IS NOT NULL").select(*attended.columns).dropDuplicates()
     sale_side = both.where("event_key IS NULL").select(*sold.columns).dropDuplicates()
-    writer = visit_side.join(sale_side, occasion).writeStream.foreachBatch(conversions.append)
-    drain(spark, writer, f"{path}/checkpoint")
+    width = _lanes_of_member(Folder(spark, path), warehouse.rules, lanes)
+    matches = _tiled(visit_side, "visit_lane", "sale_lane", width).join(
+        _tiled(sale_side, "sale_lane", "visit_lane", width), [*occasion, "visit_lane", "sale_lane"]
+    )
+    drain(spark, matches.writeStream.foreachBatch(conversions.append), f"{path}/checkpoint")
     return conversions
 
 
+def _lanes_of_member(folder: Folder, rules: Rules, lanes: int) -> str:
+    """How many lanes a row's member has. State cannot move, so the first run decides for good."""
+    if not folder.exists(_TILING_FILE):
+        tiling = {"accounts": rules.shared_accounts, "lanes": lanes}
+        folder.create_text(_TILING_FILE, json.dumps(tiling))
+    tiling = json.loads(folder.read_text(_TILING_FILE))
+    return f"if({is_among('customer_key', tiling['accounts'])}, {tiling['lanes']}, 1)"
+
+
+def _tiled(side: DataFrame, own: str, other: str, lanes: str) -> DataFrame:
+    """Hash each row to one of its ``own`` lanes, and copy it to all lanes of the ``other`` side."""
+    return side.selectExpr(
+        "*",
+        f"int(pmod(xxhash64({', '.join(side.columns)}), {lanes})) AS {own}",
+        f"explode(sequence(0, {lanes} - 1)) AS {other}",
+    )
+
+
 def stream_scheduled_showed(
     spark: SparkSession, data_dir: Dirs, rules: Rules = DEFAULT_RULES, work_dir: str | None = None
 ) -> DataFrame:

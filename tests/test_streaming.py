@@ -7,8 +7,9 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from clubmart import Warehouse, streaming
+from clubmart import DEFAULT_RULES, Rules, Warehouse, streaming
 from clubmart.expected import expected_sql
+from clubmart.measures import renewed_agreements
 from clubmart.sources.tables import PublishedTable
 from clubmart.streaming import feeds, renewals
 from clubmart.streaming.activities import land_activities
@@ -17,7 +18,7 @@ from clubmart.streaming.feeds import read_feed
 from clubmart.streaming.month_close import close_months
 from clubmart.streaming.payments import update_payment_dates
 from clubmart.streaming.renewals import update_renewals
-from tests.support import assert_matches_sql, rows_of, write_table
+from tests.support import assert_matches_sql, booked, rows_of, sold, write_table
 
 JANUARY = date(2024, 1, 1)
 
@@ -49,11 +50,11 @@ def deliver(spark, tmp_path):
     """Adds rows to live feeds, then runs a job on whatever is new."""
     numbers = count()
 
-    def run(job, data_dir, **rows):
+    def run(job, data_dir, rules=DEFAULT_RULES, **rows):
         for name, delivery in rows.items():
             write_table(tmp_path / name / f"{next(numbers)}.parquet", name, delivery)
         streams = {name: read_feed(spark, name, str(tmp_path / name)) for name in rows}
-        return job(Warehouse(spark, data_dir).with_tables(**streams), str(tmp_path / "job"))
+        return job(Warehouse(spark, data_dir, rules).with_tables(**streams), str(tmp_path / "job"))
 
     return run
 
@@ -82,6 +83,16 @@ def test_a_conversion_is_announced_once_however_late_its_visit(deliver, tables):
         assert rows_of(announced.read()) == [(1, 1, None, 1, date(2024, 1, 10))]
 
 
+def test_a_shared_account_matches_across_lanes_even_if_the_rules_change(deliver, tables):
+    rows = booked(*[(1, 20240110, 7)] * 12) | sold(*[(1, 20240110, 20240410)] * 10)
+    data = tables(**rows)
+    for half, rules in enumerate([Rules(), Rules(shared_accounts=())]):
+        halves = {name: rows[name][half::2] for name in ("activities", "relationships")}
+        announced = deliver(announce_conversions, data, rules, **halves)
+    pairs = rows_of(announced.read().select("event_key", "agreement_id"))
+    assert pairs == [(event, agreement) for event in range(1, 13) for agreement in range(1, 11)]
+
+
 def test_a_month_closes_after_the_tenth_day_and_then_stays_frozen(deliver, tables):
     data = tables(club_events=[{}, {"event_key": 2, "event_id": 2}])
     just_in_time = {"loaded_at": datetime(2024, 2, 10, 23, 59, 59)}
@@ -96,11 +107,11 @@ def test_a_month_closes_after_the_tenth_day_and_then_stays_frozen(deliver, table
 
 
 def test_a_late_sale_withdraws_a_renewal(deliver, tables):
-    def sold(key, day, **terms):
+    def signed(key, day, **terms):
         return {"agreement_key": key, "sale_date_key": day, "start_date_key": day} | terms
 
-    never_expires = sold(2, 20230601, renew_type=3)
-    data = tables(agreements=[sold(1, 20230101), never_expires, sold(3, 20240110)])
+    never_expires = signed(2, 20230601, renew_type=3)
+    data = tables(agreements=[signed(1, 20230101), never_expires, signed(3, 20240110)])
     counts = deliver(update_renewals, data, relationships=[{}, {"agreement_key": 3}])
     assert rows_of(counts.current()) == [("std", 1, JANUARY, 1)]
     counts = deliver(update_renewals, data, relationships=[{"agreement_key": 2}])
