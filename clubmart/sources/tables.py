@@ -236,19 +236,21 @@ class KeyedTable(PublishedTable):
         self.append(rows.selectExpr("*", *marks), batch)
 
     def current(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, optionally only those whose key columns occur in ``matching``.
+        """The current rows, optionally only those whose key columns occur in ``matching``."""
+        changes = self.read() if matching is None else self.changes(matching)
+        return self._latest(changes).drop("revision", "is_deleted")
+
+    def changes(self, matching: DataFrame) -> DataFrame:
+        """The part of the log whose key columns occur in ``matching``.
 
         Those keys are written first, so that Spark knows when they are few enough to be looked
         for without shuffling the table.
         """
-        changes = self.read()
-        if matching is not None:
-            matching = written(matching)
-            for name in set(self._sort_by) & set(matching.columns):
-                values = matching.selectExpr(f"collect_set({name})").first()[0]
-                changes = changes.where(is_among(name, values))
-            changes = changes.join(matching, matching.columns, "left_semi")
-        return self._latest(changes).drop("revision", "is_deleted")
+        changes, matching = self.read(), written(matching)
+        for name in set(self._sort_by) & set(matching.columns):
+            values = matching.selectExpr(f"collect_set({name})").first()[0]
+            changes = changes.where(is_among(name, values))
+        return changes.join(matching, matching.columns, "left_semi")
 
     def _merge(self, version: Version, appended: list[str]) -> list[str]:
         """Rewrite the whole log as its current rows, which sheds outdated and deleted ones."""

@@ -2,6 +2,8 @@
 
 A member's history has no bound, so it is kept in a table and not in one value of a state store.
 That table is sorted by month and member bucket, so a batch skips the parts that it cannot change.
+Of what it reads, it shuffles only the sales that start on a day with a new one, and two of each
+other day, so even the walk-in account's history is never sorted again.
 """
 
 from functools import cached_property
@@ -11,8 +13,9 @@ from pyspark.sql.functions import expr
 
 from clubmart.measures.consultations import MEASURE_GRAIN
 from clubmart.measures.payments import with_terms
-from clubmart.measures.renewals import flag_renewals
+from clubmart.measures.renewals import SALE_ORDER, flag_renewals
 from clubmart.measures.sales import SALE_COLUMNS, paid_stakes, training_agreements
+from clubmart.operators.joins import lookup
 from clubmart.rules import DEFAULT_RULES, Rules
 from clubmart.session import cached, written
 from clubmart.sources.tables import KeyedTable
@@ -44,7 +47,7 @@ class RenewalTracker:
         self.counts = KeyedTable(spark, f"{path}/renewed", RENEWED_SCHEMA, MEASURE_GRAIN)
 
     def add_batch(self, relationships: DataFrame, batch: int) -> None:
-        """Redo the verdicts of a batch's members, then recount the club-months that changed.
+        """Redo the verdicts around a batch's sales, then recount the club-months that changed.
 
         The second step starts from what the first one wrote, so a crash between them loses
         nothing.
@@ -73,14 +76,33 @@ class RenewalTracker:
         stakes = paid_stakes(warehouse, self._agreements)
         with cached(stakes.select(*SALE_COLUMNS).distinct()) as arrived:
             members = arrived.selectExpr("customer_key", _MEMBER_BUCKET).distinct()
-            histories = (
-                self.verdicts.current(matching=members)
-                .unionByName(arrived, allowMissingColumns=True)
-                .groupBy(*SALE_COLUMNS)
-                .agg(expr("max(is_renewal) AS was_renewal"))
-            )
-            flagged = flag_renewals(histories, warehouse.rules).selectExpr("*", _MEMBER_BUCKET)
-            self.verdicts.upsert(flagged.where("is_renewal IS DISTINCT FROM was_renewal"), batch)
+            known = self.verdicts.changes(members).unionByName(arrived, allowMissingColumns=True)
+            around = sales_around(known, arrived, warehouse.rules.strict_renewals)
+            flagged = flag_renewals(around, warehouse.rules).selectExpr("*", _MEMBER_BUCKET)
+            changed = "has_predecessor AND is_renewal IS DISTINCT FROM was_renewal"
+            self.verdicts.upsert(flagged.where(changed), batch)
+
+
+def sales_around(known: DataFrame, arrived: DataFrame, strict: bool) -> DataFrame:
+    """The ``known`` sales that the ``arrived`` ones can follow or precede, with ``was_renewal``.
+
+    A member's start date without a new sale shrinks, ahead of the shuffle, to its first sale, whose
+    verdict may change, and its last, which only informs the next. ``has_predecessor`` is false for
+    the latter. A ``strict`` verdict can depend on any earlier sale, so then none is left out.
+    """
+    day = ["customer_key", "start_date"]
+    sale = ", ".join([*SALE_ORDER, *(name for name in SALE_COLUMNS if name not in SALE_ORDER)])
+    touched = arrived.selectExpr(*day, "true AS is_touched").distinct()
+    return (
+        lookup(known, touched, day)
+        .groupBy(*day, expr(f"if({strict} OR is_touched, struct({sale}), NULL)"))
+        .agg(
+            expr(f"min(struct(struct({sale}) AS sale, -nvl(revision, 0), is_renewal)) AS head"),
+            expr(f"max(struct({sale})) AS tail"),
+        )
+        .selectExpr("head", "posexplode(array_distinct(array(head.sale, tail))) AS (place, sale)")
+        .selectExpr("sale.*", "head.is_renewal AS was_renewal", "place = 0 AS has_predecessor")
+    )
 
 
 def update_renewals(warehouse: Warehouse, path: str) -> KeyedTable:

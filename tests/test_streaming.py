@@ -1,5 +1,6 @@
 """Streaming jobs under crashes, other batch cuts and late rows."""
 
+import random
 from datetime import date, datetime
 from itertools import count
 from unittest.mock import Mock
@@ -128,3 +129,24 @@ def test_a_backlog_takes_several_batches_but_one_pass_over_the_invoices(
     counts = deliver(update_renewals, data, relationships=[{"agreement_key": 2}])
     assert rows_of(counts.current()) == [("std", 1, JANUARY, 1)]
     assert (counts.version().number, renewals.with_terms.call_count) == (2, 1)
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_late_sales_redo_only_their_surroundings(spark, deliver, tables, monkeypatch, strict):
+    monkeypatch.setattr(renewals, "flag_renewals", Mock(wraps=renewals.flag_renewals))
+    draw, rules = random.Random(0), Rules(strict_renewals=strict)
+    starts = [20190110, 20200110, 20210110, 20220110, 20230110] * 20
+    starts += [20190601, 20200110, 20210601, 20220601]
+    sales = [
+        (start, draw.choice([start, 20991231]), draw.randrange(40), draw.choice([0, 3]))
+        for start in starts
+    ]
+    rows = sold(*((1, a, z, {"agreement_id": n, "renew_type": kind}) for a, z, n, kind in sales))
+    data, stakes = tables(**rows), rows["relationships"]
+    for delivery in (stakes[:100], stakes[100:]):
+        counts = deliver(update_renewals, data, rules, relationships=delivery)
+    assert rows_of(counts.current()) == rows_of(renewed_agreements(spark, data, rules))
+    redone, _ = renewals.flag_renewals.call_args.args
+    touched = {sale for sale in sales if strict or sale[0] in starts[100:]}
+    untouched_days = set(starts) - {sale[0] for sale in touched}
+    assert redone.count() == len(touched) + 2 * len(untouched_days)
