@@ -5,6 +5,7 @@ one machine per pair of languages votes, so each only has to learn what sets two
 All machines are fitted side by side, one per task. Prediction is a plain scan without a shuffle.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
@@ -116,7 +117,8 @@ def fit_language_identifier(
     Other columns are ignored, and an empty table teaches no language.
 
     Args:
-        families: Related languages. Any other language is a family of its own.
+        families: Related languages. Any other language is a family of its own. A label with a
+            region or script, such as ``pt-BR`` or ``zh_Hant``, is in the family of its language.
         examples_per_language: The size of each language's sample; no machine learns from more than
             twice this. Texts are drawn by their hash, so repeated ones count once.
         cost: The weight of the hinge loss against that of the margin.
@@ -131,7 +133,8 @@ def fit_language_identifier(
     family_of = {lang: name for name, members in families.items() for lang in members}
     members = defaultdict(list)
     for number, lang in enumerate(languages):
-        members[family_of.get(lang, number)].append(number)
+        code = lang if lang in family_of else re.split("[-_]", lang.lower())[0]
+        members[family_of.get(code, code)].append(number)
     grouped = [tuple(numbers) for numbers in members.values()]
     duels = [((a,), (b,)) for family in grouped for a, b in combinations(family, 2)]
 
