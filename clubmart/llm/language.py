@@ -13,11 +13,12 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubmart.llm.batches import Columns, joined_bytes, map_batches, spread
 from clubmart.llm.linear import FEATURES, SparseRows, featurized, fit_svm, logistic
+from clubmart.llm.saved import load_model, save_model
 
 UNDETERMINED = "und"
 
@@ -47,6 +48,10 @@ _LETTERS_ONLY = np.array(
 # The numbers of the languages on the positive and on the negative side of one machine.
 Contest = tuple[tuple[int, ...], tuple[int, ...]]
 
+_SAVED_SCHEMA = """
+    languages array<string>, families array<array<int>>,
+    contests array<array<array<int>>>, weights array<binary>"""
+
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
@@ -77,6 +82,26 @@ class LanguageIdentifier:
 
         return identified(_prepared(text))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the identifier to a new folder, so that later jobs need no labelled texts."""
+        parts = {
+            "languages": self.languages,
+            "families": self.families,
+            "contests": list(self.machines),
+            "weights": [weights.tobytes() for weights in self.machines.values()],
+        }
+        save_model(spark, path, _SAVED_SCHEMA, parts)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageIdentifier":
+        """The identifier that ``save`` wrote to ``path``."""
+        parts = load_model(spark, path)
+        machines = {
+            tuple(map(tuple, contest)): np.frombuffer(weights, np.float32)
+            for contest, weights in zip(parts["contests"], parts["weights"], strict=True)
+        }
+        return cls(parts["languages"], list(map(tuple, parts["families"])), machines)
+
     def _decide(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
         n_rows = len(rows.offsets) - 1
         chosen, scores = np.zeros(n_rows, int), np.ones(n_rows)

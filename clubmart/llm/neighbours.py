@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clubmart.llm.batches import Columns, changes, map_tasks, offsets_of, ranges, spread
@@ -69,6 +69,17 @@ class GraphIndex:
         schema = "shard bigint, ids array<array<bigint>>, vectors binary, edges binary"
         return cls(written(dealt.applyInArrow(build, schema)), n_shards, dimensions)
 
+    def save(self, path: str) -> None:
+        """Write the index to a new folder, so that later jobs can search without building it."""
+        self.shards.withColumn("dimensions", F.lit(self.dimensions)).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "GraphIndex":
+        """The index that ``save`` wrote to ``path``."""
+        shards = spark.read.parquet(path)
+        last, dimensions = shards.agg(F.max("shard"), F.max("dimensions")).first()
+        return cls(shards.drop("dimensions"), (last or 0) + 1, dimensions or 1)
+
     def search(self, queries: DataFrame, k: int, beam: int = 128) -> DataFrame:
         """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 

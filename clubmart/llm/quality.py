@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubmart.llm.batches import Columns, changes, joined_bytes, map_batches, offsets_of, spread
@@ -21,6 +21,7 @@ from clubmart.llm.linear import (
     fit_svm,
     logistic,
 )
+from clubmart.llm.saved import load_model, save_model
 from clubmart.session import written
 
 CALIBRATION_FOLDS = 3
@@ -66,6 +67,17 @@ class QualityClassifier:
 
         return scored(F.coalesce(text, F.lit("")))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the classifier to a new folder, so that later jobs can score without labels."""
+        parts = {"ratios": self.ratios.tobytes(), "weights": self.weights.tobytes()}
+        save_model(spark, path, "ratios binary, weights binary", parts)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityClassifier":
+        """The classifier that ``save`` wrote to ``path``."""
+        parts = load_model(spark, path)
+        return cls(**{name: np.frombuffer(data, np.float32) for name, data in parts.items()})
+
 
 def fit_quality_classifier(
     docs: DataFrame,

@@ -5,9 +5,9 @@ import pytest
 
 from clubmart.llm import language
 from clubmart.llm.corpus import read_table
-from clubmart.llm.language import fit_language_identifier, keep_identified
+from clubmart.llm.language import LanguageIdentifier, fit_language_identifier, keep_identified
 from clubmart.llm.linear import SparseRows, fit_svm
-from clubmart.llm.quality import fit_quality_classifier
+from clubmart.llm.quality import QualityClassifier, fit_quality_classifier
 from clubmart.llm.queries import predicted_languages, quality_scores
 from tests.llm.support import fold, odd_documents, prose, table_rows
 from tests.support import assert_same_rows, rows_of
@@ -107,3 +107,25 @@ def test_too_many_languages_are_refused(spark):
     docs = spark.range(language.MAX_LANGUAGES + 1).selectExpr("id AS lang", "'word' AS text")
     with pytest.raises(ValueError, match="languages"):
         fit_language_identifier(docs)
+
+
+def test_regions_and_scripts_share_the_family_of_their_language(spark):
+    labels = ["ES", "pt-BR", "zh-Hans", "zh_Hant"]
+    docs = spark.createDataFrame([(lang, prose(lang, 20)) for lang in labels], ["lang", "text"])
+    assert fit_language_identifier(docs).families == [(0, 1), (2, 3)]
+
+
+@pytest.mark.parametrize("learned", ["true", "false"])
+def test_saved_models_score_like_the_fitted_ones(spark, small_dir, tmp_path, learned):
+    docs = read_table(spark, small_dir, "documents")
+    labels = read_table(spark, small_dir, "labels").selectExpr("doc_id", "quality AS label")
+    identifier = fit_language_identifier(docs.where(learned))
+    classifier = fit_quality_classifier(docs, labels.where(learned))
+    identifier.save(spark, str(tmp_path / "language"))
+    classifier.save(spark, str(tmp_path / "quality"))
+    loaded = docs.select(
+        LanguageIdentifier.load(spark, str(tmp_path / "language")).identify("text"),
+        QualityClassifier.load(spark, str(tmp_path / "quality")).score("text"),
+    )
+    fitted = docs.select(identifier.identify("text"), classifier.score("text"))
+    assert loaded.collect() == fitted.collect()

@@ -101,3 +101,14 @@ def test_a_query_gets_all_candidates_if_they_are_few(spark, corpus):
     rows = [*embedded([[1, 0], [-1, 0], [0, 1]]), {"vec_id": 3, "embedding": [4.0]}]
     found = rows_of(nearest_neighbours(spark, corpus(embeddings=rows)))
     assert found == [(0, 1, 3, 1.0), (0, 2, 2, 0.0), (0, 3, 1, -1.0)]
+
+
+@pytest.mark.parametrize("count", [0, 40])
+def test_a_saved_index_answers_like_the_built_one(spark, corpus, tmp_path, count):
+    rows = embedded(np.random.default_rng(5).normal(size=(40, 8)))
+    table = read_table(spark, corpus(embeddings=rows), "embeddings")
+    built = neighbours.GraphIndex.build(table.where(f"vec_id < {count}"), shard_rows=15)
+    built.save(str(tmp_path / "index"))
+    found = rows_of(neighbours.GraphIndex.load(spark, str(tmp_path / "index")).search(table, k=2))
+    assert len(found) == 2 * count
+    assert found == rows_of(built.search(table, k=2))
