@@ -9,7 +9,7 @@ the corpus's suffixes are partitioned by something that a window alone decides:
    therefore travels in one piece, and not once per suffix.
 3. Each bucket's suffixes are sorted by difference cover, and adjacent windows are compared.
 4. A bucket that is too large for a task is sorted in parts. The windows that come first in their
-   part are then merged by a distributed sort, and compared in the same way.
+   part are then merged, and of equal ones only the earliest stays.
 
 Hashes only choose where suffixes are sorted. Bytes decide every match, so the result is exact.
 """
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubmart.llm.batches import (
@@ -196,19 +196,32 @@ def _sorted_in_parts(passages: DataFrame, width: int) -> DataFrame:
 
 
 def _repeats_across_parts(verdicts: DataFrame, width: int) -> DataFrame:
-    """The undecided windows that an earlier one equals. Each part has sent a window only once."""
-    equal_windows = Window.partitionBy("window").orderBy(*DOCUMENT_KEY, "start")
+    """The undecided runs, less the windows that come first in the whole corpus.
+
+    Any number of parts may have sent the same bytes. Equal runs, and then equal windows, shrink to
+    their earliest ahead of each shuffle, so the copies of a passage never meet in one task.
+    """
+    run = [*DOCUMENT_KEY, "start"]
+    undecided = verdicts.where("undecided IS NOT NULL")
+    firsts = (
+        undecided.groupBy("undecided")
+        .agg(F.min(F.struct(*run)).alias("run"))
+        .selectExpr("*", f"explode(sequence(0, length(undecided) - {width})) AS step")
+        .selectExpr("run", "step", f"substring(undecided, step + 1, {width}) AS window")
+        .groupBy("window")
+        .agg(F.expr("min(struct(run, step)) AS first"))
+        .select("first.run.*", "first.step")
+        .groupBy(*run)
+        .agg(F.expr("sort_array(collect_list(step)) AS steps"))
+    )
+    gaps = """zip_with(
+        array_prepend(coalesce(steps, array()), -1),
+        array_append(coalesce(steps, array()), windows),
+        (a, z) -> named_struct('start', start + a + 1, 'windows', z - a - 1))"""
     return (
-        verdicts.where("undecided IS NOT NULL")
-        .selectExpr("*", "explode(sequence(0, windows - 1)) AS step")
-        .selectExpr(
-            *DOCUMENT_KEY,
-            "start + step AS start",
-            f"substring(undecided, step + 1, {width}) AS window",
-        )
-        .withColumn("place", F.row_number().over(equal_windows))
-        .where("place > 1")
-        .selectExpr(*DOCUMENT_KEY, "start", "1 AS windows")
+        undecided.drop("undecided")
+        .join(firsts, run, "left")
+        .selectExpr(*DOCUMENT_KEY, f"inline(filter({gaps}, gap -> gap.windows > 0))")
     )
 
 

@@ -67,3 +67,16 @@ def test_hot_passages_in_split_buckets_and_segments(spark, monkeypatch, width):
     rows = repeats.remove_repeats(frame, width, bucket_bytes=500).collect()
     found = [(key, size, list(map(tuple, spans)), bytes(kept)) for key, size, spans, kept in rows]
     assert sorted(found) == sorted(plain_removals(docs, width))
+
+
+def test_near_copies_over_many_parts_keep_one_passage_and_every_edit(spark):
+    passage = prose("copied", 120)
+    edited = (f"{passage[:place]}<{place}>{passage[place:]}" for place in range(0, 600, 7))
+    docs = list(enumerate([*edited, *[passage] * 200]))
+    frame = spark.createDataFrame(docs[::-1], "doc_id int, text string")
+    removals = repeats.remove_repeats(frame, bucket_bytes=2000)
+    found = [
+        (key, size, list(map(tuple, spans)), bytes(kept))
+        for key, size, spans, kept in removals.collect()
+    ]
+    assert sorted(found) == plain_removals(docs, 100)
