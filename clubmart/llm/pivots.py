@@ -5,8 +5,12 @@ described by its nearest pivots, and posted to one inverted list for each pair a
 nearest. Vectors on one list that share enough pivots are candidates, and only those fetch their
 embeddings for an exact cosine.
 
-The pivots grow with the square root of the vectors, so lists stay short. A crowded list is cut
-into tiles, which hand on link counts and a spanning forest instead of their links.
+The pivots grow with the square root of the vectors, so lists stay short. A long list is cut into
+tiles, which hand on link counts and a spanning forest instead of their links.
+
+A large group of near copies draws a pivot into its middle. The vectors within half the linking
+angle of a pivot are its crowd: by the triangle inequality they all link with each other, so they
+are counted instead of paired, and meet only the vectors outside their crowd.
 """
 
 import math
@@ -16,7 +20,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubmart.llm.batches import Columns, map_batches, spread, stacked
@@ -29,6 +33,9 @@ from clubmart.session import written
 # How many cosines between vectors and pivots a task holds at a time.
 COSINES_AT_ONCE = 1 << 21
 
+# A crowd ends this far inside the cosine that proves its links, which outweighs any rounding.
+CROWD_MARGIN = 1e-9
+
 
 @dataclass(frozen=True)
 class PivotIndex:
@@ -73,9 +80,10 @@ def near_duplicate_vectors(
     )
     pivots = _choose_pivots(nodes, min_cosine, index)
     index = _narrowed(index, len(pivots))
-    signed = nodes.select("node", "label", _signature(nodes, pivots, index).alias("signature"))
-    candidates = _candidates(_tiles(written(signed), index), index)
-    links = written(_verified(candidates, nodes, pivots.shape[1], min_cosine))
+    signed = written(_signed(nodes, pivots, min_cosine, index))
+    candidates = _candidates(_tiles(signed, index), index)
+    verified = _verified(candidates, nodes, pivots.shape[1], min_cosine)
+    links = written(verified.unionByName(_links_inside_crowds(signed)))
 
     components = connected_components(links.selectExpr("node AS a", "root AS b").where("a != b"))
     linked = links.groupBy("node").agg(F.sum("links").alias("links"))
@@ -101,7 +109,8 @@ def near_duplicate_vectors(
 def _choose_pivots(nodes: DataFrame, min_cosine: float, index: PivotIndex) -> np.ndarray:
     """Sampled vectors, topped up with random directions, that keep their distance from each other.
 
-    Pivots from inside a crowd of near copies would appear in a different order to each of them.
+    Several pivots among near copies would appear in a different order to each of them, so sampled
+    vectors that link are averaged into one.
     """
     count, dimensions = count_and_dimensions(nodes)
     wanted = min(index.max_pivots, 8 * index.signature + math.isqrt(16 * count))
@@ -112,11 +121,17 @@ def _choose_pivots(nodes: DataFrame, min_cosine: float, index: PivotIndex) -> np
     offered = np.vstack([as_matrix(sample.combine_chunks(), dimensions), spare])
 
     too_close = min(max(2 * min_cosine**2 - 1, 0.5), 0.95)
-    pivots, taken = np.empty((wanted, dimensions), np.float32), 0
+    (firsts, sums), taken = np.empty((2, wanted, dimensions), np.float32), 0
     for vector in unit_rows(offered).astype(np.float32):
-        if taken < wanted and (pivots[:taken] @ vector < too_close).all():
-            pivots[taken], taken = vector, taken + 1
-    return pivots[:taken]
+        cosines = firsts[:taken] @ vector
+        if (cosines < too_close).all():
+            firsts[taken] = sums[taken] = vector
+            taken += 1
+        elif cosines.max() >= min_cosine:
+            sums[cosines.argmax()] += vector
+        if taken == wanted:
+            break
+    return unit_rows(sums[:taken])
 
 
 def _narrowed(index: PivotIndex, n_pivots: int) -> PivotIndex:
@@ -125,49 +140,75 @@ def _narrowed(index: PivotIndex, n_pivots: int) -> PivotIndex:
     return replace(index, **{name: min(getattr(index, name), n_pivots) for name in names})
 
 
-def _signature(nodes: DataFrame, pivots: np.ndarray, index: PivotIndex) -> Column:
-    """The numbers of the pivots nearest to ``embedding``, in order."""
+def _signed(
+    nodes: DataFrame, pivots: np.ndarray, min_cosine: float, index: PivotIndex
+) -> DataFrame:
+    """Each node's ``signature`` of nearest pivots, and the one whose ``crowd`` it is in, if any."""
     shared = nodes.sparkSession.sparkContext.broadcast(pivots)
     step, dimensions = max(1, COSINES_AT_ONCE // len(pivots)), pivots.shape[1]
+    half_angle_cosine = math.sqrt((1 + min_cosine) / 2)
+    passed_on = ("node", "label", "copies")
 
-    @F.arrow_udf("array<int>")
-    def signature(embeddings: pa.Array) -> pa.Array:
-        units = unit_rows(as_matrix(embeddings, dimensions)).astype(np.float32)
+    @F.arrow_udf("signature array<int>, crowd int")
+    def sign(embeddings: pa.Array) -> pa.Array:
+        units = unit_rows(as_matrix(embeddings, dimensions))
         signatures = np.empty((len(units), index.signature), np.int32)
         for start in range(0, len(units), step):
-            remoteness = -units[start : start + step] @ shared.value.T
+            remoteness = -units[start : start + step].astype(np.float32) @ shared.value.T
             near = np.argpartition(remoteness, index.signature - 1)[:, : index.signature]
             order = np.argsort(np.take_along_axis(remoteness, near, axis=1))
             signatures[start : start + step] = np.take_along_axis(near, order, axis=1)
+        centres = unit_rows(shared.value[signatures[:, 0]].astype(np.float64))
+        is_outside = np.vecdot(units, centres) < half_angle_cosine + CROWD_MARGIN
         offsets = np.arange(len(units) + 1) * index.signature
-        return pa.ListArray.from_arrays(offsets, signatures.ravel())
+        columns = [
+            pa.ListArray.from_arrays(offsets, signatures.ravel()),
+            pa.array(signatures[:, 0], mask=is_outside),
+        ]
+        return pa.StructArray.from_arrays(columns, ["signature", "crowd"])
+
+    return nodes.select(*passed_on, sign("embedding").alias("found")).select(*passed_on, "found.*")
 
-    return signature("embedding")
+
+def _links_inside_crowds(signed: DataFrame) -> DataFrame:
+    """Each ``node`` of a crowd with the other rows that it ``links`` to there, and its ``root``."""
+    members = signed.where("crowd IS NOT NULL").drop("signature")
+    crowds = members.groupBy("label", "crowd").agg(
+        F.sum("copies").alias("size"), F.min("node").alias("root")
+    )
+    sized = lookup(members, crowds, ["label", "crowd"], "inner")
+    return sized.selectExpr("node", "root", "size - copies AS links")
 
 
 def _tiles(signed: DataFrame, index: PivotIndex) -> DataFrame:
-    """The inverted lists in tiles: one block's ``members``, or two blocks' parted at ``split``."""
+    """The inverted lists in tiles: one block's ``members``, or two blocks' parted at ``split``.
+
+    A crowd's blocks are one ``party`` and never meet. Any other block is a party of its own.
+    """
     pairs = ", ".join(
         f"struct(least(signature[{i}], signature[{j}]), greatest(signature[{i}], signature[{j}]))"
         for i, j in combinations(range(index.posted), 2)
     )
     key = ["label", "low", "high"]
-    postings = signed.selectExpr("*", f"inline(array({pairs})) AS (low, high)")
+    postings = signed.drop("copies").selectExpr("*", f"inline(array({pairs})) AS (low, high)")
     blocks = written(
-        in_blocks(postings, [*key, "node"], index.block_rows)
-        .groupBy(*key, "block")
+        in_blocks(postings, [*key, "crowd", "node"], index.block_rows)
+        .groupBy(*key, "block", F.expr("coalesce(-1 - crowd, block) AS party"))
         .agg(F.expr("sort_array(collect_list(struct(node, signature))) AS members"))
+        .drop("block")
     )
-    later = blocks.selectExpr(*key, "block AS later_block", "members AS later_members")
-    # Few lists have several blocks, so those are found before any members are shuffled.
-    crossings = blocks.drop("members").join(later.drop("later_members"), key)
-    crossings = written(crossings.where("block < later_block"))
-    tile = "struct(members[0].node AS first, {} AS later_block, low, high) AS tile".format
-    within = blocks.where("size(members) > 1").selectExpr(tile("block"), "0 AS split", "members")
+    later = blocks.selectExpr(*key, "party AS later_party", "members AS later_members")
+    # Few lists have several parties, so those are found before any members are shuffled.
+    parties = blocks.drop("members").distinct()
+    crossings = parties.join(parties.withColumnRenamed("party", "later_party"), key)
+    crossings = written(crossings.where("party < later_party"))
+    tile = "struct(members[0].node AS first, {}[0].node AS other, low, high) AS tile".format
+    within = blocks.where("party >= 0 AND size(members) > 1")
+    within = within.selectExpr(tile("members"), "0 AS split", "members")
     across = (
-        crossings.join(blocks, [*key, "block"])
-        .join(later, [*key, "later_block"])
-        .selectExpr(tile("later_block"), "size(members)", "concat(members, later_members)")
+        crossings.join(blocks, [*key, "party"])
+        .join(later, [*key, "later_party"])
+        .selectExpr(tile("later_members"), "size(members)", "concat(members, later_members)")
     )
     return spread(within.union(across), "tile")
 
@@ -175,7 +216,8 @@ def _tiles(signed: DataFrame, index: PivotIndex) -> DataFrame:
 def _candidates(tiles: DataFrame, index: PivotIndex) -> DataFrame:
     """The members of each tile that have candidates there, with one bit for each of the others.
 
-    A pair meets on every list that both are on, and counts only on the one of lowest pivots.
+    The bits are in the order of the nodes. A pair meets on every list that both are on, and counts
+    only on the one of lowest pivots.
     """
 
     def pair_up(signatures: np.ndarray, high: int, split: int) -> np.ndarray:
@@ -190,21 +232,18 @@ def _candidates(tiles: DataFrame, index: PivotIndex) -> DataFrame:
     def retrieve(batch: pa.RecordBatch) -> Columns:
         members, highs = batch["members"].flatten(), batch["tile"].field("high").to_pylist()
         signatures = members.field("signature").flatten().to_numpy().reshape(len(members), -1)
-        rows, chosen, partners = [], [], []
+        numbers, rows, chosen, partners = members.field("node").to_numpy(), [], [], []
         for row, span in enumerate(_spans(batch)):
             pairs = pair_up(signatures[span], highs[row], batch["split"][row].as_py())
             paired = np.flatnonzero(pairs.any(axis=1))
+            paired = paired[np.argsort(numbers[span][paired])]
             rows += [row] * len(paired)
             chosen += (span.start + paired).tolist()
             partners += map(bytes, np.packbits(pairs[paired][:, paired], axis=1))
         rows, chosen = np.array(rows, int), np.array(chosen, int)
-        return {
-            "tile": batch["tile"].take(rows),
-            "node": members.field("node").take(chosen),
-            "partners": partners,
-        }
+        return {"tile": batch["tile"].take(rows), "node": numbers[chosen], "partners": partners}
 
-    tile = "struct<first: bigint, later_block: bigint, low: int, high: int>"
+    tile = "struct<first: bigint, other: bigint, low: int, high: int>"
     return map_batches(tiles, retrieve, f"tile {tile}, node bigint, partners binary")
 
 

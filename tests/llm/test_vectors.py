@@ -1,11 +1,12 @@
 """Both vector indexes against the cosines of all pairs."""
 
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from clubmart.llm import neighbours
+from clubmart.llm import neighbours, pivots
 from clubmart.llm.corpus import read_table
 from clubmart.llm.graph import NO_EDGE, GraphShape, build_graph
 from clubmart.llm.pivots import PivotIndex, near_duplicate_vectors
@@ -46,6 +47,25 @@ def test_links_of_a_crowd_a_chain_and_odd_rows_are_counted_once(spark, corpus):
     assert_same_rows(rows_of(found), plain_components(rows))
 
 
+def test_a_tight_crowd_is_counted_without_pairs_and_still_meets_its_fringe(
+    spark, corpus, monkeypatch
+):
+    monkeypatch.setattr(pivots, "_candidates", Mock(wraps=pivots._candidates))
+    random = np.random.default_rng(4)
+    loners = random.normal(size=(100, 32))
+    crowd = loners[0] + random.normal(0, 0.02, (1500, 32))
+    fringe = loners[0] + random.normal(size=(30, 32)) * np.linspace(0.08, 0.25, 30)[:, None]
+    rows = embedded([*loners, *crowd, *crowd[:20], *fringe])
+    table = read_table(spark, corpus(embeddings=rows), "embeddings")
+    found = near_duplicate_vectors(table, index=PivotIndex(block_rows=64))
+    assert_same_rows(rows_of(found), plain_components(rows))
+
+    tiles, _ = pivots._candidates.call_args.args
+    pairs = "if(split = 0, pow(size(members), 2) / 2, split * (size(members) - split))"
+    lists_per_vector = 15
+    assert tiles.selectExpr(f"sum({pairs})").first()[0] < 40 * lists_per_vector * len(rows)
+
+
 @pytest.mark.parametrize("dimensions", [2, 64])
 def test_links_at_the_threshold_are_found_and_none_below_it(spark, corpus, dimensions):
     random = np.random.default_rng(1)
