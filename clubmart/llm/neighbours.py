@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by cosine, over sharded robust-pruned graphs.
 
 The vectors are dealt by hash into shards of bounded size, and one task builds each shard's graph.
-Queries travel to every shard in blocks. Beam search proposes each shard's nearest points, these
-are scored exactly, and a top-k per query merges the shards.
+Queries travel to every shard in blocks, and a shard is copied until each copy has a bounded number
+of them. Beam search proposes each shard's nearest points, these are scored exactly, and a top-k per
+query merges the shards.
 """
 
 from collections.abc import Iterator
@@ -20,8 +21,9 @@ from clubmart.session import written
 
 DEFAULT_SHAPE = GraphShape()
 
-# About how many queries meet a shard at a time.
+# About how many queries meet a shard at a time, and how many such blocks one copy of it answers.
 BLOCK_QUERIES = 4096
+BLOCKS_PER_COPY = 32
 
 
 @dataclass(frozen=True)
@@ -89,11 +91,15 @@ class GraphIndex:
         """
         rows = _usable(queries)
         count, dimensions = count_and_dimensions(rows)
-        block = F.expr(f"pmod(xxhash64(vec_id, embedding), {count // BLOCK_QUERIES + 1})")
+        last_block = count // BLOCK_QUERIES
         blocks = (
-            rows.groupBy(block)
+            rows.groupBy(F.expr(f"pmod(xxhash64(vec_id, embedding), {last_block + 1}) AS block"))
             .agg(F.expr("collect_set(struct(vec_id, embedding)) AS queries"))
-            .selectExpr("queries", f"explode(sequence(0L, {self.n_shards - 1}L)) AS shard")
+            .selectExpr("queries", f"block DIV {BLOCKS_PER_COPY} AS copy")
+            .selectExpr("*", f"explode(sequence(0L, {self.n_shards - 1}L)) AS shard")
+        )
+        copies = self.shards.selectExpr(
+            "*", f"explode(sequence(0L, {last_block // BLOCKS_PER_COPY}L)) AS copy"
         )
         padded, indexed = max(dimensions, self.dimensions), self.dimensions
 
@@ -106,7 +112,8 @@ class GraphIndex:
                     some = slice(start, start + SEARCHES_AT_ONCE)
                     yield shard.nearest(ids[some], units[some], k, max(beam, k + 1))
 
-        visits = spread(blocks, "shard").join(self.shards, "shard")
+        # Spark estimates both sides at their size before copying, and might broadcast either.
+        visits = spread(blocks, "shard", "copy").join(copies.hint("merge"), ["shard", "copy"])
         by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (
             map_tasks(visits, search, "query_id bigint, vec_id bigint, score double")

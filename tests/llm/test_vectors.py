@@ -93,6 +93,7 @@ def test_pruning_keeps_edges_out_of_a_crowd():
 
 def test_search_over_shards_recalls_the_nearest_with_exact_scores(spark, corpus, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 100)
+    monkeypatch.setattr(neighbours, "BLOCKS_PER_COPY", 3)
     random = np.random.default_rng(3)
     vectors = random.normal(size=(3000, 64))
     vectors[::3] = vectors[0] + random.normal(0, 0.05, (1000, 64))
