@@ -7,7 +7,7 @@ All machines are fitted side by side, one per task. Prediction is a plain scan w
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -74,7 +74,7 @@ class LanguageIdentifier:
             langs, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
             if self.languages and texts.null_count < len(texts):
                 lettered = texts.is_valid().to_numpy(zero_copy_only=False)
-                runs = [self._decide(rows) for rows in featurized(texts.drop_null(), _letter_grams)]
+                runs = [self._decide(rows) for rows in _profiles(texts.drop_null())]
                 winners, scores[lettered] = map(np.concatenate, zip(*runs, strict=True))
                 langs[lettered] = np.array(self.languages, object)[winners]
             columns = [pa.array(langs, pa.string()), pa.array(scores)]
@@ -193,8 +193,14 @@ def _prepared(text: Column | str) -> Column:
     return F.when(F.rlike(text, F.lit(r"\p{L}")), F.lower(text))
 
 
+def _profiles(texts: pa.Array) -> Iterator[SparseRows]:
+    """The roots of the texts' n-gram counts, scaled to length one, a short run at a time."""
+    for counts in featurized(texts, _letter_grams):
+        yield counts.normalized(np.sqrt(counts.values))
+
+
 def _letter_grams(texts: pa.Array) -> SparseRows:
-    """The root of how often each run of two to four bytes occurs, with non-letters as one space."""
+    """How often each run of two to four bytes occurs, with non-letters as one space."""
     data, sizes = joined_bytes(texts, b" ", b" ")
     data = _LETTERS_ONLY.take(data)
     rows = np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes)
@@ -208,8 +214,7 @@ def _letter_grams(texts: pa.Array) -> SparseRows:
         inside = rows[:-extra] == rows[extra:]
         grams.append(gram[inside])
         owners.append(rows[extra:][inside])
-    counts = SparseRows.counted(np.concatenate(owners), np.concatenate(grams), len(sizes))
-    return counts.normalized(np.sqrt(counts.values))
+    return SparseRows.counted(np.concatenate(owners), np.concatenate(grams), len(sizes))
 
 
 def _examples(labelled: DataFrame, counts: dict[str, int], per_language: int) -> DataFrame:
@@ -230,7 +235,7 @@ def _examples(labelled: DataFrame, counts: dict[str, int], per_language: int) ->
     )
 
     def with_features(batch: pa.RecordBatch) -> Columns:
-        runs = list(featurized(batch["text"], _letter_grams))
+        runs = list(_profiles(batch["text"]))
         return {
             "language": batch["language"],
             "place": batch["place"],

@@ -1,9 +1,14 @@
 """The quality classifier and the language identifier, on documents that they never saw."""
 
+from unittest.mock import patch
+
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from clubmart.llm import language
+from clubmart.llm import language, linear, quality
 from clubmart.llm.corpus import read_table
 from clubmart.llm.language import LanguageIdentifier, fit_language_identifier, keep_identified
 from clubmart.llm.linear import SparseRows, fit_svm
@@ -39,6 +44,21 @@ def test_coordinate_descent_reaches_the_lowest_hinge_objective():
         assert objective(moved) > objective(weights) - 1e-3
 
 
+@pytest.mark.parametrize("features", [language._letter_grams, quality._token_grams])
+@settings(deadline=None, database=None)
+@given(st.integers(0, 2**32), st.integers(1, 60))
+def test_long_texts_have_the_same_counts_in_pieces_as_in_one(features, seed, piece_bytes):
+    random = np.random.default_rng(seed)
+    parts = ["a", "a ", "B", "Ab ", "é", "7", "!", " ", "\n\n", " " * 70, "x" * 70]
+    texts = pa.array(["".join(random.choice(parts, size)) for size in (150, 0, 3, 60, 1)])
+    with patch.object(linear, "RUN_BYTES", piece_bytes):
+        runs = list(linear.featurized(texts, features))
+    whole = features(texts)
+    for name in ("features", "values"):
+        pieced = pa.concat_arrays([rows.as_lists(getattr(rows, name)) for rows in runs])
+        assert pieced.equals(whole.as_lists(getattr(whole, name)))
+
+
 def test_quality_is_learned_without_the_held_out_labels(spark, corpus, medium_dir):
     docs = [*table_rows(medium_dir, "documents"), *odd_documents()]
     truth = {row["doc_id"]: row["quality"] for row in table_rows(medium_dir, "labels")}
