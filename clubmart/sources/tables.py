@@ -16,7 +16,6 @@ from pyspark.sql.functions import col, explode, expr, lit
 from pyspark.sql.types import StructType
 
 from clubmart.functions.text import is_among
-from clubmart.session import written
 from clubmart.sources.files import Folder
 
 # Appended folders are merged into one whenever this many have gathered.
@@ -243,10 +242,10 @@ class KeyedTable(PublishedTable):
     def changes(self, matching: DataFrame) -> DataFrame:
         """The part of the log whose key columns occur in ``matching``.
 
-        Those keys are written first, so that Spark knows when they are few enough to be looked
-        for without shuffling the table.
+        ``matching`` is read several times and should come from cached or written rows. Spark then
+        also knows when the keys are few enough to be looked for without shuffling the table.
         """
-        changes, matching = self.read(), written(matching)
+        changes = self.read()
         for name in set(self._sort_by) & set(matching.columns):
             values = matching.selectExpr(f"collect_set({name})").first()[0]
             changes = changes.where(is_among(name, values))

@@ -3,6 +3,7 @@
 import random
 from datetime import date, datetime
 from itertools import count
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from clubmart import DEFAULT_RULES, Rules, Warehouse, streaming
 from clubmart.expected import expected_sql
 from clubmart.measures import renewed_agreements
+from clubmart.session import shared_folder
 from clubmart.sources.tables import PublishedTable
 from clubmart.streaming import feeds, renewals
 from clubmart.streaming.activities import land_activities
@@ -120,15 +122,18 @@ def test_a_late_sale_withdraws_a_renewal(deliver, tables):
 
 
 def test_a_backlog_takes_several_batches_but_one_pass_over_the_invoices(
-    deliver, tables, tmp_path, monkeypatch
+    spark, deliver, tables, tmp_path, monkeypatch
 ):
     monkeypatch.setitem(feeds.FEED_OPTIONS, "maxBytesPerTrigger", 1)
     monkeypatch.setattr(renewals, "with_terms", Mock(wraps=renewals.with_terms))
     data = tables(agreements=[{}, {"agreement_key": 2, "agreement_id": 2}])
     write_table(tmp_path / "relationships/waiting.parquet", "relationships", [{}])
+    scratch = Path(shared_folder(spark))
+    earlier = set(scratch.iterdir())
     counts = deliver(update_renewals, data, relationships=[{"agreement_key": 2}])
     assert rows_of(counts.current()) == [("std", 1, JANUARY, 1)]
     assert (counts.version().number, renewals.with_terms.call_count) == (2, 1)
+    assert len(set(scratch.iterdir()) - earlier) == 1
 
 
 @pytest.mark.parametrize("strict", [False, True])
