@@ -1,6 +1,7 @@
 """Where the mart lives: its table, its logs, and its names in the catalog."""
 
 import hashlib
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import replace
@@ -15,6 +16,8 @@ from clubmart.sources.schemas import MEASURE_COLUMNS, mart_schema
 from clubmart.sources.tables import MonthlyTable, Version
 from clubmart.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 VIEW_COLUMNS = ("club_number", "first_day", "last_day", *MEASURE_COLUMNS)
 
 
@@ -138,5 +141,12 @@ def copied_store(warehouse: Warehouse, work_dir: str | None, table_name: str | N
 
 
 def open_run_key(warehouse: Warehouse) -> int:
-    """The key of the latest run in the warehouse's log, which the scheduler opened for today."""
-    return warehouse.table("load_runs").selectExpr("coalesce(max(log_key), 1)").first()[0]
+    """The key of the latest run in the warehouse's log, which the scheduler opened for today.
+
+    Warns if that run began after the rules' run date, as it does when a caller forgets to set one.
+    """
+    latest = ("coalesce(max(log_key), 1)", "date(max_by(start_time, log_key))")
+    run_key, began = warehouse.table("load_runs").selectExpr(*latest).first()
+    if began and began > (run_date := warehouse.rules.run_date):
+        logger.warning("Run %s began on %s, but Rules.run_date is %s", run_key, began, run_date)
+    return run_key

@@ -12,7 +12,7 @@ from clubmart.plans.backfill import backfill, fill_gaps
 from clubmart.plans.errors import BadDateKeyError, KeyViolationError, LoadFailedError
 from clubmart.plans.load import catch_up, run_load
 from clubmart.plans.refresh import refresh_new_arrivals
-from clubmart.plans.store import MartStore, continued_store
+from clubmart.plans.store import MartStore, continued_store, open_run_key
 from clubmart.sources.schemas import MEASURE_COLUMNS
 from clubmart.sources.tables import ConcurrentWriteError
 from clubmart.sources.warehouse import FEED_TABLES
@@ -328,3 +328,10 @@ def test_the_export_has_a_folder_per_month_and_replaces_itself(spark, tables, tm
     assert rows_of(export.groupBy("first_day").count()) == [(None, 13), (DECEMBER, 13)]
     folders = {Path(name).parent.name for name in export.inputFiles()}
     assert folders == {"first_day=2023-12-01", "first_day=__HIVE_DEFAULT_PARTITION__"}
+
+
+@pytest.mark.parametrize(("day", "is_warned"), [(15, False), (16, True)])
+def test_a_run_date_before_the_open_run_is_warned_about(spark, tables, caplog, day, is_warned):
+    data = tables(load_runs=[{"log_key": 7, "start_time": datetime(2024, 2, day, 23)}])
+    assert open_run_key(Warehouse(spark, data)) == 7
+    assert ("Rules.run_date is 2024-02-15" in caplog.text) == is_warned
