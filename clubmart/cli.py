@@ -22,7 +22,7 @@ from clubmart.plans.refresh import refresh_measures, refresh_new_arrivals
 from clubmart.plans.restatement import restate
 from clubmart.plans.store import MartStore, continued_store
 from clubmart.rules import Rules
-from clubmart.session import build_session
+from clubmart.session import build_session, scratch_space
 from clubmart.sources.warehouse import Warehouse
 from clubmart.streaming.activities import land_activities
 from clubmart.streaming.consultations import announce_conversions, update_consultation_counts
@@ -129,12 +129,13 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = QUERIES[args.name]
     writes = "work_dir" in inspect.signature(query).parameters
     options = {"work_dir": args.work_dir} if writes else {}
-    with warnings.catch_warnings(action="error", category=LoadRejectedWarning):
-        rows = query(spark, args.data, _rules(args), **options)
-    if args.out:
-        rows.write.parquet(args.out)
-    else:
-        rows.show(truncate=40)
+    with scratch_space(spark):
+        with warnings.catch_warnings(action="error", category=LoadRejectedWarning):
+            rows = query(spark, args.data, _rules(args), **options)
+        if args.out:
+            rows.write.parquet(args.out)
+        else:
+            rows.show(truncate=40)
 
 
 def _dated_run(text: str) -> tuple[int, date]:

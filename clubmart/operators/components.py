@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from clubmart.operators.joins import lookup
-from clubmart.session import written
+from clubmart.session import written, written_alone
 
 # How many Arrow batches of edges a task holds in memory at a time.
 BATCHES_AT_ONCE = 50
@@ -25,8 +25,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node that got several such roots links them, and these links are the next pass's edges, until
     none is left. Chains shorten by a constant factor per pass, complete components drop out, and
     a hub sends on one row per task, not one per neighbour. Tasks sort their edges first, so
-    that one which is run again after a loss hands on the same roots.
+    that one which is run again after a loss hands on the same roots. Only the labels stay on disk.
     """
+    return written_alone(edges.sparkSession, lambda: _labels(edges))
+
+
+def star_forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of the int64 edges (a, b), and for each the lowest-ranked node that it reaches."""
+    ends = np.concatenate([a, b])
+    _, first, ranks = np.unique(ends * _SCRAMBLE, return_index=True, return_inverse=True)
+    nodes, links, parent = ends[first], ranks.reshape(2, -1), np.arange(len(first))
+    while links.size:
+        np.minimum.at(parent, links.max(axis=0), links.min(axis=0))
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+        links = parent[links]
+        links = links[:, links[0] != links[1]]
+    return nodes, nodes[parent]
+
+
+def _labels(edges: DataFrame) -> DataFrame:
     merges = []
     while not merges or not edges.isEmpty():
         merge = written(
@@ -44,21 +62,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = lookup(merge, later, ["component"]).selectExpr(
             "node", "coalesce(merged, component) AS component"
         )
-    return written(labels) if merges else labels
-
-
-def star_forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes of the int64 edges (a, b), and for each the lowest-ranked node that it reaches."""
-    ends = np.concatenate([a, b])
-    _, first, ranks = np.unique(ends * _SCRAMBLE, return_index=True, return_inverse=True)
-    nodes, links, parent = ends[first], ranks.reshape(2, -1), np.arange(len(first))
-    while links.size:
-        np.minimum.at(parent, links.max(axis=0), links.min(axis=0))
-        while (parent != parent[parent]).any():
-            parent = parent[parent]
-        links = parent[links]
-        links = links[:, links[0] != links[1]]
-    return nodes, nodes[parent]
+    return labels
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

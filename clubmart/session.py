@@ -3,11 +3,13 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clubmart.sources.files import Folder
+
 logger = logging.getLogger(__name__)
 
 JOB_SETTINGS = {
@@ -45,6 +47,12 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_FOLDER_PREFIX = "clubmart-"
+
+# Names the open scratch space. A local property belongs to one thread, so jobs that share a session
+# do not write into each other's.
+_SCRATCH_PROPERTY = "clubmart.scratchSpace"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -96,7 +104,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="clubmart-")
+        folder = tempfile.mkdtemp(prefix=_FOLDER_PREFIX)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -105,13 +113,34 @@ def shared_folder(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, work_dir: str | None) -> str:
     """Where a job writes: ``work_dir`` if given, else a new folder inside the shared one."""
     if not work_dir:
-        work_dir = _new_folder(spark)
+        work_dir = _new_name(shared_folder(spark))
         logger.warning("No work_dir was given; this job keeps its tables in %s", work_dir)
     return work_dir
 
 
-def _new_folder(spark: SparkSession) -> str:
-    return f"{shared_folder(spark)}/clubmart-{uuid.uuid4().hex}"
+def _new_name(parent: str) -> str:
+    return f"{parent}/{_FOLDER_PREFIX}{uuid.uuid4().hex}"
+
+
+def _new_table(spark: SparkSession) -> str:
+    scratch = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY)
+    return _new_name(scratch or shared_folder(spark))
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are ``written`` during a ``with`` block, however the block ends.
+
+    Results that read those tables must be stored elsewhere by then. Blocks may be nested.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCRATCH_PROPERTY)
+    with Folder(spark, shared_folder(spark)).temporary(_FOLDER_PREFIX) as scratch:
+        context.setLocalProperty(_SCRATCH_PROPERTY, scratch)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCRATCH_PROPERTY, outer)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -127,8 +156,19 @@ def written(rows: DataFrame) -> DataFrame:
     filter and grows without limit in a loop of joins. Spark releases the write's shuffle files as
     soon as it ends, since nothing can need them again.
     """
+    return written_to(rows, _new_table(rows.sparkSession))
+
+
+def written_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Like ``written(build())``, but the tables that ``build`` writes on its way are removed."""
+    path = _new_table(spark)
+    with scratch_space(spark):
+        return written_to(build(), path)
+
+
+def written_to(rows: DataFrame, path: str) -> DataFrame:
+    """Like ``written``, but into the new folder ``path``, which outlasts any scratch space."""
     spark = rows.sparkSession
-    path = _new_folder(spark)
     with overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

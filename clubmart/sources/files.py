@@ -1,6 +1,8 @@
 """Small file operations on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +53,16 @@ class Folder:
         """Make a subfolder, unless it is there."""
         self._system.mkdirs(self._path(name))
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """The address of a new subfolder, which is removed when the ``with`` block ends."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self.make(name)
+        try:
+            yield self.locate(name)
+        finally:
+            self._system.delete(self._path(name), True)
+
     def move(self, name: str, new_name: str) -> None:
         """Rename a file or folder. Raises ``FileExistsError`` rather than replace anything."""
         if self.exists(new_name) or not self._system.rename(self._path(name), self._path(new_name)):

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from clubmart import build_session
+from clubmart.session import overridden
 from tests.messy import write_messy_warehouse
 from tests.support import write_warehouse
 
@@ -42,6 +43,15 @@ def empty_dir(tmp_path_factory):
     return write_warehouse(tmp_path_factory.mktemp("empty"), clubs=[], club_members=[])
 
 
+@pytest.fixture
+def shared(spark, tmp_path_factory):
+    """A shared folder that only this test writes to."""
+    folder = tmp_path_factory.mktemp("own_shared")
+    with overridden(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with overridden(spark, {"spark.checkpoint.dir": str(folder)}):
+            yield folder
+
+
 @pytest.fixture
 def tables(tmp_path_factory):
     """Writes a warehouse from the given rows and returns its folder."""
