@@ -6,6 +6,8 @@ texts, however long, and turns an empty table into an empty one.
 """
 
 import argparse
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,8 @@ from clubmart.llm.packing import pack_pieces
 from clubmart.llm.queries import SEQUENCE_LENGTH, SOURCE_WEIGHTS, training_pieces
 from clubmart.llm.secrets import redact_secrets
 from clubmart.llm.simhash import drop_near_duplicates
-from clubmart.session import build_session, written
+from clubmart.session import build_session, scratch_space, written_alone
+from clubmart.sources.steps import FinishedSteps
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,17 +76,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a folder's ``documents``, writing each result before the next starts."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to a folder's ``documents``, writing each result before the next starts.
+
+    Args:
+        work_dir: Where every stage's result is kept, so that a run which broke off can be started
+            again and goes on after its last finished stage. Without it, each result is removed as
+            soon as the next one is written.
+    """
+    finished = FinishedSteps(spark, work_dir, sf_dir) if work_dir else None
+
+    def result_of(stages: Sequence[tuple]) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (name, stage) = stages
+        keep = partial(finished.result, name) if finished else partial(written_alone, spark)
+        return keep(lambda: stage(spark, result_of(earlier), sf_dir))
+
+    return result_of(STAGES)
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
     parser.add_argument("--out", required=True, help="new folder for the packed pieces")
+    parser.add_argument("--work-dir", help="where finished stages are kept for a restart")
     args = parser.parse_args()
-    run(build_session(), args.data).write.parquet(args.out)
+    session = build_session()
+    with scratch_space(session):
+        run(session, args.data, args.work_dir).write.parquet(args.out)
