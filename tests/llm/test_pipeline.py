@@ -11,7 +11,7 @@ from clubmart.llm.__main__ import main
 from clubmart.llm.corpus import read_table
 from clubmart.session import written
 from tests.llm.support import odd_documents, table_rows
-from tests.support import assert_survives_lost_shuffles
+from tests.support import assert_survives_lost_shuffles, rows_of
 
 COLUMNS = {
     queries.packed_pieces: "doc_id bigint, piece int, start bigint, length bigint, "
@@ -55,10 +55,29 @@ def test_randomized_steps_are_redone_alike_after_a_loss(spark, small_dir, query)
     assert_survives_lost_shuffles(spark, lambda: query(spark, small_dir))
 
 
-def test_the_command_line_writes_a_result(spark, small_dir, tmp_path):
-    main(["secret_findings", "--data", small_dir, "--out", str(tmp_path / "out")])
+def test_the_command_line_writes_a_result_and_no_more(spark, small_dir, shared, tmp_path):
+    main(["source_mix", "--data", small_dir, "--out", str(tmp_path / "out")])
     written_rows = spark.read.parquet(str(tmp_path / "out")).count()
     assert written_rows == len(table_rows(small_dir, "documents"))
+    assert not list(shared.iterdir())
+
+
+def test_a_restart_repeats_no_finished_stage(spark, small_dir, shared, tmp_path, monkeypatch):
+    def broken(spark, docs, sf_dir):
+        raise ConnectionError
+
+    pieces = ("doc_id", "piece", "ids_crc32")
+    expected = rows_of(corpus_pipeline.run(spark, small_dir), *pieces)
+    assert len(list(shared.iterdir())) == 1
+
+    working = corpus_pipeline.STAGES
+    failing = [(name, broken) for name, _ in working]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", working[:3] + failing[3:])
+    with pytest.raises(ConnectionError):
+        corpus_pipeline.run(spark, small_dir, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing[:3] + working[3:])
+    assert rows_of(corpus_pipeline.run(spark, small_dir, str(tmp_path)), *pieces) == expected
+    assert len(list(shared.iterdir())) == 1
 
 
 def test_every_stage_takes_effect(spark, corpus, small_dir):
