@@ -14,6 +14,10 @@ RUN_BYTES = 1 << 17
 
 _NO_PIECE = -1
 
+# Some nodes of a lattice, and the log of a weight for all or for each of them.
+Nodes = np.ndarray | slice
+Totals = np.ndarray | float
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -61,17 +65,33 @@ class Vocabulary:
         pieces = [model.id_to_piece(n).replace("▁", " ").encode() for n in ids]
         return cls.of(dict(zip(pieces, scores, strict=True)))
 
-    def lattices(self, words: pa.Array) -> Iterator[tuple[slice, "Lattice"]]:
-        """The lattices of ``words``, a short run of them at a time."""
-        for run in short_runs(words, RUN_BYTES, len(words)):
-            yield run, self._lattice(words[run])
+    @property
+    def longest_piece(self) -> int:
+        """The depth of the trie, whose last node is a deepest one."""
+        node, depth = len(self.edges), 0
+        while node:
+            node, depth = self.edges[node - 1] >> 8, depth + 1
+        return depth
 
-    def _lattice(self, words: pa.Array) -> "Lattice":
-        """Walk down the trie from every byte at once. A padding byte stands for each word's end."""
-        data, sizes = joined_bytes(words, b" ", b" ")
+    def lattices(self, words: pa.Array) -> Iterator[tuple[slice, "Lattice | LongLattice"]]:
+        """The lattices of ``words``: a short run of them, or one long word, at a time."""
+        for run in short_runs(words, RUN_BYTES, len(words)):
+            first, rest = slice(run.start, run.start + 1), slice(run.start + 1, run.stop)
+            data, sizes = joined_bytes(words[run], b" ", b" ")
+            if sizes[0] > RUN_BYTES:
+                yield first, LongLattice(self, data[: sizes[0]])
+                run, data, sizes = rest, data[sizes[0] :], sizes[1:]
+            if len(sizes):
+                yield run, self.lattice(data, sizes, len(data))
+
+    def lattice(self, data: np.ndarray, sizes: np.ndarray, limit: int) -> "Lattice":
+        """The arcs that start before ``limit``, in words of ``sizes`` bytes laid end to end.
+
+        Each word's last byte only stands for its end. The trie is walked from every byte at once.
+        """
         places = ranges(np.zeros_like(sizes), sizes)
         is_end = places == np.repeat(sizes - 1, sizes)
-        starts = np.flatnonzero(~is_end)
+        starts = np.flatnonzero(~is_end[:limit])
         # In order of their first bytes, neighbouring walks look up neighbouring edges.
         leading = data[starts].astype(np.uint16) << 8 | data[starts + 1]
         starts = stops = starts[np.argsort(leading, kind="stable")]
@@ -102,33 +122,45 @@ class Lattice:
 
     def log_likelihoods(self, log_probs: np.ndarray) -> np.ndarray:
         """Each word's natural log-probability, summed over all of its segmentations."""
-        return self._forward(log_probs)[self.offsets[1:] - 1]
+        return self.forward(log_probs, self.offsets[:-1])[self.offsets[1:] - 1]
 
     def expected_counts(self, log_probs: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, when every segmentation counts by its probability."""
-        forward, last = self._forward(log_probs), self.offsets[1:] - 1
-        steps = self.places.max() - self.places[self.stops]
-        backward = self._sweep(last, self.stops, self.starts, steps, log_probs)
+        last = self.offsets[1:] - 1
+        forward = self.forward(log_probs, self.offsets[:-1])
+        through = self.through(log_probs, forward, self.backward(log_probs, last))
         words = np.repeat(np.arange(len(last)), np.diff(self.offsets))[self.starts]
-        through = forward[self.starts] + log_probs[self.pieces] + backward[self.stops]
         shares = np.exp(through - forward[last][words])
         return np.bincount(self.pieces, shares * word_counts[words], len(log_probs))
 
-    def _forward(self, log_probs: np.ndarray) -> np.ndarray:
+    def forward(self, log_probs: np.ndarray, origins: Nodes, given: Totals = 0.0) -> np.ndarray:
+        """The log of all paths' weight to each node, from ``origins`` whose logs are ``given``."""
         steps = self.places[self.starts]
-        return self._sweep(self.offsets[:-1], self.starts, self.stops, steps, log_probs)
+        return self._sweep(log_probs, origins, given, self.starts, self.stops, steps)
+
+    def backward(self, log_probs: np.ndarray, goals: Nodes, given: Totals = 0.0) -> np.ndarray:
+        """The log of all paths' weight from each node, to ``goals`` whose logs are ``given``."""
+        steps = self.places.max() - self.places[self.stops]
+        return self._sweep(log_probs, goals, given, self.stops, self.starts, steps)
+
+    def through(
+        self, log_probs: np.ndarray, forward: np.ndarray, backward: np.ndarray
+    ) -> np.ndarray:
+        """The log of the weight of all paths that take each arc."""
+        return forward[self.starts] + log_probs[self.pieces] + backward[self.stops]
 
     def _sweep(
         self,
-        origins: np.ndarray,
+        log_probs: np.ndarray,
+        origins: Nodes,
+        given: Totals,
         tails: np.ndarray,
         heads: np.ndarray,
         steps: np.ndarray,
-        log_probs: np.ndarray,
     ) -> np.ndarray:
-        """The log of all paths' weight from ``origins`` to each node, for all words in step."""
+        """Push weight along the arcs in the order of their ``steps``, for all words at once."""
         totals = np.full(len(self.places), -np.inf)
-        totals[origins] = 0
+        totals[origins] = given
         order = np.argsort(steps.astype(np.min_scalar_type(steps.max())), kind="stable")
         tails, heads, weights = tails[order], heads[order], log_probs[self.pieces[order]]
         bounds = offsets_of(np.bincount(steps)).tolist()
@@ -136,3 +168,45 @@ class Lattice:
             reached = heads[arcs]
             totals[reached] = np.logaddexp(totals[reached], totals[tails[arcs]] + weights[arcs])
         return totals
+
+
+@dataclass(frozen=True)
+class LongLattice:
+    """The lattice of a word too long to hold its arcs, such as a text written without spaces.
+
+    It is built a stretch at a time. Adjacent stretches share as many nodes as the longest piece has
+    bytes, and the totals of those nodes are carried over, so no segmentation is lost.
+    """
+
+    vocabulary: Vocabulary
+    data: np.ndarray
+
+    def log_likelihoods(self, log_probs: np.ndarray) -> np.ndarray:
+        """The word's natural log-probability, as an array of one."""
+        return self._forward(log_probs)[1]
+
+    def expected_counts(self, log_probs: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+        """How often each piece is used. Going back, each stretch redoes its forward totals."""
+        entries, likelihood = self._forward(log_probs)
+        counts, carried = np.zeros(len(log_probs)), np.zeros(1)
+        for begin, entry in reversed(entries.items()):
+            stretch = self._stretch(begin)
+            forward = stretch.forward(log_probs, slice(len(entry)), entry)
+            backward = stretch.backward(log_probs, slice(-len(carried), None), carried)
+            shares = np.exp(stretch.through(log_probs, forward, backward) - likelihood)
+            counts += np.bincount(stretch.pieces, shares, len(log_probs))
+            carried = backward[: self.vocabulary.longest_piece]
+        return counts * word_counts[0]
+
+    def _forward(self, log_probs: np.ndarray) -> tuple[dict[int, np.ndarray], np.ndarray]:
+        """The totals that are carried into each stretch, and the total at the word's end."""
+        entries, carried = {}, np.zeros(1)
+        for begin in range(0, len(self.data) - 1, RUN_BYTES):
+            entries[begin] = carried
+            totals = self._stretch(begin).forward(log_probs, slice(len(carried)), carried)
+            carried = totals[RUN_BYTES:].copy()
+        return entries, totals[-1:]
+
+    def _stretch(self, begin: int) -> Lattice:
+        data = self.data[begin : begin + RUN_BYTES + self.vocabulary.longest_piece]
+        return self.vocabulary.lattice(data, np.array([len(data)]), RUN_BYTES)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clubmart.llm.lattice import Vocabulary
+from clubmart.llm.lattice import LongLattice, Vocabulary
 from clubmart.llm.likelihood import PRIOR_PIECES, score_likelihood
 from clubmart.llm.queries import likelihood_scores
 from tests.llm.support import fold, odd_documents, prose, table_rows, words
@@ -45,6 +45,21 @@ def test_the_recursions_equal_a_listing_of_all_segmentations():
     assert lattice.expected_counts(VOCABULARY.log_probs, counts) == pytest.approx(counts @ uses)
 
 
+@pytest.mark.parametrize("run_bytes", [1, 2, 3, 7, 40])
+def test_long_words_lose_no_segmentation_between_stretches(monkeypatch, run_bytes):
+    spelled = [prose(n, 1 + n % 9, ("a", "b", "bab", "é")).replace(" ", "") for n in range(40)]
+    counts, log_probs = np.arange(1, len(spelled) + 1), VOCABULARY.log_probs
+    ((_, whole),) = VOCABULARY.lattices(pa.array(spelled))
+
+    monkeypatch.setattr("clubmart.llm.lattice.RUN_BYTES", run_bytes)
+    parts = list(VOCABULARY.lattices(pa.array(spelled)))
+    assert any(isinstance(part, LongLattice) for _, part in parts)
+    likelihoods = np.concatenate([part.log_likelihoods(log_probs) for _, part in parts])
+    uses = sum(part.expected_counts(log_probs, counts[run]) for run, part in parts)
+    assert likelihoods == pytest.approx(whole.log_likelihoods(log_probs))
+    assert uses == pytest.approx(whole.expected_counts(log_probs, counts))
+
+
 @pytest.mark.parametrize("common_words", [0, 5])
 def test_scores_equal_a_round_of_learning_by_hand(spark, common_words):
     texts = [prose(number, number, ("a", "B", "ab", "é")) for number in range(12)]
