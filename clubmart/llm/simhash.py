@@ -114,9 +114,7 @@ def fingerprint_links(distinct: DataFrame, max_distance: int, block_rows: int =
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            for a, b in _tile_pairs(batch["probes"], batch["homes"]):
-                near = np.bitwise_count(_unary_counts(a) ^ _unary_counts(b)) <= max_distance
-                a, b = a[near], b[near]
+            for a, b in _pairs_in_range(batch["probes"], batch["homes"], max_distance):
                 linked = (np.bitwise_count(a ^ b) <= max_distance) & (a != b)
                 nodes, roots = star_forest(a[linked].view(np.int64), b[linked].view(np.int64))
                 yield {"a": roots[nodes != roots], "b": nodes[nodes != roots]}
@@ -163,11 +161,18 @@ def _cell_blocks(distinct: DataFrame, grids: int, block_rows: int) -> DataFrame:
     )
 
 
-def _tile_pairs(probes: pa.Array, homes: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each probe fingerprint with the home fingerprints of its tile, a bounded number at a time."""
+def _pairs_in_range(
+    probes: pa.Array, homes: pa.Array, max_distance: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each tile's pairs within the Manhattan bound, found among a bounded number at a time."""
     left, right = (side.flatten().to_numpy().view(np.uint64) for side in (probes, homes))
+    left_counts, right_counts = _unary_counts(left), _unary_counts(right)
     per_tile, widths = probes.value_lengths().to_numpy(), homes.value_lengths().to_numpy()
     starts, widths = np.repeat(offsets_of(widths)[:-1], per_tile), np.repeat(widths, per_tile)
     cuts = np.flatnonzero(changes(offsets_of(widths)[:-1] // PAIRS_AT_ONCE))
     for run in map(slice, cuts, [*cuts[1:], None]):
-        yield np.repeat(left[run], widths[run]), right[ranges(starts[run], widths[run])]
+        partners = ranges(starts[run], widths[run])
+        apart = np.repeat(left_counts[run], widths[run]) ^ right_counts[partners]
+        near = np.flatnonzero(np.bitwise_count(apart) <= max_distance)
+        owners = np.searchsorted(np.cumsum(widths[run]), near, side="right")
+        yield left[run][owners], right[partners[near]]
