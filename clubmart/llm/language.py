@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubmart.llm.batches import Columns, joined_bytes, map_batches, spread
-from clubmart.llm.linear import FEATURES, SparseRows, featurized, fit_svm, logistic
+from clubmart.llm.linear import FEATURES, Grams, SparseRows, featurized, fit_svm, logistic
 from clubmart.llm.saved import load_model, save_model
 
 UNDETERMINED = "und"
@@ -195,7 +195,7 @@ def _prepared(text: Column | str) -> Column:
 
 def _profiles(texts: pa.Array) -> Iterator[SparseRows]:
     """The roots of the texts' n-gram counts, scaled to length one, a short run at a time."""
-    for counts in featurized(texts, _letter_grams):
+    for counts in featurized(texts, LETTER_GRAMS):
         yield counts.normalized(np.sqrt(counts.values))
 
 
@@ -217,6 +217,10 @@ def _letter_grams(texts: pa.Array) -> SparseRows:
     return SparseRows.counted(np.concatenate(owners), np.concatenate(grams), len(sizes))
 
 
+# The pieces of a long text share eight bytes of letters, so a script without spaces is cut too.
+LETTER_GRAMS = Grams(_letter_grams, re.compile(rb"(?:[^A-Za-z\x80-\xff]*+[A-Za-z\x80-\xff]){8}"))
+
+
 def _examples(labelled: DataFrame, counts: dict[str, int], per_language: int) -> DataFrame:
     """The features of each language's texts with the lowest hashes.
 

@@ -18,9 +18,6 @@ RUN_BYTES = 1 << 17
 # The constant that stands in every row for the intercept; rows themselves have length one.
 INTERCEPT_VALUE = 0.3
 
-# Eight runs of letters, which is more than any n-gram spans.
-_OVERLAP = re.compile(rb"(?:[^A-Za-z\x80-\xff]*+[A-Za-z\x80-\xff]++){8}")
-
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -69,27 +66,35 @@ class SparseRows:
         return sums
 
 
-def featurized(texts: pa.Array, features: Callable[[pa.Array], SparseRows]) -> Iterator[SparseRows]:
-    """The n-gram counts that ``features`` finds in never-null ``texts``, a short run at a time."""
+@dataclass(frozen=True)
+class Grams:
+    """A kind of n-grams: how to ``count`` them, and an ``overlap`` that is longer than any."""
+
+    count: Callable[[pa.Array], SparseRows]
+    overlap: re.Pattern[bytes]
+
+
+def featurized(texts: pa.Array, grams: Grams) -> Iterator[SparseRows]:
+    """The counts of ``grams`` in never-null ``texts``, a short run at a time."""
     for run in short_runs(texts, RUN_BYTES, max_rows=(1 << 32 - FEATURE_BITS) - 1):
         held = texts[run]
         if (first := held[0].as_buffer()).size > RUN_BYTES:
-            yield _counted_in_pieces(first.to_pybytes(), features)
+            yield _counted_in_pieces(first.to_pybytes(), grams)
             held = held[1:]
         if len(held):
-            yield features(held)
+            yield grams.count(held)
 
 
-def _counted_in_pieces(text: bytes, features: Callable[[pa.Array], SparseRows]) -> SparseRows:
+def _counted_in_pieces(text: bytes, grams: Grams) -> SparseRows:
     """A long text's exact counts: those of overlapping pieces, less those of the overlaps.
 
     An overlap has the same cuts as its two pieces, so the n-grams that a cut makes up cancel out.
     """
     counts, start = np.zeros(FEATURES), 0
     while start < len(text):
-        overlap = _OVERLAP.match(text, start + RUN_BYTES)
+        overlap = grams.overlap.match(text, start + RUN_BYTES)
         cut, stop = overlap.span() if overlap else (len(text), len(text))
-        rows = features(pa.array([text[start:stop], text[cut:stop]]))
+        rows = grams.count(pa.array([text[start:stop], text[cut:stop]]))
         np.add.at(counts, rows.features, np.repeat([1, -1], np.diff(rows.offsets)) * rows.values)
         start = cut
     found = np.flatnonzero(counts).astype(np.int32)

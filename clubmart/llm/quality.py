@@ -5,6 +5,7 @@ bad ones. A linear hinge-loss model is fitted on these values. The examples are
 that are fitted side by side and averaged. Scoring is a plain scan without a shuffle.
 """
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,7 @@ from clubmart.llm.batches import Columns, changes, joined_bytes, map_batches, of
 from clubmart.llm.linear import (
     FEATURES,
     INTERCEPT_VALUE,
+    Grams,
     SparseRows,
     featurized,
     fit_svm,
@@ -61,7 +63,7 @@ class QualityClassifier:
         def scored(texts: pa.Array) -> pa.Array:
             log_odds = [
                 _scaled(rows, self.ratios).margins(self.weights)
-                for rows in featurized(texts, _token_grams)
+                for rows in featurized(texts, TOKEN_GRAMS)
             ]
             return pa.array(logistic(np.concatenate([[], *log_odds])))
 
@@ -148,6 +150,13 @@ def _token_grams(texts: pa.Array) -> SparseRows:
     return SparseRows.counted(np.concatenate(owners), np.concatenate(grams), len(sizes))
 
 
+# The pieces of a long text share eight tokens of any kind, so a table of numbers is cut too.
+TOKEN_GRAMS = Grams(
+    _token_grams,
+    re.compile(rb"(?:\s*+(?:[A-Za-z\x80-\xff]++|[0-9]++|[^\sA-Za-z0-9\x80-\xff]++)){8}"),
+)
+
+
 def _scaled(rows: SparseRows, ratios: np.ndarray) -> SparseRows:
     """Each feature that is present, however often, as its log-count ratio."""
     return rows.normalized(ratios.take(rows.features))
@@ -169,7 +178,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     )
 
     def with_features(batch: pa.RecordBatch) -> Columns:
-        lists = [rows.as_lists(rows.features) for rows in featurized(batch["text"], _token_grams)]
+        lists = [rows.as_lists(rows.features) for rows in featurized(batch["text"], TOKEN_GRAMS)]
         return {"draw": batch["draw"], "label": batch["label"], "features": pa.concat_arrays(lists)}
 
     return map_batches(texts, with_features, "draw bigint, label int, features array<int>")

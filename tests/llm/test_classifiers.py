@@ -1,6 +1,7 @@
 """The quality classifier and the language identifier, on documents that they never saw."""
 
-from unittest.mock import patch
+from dataclasses import replace
+from unittest.mock import Mock, patch
 
 import numpy as np
 import pyarrow as pa
@@ -44,21 +45,30 @@ def test_coordinate_descent_reaches_the_lowest_hinge_objective():
         assert objective(moved) > objective(weights) - 1e-3
 
 
-@pytest.mark.parametrize("features", [language._letter_grams, quality._token_grams])
+@pytest.mark.parametrize("grams", [language.LETTER_GRAMS, quality.TOKEN_GRAMS])
 @settings(deadline=None, database=None)
 @given(st.integers(0, 2**32), st.integers(1, 60))
-def test_long_texts_have_the_same_counts_in_pieces_as_in_one(features, seed, piece_bytes):
+def test_long_texts_have_the_same_counts_in_pieces_as_in_one(grams, seed, piece_bytes):
     random = np.random.default_rng(seed)
     parts = ["a", "a ", "B", "Ab ", "é", "7", "!", " ", "\n\n", " " * 70, "x" * 70]
     texts = pa.array(["".join(random.choice(parts, size)) for size in (150, 0, 3, 60, 1)])
     with patch.object(linear, "RUN_BYTES", piece_bytes):
-        runs = list(linear.featurized(texts, features))
-    whole = features(texts)
+        runs = list(linear.featurized(texts, grams))
+    whole = grams.count(texts)
     for name in ("features", "values"):
         pieced = pa.concat_arrays([rows.as_lists(getattr(rows, name)) for rows in runs])
         assert pieced.equals(whole.as_lists(getattr(whole, name)))
 
 
+@pytest.mark.parametrize(
+    ("grams", "unit"), [(language.LETTER_GRAMS, "山川草木。"), (quality.TOKEN_GRAMS, "12.5,307;")]
+)
+def test_long_texts_without_spaces_are_counted_in_pieces(grams, unit):
+    count = Mock(wraps=grams.count)
+    list(linear.featurized(pa.array([unit * 100_000]), replace(grams, count=count)))
+    assert max(call.args[0].nbytes for call in count.call_args_list) < 2 * linear.RUN_BYTES
+
+
 def test_quality_is_learned_without_the_held_out_labels(spark, corpus, medium_dir):
     docs = [*table_rows(medium_dir, "documents"), *odd_documents()]
     truth = {row["doc_id"]: row["quality"] for row in table_rows(medium_dir, "labels")}
