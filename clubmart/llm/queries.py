@@ -5,6 +5,7 @@ counts and digests, so that two runs or two corpora are easy to compare.
 """
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,12 @@ END_ID = 0
 GOOD_QUALITY = 0.3
 SOURCE_WEIGHTS = (5, 2, 1)
 
+# The packing tokenizer always ends a token after white space, after a digit, and between a Latin,
+# hiragana or Han letter and these punctuation marks.
+PACKING_BREAKS = re.compile(
+    r'[ \n0-9]|[A-Za-z\u3041-\u3096\u4e00-\u9fa5](?=["()+,./:;=\[\]{}\u3001\u3002\uff0c])'
+)
+
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     """A file in ``tokenizer_dir``, which defaults to the variable ``TOKENIZER_DIR``."""
@@ -39,7 +46,9 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The ``token_pieces`` of ``docs`` for the training tokenizer, each with ``ids_crc32``."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
-    pieces = token_pieces(docs, tokenizer, SEQUENCE_LENGTH, END_ID, by_word=True)
+    pieces = token_pieces(
+        docs, tokenizer, SEQUENCE_LENGTH, END_ID, by_word=True, breaks=PACKING_BREAKS
+    )
     return pieces.select(*pieces.drop("ids").columns, F.crc32("ids").alias("ids_crc32"), "ids")
 
 

@@ -1,5 +1,6 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,9 +20,17 @@ REMEMBERED_WORDS = 1 << 20
 # New words go to the tokenizer as the lines of one text, which costs less than one call each.
 WORDS_PER_CALL = 256
 
+# The tokenizer needs some 200 bytes per character, so a call ends at the first break after these.
+CHARACTERS_PER_CALL = 1 << 15
+
 
 def token_pieces(
-    docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int, by_word: bool = False
+    docs: DataFrame,
+    tokenizer_path: str,
+    max_length: int,
+    end_id: int,
+    by_word: bool = False,
+    breaks: re.Pattern[str] | None = None,
 ) -> DataFrame:
     """Encode each whole ``text``, add ``end_id``, and cut what is longer than ``max_length``.
 
@@ -34,6 +43,8 @@ def token_pieces(
         tokenizer_path: A ``tokenizers`` JSON file, which only the submitting machine needs.
         by_word: Encode each distinct word once, which is many times faster. This is exact for a
             tokenizer that drops white space and never merges across it, and wrong for any other.
+        breaks: Places after which a text can be cut without changing its ids. With them, a very
+            long text or word is encoded in parts, in bounded memory.
     """
     # A worker keeps a broadcast value between tasks, and with it the encoder that it has built.
     definition = Tokenizer.from_file(tokenizer_path).to_str()
@@ -43,7 +54,7 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             if "encoder" not in kept.value:
-                kept.value["encoder"] = encoder_class(kept.value["definition"])
+                kept.value["encoder"] = encoder_class(kept.value["definition"], breaks)
             for run in short_runs(batch["text"], RUN_BYTES, batch.num_rows):
                 ids, sizes = kept.value["encoder"].encode(batch["text"][run])
                 ids = np.insert(ids, np.cumsum(sizes), end_id)
@@ -55,9 +66,10 @@ def token_pieces(
 
 
 class _TextEncoder:
-    """Encodes each text as a whole."""
+    """Encodes each text by itself, and a long one in parts that end at ``breaks``."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, breaks: re.Pattern[str] | None):
+        self.breaks = breaks
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
@@ -68,16 +80,27 @@ class _TextEncoder:
         return np.concatenate([np.empty(0, ID_TYPE), *encoded]), np.array(list(map(len, encoded)))
 
     def _ids(self, text: bytes) -> np.ndarray:
-        texts = [text.decode(errors="replace")]
-        (encoding,) = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE)
+        ids = []
+        for part in self._parts(text.decode(errors="replace")):
+            (encoding,) = self.tokenizer.encode_batch_fast([part], add_special_tokens=False)
+            ids.append(np.array(encoding.ids, ID_TYPE))
+        return np.concatenate(ids)
+
+    def _parts(self, text: str) -> Iterator[str]:
+        start = 0
+        while self.breaks and start + CHARACTERS_PER_CALL < len(text):
+            found = self.breaks.search(text, start + CHARACTERS_PER_CALL)
+            stop = found.end() if found else len(text)
+            yield text[start:stop]
+            start = stop
+        yield text[start:]
 
 
 class _WordEncoder(_TextEncoder):
     """Encodes each word the first time that it is met, and copies its ids from then on."""
 
-    def __init__(self, definition: str):
-        super().__init__(definition)
+    def __init__(self, definition: str, breaks: re.Pattern[str] | None):
+        super().__init__(definition, breaks)
         self.tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
         self.line_end = self.tokenizer.token_to_id("\n")
         self.words = pa.array([], pa.binary())

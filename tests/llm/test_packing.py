@@ -11,7 +11,7 @@ from clubmart.llm import packing, tokens
 from clubmart.llm.corpus import read_table
 from clubmart.llm.genetic import Island
 from clubmart.llm.packing import Evolution, assemble_sequences, pack_pieces
-from clubmart.llm.queries import PACKING_TOKENIZER, packed_pieces, tokenizer_file
+from clubmart.llm.queries import PACKING_TOKENIZER, packed_pieces, tokenizer_file, training_pieces
 from tests.llm.support import odd_documents, prose, table_rows
 from tests.support import assert_same_rows, rows_of
 
@@ -53,6 +53,16 @@ def test_pieces_equal_the_tokenizer_and_fill_few_sequences(spark, corpus, small_
     assert used == -(-sum(row.length for row in rows) // 2048)
 
 
+def test_cutting_at_every_break_changes_no_id(spark, corpus, monkeypatch):
+    monkeypatch.setattr(tokens, "CHARACTERS_PER_CALL", 0)
+    parts = [*"aZs07か山ΣİÅ\u0958\u0301\u0338\u3099\u20e3\xa0'\"()+,./:;=[]{}、。，<|>-"]
+    parts += ["'ll", "the", "<|endoftext|>"]
+    docs = [{"doc_id": n, "text": prose(n, 400, parts).replace(" ", "")} for n in range(100)]
+    pieces = training_pieces(read_table(spark, corpus(documents=docs), "documents"))
+    found = [(*row[:4], bytes(row.ids)) for row in pieces.collect()]
+    assert_same_rows(found, list(plain_pieces(docs, PACKING_TOKENIZER, 2048)))
+
+
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_assembled_sequences_give_back_every_piece(spark, corpus, monkeypatch, name):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 30)
