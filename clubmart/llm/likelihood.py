@@ -8,17 +8,18 @@ is solved once. Words are runs of anything but ASCII white space, with A-Z in lo
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubmart.llm.batches import Columns, map_batches, map_tasks, offsets_of, split_words
 from clubmart.llm.lattice import Vocabulary
-from clubmart.session import written
+from clubmart.llm.saved import load_model, save_model
+from clubmart.session import scratch_space, written
 
 # The vocabulary's own scores weigh as much as this many observed pieces.
 PRIOR_PIECES = 1000
@@ -29,6 +30,51 @@ BASE_SMOOTHING = 0.5
 # What each word contributes to its document.
 _SUM_SCHEMA = "known bigint, base double, score double"
 
+_SAVED_SCHEMA = """
+    edges array<bigint>, ends array<bigint>, log_probs array<double>, end_log_prob double"""
+
+
+@dataclass(frozen=True)
+class SubwordModel:
+    """A ``vocabulary`` with adapted probabilities, and the natural log-probability of the end."""
+
+    vocabulary: Vocabulary
+    end_log_prob: float
+
+    def score(self, text: Column | str) -> Column:
+        """The log10 probability of the whole text; a null text is an empty one.
+
+        This is a plain scan, so it suits streams too. Each batch solves its own distinct words,
+        whereas ``score_likelihood`` solves each word once for a whole corpus.
+        """
+
+        @F.arrow_udf("double")
+        def scored(texts: pa.Array) -> pa.Array:
+            rows, codes, words = split_words(pc.ascii_lower(texts))
+            sums = np.bincount(rows, self.word_scores(words)[codes], len(texts))
+            return pa.array(sums + self.end_log_prob / math.log(10))
+
+        return scored(F.coalesce(text, F.lit("")))
+
+    def word_scores(self, words: pa.Array) -> np.ndarray:
+        """Each word's log10 probability, summed over all of its segmentations."""
+        lattices = self.vocabulary.lattices(words)
+        runs = [lattice.log_likelihoods(self.vocabulary.log_probs) for _, lattice in lattices]
+        return np.concatenate([[], *runs]) / math.log(10)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that later jobs need no training texts."""
+        parts = vars(self.vocabulary) | {"end_log_prob": self.end_log_prob}
+        save_model(spark, path, _SAVED_SCHEMA, parts)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SubwordModel":
+        """The model that ``save`` wrote to ``path``."""
+        parts = load_model(spark, path)
+        end_log_prob = parts.pop("end_log_prob")
+        arrays = {name: np.array(values) for name, values in parts.items()}
+        return cls(Vocabulary(**arrays), end_log_prob)
+
 
 @dataclass(frozen=True)
 class _Totals:
@@ -43,6 +89,18 @@ class _Totals:
         return np.log10((counts + BASE_SMOOTHING) / mass)
 
 
+def fit_subword_model(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 2) -> SubwordModel:
+    """Adapt ``vocabulary`` to every whole ``text`` of ``docs``, to score other texts with it.
+
+    A null text is an empty one, repeated rows count each time, and other columns are ignored. With
+    an empty table, or 0 ``rounds`` of expectation maximization, the pieces keep their proportions.
+    """
+    docs = docs.selectExpr("coalesce(string(text), '') AS text", "true AS is_training")
+    with scratch_space(docs.sparkSession):
+        words = written(_word_counts(docs))
+        return _adapted(words, vocabulary, _totals(docs, words), rounds)
+
+
 def score_likelihood(
     docs: DataFrame,
     vocabulary: Vocabulary,
@@ -73,19 +131,16 @@ def score_likelihood(
         is_training.eqNullSafe(True).alias("is_training"),
     )
     words = written(_word_counts(docs))
-    n_documents = docs.where("is_training").count()
-    n_words, n_distinct = words.agg(F.expr("sum(learned)"), F.expr("count_if(learned > 0)")).first()
-    totals = _Totals(n_documents, (n_words or 0) + n_documents, n_distinct + (n_documents > 0))
-
-    log_probs, end_log_prob = _adapted(words, vocabulary, totals, rounds)
-    lexicon = written(_word_scores(words, vocabulary, log_probs, totals))
+    totals = _totals(docs, words)
+    model = _adapted(words, vocabulary, totals, rounds)
+    lexicon = written(_word_scores(words, model, totals))
     return _summed(docs, lexicon, common_words).select(
         "doc_id",
         (F.col("n_words") + 1).alias("n_tokens"),
-        (F.col("known") + int(n_documents > 0)).alias("n_known"),
+        (F.col("known") + int(totals.documents > 0)).alias("n_known"),
         F.lit(totals.tokens).cast("bigint").alias("train_tokens"),
-        (F.col("base") + float(totals.base_scores(n_documents))).alias("base_score"),
-        (F.col("score") + end_log_prob / math.log(10)).alias("score"),
+        (F.col("base") + float(totals.base_scores(totals.documents))).alias("base_score"),
+        (F.col("score") + model.end_log_prob / math.log(10)).alias("score"),
     )
 
 
@@ -108,10 +163,15 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     )
 
 
+def _totals(docs: DataFrame, words: DataFrame) -> _Totals:
+    n_documents = docs.where("is_training").count()
+    n_words, n_distinct = words.agg(F.expr("sum(learned)"), F.expr("count_if(learned > 0)")).first()
+    return _Totals(n_documents, (n_words or 0) + n_documents, n_distinct + (n_documents > 0))
+
+
 def _adapted(
     words: DataFrame, vocabulary: Vocabulary, totals: _Totals, rounds: int
-) -> tuple[np.ndarray, float]:
-    """The natural log-probabilities of the pieces and of the end."""
+) -> SubwordModel:
     log_probs, n_pieces = vocabulary.log_probs, PRIOR_PIECES + totals.tokens
     for _ in range(rounds):
         counts = PRIOR_PIECES * np.exp(vocabulary.log_probs)
@@ -120,7 +180,7 @@ def _adapted(
         n_pieces = counts.sum()
         log_probs = np.log(counts / n_pieces)
     end = (totals.documents + 1) / (totals.documents + 1 + n_pieces)
-    return log_probs + math.log1p(-end), math.log(end)
+    return SubwordModel(replace(vocabulary, log_probs=log_probs + math.log1p(-end)), math.log(end))
 
 
 def _piece_counts(words: DataFrame, vocabulary: Vocabulary, log_probs: np.ndarray) -> DataFrame:
@@ -138,19 +198,15 @@ def _piece_counts(words: DataFrame, vocabulary: Vocabulary, log_probs: np.ndarra
     return counts.groupBy("piece").agg(F.sum("uses").alias("uses"))
 
 
-def _word_scores(
-    words: DataFrame, vocabulary: Vocabulary, log_probs: np.ndarray, totals: _Totals
-) -> DataFrame:
+def _word_scores(words: DataFrame, model: SubwordModel, totals: _Totals) -> DataFrame:
     def score(batch: pa.RecordBatch) -> Columns:
-        lattices = vocabulary.lattices(batch["word"])
-        likelihoods = np.concatenate([each.log_likelihoods(log_probs) for _, each in lattices])
         learned = batch["learned"].to_numpy()
         return {
             "word": batch["word"],
             "seen": batch["seen"],
             "known": np.sign(learned),
             "base": totals.base_scores(learned),
-            "score": likelihoods / math.log(10),
+            "score": model.word_scores(batch["word"]),
         }
 
     return map_batches(words, score, f"word binary, seen bigint, {_SUM_SCHEMA}")

@@ -9,8 +9,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from clubmart.llm.corpus import read_table
 from clubmart.llm.lattice import LongLattice, Vocabulary
-from clubmart.llm.likelihood import PRIOR_PIECES, score_likelihood
+from clubmart.llm.likelihood import PRIOR_PIECES, SubwordModel, fit_subword_model, score_likelihood
 from clubmart.llm.queries import likelihood_scores
 from tests.llm.support import fold, odd_documents, prose, table_rows, words
 from tests.support import assert_same_rows, rows_of
@@ -101,6 +102,17 @@ def test_counts_are_exact_and_familiar_text_is_likelier(spark, corpus, small_dir
     assert scores[backwards_id] < 1.3 * scores[unseen["doc_id"]]
 
 
+def test_a_saved_model_scores_alike_in_a_plain_scan(spark, corpus, tmp_path):
+    docs = read_table(spark, corpus(documents=odd_documents()), "documents")
+    is_training = F.col("doc_id") > 1005
+    fit_subword_model(docs.where(is_training), VOCABULARY).save(spark, str(tmp_path / "model"))
+    score = SubwordModel.load(spark, str(tmp_path / "model")).score("text")
+    expected = rows_of(score_likelihood(docs, VOCABULARY, is_training), "doc_id", "score")
+    assert_same_rows(rows_of(docs.select("doc_id", score)), expected)
+    wordless = docs.where("doc_id = 1000").select("doc_id", score)
+    assert_same_rows(rows_of(wordless), [row for row in expected if row[0] == 1000])
+
+
 def test_without_training_rows_nothing_is_known(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id int, text string")
     (row,) = score_likelihood(docs, VOCABULARY, F.lit(None).cast("boolean")).collect()
