@@ -11,9 +11,15 @@ SECONDS_PER_DAY = 86_400
 
 def key_to_date(key: str) -> str:
     """The day that a yyyymmdd number names; null unless it has eight digits and the day exists."""
-    # A cast is much cheaper than parsing with a pattern.
-    text = f"concat_ws('-', {key} DIV 10000, {key} DIV 100 % 100, {key} % 100)"
-    return f"if({key} BETWEEN 10000101 AND 99991231, try_cast({text} AS DATE), NULL)"
+    # Arithmetic is much cheaper than parsing text. An impossible part is nulled, or it would raise.
+    year = _within(f"{key} DIV 10000", 1000, 9999)
+    month = _within(f"{key} DIV 100 % 100", 1, 12)
+    day = _within(f"{key} % 100", 1, f"day(last_day(make_date({year}, {month}, 1)))")
+    return f"make_date({year}, {month}, {day})"
+
+
+def _within(number: str, lowest: int, highest: int | str) -> str:
+    return f"int(if({number} >= {lowest} AND {number} <= {highest}, {number}, NULL))"
 
 
 def text_to_moment(text: str) -> str:

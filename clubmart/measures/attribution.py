@@ -1,11 +1,11 @@
 """Crediting training sales to the consultations of the same member and club number.
 
 The rules speak of pairs of a visit and a sale, and the walk-in account has a great many of both.
-No pairs are formed here. Each side is reduced to sets of days, whose size the calendar bounds,
-and the sets are compared.
+No such pairs are formed here. The visits are reduced to sets of days, whose size the calendar
+bounds, and the sales are compared with the sets.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
@@ -72,31 +72,38 @@ def count_new_agreements(visit_rows: DataFrame, sale_rows: DataFrame) -> DataFra
 
     A measure is null where no visit and sale meet in its way, which is not the same as 0: a
     missed consultation on the day of a sale gives a 0 that overwrites the mart's value.
+
+    A month's visit days are the bits of a number, which Spark merges without sorting the rows. A
+    sale meets one such row per club and month, however many visits its member has.
     """
     member_at_club = ["customer_key", "location_id"]
-    profiles = visit_profiles(visit_rows, [*member_at_club, "location_key"])
-    member_month = [*member_at_club, "segment", "first_day"]
-    monthly_sales = (
-        sale_patterns(sale_rows.withColumn("first_day", expr(month_of("sale_date"))), member_month)
-        .groupBy(*member_month)
+    visit_bit, sale_bit = "(1L << day(day))", "(1L << day(sale_date))"
+    monthly_visits = (
+        visit_rows.where("start_time_key IS NOT NULL")
+        .groupBy(*member_at_club, "location_key", expr(f"{month_of('day')} AS visit_month"))
         .agg(
-            expr("collect_list(struct(sale_days, agreements)) AS patterns"),
-            expr("sum(agreements) AS all_sold"),
+            expr(f"bit_or({visit_bit}) AS visit_days"),
+            expr(f"bit_or(if(showed AND live, {visit_bit}, 0)) AS attended_days"),
         )
     )
-
-    def sold_where(condition: Callable[[str], str]) -> str:
-        counted = f"if({condition('sold.sale_days')}, sold.agreements, 0)"
-        return f"aggregate(patterns, 0L, (total, sold) -> total + {counted})"
-
-    meet_on_a_day = "arrays_overlap(visit_days, flatten(patterns.sale_days))"
+    sold = sale_rows.selectExpr(
+        *member_at_club,
+        "segment",
+        "agreement_id",
+        f"{month_of('sale_date')} AS first_day",
+        f"{sale_bit} AS sale_day",
+    )
+    meet = "visit_month = first_day AND (visit_days & sale_day) != 0"
+    apart = "(visit_month = first_day AND visit_days = sale_day) IS NOT TRUE"
     return (
-        monthly_sales.join(profiles, member_at_club)
-        .selectExpr(
-            *MEASURE_GRAIN,
-            f"if({meet_on_a_day}, {sold_where(attended_on)}, NULL) AS same_day",
-            f"if(always_apart, all_sold, nullif({sold_where(booked_apart_from)}, 0)) AS other_day",
+        sold.join(monthly_visits, member_at_club)
+        .groupBy(*MEASURE_GRAIN, *member_at_club, "agreement_id")
+        .agg(
+            expr(f"max(if({meet}, int((attended_days & sale_day) != 0), NULL)) AS same_day"),
+            expr(f"max(if({apart}, 1, NULL)) AS other_day"),
         )
+        .groupBy(*MEASURE_GRAIN, *member_at_club)
+        .agg(expr("sum(same_day) AS same_day"), expr("sum(other_day) AS other_day"))
         .groupBy(*MEASURE_GRAIN)
         .agg(
             expr("sum(same_day) AS new_from_fc"),

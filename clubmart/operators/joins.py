@@ -38,6 +38,40 @@ def prefiltered(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return rows.join(broadcast(words), expr(f"_word = {word} AND (~_bits & ({bits})) = 0"), "semi")
 
 
+def narrowed_to(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Like ``prefiltered``, but much cheaper for whole numbers that are handed out in sequence.
+
+    Each key sets one bit, and neighbouring keys share a word. Only keys that are a multiple of
+    ``64 * FILTER_WORDS`` apart are mistaken for each other.
+    """
+    word = f"(({key} >> 6) & {FILTER_WORDS - 1})"
+    words = others.groupBy(expr(f"{word} AS _word")).agg(expr(f"bit_or({_bit(key)}) AS _bits"))
+    is_set = f"_word = {word} AND (_bits & {_bit(key)}) != 0"
+    return rows.join(broadcast(words), expr(is_set), "semi")
+
+
+def packed(labels: DataFrame, key: str, label: str) -> DataFrame:
+    """The whole-number keys of each ``label``, with up to 64 neighbouring keys in one row."""
+    words = labels.groupBy(expr(f"{key} >> 6 AS _word"), label)
+    return words.agg(expr(f"bit_or({_bit(key)}) AS _bits"))
+
+
+def join_packed(rows: DataFrame, words: DataFrame, key: str) -> DataFrame:
+    """Exact inner join to ``packed`` keys, which adds their label.
+
+    ``words`` are counted first, and should be cached. They are broadcast only if there are no more
+    of them than a key filter has.
+    """
+    if words.count() <= FILTER_WORDS:
+        words = broadcast(words)
+    is_set = f"_word = {key} >> 6 AND (_bits & {_bit(key)}) != 0"
+    return rows.join(words, expr(is_set)).drop("_word", "_bits")
+
+
+def _bit(key: str) -> str:
+    return f"(1L << int({key} & 63))"
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 500
 ) -> DataFrame:

@@ -9,14 +9,20 @@ from pyspark.sql.functions import expr
 
 from clubmart.functions.text import is_among, literal
 from clubmart.measures.attribution import AGREEMENT_MEASURES, count_new_agreements
-from clubmart.measures.consultations import all_visits, count_consultations, in_history
+from clubmart.measures.consultations import (
+    all_bookings,
+    consultations,
+    count_consultations,
+    in_history,
+)
+from clubmart.measures.members import counted_members
 from clubmart.measures.periods import latest_settled_month, spine
 from clubmart.measures.renewals import count_renewals, flag_renewals
 from clubmart.measures.sales import SALE_COLUMNS, sales_with_terms
-from clubmart.operators.joins import lookup
+from clubmart.operators.joins import join_packed, lookup, narrowed_to, packed
 from clubmart.operators.keys import free_keys_above, with_new_keys
 from clubmart.plans.errors import BadDateKeyError
-from clubmart.session import cached
+from clubmart.session import cached, overridden
 from clubmart.sources.schemas import MEASURE_COLUMNS
 from clubmart.sources.warehouse import Warehouse
 
@@ -41,6 +47,13 @@ _VISIT_COLUMNS = (
     "showed",
 )
 
+# Visits and sales are mostly distinct keys. Compressing them costs more than computing them, and
+# their groups overflow the small hash map that Spark would try first for every row.
+_COUNTING_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+}
+
 
 def segment_and_measure(column: str) -> tuple[str, str]:
     """Split a mart column's name, so that ``showed_ppv`` gives ``("ppv", "showed")``."""
@@ -61,24 +74,37 @@ def by_club_month(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
 def fresh_measures(warehouse: Warehouse, check_dates: bool = False) -> Iterator[DataFrame]:
     """All counted measures per club and month, to be used inside a ``with`` block.
 
-    Visits and sales each feed two measures, so they are cached until the block ends and every
-    source is read once. With ``check_dates``, a sale whose start or end key is filled but is no
-    date raises ``BadDateKeyError``; otherwise such a key counts as null.
+    Visits and sales each feed several measures, so they are cached until the block ends. With
+    ``check_dates``, a sale whose start or end key is filled but is no date raises
+    ``BadDateKeyError``; otherwise such a key counts as null.
     """
     rules = warehouse.rules
     with (
-        cached(all_visits(warehouse).selectExpr(*_VISIT_COLUMNS)) as visit_rows,
+        overridden(warehouse.spark, _COUNTING_SETTINGS),
         cached(_sales_with_bad_keys(warehouse)) as checked_sales,
     ):
         if check_dates:
             _require_real_dates(checked_sales)
         sale_rows = checked_sales.drop("bad_key")
-        counts = (
-            count_consultations(visit_rows.where(in_history(rules)))
-            .unionByName(count_new_agreements(visit_rows, sale_rows), allowMissingColumns=True)
-            .unionByName(count_renewals(flag_renewals(sale_rows, rules)), allowMissingColumns=True)
-        )
-        yield by_club_month(counts, COUNTED_COLUMNS)
+        with _cached_visits(warehouse) as visit_rows:
+            of_buyers = narrowed_to(visit_rows, sale_rows, "customer_key")
+            renewals = count_renewals(flag_renewals(sale_rows, rules))
+            counts = (
+                count_consultations(visit_rows.where(in_history(rules)))
+                .unionByName(count_new_agreements(of_buyers, sale_rows), allowMissingColumns=True)
+                .unionByName(renewals, allowMissingColumns=True)
+            )
+            yield by_club_month(counts, COUNTED_COLUMNS)
+
+
+@contextmanager
+def _cached_visits(warehouse: Warehouse) -> Iterator[DataFrame]:
+    """The rows of ``all_visits``; other activities are dropped before they are shuffled."""
+    with cached(packed(counted_members(warehouse), "customer_key", "segment")) as members:
+        booked = narrowed_to(warehouse.table("activities"), consultations(warehouse), "event_key")
+        counted = warehouse.with_tables(activities=join_packed(booked, members, "customer_key"))
+        with cached(all_bookings(counted).selectExpr(*_VISIT_COLUMNS)) as visit_rows:
+            yield visit_rows
 
 
 def _sales_with_bad_keys(warehouse: Warehouse) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from clubmart import Warehouse, plans, quality, reports
 from clubmart.expected import expected_sql
+from clubmart.operators.joins import FILTER_WORDS
 from clubmart.plans import load
 from clubmart.plans.backfill import backfill, fill_gaps
 from clubmart.plans.errors import BadDateKeyError, KeyViolationError, LoadFailedError
@@ -59,6 +60,18 @@ def test_a_load_replaces_its_month_keeps_stale_values_and_logs_itself(opened):
     assert store.log.errors.read().isEmpty()
 
 
+def test_keys_that_a_filter_confuses_are_not_counted(opened):
+    twin = 1 + 64 * FILTER_WORDS
+    warehouse, store = opened(
+        club_members=[{}, {"customer_key": twin, "current_type_key": 5}],
+        club_events=[{}, {"event_key": twin, "event_id": 2, "event_type_key": 1}],
+        activities=[{"customer_key": twin}, {"event_key": twin}],
+    )
+    run_load(warehouse, store, 7, TODAY)
+    january = store.mart.read().where("created_by = 7")
+    assert rows_of(january, "scheduled", "scheduled_ppv", "new_from_fc") == [(0, 1, 0)]
+
+
 def test_without_a_settled_month_a_load_only_refreshes(opened):
     warehouse, store = opened()
     run_load(warehouse, store, 8, date(2019, 2, 9))

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql.functions import expr
 
+from clubmart.operators import joins
 from clubmart.operators.components import connected_components
 from clubmart.operators.joins import followed_within, latest_within, lookup, prefiltered, tiled_join
 from clubmart.operators.keys import free_keys_above, with_new_keys
@@ -142,6 +143,29 @@ def test_a_prefilter_keeps_every_match_and_little_else_without_a_shuffle(spark,
     assert "Exchange hashpartitioning(id" not in capsys.readouterr().out
 
 
+EDGE_KEYS = [None, -(2**63), -65, -64, -1, 0, 1, 63, 64, 64 * joins.FILTER_WORDS + 1, 2**63 - 1]
+
+
+def test_narrowing_keeps_every_match_once_and_confuses_only_distant_keys(spark):
+    rows = frame(spark, [(key,) for key in [*EDGE_KEYS, 2, 65, -2]], "key bigint")
+    others = frame(spark, [(key,) for key in EDGE_KEYS * 2], "key bigint")
+    assert rows_of(joins.narrowed_to(rows, others, "key")) == [(key,) for key in EDGE_KEYS[1:]]
+    confused = joins.narrowed_to(rows, others.where("key = 1"), "key")
+    assert rows_of(confused) == [(1,), (64 * joins.FILTER_WORDS + 1,)]
+
+
+@pytest.mark.parametrize("most_words", [1, joins.FILTER_WORDS])
+def test_a_packed_join_is_exact_and_broadcasts_few_words(spark, monkeypatch, capsys, most_words):
+    labels = [(key, "ab"[place % 2]) for place, key in enumerate(EDGE_KEYS)] + [(0, "a")]
+    words = joins.packed(frame(spark, labels, "key bigint, label string"), "key", "label")
+    rows = frame(spark, [(key,) for key in [*EDGE_KEYS, 2, 65, -2] * 2], "key bigint")
+    monkeypatch.setattr(joins, "FILTER_WORDS", most_words)
+    joined = joins.join_packed(rows, words, "key")
+    assert_same_rows(rows_of(joined), labels[1:] * 2)
+    joined.explain()
+    assert ("Broadcast" in capsys.readouterr().out) == (most_words > 1)
+
+
 @pytest.mark.parametrize("batch_rows", ["20", "10000"])
 def test_components_of_a_chain_a_star_and_a_ring(spark, batch_rows):
     chain = random.Random(1).sample(range(-20_000, 100), 20_000)

@@ -6,6 +6,7 @@ import pytest
 
 from clubmart import Warehouse, journeys, measures, quality, reports, retention, sketches
 from clubmart.catalog import QUERIES
+from clubmart.plans.rows import fresh_measures
 from clubmart.session import overridden
 from clubmart.sources import warehouse as warehouse_module
 from clubmart.sources.warehouse import LOOKUP_TABLES
@@ -66,6 +67,20 @@ def test_other_day_sales_are_counted_without_collecting_days(plan_of):
     assert plan.count("Exchange hashpartitioning") <= 14
 
 
+def test_same_day_sales_are_counted_without_collecting_days(plan_of):
+    assert "collect_" not in plan_of(measures.agreements_from_consultation)
+
+
+def test_a_load_shuffles_only_the_consultations_of_counted_members(spark, tables, capsys):
+    with overridden(spark, AS_IF_LARGE), fresh_measures(Warehouse(spark, tables())) as fresh:
+        fresh.explain()
+    above_scan = re.split(r"FileScan parquet \[event_key\S*,customer_key", capsys.readouterr().out)
+    assert len(above_scan) > 1
+    before_shuffle = above_scan[0].rpartition("Exchange hashpartitioning")[2]
+    assert re.search("BroadcastHashJoin .*event_key.* LeftSemi", before_shuffle)
+    assert re.search("BroadcastHashJoin .*customer_key.* Inner", before_shuffle)
+
+
 def test_the_leaderboard_drops_clubs_ahead_of_its_shuffle(plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan_of(reports.club_leaderboard))
 
