@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
 from clubmart.plans.errors import LoadFailedError, LoadRejectedWarning, MartError
-from clubmart.plans.rows import blank_settled_month, fresh_measures, refreshed
+from clubmart.plans.rows import blank_settled_month, fresh_measures, held_months, refreshed
 from clubmart.plans.runlog import describe
 from clubmart.plans.store import MartStore, continued_store, open_run_key
 from clubmart.rules import DEFAULT_RULES, Rules
@@ -37,7 +37,7 @@ def stage_load(warehouse: Warehouse, store: MartStore, run_key: int) -> Version:
     stored = store.mart.read(base)
     blank, is_settled_month = blank_settled_month(warehouse, stored, run_key)
     mart = stored.where(f"({is_settled_month}) IS NOT TRUE").unionByName(blank)
-    with fresh_measures(warehouse, check_dates=True) as fresh:
+    with fresh_measures(warehouse, check_dates=True, months=held_months(warehouse, mart)) as fresh:
         return store.stage(warehouse, refreshed(mart, fresh), base)
 
 

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
+from clubmart.functions.dates import month_of
 from clubmart.functions.text import is_among, literal
 from clubmart.measures.attribution import AGREEMENT_MEASURES, count_new_agreements
 from clubmart.measures.consultations import (
@@ -22,6 +23,7 @@ from clubmart.measures.sales import SALE_COLUMNS, sales_with_terms
 from clubmart.operators.joins import join_packed, lookup, narrowed_to, packed
 from clubmart.operators.keys import free_keys_above, with_new_keys
 from clubmart.plans.errors import BadDateKeyError
+from clubmart.rules import Rules
 from clubmart.session import cached, overridden
 from clubmart.sources.schemas import MEASURE_COLUMNS
 from clubmart.sources.warehouse import Warehouse
@@ -71,32 +73,54 @@ def by_club_month(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 @contextmanager
-def fresh_measures(warehouse: Warehouse, check_dates: bool = False) -> Iterator[DataFrame]:
+def fresh_measures(
+    warehouse: Warehouse, check_dates: bool = False, months: Sequence[date] | None = None
+) -> Iterator[DataFrame]:
     """All counted measures per club and month, to be used inside a ``with`` block.
 
     Visits and sales each feed several measures, so they are cached until the block ends. With
     ``check_dates``, a sale whose start or end key is filled but is no date raises
     ``BadDateKeyError``; otherwise such a key counts as null.
+
+    With ``months``, only their rows are returned. The visits and sales of all other months still
+    bear on those rows, and all dates are still checked.
     """
-    rules = warehouse.rules
     with (
         overridden(warehouse.spark, _COUNTING_SETTINGS),
         cached(_sales_with_bad_keys(warehouse)) as checked_sales,
     ):
         if check_dates:
             _require_real_dates(checked_sales)
-        sale_rows = checked_sales.drop("bad_key")
         with _cached_visits(warehouse) as visit_rows:
-            of_buyers = narrowed_to(visit_rows, sale_rows, "customer_key")
-            renewals = count_renewals(flag_renewals(sale_rows, rules))
-            counts = (
-                count_consultations(visit_rows.where(in_history(rules)))
-                .unionByName(count_new_agreements(of_buyers, sale_rows), allowMissingColumns=True)
-                .unionByName(renewals, allowMissingColumns=True)
-            )
+            counts = _counts(visit_rows, checked_sales.drop("bad_key"), warehouse.rules, months)
             yield by_club_month(counts, COUNTED_COLUMNS)
 
 
+def held_months(warehouse: Warehouse, mart: DataFrame) -> list[date]:
+    """The months of the calendar in which ``mart`` has rows."""
+    calendar = warehouse.table("calendar_days").selectExpr("first_day_of_month AS first_day")
+    held = mart.join(calendar, "first_day", "semi")
+    return sorted(held.selectExpr("collect_set(first_day)").first()[0])
+
+
+def _counts(
+    visit_rows: DataFrame, sale_rows: DataFrame, rules: Rules, months: Sequence[date] | None
+) -> DataFrame:
+    def is_wanted(month: str) -> str:
+        return "true" if months is None else is_among(month, months)
+
+    # A sale is judged by its member's whole history, and by nobody else's.
+    sold = sale_rows.where(is_wanted(month_of("sale_date")))
+    buyers_visits = narrowed_to(visit_rows, sold, "customer_key")
+    buyers_sales = sale_rows if months is None else narrowed_to(sale_rows, sold, "customer_key")
+    flagged = flag_renewals(buyers_sales, rules).where(is_wanted("first_day"))
+    return (
+        count_consultations(visit_rows.where(in_history(rules)).where(is_wanted("first_day")))
+        .unionByName(count_new_agreements(buyers_visits, sold), allowMissingColumns=True)
+        .unionByName(count_renewals(flagged), allowMissingColumns=True)
+    )
+
+
 @contextmanager
 def _cached_visits(warehouse: Warehouse) -> Iterator[DataFrame]:
     """The rows of ``all_visits``; other activities are dropped before they are shuffled."""

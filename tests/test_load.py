@@ -17,7 +17,7 @@ from clubmart.plans.store import MartStore, continued_store, open_run_key
 from clubmart.sources.schemas import MEASURE_COLUMNS
 from clubmart.sources.tables import ConcurrentWriteError
 from clubmart.sources.warehouse import FEED_TABLES
-from tests.support import assert_matches_sql, assert_same_rows, duck_copy, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, booked, duck_copy, rows_of, sold
 
 TODAY = date(2024, 2, 15)
 NOVEMBER, DECEMBER, JANUARY = date(2023, 11, 1), date(2023, 12, 1), date(2024, 1, 1)
@@ -169,6 +169,31 @@ def test_a_catch_up_equals_plain_loads_one_after_another(spark, request, folder)
     assert_same_rows(rows_of(plans.mart_catch_up_loads(spark, data_dir)), mart)
 
 
+def test_a_catch_up_counts_only_its_months_but_from_all_history(
+    spark, tables, tmp_path, monkeypatch
+):
+    sales = sold((1, 20230601, 20231031), (1, 20231105, 20240105), (2, 20230601, 20231031))
+    visits = booked((1, 20220301, 7), (2, 20230601, 7), (3, 20231120, 7))
+    warehouse, store = Warehouse(spark, tables(**sales | visits)), MartStore(spark, str(tmp_path))
+    refreshed, counted = load.refreshed, []
+
+    def noting_months(mart, fresh):
+        counted.extend(rows_of(fresh, "first_day"))
+        return refreshed(mart, fresh)
+
+    monkeypatch.setattr(load, "refreshed", noting_months)
+    catch_up(warehouse, store, {1: date(2023, 12, 10)})
+    assert counted == [(NOVEMBER,)]
+    club = store.mart.read().where("location_key = 1")
+    assert rows_of(club, "scheduled", "new_not_from_fc", "renewed") == [(1, 1, 1)]
+
+
+def test_a_bad_key_in_a_month_outside_the_mart_still_stops_a_load(spark, tables, tmp_path):
+    warehouse = Warehouse(spark, tables(**sold((1, 20220101, 20220230))))
+    with pytest.raises(LoadFailedError, match="20220230"):
+        run_load(warehouse, MartStore(spark, str(tmp_path)), 1, TODAY)
+
+
 def test_a_catch_up_skips_runs_whose_data_is_rejected(spark, tables, tmp_path):
     bad = {"end_date_key": 0, "loaded_at": datetime(2024, 2, 10)}
     warehouse = Warehouse(spark, tables(agreements=[bad], relationships=[{}]))
